@@ -1,0 +1,140 @@
+"""Ordered computations per key (running totals, ranks, previous rows) that do not need a key in one task.
+
+``Window.partitionBy(key)`` sends all rows of a key to the same task. Here the rows of a hot key are cut into
+consecutive pieces of about equal size. Windows run within a piece, and what a piece needs to know about the
+earlier ones is carried in from a one-row summary of each. Other keys are one piece, and without hot keys the
+plan is an ordinary window.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from swipewatch.functions.clock import JSON_TIME_OPTIONS
+from swipewatch.functions.flags import or_zero
+from swipewatch.operators.skew import HotKeys, find_hot_keys, join_matching_nulls
+
+PIECE = "_piece"
+UNCUT = -1
+PROBES_PER_PIECE = 16
+
+
+def _piece_number(rows: DataFrame, order: Sequence[str], hot: HotKeys) -> Column | None:
+    """An expression that numbers the pieces of each hot key in ascending ``order``; None without hot keys.
+
+    The cut points are quantiles of a bounded sample, so bursts are divided as evenly as steady activity. They
+    decide which task handles a row, never what is computed for it.
+    """
+    if not hot.found:
+        return None
+    position = F.struct(hot.key_hash().alias("_key"), *order)
+    probes = rows.where(hot.is_hot()).select(position.alias("position"))
+    stride = min(PROBES_PER_PIECE, hot.piece_rows)
+    expected = stride * math.ceil(sum(hot.row_counts.values()) / hot.piece_rows)
+    drawn = probes.sample(stride / hot.piece_rows, seed=0).orderBy("position").limit(2 * expected)
+    texts = [text for (text,) in drawn.select(F.to_json("position", JSON_TIME_OPTIONS)).collect()][stride::stride]
+    cuts = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(probes.schema[0].dataType), JSON_TIME_OPTIONS)
+
+    def halve(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
+
+    steps = [2**power for power in range(len(texts).bit_length(), -1, -1)]
+    return F.when(hot.is_hot(), F.aggregate(F.lit(steps), F.lit(0), halve)).otherwise(UNCUT)
+
+
+@dataclass(frozen=True)
+class Timeline:
+    """Rows in ascending ``order`` within each key. Chained steps share one shuffle; :attr:`rows` ends a chain."""
+
+    frame: DataFrame
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+    is_cut: bool
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        hot: HotKeys | None = None,
+        like: DataFrame | None = None,
+    ) -> "Timeline":
+        """Arrange ``rows``. Hot keys and cut points are measured on ``like`` if that is a cheaper, similar frame."""
+        measured = rows if like is None else like
+        piece = _piece_number(measured, order, hot or find_hot_keys(measured, keys))
+        frame = rows if piece is None else rows.withColumn(PIECE, piece)
+        return cls(frame, tuple(keys), tuple(order), piece is not None)
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.frame.drop(PIECE)
+
+    def where(self, condition: Column) -> "Timeline":
+        """Keep some of the rows."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def with_columns(self, columns: Mapping[str, Column]) -> "Timeline":
+        """Add or replace columns other than the keys and the order."""
+        return replace(self, frame=self.frame.withColumns(dict(columns)))
+
+    def running(
+        self,
+        sums: Mapping[str, Column] | None = None,
+        maxima: Mapping[str, Column] | None = None,
+        strict: bool = False,
+        backwards: bool = False,
+    ) -> "Timeline":
+        """Add sums and maxima over the key's rows up to each row, ties included.
+
+        A sum of nothing is 0 and a maximum of nothing is null. ``strict`` leaves out the row and its ties, and
+        needs the order to be one whole number. ``backwards`` runs from the key's last row instead of its first.
+        """
+        sums, maxima = sums or {}, maxima or {}
+        direction = F.desc if backwards else F.asc
+        measures = [(name, F.sum, value) for name, value in sums.items()]
+        measures += [(name, F.max, value) for name, value in maxima.items()]
+        so_far = self._within_piece(map(direction, self.order))
+        so_far = so_far.rangeBetween(Window.unboundedPreceding, -1 if strict else Window.currentRow)
+        results = {name: aggregate(value).over(so_far) for name, aggregate, value in measures}
+        results |= {name: or_zero(results[name]) for name in sums}
+        if not self.is_cut:
+            return self.with_columns(results)
+
+        earlier = Window.partitionBy(*self.keys).orderBy(direction(PIECE)).rowsBetween(Window.unboundedPreceding, -1)
+        carried = {name: aggregate(aggregate(value)).over(earlier) for name, aggregate, value in measures}
+        results |= {name: results[name] + or_zero(f"_carried.{name}") for name in sums}
+        results |= {name: F.greatest(results[name], f"_carried.{name}") for name in maxima}
+        return self._with_carried(carried, results)
+
+    def numbered(self, name: str) -> "Timeline":
+        """Number each key's rows from 1. The order must have no ties."""
+        return self.running(sums={name: F.lit(1)})
+
+    def previous(self, columns: Mapping[str, str], then_by: Sequence[str] = ()) -> "Timeline":
+        """Add values of the key's preceding row, as ``{new name: column}``. ``then_by`` breaks ties."""
+        order = (*self.order, *then_by)
+        values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
+        before = F.lag(values).over(self._within_piece(order))
+        if self.is_cut:
+            across_pieces = Window.partitionBy(*self.keys).orderBy(PIECE)
+            carried = {"last_row": F.lag(F.max_by(values, F.struct(*order))).over(across_pieces)}
+            found = self._with_carried(carried, {"_before": F.coalesce(before, "_carried.last_row")})
+        else:
+            found = self.with_columns({"_before": before})
+        return replace(self, frame=found.frame.select("*", "_before.*").drop("_before"))
+
+    def _within_piece(self, order) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([PIECE] if self.is_cut else [])).orderBy(*order)
+
+    def _with_carried(self, carried: Mapping[str, Column], results: Mapping[str, Column]) -> "Timeline":
+        piece = [*self.keys, PIECE]
+        summary = F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carried")
+        summaries = self.frame.where(F.col(PIECE) != UNCUT).groupBy(*piece).agg(summary)
+        # One row per piece of a hot key: at most MAX_HOT_KEYS + 2 * MAX_PIECES, whatever the size of the data.
+        joined = join_matching_nulls(self.frame, F.broadcast(summaries), piece, "left")
+        return replace(self, frame=joined.withColumns(dict(results)).drop("_carried"))

@@ -1,0 +1,109 @@
+"""Exact aggregates over a trailing time window, for every row, at the cost of a sort.
+
+Spark evaluates a sliding ``RANGE`` frame from scratch for each row, which is quadratic on a busy account. Here
+a row instead *enters* the window at its own time and *leaves* it once the width has passed, and every
+aggregate becomes a running one over these events:
+
+* a sum adds the value on entering and subtracts it on leaving;
+* a distinct count adds 1 when a value appears and subtracts 1 when its last occurrence has left;
+* a maximum cannot be undone, so time is divided into blocks as long as the window. A window then consists of
+  the rows that have entered in the current block and those still to leave in it: one running maximum forwards
+  and one backwards (van Herk 1992; Gil and Werman 1993).
+
+Running aggregates can be cut anywhere (see :mod:`swipewatch.operators.timeline`), so a hot key is spread over
+many tasks without copying a window's worth of rows to each.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from swipewatch.functions.clock import period
+from swipewatch.operators.skew import HotKeys
+from swipewatch.operators.timeline import Timeline
+
+
+@dataclass(frozen=True)
+class Trailing:
+    """Aggregates, by output name, over the ``width`` microseconds up to a row; both ends and ties count.
+
+    Nulls are skipped. Sums need exact numbers (whole or decimal) and, like distinct counts, are 0 without values.
+    """
+
+    width: int
+    sums: Mapping[str, Column] = field(default_factory=dict)
+    maxima: Mapping[str, Column] = field(default_factory=dict)
+    distinct: Mapping[str, Column] = field(default_factory=dict)
+
+    @property
+    def stay(self) -> int:
+        """Microseconds from a row's time to the first instant whose window no longer holds it."""
+        return self.width + 1
+
+
+def trailing(rows: DataFrame, keys: Sequence[str], windows: Sequence[Trailing], hot: HotKeys | None = None) -> Timeline:
+    """Add the aggregates of ``windows`` over each key's rows, which are placed in time by ``timestamp``."""
+    timed = rows.withColumn("_at", F.unix_micros("timestamp"))
+    events = _row_events(timed, keys, windows)
+    for window in windows:
+        if window.distinct:
+            events = events.unionByName(_value_events(timed, keys, window), allowMissingColumns=True)
+
+    maxima = {name: window for window in windows for name in window.maxima}
+    timeline = Timeline.of(events, keys, ["_at"], hot, like=timed).running(
+        sums={name: F.col(name) for window in windows for name in (*window.sums, *window.distinct)},
+        maxima={f"_entered_{name}": _in_block(name, window, entering=True) for name, window in maxima.items()},
+    )
+    if maxima:
+        to_leave = {f"_staying_{name}": _in_block(name, window, entering=False) for name, window in maxima.items()}
+        timeline = timeline.where(F.col("_delay").isNotNull()).running(maxima=to_leave, strict=True, backwards=True)
+        timeline = timeline.with_columns({name: _window_maximum(name, window) for name, window in maxima.items()})
+    return timeline.where(F.col("_delay") == 0)
+
+
+def _row_events(timed: DataFrame, keys: Sequence[str], windows: Sequence[Trailing]) -> DataFrame:
+    """Each row once as it enters (``_delay`` 0), and without its own columns once per window as it leaves."""
+    stays = sorted({window.stay for window in windows if window.sums or window.maxima})
+    delay = F.col("_delay")
+    enters = delay == 0
+    columns = {name: F.when(enters, F.col(name)) for name in timed.columns if name not in keys}
+    columns["_at"] = F.col("_at") + delay
+    values = {}
+    for window in windows:
+        leaves = delay == window.stay
+        values |= {**window.sums, **window.maxima}
+        columns |= {name: F.when(enters, F.col(name)).when(leaves, -F.col(name)) for name in window.sums}
+    return timed.withColumns(values).withColumn("_delay", F.explode(F.lit([0, *stays]))).withColumns(columns)
+
+
+def _value_events(timed: DataFrame, keys: Sequence[str], window: Trailing) -> DataFrame:
+    """+1 and -1 at the ends of the stretches of time during which a value is in the window.
+
+    Within one block a value never leaves between two occurrences, so only its first and last matter there. That
+    aggregate shrinks even the hottest key and value to one row per block before anything is shuffled.
+    """
+    values = F.array(*(value.cast("string") for value in window.distinct.values()))
+    seen = timed.select(*keys, "_at", F.posexplode(values).alias("_measure", "_value")).dropna(subset="_value")
+    identity = [*keys, "_measure", "_value"]
+    stretches = seen.groupBy(*identity, period(F.col("_at"), window.stay)).agg(
+        F.min("_at").alias("_from"), (F.max("_at") + window.stay).alias("_until")
+    )
+    covered_until = F.lag("_until").over(Window.partitionBy(*identity).orderBy("_from"))
+    disjoint = stretches.withColumn("_from", F.greatest("_from", covered_until))
+    ends = F.stack(F.lit(2), "_from", F.lit(1), "_until", F.lit(-1)).alias("_at", "_step")
+    steps = (F.when(F.col("_measure") == i, F.col("_step")).alias(name) for i, name in enumerate(window.distinct))
+    return disjoint.select(*keys, "_measure", ends).select(*keys, "_at", *steps)
+
+
+def _in_block(name: str, window: Trailing, entering: bool) -> Column:
+    """A value ranked first by its block, so that a running maximum starts afresh in each block it reaches."""
+    block = period(F.col("_at"), window.stay)
+    ranked = F.struct((block if entering else -block).alias("block"), F.col(name).alias("value"))
+    return F.when(F.col("_delay") == (0 if entering else window.stay), ranked)
+
+
+def _window_maximum(name: str, window: Trailing) -> Column:
+    entered, staying = F.col(f"_entered_{name}"), F.col(f"_staying_{name}")
+    return F.greatest(entered["value"], F.when(-staying["block"] == entered["block"], staying["value"]))
