@@ -3,23 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.money import cents, deviation, mean, squared, units
-from swipewatch.operators.rollup import Rollup, amount_sums
-from swipewatch.operators.skew import HotKeys
-from swipewatch.operators.timeline import Timeline
+from swipewatch.functions.money import amount_sums, cents, deviation, mean, squared_cents, units
+from swipewatch.operators.rollup import Rollup
+from swipewatch.operators.spread_windows import with_time_windows
+from swipewatch.operators.time_windows import TimeWindow
 
 PAIR = ("user_id", "merchant")
 
 
 def _at_known_merchant(measures: dict[str, Column]) -> dict[str, Column]:
-    return {name: F.when(F.col("merchant").isNotNull(), value) for name, value in measures.items()}
+    is_known = F.isnotnull("merchant")
+    return {name: F.when(is_known, value) for name, value in measures.items()}
 
 
 def pair_rollup(prefix: str = "user_merchant") -> Rollup:
     """The statistics of each user and merchant. Payments without a merchant have nothing in common and add nothing."""
     return Rollup(
         PAIR,
-        sums=_at_known_merchant({f"{prefix}_txn_count": F.lit(1), **amount_sums(), "amount_squares": squared(cents())}),
+        sums=_at_known_merchant({f"{prefix}_txn_count": F.lit(1), **amount_sums(), "amount_squares": squared_cents()}),
         maxima=_at_known_merchant({"max_cents": cents()}),
         derived={
             f"{prefix}_avg_amount": mean("amount_cents", "amount_count"),
@@ -29,9 +30,9 @@ def pair_rollup(prefix: str = "user_merchant") -> Rollup:
     )
 
 
-def with_pair_statistics_so_far(payments: DataFrame, prefix: str, strict: bool, hot: HotKeys | None = None) -> DataFrame:
+def with_pair_statistics_so_far(payments: DataFrame, prefix: str, *, strict: bool) -> DataFrame:
     """Add the statistics as they stood at each payment. ``strict`` leaves out the payment and simultaneous ones."""
     rollup = pair_rollup(prefix)
-    timeline = Timeline.of(payments.withColumn("_at", F.unix_micros("timestamp")), PAIR, ["_at"], hot)
-    so_far = timeline.running(rollup.sums, rollup.maxima, strict=strict).with_columns(rollup.derived)
-    return so_far.rows.select(*payments.columns, f"{prefix}_txn_count", *rollup.derived)
+    so_far = TimeWindow(back=None, strict=strict, sums=rollup.sums, maxima=rollup.maxima)
+    found = with_time_windows(payments, PAIR, [so_far]).withColumns(dict(rollup.derived))
+    return found.select(*payments.columns, f"{prefix}_txn_count", *rollup.derived)

@@ -1,6 +1,8 @@
-"""The full feature row of a payment: calendar, trailing windows, user-merchant statistics and profile."""
+"""The full feature row of a payment: calendar, trailing windows, user-merchant statistics and profile.
+
+Training, backtesting and scoring all end in the same function, so a feature means the same wherever it is used.
+"""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,16 +12,27 @@ from swipewatch.features.columns import FEATURE_COLUMNS, NUMERIC_INPUTS, PAIR_FE
 from swipewatch.features.pairs import PAIR, pair_rollup, with_pair_statistics_so_far
 from swipewatch.functions.clock import DAY, calendar_features
 from swipewatch.functions.flags import is_remote, one_if
-from swipewatch.functions.money import cents, deviation, mean, ratio_to_mean, squared, stored_amount, units
-from swipewatch.operators.picks import last_per_key
-from swipewatch.operators.rollup import amount_sums
-from swipewatch.operators.skew import HotKeys, find_hot_keys, join_smaller, lookup
-from swipewatch.operators.trailing import Trailing, trailing
-from swipewatch.sources.schemas import HISTORY_KEY, PAYMENT
+from swipewatch.functions.money import (
+    amount_sums,
+    cents,
+    deviation,
+    mean,
+    ratio_to_mean,
+    squared_cents,
+    stored_amount,
+    units,
+)
+from swipewatch.operators.joins import join_smaller
+from swipewatch.operators.rollup import Rollup
+from swipewatch.operators.skew import find_hot_keys
+from swipewatch.operators.spread_windows import hot_key_windows
+from swipewatch.operators.stacking import stack
+from swipewatch.operators.time_windows import TimeWindow, whole_key_windows
+from swipewatch.sources.schemas import HISTORY_KEY, PAYMENT, USER
 from swipewatch.sources.scratch import materialize
 
 SHORT_DAYS, LONG_DAYS = 7, 30
-USER = ("user_id",)
+LABEL = "is_flagged_fraud"
 
 
 def profile_inputs(profiles: DataFrame) -> DataFrame:
@@ -32,47 +45,10 @@ def same_location() -> Column:
     return one_if(F.col("location") == F.col("prev_location"))
 
 
-def variety_window() -> Trailing:
+def variety_window() -> TimeWindow:
     """The numbers of different merchants and locations in the long window."""
-    counted = {f"unique_{name}s_last_{LONG_DAYS}days": F.col(name) for name in ("merchant", "location")}
-    return Trailing(LONG_DAYS * DAY, distinct=counted)
-
-
-def _spending_window(days: int) -> Trailing:
-    sums = {f"{name}_{days}": value for name, value in amount_sums().items()}
-    return Trailing(days * DAY, {f"transactions_last_{days}days": F.lit(1), **sums}, {f"max_cents_{days}": cents()})
-
-
-def _with_window_features(payments: DataFrame, hot_users: HotKeys) -> DataFrame:
-    short, long = _spending_window(SHORT_DAYS), _spending_window(LONG_DAYS)
-    long_only = {"amount_squares": squared(cents()), "card_not_present_last_30days": one_if(is_remote())}
-    long = replace(long, sums={**long.sums, **long_only}, distinct=variety_window().distinct)
-    timeline = trailing(payments, USER, [short, long], hot_users)
-    timeline = timeline.previous({"prev_location": "location"}, then_by=["transaction_id"])
-
-    total, count = f"amount_cents_{LONG_DAYS}", f"amount_count_{LONG_DAYS}"
-    features = {
-        **calendar_features(),
-        "stddev_amount_last_30days": deviation(total, "amount_squares", count),
-        "amount_vs_avg_ratio": ratio_to_mean("amount", total, count),
-        "same_as_prev_location": same_location(),
-        "card_not_present_ratio": F.try_divide("card_not_present_last_30days", "transactions_last_30days"),
-    }
-    for days in (SHORT_DAYS, LONG_DAYS):
-        features[f"avg_amount_last_{days}days"] = mean(f"amount_cents_{days}", f"amount_count_{days}")
-        features[f"max_amount_last_{days}days"] = units(f"max_cents_{days}")
-        features[f"total_amount_last_{days}days"] = units(f"amount_cents_{days}")
-    return timeline.rows.withColumns(features)
-
-
-def _with_pair_and_profile(rows: DataFrame, pool: DataFrame, profiles: DataFrame, hot_pairs: HotKeys) -> DataFrame:
-    """The profile is joined to the per-pair table first, so that the wide rows take part in one join only."""
-    pairs = pair_rollup().of(pool).select(*PAIR, *PAIR_FEATURES)
-    return lookup(rows, pairs.join(profile_inputs(profiles), "user_id", "left"), PAIR, hot=hot_pairs, match_nulls=True)
-
-
-def _finish(rows: DataFrame, extra: Sequence[str]) -> DataFrame:
-    return rows.withColumn("amount", units(cents())).select(*FEATURE_COLUMNS, *extra).fillna(0, list(NUMERIC_INPUTS))
+    counted = {"unique_merchants_last_30days": "merchant", "unique_locations_last_30days": "location"}
+    return TimeWindow(LONG_DAYS * DAY, distinct=counted)
 
 
 def training_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -81,44 +57,93 @@ def training_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
     The user-merchant statistics cover the pair's whole history, later payments included. Use
     :func:`past_only_features` where nothing from the future may be seen.
     """
-    payments = history.select(*HISTORY_KEY, *PAYMENT, "is_flagged_fraud")
-    hot_users = find_hot_keys(payments, USER)
-    rows = _with_window_features(payments, hot_users)
-    rows = _with_pair_and_profile(rows, payments, profiles, hot_users.narrowed(payments, PAIR))
-    return _finish(rows, ["is_flagged_fraud"])
+    payments = history.select(*HISTORY_KEY, *PAYMENT, LABEL)
+    return _as_features(_with_context(payments, profiles, pair_rollup()), LABEL)
 
 
 def past_only_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Like :func:`training_features`, with user-merchant statistics up to each payment's own time only."""
-    payments = history.select(*HISTORY_KEY, *PAYMENT, "is_flagged_fraud")
-    hot_users = find_hot_keys(payments, USER)
-    rows = with_pair_statistics_so_far(payments, "user_merchant", strict=False, hot=hot_users.narrowed(payments, PAIR))
-    rows = materialize(lookup(rows, profile_inputs(profiles), USER, hot=hot_users))
-    return _finish(_with_window_features(rows, hot_users), ["is_flagged_fraud"])
+    payments = history.select(*HISTORY_KEY, *PAYMENT, LABEL)
+    payments = materialize(with_pair_statistics_so_far(payments, "past_user_merchant", strict=False))
+    rows = _with_context(payments, profiles, pair_rollup())
+    return _as_features(rows.withColumns({name: F.col(f"past_{name}") for name in PAIR_FEATURES}), LABEL)
 
 
 def incoming_features(incoming: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
     """The features that ``incoming`` payments, one per id, would have in training once they are in the history.
 
-    They replace stored payments of the same id and see one another. Of the history, only the rows that a window
-    can reach are sorted, along with each user's last row before those; the rest is merely aggregated. A payment
-    without a user has no history.
+    They replace stored payments of the same id and see one another. A payment without a user has no history. Only
+    the stored rows that a window can reach are shuffled; the others are condensed first.
     """
-    account = F.coalesce("user_id", F.concat(F.lit("\0"), "transaction_id"))
+    own_account = F.concat(F.lit("\0"), "transaction_id")
     incoming = incoming.select(*HISTORY_KEY, *PAYMENT).withColumns(
-        {"user_id": account, "amount": stored_amount(), "_incoming": F.struct("user_id")}
+        {"user_id": F.coalesce("user_id", own_account), "amount": stored_amount(), "_incoming": F.struct("user_id")}
     )
-    at = F.unix_micros("timestamp")
-    reach = incoming.groupBy("user_id").agg((F.min(at) - LONG_DAYS * DAY).alias("_start"), F.max(at).alias("_end"))
-    context = join_smaller(history.select(*HISTORY_KEY, *PAYMENT), reach, USER, "inner")
-    context = join_smaller(context, incoming.select("transaction_id"), ["transaction_id"], "left_anti")
-
-    predecessors = last_per_key(context.where(at < F.col("_start")), USER, ["timestamp", "transaction_id"])
-    reachable = context.where(at.between(F.col("_start"), F.col("_end"))).unionByName(predecessors)
-    nearby = materialize(reachable.drop("_start", "_end").unionByName(incoming, allowMissingColumns=True))
-
-    hot_users = find_hot_keys(nearby, USER)
-    rows = _with_window_features(nearby, hot_users).where(F.col("_incoming").isNotNull())
-    pool = context.unionByName(incoming, allowMissingColumns=True)
-    rows = _with_pair_and_profile(rows, pool, profiles, hot_users.narrowed(incoming, PAIR))
-    return _finish(rows.withColumn("user_id", F.col("_incoming.user_id")), [])
+    at, pairs = F.unix_micros("timestamp"), pair_rollup()
+    reach = incoming.groupBy(*USER).agg((F.min(at) - LONG_DAYS * DAY).alias("_start"), F.max(at).alias("_end"))
+    stored = join_smaller(history.select(*HISTORY_KEY, *PAYMENT), reach, USER, "inner")
+    stored = pairs.as_partials(join_smaller(stored, incoming.select("transaction_id"), ["transaction_id"], "left_anti"))
+
+    is_reachable = at.between(F.col("_start"), F.col("_end"))
+    nearby = stored.where(is_reachable).drop("_start", "_end")
+    distant = _condensed(stored.where(~is_reachable), pairs, side=at < F.col("_start"))
+    pool = materialize(stack([pairs.as_partials(incoming), nearby, distant]))
+
+    rows = _with_context(pool, profiles, pairs.merging()).where(F.isnotnull("_incoming"))
+    return _as_features(rows.withColumn("user_id", F.col("_incoming.user_id")))
+
+
+def _condensed(payments: DataFrame, pairs: Rollup, side: Column) -> DataFrame:
+    """Per user, merchant and ``side``, the last payment, carrying the user-merchant sums of all of them."""
+    sums = [value.alias(name) for name, value in pairs.merging().aggregates().items()]
+    last = F.max(F.struct("timestamp", "transaction_id", "location")).alias("_last")
+    return payments.groupBy(*PAIR, side.alias("_side")).agg(*sums, last).select("*", "_last.*").drop("_side", "_last")
+
+
+def _spending_window(days: int) -> TimeWindow:
+    sums = {f"{name}_{days}": value for name, value in amount_sums().items()}
+    sums[f"transactions_last_{days}days"] = F.lit(1)
+    return TimeWindow(days * DAY, sums=sums, maxima={f"max_cents_{days}": cents()})
+
+
+def _windows() -> list[TimeWindow]:
+    long = _spending_window(LONG_DAYS)
+    long_only = {"amount_squares_30": squared_cents(), "card_not_present_last_30days": one_if(is_remote())}
+    return [_spending_window(SHORT_DAYS), replace(long, sums=long.sums | long_only), variety_window()]
+
+
+def _with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> DataFrame:
+    """Add the window aggregates, the previous location, the user-merchant statistics and the profile.
+
+    For ordinary users all of this shares one shuffle by user. Hot users are spread over many tasks instead.
+    """
+    hot, profiles = find_hot_keys(payments, USER), profile_inputs(profiles)
+    sequence = {"windows": _windows(), "ties": "transaction_id", "previous": {"prev_location": "location"}}
+
+    ordinary = pairs.beside(payments.where(~hot.is_hot()).repartition(*USER))
+    ordinary = whole_key_windows(ordinary, USER, **sequence).join(profiles, "user_id", "left")
+    if not hot.found:
+        return ordinary
+
+    busy = payments.where(hot.is_hot())
+    busy_pairs = materialize(pairs.of(busy))
+    busy = hot_key_windows(busy.drop(*pairs.sums, *pairs.maxima), hot, **sequence)
+    busy = join_smaller(busy, busy_pairs, PAIR, "left", match_nulls=True)
+    # There are at most MAX_HOT_KEYS such profiles.
+    return ordinary.unionByName(busy.join(F.broadcast(profiles.where(hot.is_hot())), "user_id", "left"))
+
+
+def _as_features(rows: DataFrame, *also: str) -> DataFrame:
+    features = {
+        **calendar_features(),
+        "amount": units(cents()),
+        "stddev_amount_last_30days": deviation("amount_cents_30", "amount_squares_30", "amount_count_30"),
+        "amount_vs_avg_ratio": ratio_to_mean("amount_cents_30", "amount_count_30"),
+        "same_as_prev_location": same_location(),
+        "card_not_present_ratio": F.try_divide("card_not_present_last_30days", "transactions_last_30days"),
+    }
+    for days in (SHORT_DAYS, LONG_DAYS):
+        features[f"avg_amount_last_{days}days"] = mean(f"amount_cents_{days}", f"amount_count_{days}")
+        features[f"max_amount_last_{days}days"] = units(f"max_cents_{days}")
+        features[f"total_amount_last_{days}days"] = units(f"amount_cents_{days}")
+    return rows.withColumns(features).select(*FEATURE_COLUMNS, *also).fillna(0, list(NUMERIC_INPUTS))

@@ -1,4 +1,4 @@
-"""Exact arithmetic on amounts.
+"""Exact arithmetic on the ``amount`` of payments.
 
 Amounts are added up as whole cents and become doubles only at the end. Totals therefore do not depend on
 partitioning or row order, and partial totals can be merged and subtracted without drift.
@@ -7,29 +7,32 @@ partitioning or row order, and partial totals can be merged and subtracted witho
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STORED_AMOUNT = "decimal(12,2)"
-
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def stored_amount(amount: Column | str = "amount") -> Column:
-    """An amount as the payment tables hold it: rounded half up to cents, null if it does not fit."""
-    return _column(amount).try_cast(STORED_AMOUNT)
+def stored_amount() -> Column:
+    """The amount as the payment tables hold it: rounded half up to cents, null if it does not fit."""
+    return F.expr("try_cast(amount AS decimal(12,2))")
 
 
-def cents(amount: Column | str = "amount") -> Column:
-    """An amount in whole cents, rounded half up. Null beyond 15 digits, where a double no longer has cents."""
-    return (_column(amount).try_cast("decimal(15,2)") * 100).cast("long")
+def cents() -> Column:
+    """The amount in whole cents, rounded half up. Null beyond 15 digits, where a double no longer has cents."""
+    return F.expr("bigint(try_cast(amount AS decimal(15,2)) * 100)")
 
 
-def squared(value: Column | str) -> Column:
-    """The exact square of an amount in cents."""
-    exact = _column(value).cast("decimal(15,0)")
+def squared_cents() -> Column:
+    """The exact square of the amount in cents."""
+    exact = cents().cast("decimal(15,0)")
     return exact * exact
 
 
+def amount_sums() -> dict[str, Column]:
+    """What to add up for exact totals and means: the cents, and how many rows have an amount."""
+    return {"amount_cents": cents(), "amount_count": F.isnotnull(cents()).cast("int")}
+
+
 def units(value: Column | str) -> Column:
     """Cents as a double in currency units."""
     return _column(value) / 100.0
@@ -37,28 +40,27 @@ def units(value: Column | str) -> Column:
 
 def mean(total: Column | str, count: Column | str) -> Column:
     """Mean in currency units of ``count`` amounts that add up to ``total`` cents; null without any."""
-    return F.try_divide(_column(total), _column(count) * 100.0)
+    return F.try_divide(total, _column(count) * 100.0)
 
 
-def deviation(total: Column | str, squares: Column | str, count: Column | str) -> Column:
-    """Sample standard deviation in currency units from exact sums; null for fewer than two amounts.
+def deviation(total: str, squares: str, count: str) -> Column:
+    """Sample standard deviation in currency units from columns of exact sums; null for fewer than two amounts.
 
     The squares are first centred on the mean's whole cents in integer arithmetic. That avoids the cancellation
     of the textbook formula, and equal amounts give exactly 0.
     """
-    total, count = _column(total), F.when(_column(count) > 1, _column(count))
-    whole, rest = F.call_function("div", total, count), total % count
-    centred = _column(squares) - whole.cast("decimal(15,0)") * (total + rest).cast("decimal(19,0)")
-    return units(F.sqrt((centred.cast("double") - rest * (rest / count)) / (count - 1)))
+    n = f"if({count} > 1, {count}, NULL)"
+    whole, rest = f"({total} div {n})", f"({total} % {n})"
+    centred = f"{squares} - cast({whole} AS decimal(15,0)) * cast({total} + {rest} AS decimal(19,0))"
+    return F.expr(f"sqrt((double({centred}) - {rest} * ({rest} / {n})) / ({n} - 1)) / 100")
 
 
-def ratio_to_mean(amount: Column | str, total: Column | str, count: Column | str) -> Column:
-    """``amount`` over the mean of ``count`` amounts adding up to ``total`` cents; null if that mean is zero.
+def ratio_to_mean(total: str, count: str) -> Column:
+    """The amount over the mean of ``count`` amounts that add up to ``total`` cents; null if that mean is zero.
 
     For an amount in whole cents this is a single division of whole numbers, so five times the mean is exactly
     5.0 and never slips over a threshold.
     """
-    amount = _column(amount).cast("double")
-    whole = F.rint(amount * 100)
-    in_cents = F.when(whole / 100 == amount, whole).otherwise(amount * 100)
-    return F.try_divide(in_cents * _column(count), _column(total))
+    scaled = "double(amount) * 100"
+    in_cents = f"if(rint({scaled}) / 100 = double(amount), rint({scaled}), {scaled})"
+    return F.expr(f"try_divide({in_cents} * {count}, {total})")

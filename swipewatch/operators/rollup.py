@@ -1,24 +1,17 @@
 """Grouped aggregates whose partial results can be merged, so that a stored rollup can absorb new rows."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.functions.flags import one_if
-from swipewatch.functions.money import cents
-from swipewatch.operators.skew import with_keys_of
+from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.sources.manifest import Delivery
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize_measured
 from swipewatch.sources.tables import KeyedTable
 
 
-def amount_sums() -> dict[str, Column]:
-    """What to add up for exact totals and means: the cents, and how many rows have an amount."""
-    return {"amount_cents": cents(), "amount_count": one_if(cents().isNotNull())}
-
-
 @dataclass(frozen=True)
 class Rollup:
     """Sums and maxima per key, by output name, and the columns ``derived`` from them. Nulls are skipped."""
@@ -28,29 +21,48 @@ class Rollup:
     maxima: Mapping[str, Column] = field(default_factory=dict)
     derived: Mapping[str, Column] = field(default_factory=dict)
 
+    def aggregates(self) -> dict[str, Column]:
+        sums = {name: F.sum(value) for name, value in self.sums.items()}
+        return sums | {name: F.max(value) for name, value in self.maxima.items()}
+
     def of(self, rows: DataFrame) -> DataFrame:
-        """Roll up ``rows``."""
-        aggregates = [F.sum(value).alias(name) for name, value in self.sums.items()]
-        aggregates += [F.max(value).alias(name) for name, value in self.maxima.items()]
-        return rows.groupBy(*self.keys).agg(*aggregates).withColumns(dict(self.derived))
+        """One row per key."""
+        grouped = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in self.aggregates().items()))
+        return grouped.withColumns(dict(self.derived))
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """Every row with the rollup of its key. This holds a key in one task, so it is not meant for hot keys."""
+        whole_key = Window.partitionBy(*self.keys)
+        found = rows.withColumns({name: value.over(whole_key) for name, value in self.aggregates().items()})
+        return found.withColumns(dict(self.derived))
 
-    def merge(self, first: DataFrame, second: DataFrame) -> DataFrame:
-        """Combine the rollups of two sets of rows into the rollup of both."""
-        sums, maxima = ({name: F.col(name) for name in names} for names in (self.sums, self.maxima))
-        return Rollup(self.keys, sums, maxima, self.derived).of(first.unionByName(second))
+    def as_partials(self, rows: DataFrame) -> DataFrame:
+        """Add each row's own contribution, which makes it the partial result of a single row."""
+        return rows.withColumns({**self.sums, **self.maxima})
+
+    def merging(self) -> "Rollup":
+        """The rollup that combines partial results of this one."""
+        return replace(
+            self, sums={name: F.col(name) for name in self.sums}, maxima={name: F.col(name) for name in self.maxima}
+        )
 
     def add_to(self, table: KeyedTable, rows: DataFrame, delivery: Delivery, prune_by: str | None = None) -> None:
         """Add ``rows`` to the stored rollup, once per delivery, writing only the keys that they touch.
 
-        ``prune_by`` names a text key that grows with time, such as the date. Stored files that end before the new
-        rows begin are then skipped.
+        ``prune_by`` names a text column that the key determines and that grows with time, such as the date. Stored
+        files that end before the new rows begin are then skipped.
         """
         if table.has(delivery):
             return
         changes = self.of(rows)
         if table.exists():
-            changes, stored = materialize(changes), table.read()
-            if prune_by:
-                stored = stored.where(F.col(prune_by) >= changes.agg(F.min(prune_by)).first()[0])
-            changes = self.merge(with_keys_of(stored, changes, self.keys), changes)
+            earliest = {"earliest": F.min(prune_by)} if prune_by else {}
+            changes, measured = materialize_measured(changes, size=byte_size(self.keys), **earliest)
+
+            def touched(stored: DataFrame) -> DataFrame:
+                if prune_by:
+                    stored = stored.where(F.col(prune_by) >= measured["earliest"])
+                return join_smaller(stored, changes.select(*self.keys), self.keys, "left_semi", size=measured["size"])
+
+            changes = self.merging().of(table.read_only(touched).unionByName(changes))
         table.upsert(changes, delivery)

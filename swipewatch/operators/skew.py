@@ -1,27 +1,34 @@
-"""Finding the keys that are too large for one task, and joins that spread them."""
+"""Finding the keys that are too large for one task."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.session import shuffle_partitions
+
 PIECE_ROWS_SETTING = "spark.swipewatch.minPieceRows"
-BROADCAST_BYTES_SETTING = "spark.swipewatch.maxBroadcastBytes"
 DEFAULT_PIECE_ROWS = 50_000
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # A key that is not among the largest 4096 holds less than 1/4096 of the rows, and stays in one piece.
 MAX_HOT_KEYS = 4096
-MAX_PIECES = 32_768
+MAX_PIECES = 16_384
 PIECES_PER_PARTITION = 4
-ROW_OVERHEAD_BYTES = 32
+SAMPLED_ROWS_PER_PIECE = 200
+
+SALT = "_salt"
+
+
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``keys`` whose rows have to be cut into pieces, as hashes with their row counts.
+    """The values of ``keys`` that have more than ``piece_rows`` rows, as hashes with estimated row counts.
 
     This only decides where work runs. Operators give the same result for any set of hot keys, so one that was
     measured on a stored table can be used for frames derived from it.
@@ -35,16 +42,12 @@ class HotKeys:
     def found(self) -> bool:
         return bool(self.row_counts)
 
-    @property
-    def pieces(self) -> int:
-        """Into how many pieces the largest key is cut."""
-        return math.ceil(max(self.row_counts.values(), default=1) / self.piece_rows)
-
     def key_hash(self) -> Column:
-        return _key_hash(self.keys)
+        return F.expr(_hash_sql(self.keys))
 
     def is_hot(self) -> Column:
-        return self.key_hash().isin(*self.row_counts)
+        """Whether a row belongs to a hot key; never null."""
+        return self._is_among(self.row_counts) if self.found else F.lit(False)
 
     def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """The hot values of a longer key. They can only lie within these, so no other rows are counted."""
@@ -52,13 +55,28 @@ class HotKeys:
             return HotKeys(tuple(keys), {}, self.piece_rows)
         return find_hot_keys(rows.where(self.is_hot()), keys)
 
+    def salted(self, rows: DataFrame) -> DataFrame:
+        """Deal each hot key's rows out over several salts. The salt is a hash of the row, so retries agree on it."""
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
+
+    def once_per_salt(self, table: DataFrame) -> DataFrame:
+        """The other side of a :meth:`salted` join. Only the rows of hot keys are repeated."""
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    def _salt_count(self) -> Column:
+        """Salts in proportion to the key's size. Rounding up to powers of two keeps the expression short."""
+        hashes_by_count = defaultdict(list)
+        for key_hash, rows in self.row_counts.items():
+            hashes_by_count[2 ** math.ceil(math.log2(rows / self.piece_rows))].append(key_hash)
+        cases = [F.when(self._is_among(hashes), count) for count, hashes in hashes_by_count.items()]
+        return F.coalesce(*cases, F.lit(1))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """Count rows per key, reading the key columns only and combining counts before the shuffle.
+    """Estimate the sizes of the largest keys from a sample of the key columns.
 
     Nothing is read if ``row_count`` is known and all rows together would fit one piece.
     """
@@ -66,72 +84,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     least = int(spark.conf.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
     if row_count is not None and row_count <= least:
         return HotKeys(tuple(keys), {}, least)
-    sizes = rows.groupBy(_key_hash(keys).alias("key_hash")).count().where(F.col("count") > least)
-    largest = dict(sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    pieces = min(PIECES_PER_PARTITION * partitions, MAX_PIECES)
-    piece_rows = max(least, math.ceil(sum(largest.values()) / pieces))
-    return HotKeys(tuple(keys), {key: size for key, size in largest.items() if size > piece_rows}, piece_rows)
 
+    fraction = min(1.0, SAMPLED_ROWS_PER_PIECE / least)
+    sampled = rows.selectExpr(f"{_hash_sql(keys)} AS key_hash").sample(fraction, seed=0)
+    counts = sampled.groupBy("key_hash").count().where(F.col("count") > least * fraction)
+    largest = {key: round(count / fraction) for key, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
 
-def join_matching_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null is a key value like any other. The keys come from the left side."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot: HotKeys | None = None,
-    match_nulls: bool = False,
-) -> DataFrame:
-    """Join ``rows`` to a table that has at most one row per key.
-
-    Rows of hot keys are salted, and only the table rows of those keys are repeated, once per salt. Adaptive
-    execution cannot be relied on for this: it leaves a skewed join alone if one side is an aggregate.
-    """
-    hot = hot or find_hot_keys(rows, keys)
-    keys = list(keys)
-    if hot.found:
-        pieces = F.when(hot.is_hot(), hot.pieces).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), pieces).cast("int"))
-        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-        keys.append("_salt")
-    joined = join_matching_nulls(rows, table, keys, how) if match_nulls else rows.join(table, keys, how)
-    return joined.drop("_salt")
-
-
-def byte_size(columns: Sequence[str], where: Column | None = None) -> Column:
-    """An aggregate that measures how much memory these columns would take in a broadcast."""
-    width = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in columns)))
-    counted = width if where is None else F.when(where, width)
-    return F.coalesce(F.sum(counted + ROW_OVERHEAD_BYTES), F.lit(0))
-
-
-def join_smaller(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    size: int | None = None,
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Join to a table that has one row per key and is usually, but not always, small; a micro-batch for example.
-
-    The table is broadcast if its :func:`byte_size` (measured here unless given) is within the limit. Otherwise
-    both sides are shuffled, with hot keys salted.
-    """
-    if size is None:
-        size = table.agg(byte_size(table.columns)).first()[0]
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return lookup(rows, table, keys, how, hot)
-
-
-def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``batch``."""
-    return join_smaller(rows, batch.select(*keys).distinct(), keys, "left_semi")
+    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    piece_rows = max(least, math.ceil(sum(largest.values()) / pieces))
+    return HotKeys(tuple(keys), {key: size for key, size in largest.items() if size > piece_rows}, piece_rows)

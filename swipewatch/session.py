@@ -28,6 +28,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks a large shuffle is divided; no fewer than there are cores."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A frame of a few computed report rows. Passing them as Arrow spares the executors a Python worker."""
     schema = StructType.fromDDL(columns)

@@ -7,6 +7,7 @@ POSITION = ("topic_partition", "topic_offset")
 # What identifies a stored payment: in key order, and in the order in which results show it.
 HISTORY_KEY = ("user_id", "timestamp", "transaction_id")
 IDENTITY = ("transaction_id", "user_id", "timestamp")
+USER = ("user_id",)
 
 PAYMENT = {
     "merchant": "string",
