@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.features.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
-from swipewatch.operators.skew import byte_size, find_hot_keys, join_smaller
-from swipewatch.operators.timeline import Timeline
+from swipewatch.operators.joins import byte_size, join_smaller
+from swipewatch.operators.ordered import Ordered
+from swipewatch.operators.skew import find_hot_keys
 from swipewatch.sources import files
 from swipewatch.sources.scratch import materialize_measured
 
@@ -49,7 +50,7 @@ class Vocabulary:
         sizes = {"lengths": lengths, "byte_sizes": {name: measured[f"{name}_bytes"] for name in names}}
 
         hot = find_hot_keys(counts, ["input_name"], max(lengths.values()))
-        ranked = Timeline.of(counts, ["input_name"], ["is_extra", "rarity", "category"], hot).numbered("place").rows
+        ranked = Ordered(counts, ["input_name"], ["is_extra", "rarity", "category"], hot=hot).with_row_number("place")
         entries = ranked.select("input_name", "category", "row_count", (F.col("place") - 1).alias("category_index"))
         entries.write.parquet(path, partitionBy="input_name")
         files.publish_json(spark, f"{path}/_sizes.json", sizes)
@@ -69,7 +70,7 @@ class Vocabulary:
         for name in CATEGORICAL_INPUTS:
             entries = self.spark.read.schema(ENTRY_COLUMNS).parquet(f"{self.path}/input_name={name}")
             entries = entries.toDF(name, f"{name}_frequency", f"{name}_index")
-            rows = join_smaller(rows, entries, [name], "left", self.byte_sizes[name])
+            rows = join_smaller(rows, entries, [name], "left", size=self.byte_sizes[name])
         return rows
 
     def one_hot(self, features: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.flags import or_zero
 from swipewatch.functions.rules import is_alert
+from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.skew import find_hot_keys
-from swipewatch.operators.timeline import Timeline
 from swipewatch.sources.scratch import materialize_measured
 
 CONFUSION = ("true_positives", "false_positives", "false_negatives", "true_negatives")
@@ -25,12 +25,12 @@ def evaluate(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame
         F.count_if(label == 1).alias("positives"), F.count_if(label == 0).alias("negatives")
     )
     tally, size = materialize_measured(tally, rows=F.count("*"))
-    by_score = Timeline.of(tally, by, [score], find_hot_keys(tally, by, size["rows"]))
+    by_score = Ordered(tally, by, [score], hot=find_hot_keys(tally, by, size["rows"]))
     outranked = F.col("negatives_so_far") - negatives / 2
 
     alerts = is_alert(F.col(score))
     cells = (F.when(alerts, positives), F.when(alerts, negatives), F.when(~alerts, positives), F.when(~alerts, negatives))
-    totals = by_score.running(sums={"negatives_so_far": negatives}).rows.groupBy(*by).agg(
+    totals = by_score.with_running_sum("negatives_so_far", negatives).groupBy(*by).agg(
         *(or_zero(F.sum(cell)).alias(name) for name, cell in zip(CONFUSION, cells)),
         F.try_divide(F.sum(positives * outranked), F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )

@@ -7,7 +7,8 @@ written to shared scratch space, so the loss of an executor costs one iteration
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.operators.skew import HotKeys, byte_size, find_hot_keys, join_smaller, lookup
+from swipewatch.operators.joins import byte_size, join_smaller, lookup
+from swipewatch.operators.skew import HotKeys, find_hot_keys
 from swipewatch.sources.scratch import materialize, materialize_measured
 
 
@@ -90,7 +91,7 @@ class BipartiteGraph:
 
     def _sent(self, values: DataFrame, sender: str) -> DataFrame:
         """The edges with the value of their ``sender`` end. There are no more values than edges."""
-        return join_smaller(self.edges, values, [sender], "inner", self._bytes, self._hubs[sender])
+        return join_smaller(self.edges, values, [sender], "inner", size=self._bytes, hot=self._hubs[sender])
 
     def _h_index(self, values: DataFrame, sender: str, receiver: str) -> DataFrame:
         # A node hears no more than sqrt(2 * edges) different values, which bounds the window's partitions.

@@ -60,6 +60,7 @@ def join_smaller(
     how: str,
     *,
     size: int | None = None,
+    hot: HotKeys | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table that is usually, but not always, small; the keys of a micro-batch for example.
@@ -71,7 +72,7 @@ def join_smaller(
         size = table.agg(byte_size(table.columns)).first()[0]
     if may_broadcast(rows.sparkSession, size):
         return equi_join(rows, F.broadcast(table), keys, how, match_nulls)
-    return lookup(rows, table, keys, how, match_nulls=match_nulls)
+    return lookup(rows, table, keys, how, hot=hot, match_nulls=match_nulls)
 
 
 def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

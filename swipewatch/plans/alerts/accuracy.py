@@ -10,7 +10,7 @@ from swipewatch.functions.rules import amount_location_rules, amount_ratio_score
 from swipewatch.models.calibration import ScoreCalibration
 from swipewatch.models.store import ModelStore
 from swipewatch.operators.evaluation import evaluate
-from swipewatch.operators.skew import lookup
+from swipewatch.operators.joins import lookup
 from swipewatch.plans.review.decisions import latest_verdicts
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.scratch import materialize_measured
@@ -68,6 +68,6 @@ def rule_score_evaluation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     scores = lookup(payments, means, ["user_id"]).select(
         "label",
         amount_location_rules()["score"].alias("amount_location"),
-        amount_ratio_score(ratio_to_mean("amount", "amount_cents", "amount_count")).alias("amount_ratio"),
+        amount_ratio_score(ratio_to_mean("amount_cents", "amount_count")).alias("amount_ratio"),
     )
     return evaluate(scores.unpivot("label", None, "scorer", "score"), "score", by=["scorer"])

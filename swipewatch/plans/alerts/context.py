@@ -8,52 +8,52 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import DAY
 from swipewatch.functions.flags import one_if, or_zero
 from swipewatch.functions.money import cents, units
-from swipewatch.operators.skew import HotKeys, find_hot_keys, with_keys_of
-from swipewatch.operators.timeline import Timeline
+from swipewatch.operators.joins import with_keys_of
+from swipewatch.operators.spread_windows import with_time_windows
+from swipewatch.operators.stacking import stack
+from swipewatch.operators.time_windows import TimeWindow
 from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.tables import stack
+from swipewatch.sources.schemas import IDENTITY, USER
 
-# The instants at which running totals are read, relative to the alert. The first lies just outside the day before.
-READINGS = {"start": -DAY - 1, "alert": 0, "end": DAY}
+OWN_PAYMENT = ("user_id", "transaction_id")
 
 
-def _readings(events: DataFrame, keys: Sequence[str], hot: HotKeys, sign: int) -> DataFrame:
-    """The running totals of the key's payments at each reading, multiplied by ``sign``."""
-    measures = {"payments": one_if(F.isnull("reading")), "cents": cents(), "flagged": one_if("is_flagged_fraud")}
-    totals = Timeline.of(events, keys, ["at"], hot).running({name: sign * value for name, value in measures.items()})
-    return totals.rows.where(F.isnotnull("reading")).select("alert_id", "reading", *measures)
+def _surroundings(alerts: DataFrame, payments: DataFrame, keys: Sequence[str], sign: int) -> DataFrame:
+    """Per alert, the totals of the key's payments in the day before and in both days, multiplied by ``sign``."""
+    measures = {"count": one_if(F.isnull("alert_id")), "cents": cents(), "flagged": one_if("is_flagged_fraud")}
+    before = TimeWindow(DAY, sums={f"{name}_before": sign * value for name, value in measures.items()})
+    around = TimeWindow(DAY, ahead=DAY, sums={f"{name}_around": sign * value for name, value in measures.items()})
+    found = with_time_windows(stack([payments, alerts]), keys, [before, around])
+    return found.where(F.isnotnull("alert_id")).select("alert_id", *before.sums, *around.sums)
 
 
-def _between(total: str, earlier: str, later: str) -> Column:
-    reading = F.col("reading")
-    return or_zero(F.sum(F.when(reading == later, F.col(total)).when(reading == earlier, -F.col(total))))
+def _before(measure: str) -> Column:
+    return or_zero(F.sum(f"{measure}_before"))
+
+
+def _after(measure: str) -> Column:
+    return or_zero(F.sum(f"{measure}_around")) - _before(measure)
 
 
 def alert_context(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show what the user spent in the day before and the day after each alerted payment, the payment itself aside.
 
-    Alerts are not paired with payments, which would be quadratic on a busy account. Each alert reads its user's
-    running totals at three instants, less those of its own transaction id, and the figures are the differences.
+    Alerts are not paired with payments, which would be quadratic on a busy account. They are put on their user's
+    timeline and read its running totals, less those of their own transaction id.
     """
-    own = ["user_id", "transaction_id"]
-    alerts = read_input(spark, inputs, "fraud_alerts")
-    at = F.unix_micros("timestamp")
-    instants = F.array(*(F.struct(F.lit(name).alias("reading"), (at + shift).alias("at")) for name, shift in READINGS.items()))
-    probes = alerts.dropna(subset=["user_id", "timestamp"]).select("alert_id", *own, F.inline(instants))
-    payments = read_input(spark, inputs, "transactions_by_user").select(*own, at.alias("at"), "amount", "is_flagged_fraud")
-
-    of_user = stack([payments, probes])
-    of_payment = stack([with_keys_of(payments, alerts, ["transaction_id"]), probes])
-    hot_users = find_hot_keys(of_user, ["user_id"])
-    readings = [
+    alerts = read_input(spark, inputs, "fraud_alerts").select("alert_id", *IDENTITY)
+    payments = read_input(spark, inputs, "transactions_by_user").select(*IDENTITY, "amount", "is_flagged_fraud")
+    placed = alerts.dropna(subset=["user_id", "timestamp"])
+    totals = [
         alerts.select("alert_id"),
-        _readings(of_user, ["user_id"], hot_users, 1),
-        _readings(of_payment, own, hot_users.narrowed(of_payment, own), -1),
+        _surroundings(placed, payments, USER, 1),
+        _surroundings(placed, with_keys_of(payments, alerts, ["transaction_id"]), OWN_PAYMENT, -1),
     ]
-    return stack(readings).groupBy("alert_id").agg(
-        _between("payments", "start", "alert").alias("count_before"),
-        units(_between("cents", "start", "alert")).alias("amount_before"),
-        _between("payments", "alert", "end").alias("count_after"),
-        units(_between("cents", "alert", "end")).alias("amount_after"),
-        _between("flagged", "alert", "end").alias("flagged_after"),
+    by_alert = stack(totals).groupBy("alert_id")
+    return by_alert.agg(
+        _before("count").alias("count_before"),
+        units(_before("cents")).alias("amount_before"),
+        _after("count").alias("count_after"),
+        units(_after("cents")).alias("amount_after"),
+        _after("flagged").alias("flagged_after"),
     )

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.features.columns import NUMERIC_INPUTS
-from swipewatch.features.payments import USER, profile_inputs
+from swipewatch.features.payments import profile_inputs
 from swipewatch.features.scaling import Scaling
 from swipewatch.features.vocabulary import Vocabulary
 from swipewatch.models.store import ModelStore
-from swipewatch.operators.skew import join_smaller
+from swipewatch.operators.joins import join_smaller
 from swipewatch.plans.features.store import ensure_feature_store
 from swipewatch.plans.features.views import serving_features
 from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.schemas import IDENTITY
+from swipewatch.sources.schemas import IDENTITY, USER
 from swipewatch.sources.warehouse import Warehouse
 
 

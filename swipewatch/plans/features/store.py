@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.features.columns import FEATURE_COLUMNS
-from swipewatch.features.payments import USER, training_features
+from swipewatch.features.payments import training_features
+from swipewatch.operators.joins import with_keys_of
 from swipewatch.operators.picks import changed_rows
-from swipewatch.operators.skew import with_keys_of
 from swipewatch.plans.ingestion.amendments import amended, record_amendments
 from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.schemas import HISTORY_KEY
+from swipewatch.sources.schemas import HISTORY_KEY, USER
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Warehouse

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.models.anomaly import AnomalyModel
 from swipewatch.models.segments import SegmentModel, spending_behaviour
 from swipewatch.models.store import ModelStore
-from swipewatch.operators.timeline import Timeline
+from swipewatch.operators.ordered import Ordered
 from swipewatch.plans.features.store import ensure_feature_store
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY
@@ -29,7 +29,7 @@ def _with_outlier_flag(scored: DataFrame) -> DataFrame:
     is_candidate = score >= (measured["floor"] or 0.0)
 
     candidates = scored.where(is_candidate).withColumn("ordinariness", -score)
-    ranked = Timeline.of(candidates, [], ["ordinariness", *HISTORY_KEY]).numbered("place").rows
+    ranked = Ordered(candidates, [], ["ordinariness", *HISTORY_KEY]).with_row_number("place")
     flagged = ranked.select(*scored.columns, (F.col("place") <= outliers).alias("is_outlier"))
     return flagged.unionByName(scored.where(~is_candidate).withColumn("is_outlier", F.lit(False)))
 

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import HOUR, MINUTE, SECOND, micros_between
 from swipewatch.functions.money import cents, units
+from swipewatch.operators.joins import lookup
+from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.picks import first_per_key
 from swipewatch.operators.sessions import slot_of, spans, with_run_start
-from swipewatch.operators.skew import find_hot_keys, lookup
-from swipewatch.operators.timeline import Timeline
+from swipewatch.operators.skew import find_hot_keys
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import IDENTITY
 from swipewatch.sources.scratch import materialize_measured
@@ -27,9 +28,9 @@ def without_retries(payments: DataFrame) -> DataFrame:
     return first_per_key(payments, ["user_id", "transaction_id"], ["timestamp"])
 
 
-def _soon_after_previous(timeline: Timeline, gap: int, **columns: str) -> DataFrame:
+def _soon_after_previous(payments: Ordered, gap: int, **columns: str) -> DataFrame:
     """The rows that follow their predecessor within ``gap``, with its id, the other ``columns`` and ``gap_seconds``."""
-    paired = timeline.previous({"prev_transaction_id": "transaction_id", "prev_time": "timestamp", **columns}).rows
+    paired = payments.with_previous({"prev_transaction_id": "transaction_id", "prev_time": "timestamp", **columns})
     elapsed = micros_between("prev_time", "timestamp")
     return paired.where(elapsed <= gap).withColumn("gap_seconds", elapsed / SECOND)
 
@@ -42,7 +43,7 @@ def card_testing_bursts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     slotted, slot = probes.select("*", slot_of(PROBE_GAP)), ["user_id", "slot"]
     starts = with_run_start(spans(probes, ["user_id"], PROBE_GAP), ["user_id"], PROBE_GAP).select(*slot, "run_start")
-    placed = lookup(slotted, starts, slot, "inner", find_hot_keys(slotted, slot, size["rows"]))
+    placed = lookup(slotted, starts, slot, "inner", hot=find_hot_keys(slotted, slot, size["rows"]))
     runs = placed.groupBy("user_id", F.col("run_start").alias("first_time")).agg(
         F.max("timestamp").alias("last_time"),
         F.count("*").alias("probe_count"),
@@ -55,7 +56,7 @@ def card_testing_bursts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def rapid_location_changes(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find cards that were used in person at two different places within an hour, a sign of cloning."""
     in_person = read_input(spark, inputs, "transactions_by_user").where(F.col("card_present") & F.isnotnull("location"))
-    quick = _soon_after_previous(Timeline.of(in_person, ["user_id"], SEQUENCE), TRAVEL_TIME, prev_location="location")
+    quick = _soon_after_previous(Ordered(in_person, ["user_id"], SEQUENCE), TRAVEL_TIME, prev_location="location")
     moved = quick.where(F.col("location") != F.col("prev_location"))
     return moved.select(*IDENTITY, "location", "prev_transaction_id", "prev_location", "gap_seconds")
 
@@ -64,5 +65,5 @@ def duplicate_charges(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find charges that repeat the same user's amount at the same merchant within two minutes, under a new id."""
     history = read_input(spark, inputs, "transactions_by_user").select(*IDENTITY, "merchant", "amount")
     charges = without_retries(history).where(F.isnotnull("merchant") & (F.col("amount") > 0))
-    timeline = Timeline.of(charges, ["user_id", "merchant", "amount"], SEQUENCE, like=history)
-    return _soon_after_previous(timeline, DOUBLE_CHARGE_GAP).select(*history.columns, "prev_transaction_id", "gap_seconds")
+    alike = Ordered(charges, ["user_id", "merchant", "amount"], SEQUENCE, like=history)
+    return _soon_after_previous(alike, DOUBLE_CHARGE_GAP).select(*history.columns, "prev_transaction_id", "gap_seconds")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import DAY, day_number, day_text, micros_between
 from swipewatch.functions.flags import or_zero
-from swipewatch.operators.skew import byte_size, join_smaller
+from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.scratch import materialize_measured
 
@@ -59,7 +59,7 @@ def common_purchase_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
         victim_bytes=byte_size(["user_id", "fraud_start"], is_victim),
     )
     visits = history.where(F.isnotnull("merchant")).select("user_id", "merchant", "timestamp")
-    visits = join_smaller(visits, users.where(is_victim), ["user_id"], "left", overall["victim_bytes"])
+    visits = join_smaller(visits, users.where(is_victim), ["user_id"], "left", size=overall["victim_bytes"])
     exposed = micros_between("timestamp", "fraud_start").between(1, EXPOSURE)
     customers = visits.groupBy("merchant", "user_id").agg(F.bool_or(exposed).alias("exposed"))
     merchants = customers.groupBy("merchant").agg(F.count_if("exposed").alias("victim_count"), F.count("*").alias("customer_count"))

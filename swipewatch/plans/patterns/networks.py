@@ -7,7 +7,8 @@ from swipewatch.functions.clock import day_number
 from swipewatch.functions.flags import holds, or_zero
 from swipewatch.functions.money import cents, units
 from swipewatch.operators.graph import BipartiteGraph, connected_components
-from swipewatch.operators.skew import find_hot_keys, lookup
+from swipewatch.operators.joins import lookup
+from swipewatch.operators.skew import find_hot_keys
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.scratch import materialize, materialize_measured
 
@@ -30,7 +31,7 @@ def fraud_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     incident, placed = ["merchant", "day"], losses.where(F.isnotnull("merchant"))
     anchors = placed.groupBy(*incident).agg(F.min("user_id").alias("anchor"))
-    links = lookup(placed, anchors, incident, "inner", find_hot_keys(placed, incident, size["rows"]))
+    links = lookup(placed, anchors, incident, "inner", hot=find_hot_keys(placed, incident, size["rows"]))
     roots = connected_components(links.select("user_id", "anchor")).withColumnRenamed("node", "user_id")
 
     victims = losses.groupBy("user_id").agg(F.sum("cents").alias("cents")).join(roots, "user_id", "left")

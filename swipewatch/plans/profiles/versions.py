@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.picks import last_per_key
-from swipewatch.operators.timeline import Timeline
+from swipewatch.operators.stacking import stack
 from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.schemas import IDENTITY, PROFILE
+from swipewatch.sources.schemas import IDENTITY, PROFILE, USER
 from swipewatch.sources.warehouse import Warehouse
 
 VERSION = ("last_updated", "update_id")
@@ -37,8 +38,9 @@ def profile_as_of_transaction(spark: SparkSession, inputs: Inputs) -> DataFrame:
         F.struct(*VERSION, "risk_score", "spending_pattern").alias("version"),
     )
     payments = read_input(spark, inputs, "transactions_by_user").select(*IDENTITY)
-    timeline = Timeline.of(payments.unionByName(changes, allowMissingColumns=True), ["user_id"], ["timestamp"])
-    return timeline.running(maxima={"valid": F.col("version")}).rows.where(F.isnull("version")).select(
+    # A version has no transaction id, so it sorts before the payments of its own instant.
+    timeline = Ordered(stack([payments, changes]), USER, ["timestamp", "transaction_id"])
+    return timeline.with_running_max("valid", F.col("version")).where(F.isnull("version")).select(
         *payments.columns,
         F.col("valid.last_updated").alias("profile_updated"),
         F.col("valid.risk_score").cast("double").alias("risk_score"),

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.money import stored_amount
 from swipewatch.functions.rules import amount_location_rules, is_alert
+from swipewatch.operators.joins import lookup
+from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.picks import last_per_key
-from swipewatch.operators.skew import lookup
-from swipewatch.operators.timeline import Timeline
 from swipewatch.plans.ingestion.decoding import receive_messages
 from swipewatch.plans.review.decisions import latest_decisions
 from swipewatch.session import side_by_side
@@ -35,7 +35,7 @@ def new_queue_items(messages: DataFrame, queue: DataFrame) -> DataFrame:
 def with_queue_position(queue: DataFrame) -> DataFrame:
     """Number the open and the reviewed items separately, newest first."""
     aged = queue.withColumn("age", -F.unix_micros("timestamp"))
-    return Timeline.of(aged, ["is_reviewed"], ["age", "transaction_id"]).numbered("queue_position").rows.drop("age")
+    return Ordered(aged, ["is_reviewed"], ["age", "transaction_id"]).with_row_number("queue_position").drop("age")
 
 
 def review_queue_load(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import utc_date
 from swipewatch.functions.flags import holds, one_if
-from swipewatch.functions.money import mean, units
-from swipewatch.operators.rollup import Rollup, amount_sums
-from swipewatch.operators.skew import join_smaller
+from swipewatch.functions.money import amount_sums, mean, units
+from swipewatch.operators.joins import join_smaller
+from swipewatch.operators.rollup import Rollup
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.warehouse import Warehouse
 

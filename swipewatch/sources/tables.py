@@ -7,14 +7,14 @@ manifest. A write costs as much as its own rows, however large the table is. Not
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipewatch.operators.stacking import stack
 from swipewatch.sources import files
 from swipewatch.sources.manifest import Delivery, Manifest
 
@@ -23,11 +23,6 @@ MAX_BROADCAST_HASHES = 2_000_000
 REMOVED = "_removed"
 
 
-def stack(frames: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 class Table:
     """A table that is appended to or replaced as a whole."""
 
@@ -149,6 +144,14 @@ class KeyedTable(Table):
             rows = stack([rows, remove.select(*self.key, F.lit(True).alias(REMOVED))])
         self.append(rows, delivery)
 
+    def read_only(self, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of some keys. ``wanted`` picks them from each part, so no others are merged or shuffled."""
+        parts = self._manifest.read()["parts"]
+        if len(parts) == 1:
+            return wanted(self.read())
+        versions = stack([self._scan(part).withColumn("_part", F.lit(i)) for i, part in enumerate(parts)])
+        return self._without_removed(self._resolve(wanted(versions), parts))
+
     def _combine(self, parts: list[dict]) -> DataFrame:
         if len(parts) == 1:
             return self._scan(parts[0])

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import utc_date
 from swipewatch.functions.flags import is_remote, one_if
 from swipewatch.functions.rules import amount_location_rules, is_alert, is_high_amount
+from swipewatch.operators.joins import with_keys_of
 from swipewatch.operators.rollup import Rollup
-from swipewatch.operators.skew import with_keys_of
+from swipewatch.operators.stacking import stack
 from swipewatch.plans.statistics.daily import (
     ACTIVITY_COLUMNS,
     PLACE_MEASURES,
@@ -27,7 +28,6 @@ from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import materialize
-from swipewatch.sources.tables import stack
 from swipewatch.sources.warehouse import Warehouse
 from swipewatch.streaming.deduplication import for_each_new_payment_batch
 from swipewatch.streaming.runner import Stream, StreamOptions

@@ -9,17 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.features.payments import LONG_DAYS, USER
+from swipewatch.features.payments import LONG_DAYS
 from swipewatch.functions.clock import DAY, MINUTE, instant
 from swipewatch.functions.flags import one_if
-from swipewatch.functions.money import cents, mean, ratio_to_mean, units
+from swipewatch.functions.money import amount_sums, cents, mean, ratio_to_mean, units
 from swipewatch.functions.rules import amount_ratio_score, decision
-from swipewatch.operators.rollup import amount_sums
-from swipewatch.operators.skew import byte_size, join_smaller
-from swipewatch.operators.trailing import Trailing, trailing
+from swipewatch.operators.joins import byte_size, join_smaller
+from swipewatch.operators.spread_windows import with_time_windows
+from swipewatch.operators.time_windows import TimeWindow
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
-from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY
+from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY, USER
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import Table
 from swipewatch.sources.warehouse import Warehouse
@@ -66,15 +66,15 @@ class RecentActivity:
 
         def within_reach(rows: DataFrame) -> DataFrame:
             pruned = rows.where(F.col("timestamp").between(instant(overall["start"]), instant(overall["end"])))
-            of_users = join_smaller(pruned, reach, USER, "inner", overall["bytes"])
+            of_users = join_smaller(pruned, reach, USER, "inner", size=overall["bytes"])
             return of_users.where(at.between(F.col("start"), F.col("end"))).select(*rows.columns)
 
         pool = within_reach(logged)
         if self.history is not None:
             stored = within_reach(_activity(self.history, F.lit(None)))
             pool = materialize(pool.unionByName(stored.join(pool, list(HISTORY_KEY), "left_anti")))
-        window = Trailing(self.width, {"payments": F.lit(1), "new_payments": one_if(is_new), **amount_sums()})
-        return trailing(pool, USER, [window]).rows.where("batch IS NOT NULL AND new_payments > 0")
+        window = TimeWindow(self.width, sums={"payments": F.lit(1), "new_payments": one_if(is_new), **amount_sums()})
+        return with_time_windows(pool, USER, [window]).where("batch IS NOT NULL AND new_payments > 0")
 
 
 def stream_velocity_alerts(
@@ -96,7 +96,7 @@ def stream_velocity_alerts(
 
 
 def _trailing_scores(windows: DataFrame) -> DataFrame:
-    probability = amount_ratio_score(ratio_to_mean("amount", "amount_cents", "amount_count"))
+    probability = amount_ratio_score(ratio_to_mean("amount_cents", "amount_count"))
     return windows.select(
         *IDENTITY,
         "amount",

@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.features.payments import USER
 from swipewatch.functions.clock import MINUTE, instant
 from swipewatch.functions.flags import is_remote
 from swipewatch.functions.money import cents, units
+from swipewatch.operators.joins import with_keys_of
 from swipewatch.operators.sessions import spans, with_run_start
-from swipewatch.operators.skew import with_keys_of
 from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.manifest import Delivery
+from swipewatch.sources.schemas import USER
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Warehouse

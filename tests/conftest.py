@@ -5,7 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from swipewatch.operators.skew import BROADCAST_BYTES_SETTING, PIECE_ROWS_SETTING
+from swipewatch.operators.joins import BROADCAST_BYTES_SETTING
+from swipewatch.operators.skew import PIECE_ROWS_SETTING
 from swipewatch.session import build_session
 from swipewatch.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
