@@ -12,22 +12,14 @@ from swipewatch.features.columns import FEATURE_COLUMNS, NUMERIC_INPUTS, PAIR_FE
 from swipewatch.features.pairs import PAIR, pair_rollup, with_pair_statistics_so_far
 from swipewatch.functions.clock import DAY, calendar_features
 from swipewatch.functions.flags import is_remote, one_if
-from swipewatch.functions.money import (
-    amount_sums,
-    cents,
-    deviation,
-    mean,
-    ratio_to_mean,
-    squared_cents,
-    stored_amount,
-    units,
-)
+from swipewatch.functions.money import amount_sums, cents, deviation, mean, ratio_to_mean, squared_cents, units
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.rollup import Rollup
 from swipewatch.operators.skew import find_hot_keys
 from swipewatch.operators.spread_windows import hot_key_windows
 from swipewatch.operators.stacking import stack
-from swipewatch.operators.time_windows import TimeWindow, whole_key_windows
+from swipewatch.operators.time_windows import AT, TimeWindow, whole_key_windows, with_time
+from swipewatch.session import side_by_side
 from swipewatch.sources.schemas import HISTORY_KEY, PAYMENT, USER
 from swipewatch.sources.scratch import materialize
 
@@ -58,46 +50,15 @@ def training_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
     :func:`past_only_features` where nothing from the future may be seen.
     """
     payments = history.select(*HISTORY_KEY, *PAYMENT, LABEL)
-    return _as_features(_with_context(payments, profiles, pair_rollup()), LABEL)
+    return as_features(with_context(payments, profiles, pair_rollup()), LABEL)
 
 
 def past_only_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
     """Like :func:`training_features`, with user-merchant statistics up to each payment's own time only."""
     payments = history.select(*HISTORY_KEY, *PAYMENT, LABEL)
     payments = materialize(with_pair_statistics_so_far(payments, "past_user_merchant", strict=False))
-    rows = _with_context(payments, profiles, pair_rollup())
-    return _as_features(rows.withColumns({name: F.col(f"past_{name}") for name in PAIR_FEATURES}), LABEL)
-
-
-def incoming_features(incoming: DataFrame, history: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The features that ``incoming`` payments, one per id, would have in training once they are in the history.
-
-    They replace stored payments of the same id and see one another. A payment without a user has no history. Only
-    the stored rows that a window can reach are shuffled; the others are condensed first.
-    """
-    own_account = F.concat(F.lit("\0"), "transaction_id")
-    incoming = incoming.select(*HISTORY_KEY, *PAYMENT).withColumns(
-        {"user_id": F.coalesce("user_id", own_account), "amount": stored_amount(), "_incoming": F.struct("user_id")}
-    )
-    at, pairs = F.unix_micros("timestamp"), pair_rollup()
-    reach = incoming.groupBy(*USER).agg((F.min(at) - LONG_DAYS * DAY).alias("_start"), F.max(at).alias("_end"))
-    stored = join_smaller(history.select(*HISTORY_KEY, *PAYMENT), reach, USER, "inner")
-    stored = pairs.as_partials(join_smaller(stored, incoming.select("transaction_id"), ["transaction_id"], "left_anti"))
-
-    is_reachable = at.between(F.col("_start"), F.col("_end"))
-    nearby = stored.where(is_reachable).drop("_start", "_end")
-    distant = _condensed(stored.where(~is_reachable), pairs, side=at < F.col("_start"))
-    pool = materialize(stack([pairs.as_partials(incoming), nearby, distant]))
-
-    rows = _with_context(pool, profiles, pairs.merging()).where(F.isnotnull("_incoming"))
-    return _as_features(rows.withColumn("user_id", F.col("_incoming.user_id")))
-
-
-def _condensed(payments: DataFrame, pairs: Rollup, side: Column) -> DataFrame:
-    """Per user, merchant and ``side``, the last payment, carrying the user-merchant sums of all of them."""
-    sums = [value.alias(name) for name, value in pairs.merging().aggregates().items()]
-    last = F.max(F.struct("timestamp", "transaction_id", "location")).alias("_last")
-    return payments.groupBy(*PAIR, side.alias("_side")).agg(*sums, last).select("*", "_last.*").drop("_side", "_last")
+    rows = with_context(payments, profiles, pair_rollup())
+    return as_features(rows.withColumns({name: F.col(f"past_{name}") for name in PAIR_FEATURES}), LABEL)
 
 
 def _spending_window(days: int) -> TimeWindow:
@@ -112,28 +73,34 @@ def _windows() -> list[TimeWindow]:
     return [_spending_window(SHORT_DAYS), replace(long, sums=long.sums | long_only), variety_window()]
 
 
-def _with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> DataFrame:
+def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> DataFrame:
     """Add the window aggregates, the previous location, the user-merchant statistics and the profile.
 
     For ordinary users all of this shares one shuffle by user. Hot users are spread over many tasks instead.
     """
-    hot, profiles = find_hot_keys(payments, USER), profile_inputs(profiles)
+    spark, hot, profiles = payments.sparkSession, find_hot_keys(payments, USER), profile_inputs(profiles)
     sequence = {"windows": _windows(), "ties": "transaction_id", "previous": {"prev_location": "location"}}
 
-    ordinary = pairs.beside(payments.where(~hot.is_hot()).repartition(*USER))
-    ordinary = whole_key_windows(ordinary, USER, **sequence).join(profiles, "user_id", "left")
-    if not hot.found:
-        return ordinary
+    def of_ordinary_users() -> DataFrame:
+        rows = pairs.beside(with_time(payments.where(~hot.is_hot()).repartition(*USER)), order=AT)
+        return whole_key_windows(rows, USER, **sequence).join(profiles, "user_id", "left")
+
+    def of_hot_users() -> DataFrame:
+        rows = materialize(payments.where(hot.is_hot()))
+        windowed, pair_totals = side_by_side(
+            spark,
+            lambda: hot_key_windows(rows.drop(*pairs.sums, *pairs.maxima), hot, **sequence),
+            lambda: materialize(pairs.of(rows)),
+        )
+        found = join_smaller(windowed, pair_totals, PAIR, "left", match_nulls=True)
+        # There are at most MAX_HOT_KEYS such profiles.
+        return found.join(F.broadcast(profiles.where(hot.is_hot())), "user_id", "left")
 
-    busy = payments.where(hot.is_hot())
-    busy_pairs = materialize(pairs.of(busy))
-    busy = hot_key_windows(busy.drop(*pairs.sums, *pairs.maxima), hot, **sequence)
-    busy = join_smaller(busy, busy_pairs, PAIR, "left", match_nulls=True)
-    # There are at most MAX_HOT_KEYS such profiles.
-    return ordinary.unionByName(busy.join(F.broadcast(profiles.where(hot.is_hot())), "user_id", "left"))
+    return stack(side_by_side(spark, of_ordinary_users, of_hot_users)) if hot.found else of_ordinary_users()
 
 
-def _as_features(rows: DataFrame, *also: str) -> DataFrame:
+def as_features(rows: DataFrame, *also: str) -> DataFrame:
+    """Turn rows :func:`with_context` into the feature columns, followed by the columns ``also``."""
     features = {
         **calendar_features(),
         "amount": units(cents()),

@@ -36,7 +36,7 @@ CODE_COLUMNS = [f"{name}_code" for name in CATEGORICAL_INPUTS]
 UNKNOWN_PRESENCE = 0.5
 
 # Training rows per task: small sets are spread over a few cores, large ones over as many as they need.
-MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 2_000, 250_000, 8
+MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 3_000, 250_000, 8
 
 _MODEL_CLASSES = {
     kind.__name__: kind for kind in (RandomForestClassificationModel, GBTClassificationModel, PipelineModel)
@@ -45,10 +45,13 @@ _MODEL_CLASSES = {
 
 def random_forest(num_trees: int = 100, max_depth: int = 10, impurity: str = "gini", seed: int = SEED) -> Estimator:
     """The production learner."""
-    return RandomForestClassifier(numTrees=num_trees, maxDepth=max_depth, impurity=impurity, seed=seed, cacheNodeIds=True)
+    return RandomForestClassifier(
+        numTrees=num_trees, maxDepth=max_depth, impurity=impurity, seed=seed, cacheNodeIds=True
+    )
 
 
 def gradient_boosted_trees() -> Estimator:
+    """A small boosted ensemble. Its trees are grown one after the other, so there are few and they are shallow."""
     return GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=SEED)
 
 
@@ -90,18 +93,20 @@ def with_vectors(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 @contextmanager
-def training_set(vectors: DataFrame, row_count: int) -> Iterator[DataFrame]:
+def training_set(vectors: DataFrame, row_count: int, few_tasks: int = FEW_TASKS) -> Iterator[DataFrame]:
     """Labelled vectors, cached in an arrangement that depends on these rows alone.
 
     Spark draws each tree's bootstrap sample per partition. Fixing the partitions and their order makes a seeded
-    fit the same on every cluster, and the same again when a lost partition is recomputed.
+    fit the same on every cluster, and the same again when a lost partition is recomputed. Similar payments are
+    put next to each other, because they visit the same tree nodes.
     """
     if not row_count:
         raise ValueError("there are no rows to train on")
-    tasks = max(math.ceil(row_count / MAX_TASK_ROWS), min(FEW_TASKS, math.ceil(row_count / MIN_TASK_ROWS)))
+    tasks = max(math.ceil(row_count / MAX_TASK_ROWS), min(few_tasks, math.ceil(row_count / MIN_TASK_ROWS)))
     label = F.col("label").alias("label", metadata=_nominal(2))
-    needed = vectors.select(F.xxhash64(*HISTORY_KEY).alias("_place"), label, "features", *CODE_COLUMNS)
-    arranged = needed.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place").persist()
+    placed = vectors.withColumn("_place", F.xxhash64(*HISTORY_KEY)).repartition(tasks, "_place")
+    in_order = placed.sortWithinPartitions("card_present", "amount", "_place")
+    arranged = in_order.select(label, "features", *CODE_COLUMNS).persist()
     try:
         yield arranged
     finally:
@@ -131,13 +136,18 @@ class FraudModel:
         folder = ModelStore(spark, model_dir).current()
         if folder is None:
             return None
-        kind = _MODEL_CLASSES[files.read_json(spark, f"{folder}/model.json")["class"]]
-        return cls(Vocabulary.load(spark, f"{folder}/vocabulary"), kind.load(f"{folder}/classifier"))
-
-    def save(self, folder: str) -> None:
-        """Write the classifier beside the vocabulary in ``folder``."""
-        self.classifier.save(f"{folder}/classifier")
-        files.publish_json(self.vocabulary.spark, f"{folder}/model.json", {"class": type(self.classifier).__name__})
+        chosen = files.read_json(spark, f"{folder}/chosen.json")
+        classifier = _MODEL_CLASSES[chosen["class"]].load(f"{folder}/classifiers/{chosen['name']}")
+        return cls(Vocabulary.load(spark, f"{folder}/vocabulary"), classifier)
+
+    def save(self, folder: str, name: str) -> None:
+        """Write the classifier as the candidate ``name``, beside the vocabulary in ``folder``."""
+        self.classifier.save(f"{folder}/classifiers/{name}")
+
+    def choose(self, folder: str, name: str) -> None:
+        """Make this saved candidate the one that :meth:`load` returns."""
+        chosen = {"name": name, "class": type(self.classifier).__name__}
+        files.publish_json(self.vocabulary.spark, f"{folder}/chosen.json", chosen)
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to feature rows."""

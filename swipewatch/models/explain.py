@@ -13,6 +13,8 @@ NO_SINGLE_CAUSE = "Unusual combination of inputs"
 
 def input_importances(model: FraudModel) -> dict[str, float]:
     """Each input's share of a tree ensemble's reduction in impurity. A category's slots count together."""
+    if not hasattr(model.classifier, "featureImportances"):
+        raise ValueError("importances need a model that is made of trees")
     shares = dict.fromkeys(MODEL_INPUTS, 0.0)
     for name, share in zip(SLOT_INPUTS, model.classifier.featureImportances.toArray()):
         shares[name] += float(share)

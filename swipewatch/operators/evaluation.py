@@ -11,8 +11,6 @@ from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.skew import find_hot_keys
 from swipewatch.sources.scratch import materialize_measured
 
-CONFUSION = ("true_positives", "false_positives", "false_negatives", "true_negatives")
-
 
 def evaluate(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts at the alert threshold, ``auc`` and ``f1`` against a 0/1 ``label``, per value of ``by``.
@@ -29,12 +27,18 @@ def evaluate(scored: DataFrame, score: str, by: Sequence[str] = ()) -> DataFrame
     outranked = F.col("negatives_so_far") - negatives / 2
 
     alerts = is_alert(F.col(score))
-    cells = (F.when(alerts, positives), F.when(alerts, negatives), F.when(~alerts, positives), F.when(~alerts, negatives))
-    totals = by_score.with_running_sum("negatives_so_far", negatives).groupBy(*by).agg(
-        *(or_zero(F.sum(cell)).alias(name) for name, cell in zip(CONFUSION, cells)),
+    confusion = {
+        "true_positives": F.when(alerts, positives),
+        "false_positives": F.when(alerts, negatives),
+        "false_negatives": F.when(~alerts, positives),
+        "true_negatives": F.when(~alerts, negatives),
+    }
+    groups = by_score.with_running_sum("negatives_so_far", negatives).groupBy(*by)
+    totals = groups.agg(
+        *(or_zero(F.sum(cell)).alias(name) for name, cell in confusion.items()),
         F.try_divide(F.sum(positives * outranked), F.sum(positives).cast("double") * F.sum(negatives)).alias("auc"),
     )
-    return totals.withColumn("f1", _weighted_f1(*map(F.col, CONFUSION)))
+    return totals.withColumn("f1", _weighted_f1(*map(F.col, confusion)))
 
 
 def _weighted_f1(hits: Column, false_alarms: Column, misses: Column, passes: Column) -> Column:

@@ -86,8 +86,9 @@ class BipartiteGraph:
             left = self._h_index(right, self.right, self.left)
             right, state = materialize_measured(self._h_index(left, self.left, self.right), total=F.sum("core_number"))
             if state == before:
-                return self._nodes(degrees[self.left].join(left, self.left), degrees[self.right].join(right, self.right))
+                break
             before = state
+        return self._nodes(degrees[self.left].join(left, self.left), degrees[self.right].join(right, self.right))
 
     def _sent(self, values: DataFrame, sender: str) -> DataFrame:
         """The edges with the value of their ``sender`` end. There are no more values than edges."""

@@ -78,3 +78,8 @@ def join_smaller(
 def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a large table whose key occurs in ``batch``."""
     return join_smaller(rows, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose key does not occur in ``batch``, which has one row per key."""
+    return join_smaller(rows, batch.select(*keys), keys, "left_anti")

@@ -22,6 +22,7 @@ class Rollup:
     derived: Mapping[str, Column] = field(default_factory=dict)
 
     def aggregates(self) -> dict[str, Column]:
+        """The aggregate expressions by output name."""
         sums = {name: F.sum(value) for name, value in self.sums.items()}
         return sums | {name: F.max(value) for name, value in self.maxima.items()}
 
@@ -30,9 +31,13 @@ class Rollup:
         grouped = rows.groupBy(*self.keys).agg(*(value.alias(name) for name, value in self.aggregates().items()))
         return grouped.withColumns(dict(self.derived))
 
-    def beside(self, rows: DataFrame) -> DataFrame:
-        """Every row with the rollup of its key. This holds a key in one task, so it is not meant for hot keys."""
-        whole_key = Window.partitionBy(*self.keys)
+    def beside(self, rows: DataFrame, order: str) -> DataFrame:
+        """Every row with the rollup of its key. This holds a key in one task, so it is not meant for hot keys.
+
+        ``order`` does not affect the result. It lets a following window in that order share the sort.
+        """
+        in_order = Window.partitionBy(*self.keys).orderBy(order)
+        whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         found = rows.withColumns({name: value.over(whole_key) for name, value in self.aggregates().items()})
         return found.withColumns(dict(self.derived))
 
@@ -64,5 +69,5 @@ class Rollup:
                     stored = stored.where(F.col(prune_by) >= measured["earliest"])
                 return join_smaller(stored, changes.select(*self.keys), self.keys, "left_semi", size=measured["size"])
 
-            changes = self.merging().of(table.read_only(touched).unionByName(changes))
+            changes = self.merging().of(table.read_keys(touched).unionByName(changes))
         table.upsert(changes, delivery)

@@ -15,6 +15,7 @@ summaries. No row is copied, and the result is exact. Windows shorter than a day
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ from swipewatch.operators.time_windows import (
     with_stay_marks,
     with_time,
 )
+from swipewatch.session import shuffle_partitions, side_by_side
 from swipewatch.sources.scratch import materialize
 
 _CYCLE, _PHASE, _ROW, _CARRIED = "_cycle", "_phase", "_row", "_carried"
@@ -51,32 +53,36 @@ def with_time_windows(
 ) -> DataFrame:
     """Add the aggregates of ``windows`` over each key's rows, which are placed in time by ``timestamp``.
 
-    Hot keys take several passes over ``rows``, which should therefore be cheap to read. The column ``ties`` lets
-    even rows of the same instant be divided among tasks.
+    ``rows`` are read up to three times and should be cheap to read. The column ``ties`` lets even rows of the same
+    instant be divided among tasks.
     """
     hot = hot or find_hot_keys(rows, keys)
     ordinary = whole_key_windows(rows.where(~hot.is_hot()).repartition(*keys), keys, windows, ties, {})
     if not hot.found:
         return ordinary
-    return ordinary.unionByName(hot_key_windows(rows.where(hot.is_hot()), hot, windows, ties, {}))
+    return ordinary.unionByName(hot_key_windows(materialize(rows.where(hot.is_hot())), hot, windows, ties, {}))
 
 
 def hot_key_windows(
     rows: DataFrame, hot: HotKeys, windows: Sequence[TimeWindow], ties: str, previous: Mapping[str, str]
 ) -> DataFrame:
-    """Like :func:`~swipewatch.operators.time_windows.whole_key_windows`, for rows that all belong to ``hot`` keys."""
-    piece, order = [*hot.keys, PIECE], [_PHASE, ties]
+    """Like :func:`~swipewatch.operators.time_windows.whole_key_windows`, for a written copy of ``hot`` keys' rows."""
+    spark, piece, order = rows.sparkSession, [*hot.keys, PIECE], [_PHASE, ties]
     cycle = math.gcd(DAY, *(reach or 0 for window in windows for reach in (window.back, window.ahead)))
     clock = {_CYCLE: period(F.col(AT), cycle), _PHASE: F.pmod(AT, F.lit(cycle))}
     timed = with_time(rows)
-    cuts = isolating(cut_points(timed.withColumns(clock), hot, order), _PHASE)
+    cuts, *marks = side_by_side(
+        spark,
+        lambda: isolating(cut_points(timed.withColumns(clock), hot, order), _PHASE),
+        *(partial(_stay_marks, timed, hot.keys, window, name) for window in windows for name in window.distinct),
+    )
 
     measured = with_measures(timed, windows).withColumn(_ROW, F.struct(AT, ties, *previous.values()))
-    marks = [_stay_marks(timed, hot.keys, window, name) for window in windows for name in window.distinct]
     placed = with_piece(stack([measured, *marks]).withColumns(clock), hot, order, cuts)
     carried = materialize(_carried(placed, hot.keys, windows, cycle, with_last_row=bool(previous)))
 
     found = join_smaller(placed, carried, [*piece, _CYCLE], "left", match_nulls=True)
+    found = found.repartition(shuffle_partitions(spark), *piece)
     if previous:
         earlier = Window.partitionBy(*piece).orderBy(AT, ties).rowsBetween(Window.unboundedPreceding, -1)
         before = F.greatest(F.last(_ROW, ignorenulls=True).over(earlier), F.col(_CARRIED)[_ROW])
@@ -95,7 +101,7 @@ def _stay_marks(timed: DataFrame, keys: Sequence[str], window: TimeWindow, name:
     by_block = timed.dropna(subset=value).groupBy(*keys, value, period(F.col(AT), window.length))
     extremes = by_block.agg(F.array_distinct(F.array(F.min(AT), F.max(AT))).alias("_extremes"))
     marked = with_stay_marks(extremes.select(*keys, value, F.explode("_extremes").alias(AT)), keys, window, name)
-    return marked.where(F.col(name) + F.col(stay_end(name)) > 0).select(*keys, AT, name, stay_end(name))
+    return materialize(marked.where(F.col(name) + F.col(stay_end(name)) > 0).select(*keys, AT, name, stay_end(name)))
 
 
 def _summaries(placed: DataFrame, keys: Sequence[str], windows: Sequence[TimeWindow], cycle: int) -> DataFrame:

@@ -60,8 +60,8 @@ class TimeWindow:
 
 
 def with_time(rows: DataFrame) -> DataFrame:
-    """Add :data:`AT`, the ``timestamp`` in microseconds."""
-    return rows.withColumn(AT, F.unix_micros("timestamp"))
+    """Add :data:`AT`, the ``timestamp`` in microseconds, unless it is there already."""
+    return rows if AT in rows.columns else rows.withColumn(AT, F.unix_micros("timestamp"))
 
 
 def with_measures(rows: DataFrame, windows: Sequence[TimeWindow]) -> DataFrame:
@@ -113,8 +113,8 @@ def _block_maximum(name: str, frame: WindowSpec, length: int, offset: int, direc
     return F.when(best["block"] == direction * period(at + offset, length), best["value"])
 
 
-def with_aggregates(rows: DataFrame, partition: Sequence[str], windows: Sequence[TimeWindow]) -> DataFrame:
-    """Replace the measures and stay marks by their aggregates. This sorts once forwards and once backwards."""
+def _passes(partition: Sequence[str], windows: Sequence[TimeWindow]) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns to compute forwards in time, and those to compute backwards after them."""
     forwards, backwards = {}, {}
     for window in windows:
         forwards |= totals(window, partition)
@@ -126,6 +126,12 @@ def with_aggregates(rows: DataFrame, partition: Sequence[str], windows: Sequence
             forwards[f"_{name}_head"] = _block_maximum(name, through_end, window.length, window.end, 1)
             tail = _block_maximum(name, _since(partition, window.start), window.length, window.start, -1)
             backwards[name] = F.greatest(f"_{name}_head", tail)
+    return forwards, backwards
+
+
+def with_aggregates(rows: DataFrame, partition: Sequence[str], windows: Sequence[TimeWindow]) -> DataFrame:
+    """Replace the measures and stay marks by their aggregates. This sorts once forwards and once backwards."""
+    forwards, backwards = _passes(partition, windows)
     return rows.withColumns(forwards).withColumns(backwards)
 
 
@@ -145,7 +151,8 @@ def whole_key_windows(
     for window in windows:
         for name in window.distinct:
             found = with_stay_marks(found, keys, window, name)
-    in_order = Window.partitionBy(*keys).orderBy(AT, ties)
-    found = found.withColumns({name: F.lag(source).over(in_order) for name, source in previous.items()})
-    found = with_aggregates(with_measures(found, windows), keys, windows)
+    forwards, backwards = _passes(keys, windows)
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(AT), F.desc(ties))
+    before = {name: F.lead(source).over(newest_first) for name, source in previous.items()}
+    found = with_measures(found, windows).withColumns(forwards).withColumns(before).withColumns(backwards)
     return found.select(*result_columns(rows, windows, previous))

@@ -1,5 +1,5 @@
 """Batch jobs and reports.
 
 Each takes the session and the location of the input tables and returns its result as a DataFrame. Jobs that
-store something also take an ``output_dir`` and return what they stored, read back from there.
+store something also take an ``output`` and return what they stored, read back from there.
 """

@@ -14,7 +14,7 @@ from swipewatch.operators.joins import lookup
 from swipewatch.plans.review.decisions import latest_verdicts
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.scratch import materialize_measured
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 THRESHOLD_PERCENTS = range(50, 100, 5)
 
@@ -38,7 +38,8 @@ def alert_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
                 F.count_if(raised & ~verdict).alias("cleared_count"),
             )
         )
-    counted = _scores_with_verdicts(spark, inputs).agg(F.array(*outcomes).alias("outcomes"), F.count_if(verdict).alias("frauds"))
+    alerts = _scores_with_verdicts(spark, inputs)
+    counted = alerts.agg(F.array(*outcomes).alias("outcomes"), F.count_if(verdict).alias("frauds"))
     confirmed = F.col("confirmed_count")
     rates = {
         "precision": F.try_divide(confirmed, confirmed + F.col("cleared_count")),
@@ -47,15 +48,17 @@ def alert_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return counted.select(F.inline("outcomes"), "frauds").withColumns(rates).drop("frauds")
 
 
-def alert_score_calibration(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Learn from the verdicts what chance of real fraud each alert score stands for; saved as the model ``calibration``."""
+def alert_score_calibration(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
+    """Learn from the verdicts what chance of real fraud each alert score stands for, and save that mapping."""
     decided = _scores_with_verdicts(spark, inputs).where(F.isnotnull("score") & F.isnotnull("verdict"))
-    tally = decided.groupBy("score").agg(F.count("*").alias("alert_count"), F.count_if("verdict").alias("confirmed_count"))
+    tally = decided.groupBy("score").agg(
+        F.count("*").alias("alert_count"), F.count_if("verdict").alias("confirmed_count")
+    )
     tally, size = materialize_measured(tally, rows=F.count("*"))
     if not size["rows"]:
         return tally.withColumn("calibrated_probability", F.lit(None).cast("double"))
     calibration = ScoreCalibration.fit(tally)
-    with ModelStore(spark, Warehouse(spark, output_dir).model_dir("calibration")).new_version() as folder:
+    with ModelStore(spark, Warehouse.of(spark, output).model_dir("calibration")).new_version() as folder:
         calibration.save(folder)
     return calibration.apply(tally)
 

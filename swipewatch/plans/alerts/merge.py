@@ -7,20 +7,26 @@ from swipewatch.functions.rules import amount_location_rules
 from swipewatch.plans.ingestion.decoding import read_messages
 from swipewatch.plans.prediction.batch import rule_predictions
 from swipewatch.scoring.predictions import ALERT_FIELDS, predictor_alerts, scorer_alerts
+from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.messages import last_per_transaction
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 
-def alert_table_merge(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def alert_table_merge(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Merge the rule alerts of the stream scorer, then those of the batch predictor, into the existing alerts.
 
     Both write one ``score`` column. Each leaves the columns of the other alone, and ``last_writer`` tells who
     wrote a row last.
     """
-    alerts = Warehouse(spark, output_dir).keyed("fraud_alerts")
+    alerts = Warehouse.of(spark, output).keyed("fraud_alerts")
     existing = read_input(spark, inputs, "fraud_alerts")
     alerts.seed(existing.withColumns({"amount": F.col("amount").cast("double"), "last_writer": F.lit("stored")}))
-    alerts.upsert(last_per_transaction(scorer_alerts(read_messages(spark, inputs).withColumns(amount_location_rules()))))
-    alerts.upsert(predictor_alerts(rule_predictions(spark, inputs), "batch"))
+    scored_messages = read_messages(spark, inputs).withColumns(amount_location_rules())
+    _, predictions = side_by_side(
+        spark,
+        lambda: alerts.upsert(last_per_transaction(scorer_alerts(scored_messages))),
+        lambda: rule_predictions(spark, inputs),
+    )
+    alerts.upsert(predictor_alerts(predictions, "batch"))
     return alerts.read().select("alert_id", *ALERT_FIELDS, "score", "reason", "status", "last_writer")

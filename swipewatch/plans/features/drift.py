@@ -18,10 +18,11 @@ AMOUNT_EDGES = (0, 10, 50, 100, 500, 1000, 2000)
 SMOOTHING = 0.5
 
 
-def _bins(payments: DataFrame) -> DataFrame:
+def _bins(payments: DataFrame, is_new: bool) -> DataFrame:
     amount_bin = sum((F.col("amount") > edge).cast("int") for edge in AMOUNT_EDGES)
     binned = payments.withColumns({"amount": amount_bin, "hour_of_day": utc_hour()})
-    return binned.select(*(F.col(name).cast("string") for name in WATCHED_INPUTS)).unpivot([], None, "input_name", "bin")
+    as_text = binned.select(F.lit(is_new).alias("is_new"), *(F.col(name).cast("string") for name in WATCHED_INPUTS))
+    return as_text.unpivot("is_new", None, "input_name", "bin")
 
 
 def _share(side: str) -> Column:
@@ -30,8 +31,8 @@ def _share(side: str) -> Column:
 
 def population_stability(baseline: DataFrame, incoming: DataFrame) -> DataFrame:
     """Per watched input, the population stability index ``psi`` and the incoming rows in bins never seen before."""
-    both = _bins(baseline).withColumn("is_new", F.lit(False)).union(_bins(incoming).withColumn("is_new", F.lit(True)))
-    counts = both.groupBy("input_name", "bin").agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    by_bin = _bins(baseline, is_new=False).union(_bins(incoming, is_new=True)).groupBy("input_name", "bin")
+    counts = by_bin.agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
     counts = materialize(counts.drop("bin"))
     totals = counts.groupBy("input_name").agg(
         F.count("*").alias("bin_count"), F.sum("old").alias("all_old"), F.sum("new").alias("all_new")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.features.columns import NUMERIC_INPUTS
-from swipewatch.features.payments import profile_inputs
 from swipewatch.features.scaling import Scaling
 from swipewatch.features.vocabulary import Vocabulary
 from swipewatch.models.store import ModelStore
@@ -12,37 +11,38 @@ from swipewatch.plans.features.store import ensure_feature_store
 from swipewatch.plans.features.views import serving_features
 from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.schemas import IDENTITY, USER
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.schemas import IDENTITY, LABELS, USER
+from swipewatch.sources.warehouse import Output, Warehouse
 
 
 def save_history_vocabulary(warehouse: Warehouse, inputs: Inputs) -> Vocabulary:
     """Fit the vocabulary on the whole history and save it as the model ``vocabulary``."""
     spark = warehouse.spark
-    profiles = profile_inputs(read_input(spark, inputs, "user_profiles"))
-    payments = join_smaller(read_input(spark, inputs, "transactions_by_user"), profiles, USER, "left")
+    history = read_input(spark, inputs, "transactions_by_user").drop("transaction_id", "amount", *LABELS)
+    patterns = read_input(spark, inputs, "user_profiles").select(*USER, "spending_pattern")
+    payments = join_smaller(history, patterns, USER, "left")
     with ModelStore(spark, warehouse.model_dir("vocabulary")).new_version() as folder:
         return Vocabulary.fit(payments, folder)
 
 
-def category_index(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def category_index(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Build and save the frequency-ordered vocabularies of the four categorical inputs."""
-    return save_history_vocabulary(Warehouse(spark, output_dir), inputs).entries()
+    return save_history_vocabulary(Warehouse.of(spark, output), inputs).entries()
 
 
-def model_input_vectors(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def model_input_vectors(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Encode the topic's payments as sparse vectors, with one-hot categories from the vocabularies of the history."""
     vocabulary, features = side_by_side(
         spark,
-        lambda: save_history_vocabulary(Warehouse(spark, output_dir), inputs),
+        lambda: save_history_vocabulary(Warehouse.of(spark, output), inputs),
         lambda: serving_features(spark, inputs),
     )
     return vocabulary.one_hot(features)
 
 
-def standardized_features(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def standardized_features(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Centre and scale the numeric inputs, and save the means and deviations as the model ``scaling``."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     features = ensure_feature_store(warehouse, inputs).read()
     scaling = Scaling.fit(features, NUMERIC_INPUTS)
     with ModelStore(spark, warehouse.model_dir("scaling")).new_version() as folder:

@@ -1,25 +1,27 @@
 """Building and refreshing the table that the classifier is trained on."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.features.columns import FEATURE_COLUMNS
 from swipewatch.features.payments import training_features
-from swipewatch.operators.joins import with_keys_of
+from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.operators.picks import changed_rows
 from swipewatch.plans.ingestion.amendments import amended, record_amendments
 from swipewatch.session import side_by_side
-from swipewatch.sources.inputs import Inputs, read_input
+from swipewatch.sources.inputs import Inputs, read_history_and_profiles, read_input
 from swipewatch.sources.schemas import HISTORY_KEY, USER
-from swipewatch.sources.scratch import materialize
+from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import KeyedTable
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 STORE_COLUMNS = (*FEATURE_COLUMNS, "is_flagged_fraud")
 
 
 def history_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The feature rows of the whole input history."""
-    history, profiles = read_input(spark, inputs, "transactions_by_user"), read_input(spark, inputs, "user_profiles")
+    history, profiles = read_history_and_profiles(spark, inputs)
     return training_features(history, profiles)
 
 
@@ -31,28 +33,28 @@ def ensure_feature_store(warehouse: Warehouse, inputs: Inputs) -> KeyedTable:
     return store
 
 
-def feature_store_job(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
-    """Build the training table of calendar, trailing 7- and 30-day, user-merchant and profile features, and store it."""
-    store = Warehouse(spark, output_dir).keyed("feature_store")
+def feature_store_job(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
+    """Build and store the training table of calendar, trailing 7- and 30-day, user-merchant and profile features."""
+    store = Warehouse.of(spark, output).keyed("feature_store")
     store.upsert(history_features(spark, inputs))
     return store.read().select(*STORE_COLUMNS)
 
 
-def feature_store_refresh(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def feature_store_refresh(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Bring the feature store up to date with new, late and amended payments from the topic.
 
     A payment changes the windows after it and all rows of its user and merchant, but never another user's rows.
     So only users with messages are recomputed, and only rows that come out differently are written.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     store, (messages, amendments) = side_by_side(
         spark,
         lambda: ensure_feature_store(warehouse, inputs),
         lambda: record_amendments(warehouse, inputs, "feature_store"),
     )
-    users = materialize(messages.select(*USER).distinct())
-    history = with_keys_of(read_input(spark, inputs, "transactions_by_user"), users, USER)
-    merged = materialize(amended(history, with_keys_of(amendments, users, USER)))
+    users, measured = materialize_measured(messages.select(*USER).distinct(), size=byte_size(USER))
+    of_users = partial(join_smaller, table=users, keys=USER, how="left_semi", size=measured["size"])
+    merged = materialize(amended(of_users(read_input(spark, inputs, "transactions_by_user")), of_users(amendments)))
     recomputed = training_features(merged, read_input(spark, inputs, "user_profiles"))
-    store.upsert(changed_rows(recomputed, with_keys_of(store.read(), users, USER), HISTORY_KEY))
+    store.upsert(changed_rows(recomputed, store.read_keys(of_users), HISTORY_KEY))
     return store.read().select(*STORE_COLUMNS)

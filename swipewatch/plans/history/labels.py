@@ -8,7 +8,7 @@ from swipewatch.operators.joins import join_smaller
 from swipewatch.plans.review.decisions import latest_verdicts
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY, LABELS
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 
 def label_changes(history: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def label_changes(history: DataFrame, decisions: DataFrame) -> DataFrame:
     return outdated.select(*HISTORY_KEY, F.col("verdict").alias("is_confirmed_fraud"))
 
 
-def confirmed_label_backfill(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def confirmed_label_backfill(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Write late fraud verdicts and their reversals back into the stored history.
 
     Only the labels that change are written; ``label_changed`` marks their rows.
     """
-    history = Warehouse(spark, output_dir).keyed("transactions_by_user")
+    history = Warehouse.of(spark, output).keyed("transactions_by_user")
     history.seed(read_input(spark, inputs, "transactions_by_user"))
     changes = label_changes(history.read(), read_input(spark, inputs, "review_decisions"))
     history.upsert(changes.withColumn("label_changed", F.lit(True)))

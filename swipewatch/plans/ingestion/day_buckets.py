@@ -8,10 +8,10 @@ from swipewatch.functions.money import stored_amount
 from swipewatch.operators.picks import last_per_key, overlay
 from swipewatch.plans.ingestion.decoding import receive_messages
 from swipewatch.session import side_by_side
+from swipewatch.sources.buckets import BucketedTable
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import ARRIVAL
-from swipewatch.sources.tables import BucketedTable
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 DAY_KEY = ("date_bucket", "timestamp", "transaction_id")
 
@@ -29,18 +29,18 @@ def load_day_buckets(table: BucketedTable, messages: DataFrame) -> None:
         _write_newest_first(table, overlay(stored, last_per_key(filed, DAY_KEY, ARRIVAL), DAY_KEY))
 
 
-def day_bucket_load(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def day_bucket_load(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Merge arrived payments into the day-bucketed table, late ones into the day that they belong to.
 
     The last message for a row sets its payment columns. Messages carry no labels, so stored labels stay.
     """
-    warehouse = Warehouse(spark, output_dir)
-    table = warehouse.bucketed("transactions_by_time")
+    warehouse = Warehouse.of(spark, output)
+    table, quarantine = warehouse.bucketed("transactions_by_time"), warehouse.quarantine("day_buckets")
 
     def seed() -> None:
         if not table.exists():
             _write_newest_first(table, read_input(spark, inputs, "transactions_by_time"))
 
-    messages, _ = side_by_side(spark, lambda: receive_messages(spark, inputs, warehouse.quarantine("day_buckets")), seed)
+    messages, _ = side_by_side(spark, lambda: receive_messages(spark, inputs, quarantine), seed)
     load_day_buckets(table, messages)
     return table.read()

@@ -13,9 +13,9 @@ from swipewatch.models.classifier import FraudModel, random_forest, training_set
 from swipewatch.operators.evaluation import evaluate
 from swipewatch.operators.stacking import stack
 from swipewatch.session import literal_rows, side_by_side
-from swipewatch.sources.inputs import Inputs, read_input
+from swipewatch.sources.inputs import Inputs, read_history_and_profiles
 from swipewatch.sources.schemas import IDENTITY
-from swipewatch.sources.scratch import materialize, scratch_folder
+from swipewatch.sources.scratch import materialize, scratch_path
 
 BACKTEST_COLUMNS = """
     transaction_id string, user_id string, timestamp timestamp, month string, training_data_size bigint,
@@ -25,7 +25,7 @@ BACKTEST_COLUMNS = """
 
 def _score_month(features: DataFrame, month: str, earlier_rows: int) -> DataFrame:
     past = features.where(F.col("month") < month)
-    vocabulary = FraudModel.fit_vocabulary(past, scratch_folder(features.sparkSession))
+    vocabulary = FraudModel.fit_vocabulary(past, scratch_path(features.sparkSession))
     with training_set(with_vectors(past, vocabulary), earlier_rows) as examples:
         model = FraudModel(vocabulary, random_forest().fit(examples))
     scored = model.score(features.where(F.col("month") == month))
@@ -36,8 +36,9 @@ def _score_month(features: DataFrame, month: str, earlier_rows: int) -> DataFram
 
 def walk_forward_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each month but the first with a forest whose training rows and features know only the past."""
-    history, profiles = read_input(spark, inputs, "transactions_by_user"), read_input(spark, inputs, "user_profiles")
-    features = materialize(past_only_features(history, profiles).withColumns({"month": utc_month(), "label": fraud_label()}))
+    history, profiles = read_history_and_profiles(spark, inputs)
+    features = past_only_features(history, profiles)
+    features = materialize(features.withColumns({"month": utc_month(), "label": fraud_label()}))
     sizes = dict(sorted(features.groupBy("month").count().collect()))
     months = zip(list(sizes)[1:], accumulate(sizes.values()))
     scored = side_by_side(spark, *(partial(_score_month, features, *month) for month in months), at_once=2)

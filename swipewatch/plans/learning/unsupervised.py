@@ -11,7 +11,7 @@ from swipewatch.plans.features.store import ensure_feature_store
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY
 from swipewatch.sources.scratch import materialize, materialize_measured
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 OUTLIER_PERCENT = 1
 QUANTILE_ACCURACY = 1000
@@ -34,9 +34,9 @@ def _with_outlier_flag(scored: DataFrame) -> DataFrame:
     return flagged.unionByName(scored.where(~is_candidate).withColumn("is_outlier", F.lit(False)))
 
 
-def transaction_anomaly_scores(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def transaction_anomaly_scores(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Score how unusual each payment is, to surface fraud that nobody flagged; saved as the model ``anomaly``."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     features = ensure_feature_store(warehouse, inputs).read()
     model = AnomalyModel.fit(features)
     with ModelStore(spark, warehouse.model_dir("anomaly")).new_version() as folder:
@@ -44,10 +44,10 @@ def transaction_anomaly_scores(spark: SparkSession, inputs: Inputs, output_dir:
     return _with_outlier_flag(model.score(features).select(*IDENTITY, "anomaly_score"))
 
 
-def user_spending_segments(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def user_spending_segments(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Learn six spending segments, a counterpart to the declared spending pattern; saved as the model ``segments``."""
     behaviour = materialize(spending_behaviour(read_input(spark, inputs, "transactions_by_user")))
     model = SegmentModel.fit(behaviour)
-    with ModelStore(spark, Warehouse(spark, output_dir).model_dir("segments")).new_version() as folder:
+    with ModelStore(spark, Warehouse.of(spark, output).model_dir("segments")).new_version() as folder:
         model.save(spark, folder)
     return model.assign(behaviour)

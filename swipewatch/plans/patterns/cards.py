@@ -39,7 +39,8 @@ def card_testing_bursts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Find runs of five or more tiny remote charges, minutes apart, that suggest a stolen card is being tried out."""
     history = read_input(spark, inputs, "transactions_by_user")
     tiny = history.where(~F.col("card_present") & (F.col("amount") > 0) & (F.col("amount") <= PROBE_LIMIT))
-    probes, size = materialize_measured(without_retries(tiny.select(*IDENTITY, "merchant", "amount")), rows=F.count("*"))
+    probes = without_retries(tiny.select(*IDENTITY, "merchant", "amount"))
+    probes, size = materialize_measured(probes, rows=F.count("*"))
 
     slotted, slot = probes.select("*", slot_of(PROBE_GAP)), ["user_id", "slot"]
     starts = with_run_start(spans(probes, ["user_id"], PROBE_GAP), ["user_id"], PROBE_GAP).select(*slot, "run_start")

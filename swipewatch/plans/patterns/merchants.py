@@ -33,8 +33,10 @@ def merchant_fraud_spikes(spark: SparkSession, inputs: Inputs) -> DataFrame:
             "payments_before": F.coalesce(F.sum("transaction_count").over(before), F.lit(1)),
         }
     )
-    jumps = _exact_product("fraud_count", "payments_before") > SPIKE_FACTOR * _exact_product("frauds_before", "transaction_count")
-    return compared.where(jumps & (F.col("fraud_count") >= MIN_SPIKE_FRAUDS)).select(
+    # Both rates over a common denominator, so that exactly three times the baseline is no spike.
+    rate = _exact_product("fraud_count", "payments_before")
+    baseline = _exact_product("frauds_before", "transaction_count")
+    return compared.where((rate > SPIKE_FACTOR * baseline) & (F.col("fraud_count") >= MIN_SPIKE_FRAUDS)).select(
         "merchant",
         day_text("day").alias("date"),
         "transaction_count",
@@ -62,6 +64,8 @@ def common_purchase_points(spark: SparkSession, inputs: Inputs) -> DataFrame:
     visits = join_smaller(visits, users.where(is_victim), ["user_id"], "left", size=overall["victim_bytes"])
     exposed = micros_between("timestamp", "fraud_start").between(1, EXPOSURE)
     customers = visits.groupBy("merchant", "user_id").agg(F.bool_or(exposed).alias("exposed"))
-    merchants = customers.groupBy("merchant").agg(F.count_if("exposed").alias("victim_count"), F.count("*").alias("customer_count"))
+    merchants = customers.groupBy("merchant").agg(
+        F.count_if("exposed").alias("victim_count"), F.count("*").alias("customer_count")
+    )
     lift = F.try_divide(F.col("victim_count") / F.col("customer_count"), F.lit(overall["victim_share"]))
     return merchants.where(F.col("victim_count") >= MIN_VICTIMS).withColumn("lift", lift)

@@ -36,7 +36,9 @@ def fraud_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
     victims = losses.groupBy("user_id").agg(F.sum("cents").alias("cents")).join(roots, "user_id", "left")
     members = materialize(victims.select("user_id", "cents", F.coalesce("root", "user_id").alias("ring_id")))
-    rings = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"), units(or_zero(F.sum("cents"))).alias("ring_amount"))
+    rings = members.groupBy("ring_id").agg(
+        F.count("*").alias("ring_size"), units(or_zero(F.sum("cents"))).alias("ring_amount")
+    )
     described = lookup(members, rings, ["ring_id"], hot=find_hot_keys(members, ["ring_id"], size["rows"]))
     return described.select("user_id", *rings.columns)
 

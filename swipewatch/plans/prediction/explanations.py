@@ -3,30 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.features.payments import incoming_features
 from swipewatch.functions.rules import is_alert
 from swipewatch.models.classifier import FraudModel
 from swipewatch.models.explain import explain_alerts, typical_slots
 from swipewatch.plans.learning.training import ensure_model
-from swipewatch.plans.prediction.batch import payments_to_score
-from swipewatch.sources.inputs import Inputs, read_input
+from swipewatch.plans.prediction.batch import features_to_score
+from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.schemas import IDENTITY
 from swipewatch.sources.scratch import materialize
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 
 def alert_explanations(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, model_dir: str | None = None
 ) -> DataFrame:
     """Give each of the model's alerts on the day-bucketed payments a reason, as rule alerts have.
 
     ``top_inputs`` names up to three inputs, and ``contributions`` says by how much the probability would fall if
     that input were that of a typical payment.
     """
-    model = FraudModel.load(spark, ensure_model(Warehouse(spark, output_dir), inputs, model_dir))
-    history, profiles = read_input(spark, inputs, "transactions_by_user"), read_input(spark, inputs, "user_profiles")
-    features = incoming_features(materialize(payments_to_score(spark, inputs)), history, profiles)
-    scored = materialize(model.score(features))
+    model = FraudModel.load(spark, ensure_model(Warehouse.of(spark, output), inputs, model_dir))
+    scored = materialize(model.score(features_to_score(spark, inputs)))
     alerts = scored.where(is_alert(F.col("fraud_probability")))
     reasons = explain_alerts(model, alerts, typical_slots(model, scored))
     return alerts.select(*IDENTITY, "merchant", "amount", "fraud_probability").join(reasons, "transaction_id")

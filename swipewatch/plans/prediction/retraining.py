@@ -15,7 +15,7 @@ from swipewatch.plans.prediction.batch import predict_stored_payments, rule_pred
 from swipewatch.scoring.predictions import latest_versions
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Manifest
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,7 @@ def _run_resumably(progress: Manifest, stages: Mapping[str, Callable[[], object]
             log.info("stage %s was finished before the interruption", name)
             continue
         stage()
-        finished.append(name)
+        finished = [*finished, name]
         progress.update(progress.read(), finished=finished if len(finished) < len(stages) else [])
 
 
@@ -48,17 +48,17 @@ def _compare_with_rules(spark: SparkSession, inputs: Inputs, predictions: DataFr
 
 
 def retrain_and_compare_job(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, model_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, model_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the features, train and predict, then compare the new model's alerts with the rules' day by day.
 
     Each stage reads what the one before it stored. After an interruption the job resumes at the first unfinished
     stage; after a complete run it starts from the beginning.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     model_dir = model_dir or warehouse.model_dir()
     stages = {
-        "features": lambda: feature_store_job(spark, inputs, warehouse.root),
+        "features": lambda: feature_store_job(spark, inputs, warehouse),
         "training": lambda: train_on_feature_store(warehouse, inputs, model_dir),
         "prediction": lambda: predict_stored_payments(warehouse, inputs, FraudModel.load(spark, model_dir)),
     }

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.operators.joins import with_keys_of
 from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.picks import last_per_key
 from swipewatch.operators.stacking import stack
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import IDENTITY, PROFILE, USER
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 VERSION = ("last_updated", "update_id")
 
@@ -17,11 +18,13 @@ def _stored_versions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return read_input(spark, inputs, "user_profiles").withColumn("update_id", F.lit(None).cast("long"))
 
 
-def user_profile_upsert(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def user_profile_upsert(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Apply repeated, late and out-of-order profile updates to the stored profiles. The winner sets the whole row."""
-    profiles = Warehouse(spark, output_dir).keyed("user_profiles")
+    profiles = Warehouse.of(spark, output).keyed("user_profiles")
     profiles.seed(_stored_versions(spark, inputs))
-    profiles.upsert(last_per_key(read_input(spark, inputs, "user_profile_updates"), ["user_id"], VERSION))
+    updates = read_input(spark, inputs, "user_profile_updates")
+    challenged = profiles.read_keys(lambda stored: with_keys_of(stored, updates, USER))
+    profiles.upsert(last_per_key(challenged.unionByName(updates), USER, VERSION))
     return profiles.read().select(*PROFILE)
 
 

@@ -14,4 +14,4 @@ def latest_decisions(decisions: DataFrame) -> DataFrame:
 def latest_verdicts(decisions: DataFrame) -> DataFrame:
     """The ``verdict`` in force for each transaction id. Closing an item without a verdict reverses nothing."""
     latest = latest_decisions(decisions.where(F.isnotnull("is_confirmed_fraud")).drop("review_notes"))
-    return latest.select("transaction_id", F.col("is_confirmed_fraud").alias("verdict"))
+    return latest.select("transaction_id", "decided_at", F.col("is_confirmed_fraud").alias("verdict"))

@@ -14,7 +14,7 @@ from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, conform, read_input
 from swipewatch.sources.messages import last_per_transaction
 from swipewatch.sources.schemas import PAYMENT
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 QUEUE = "flagged_transactions"
 
@@ -38,9 +38,9 @@ def with_queue_position(queue: DataFrame) -> DataFrame:
     return Ordered(aged, ["is_reviewed"], ["age", "transaction_id"]).with_row_number("queue_position").drop("age")
 
 
-def review_queue_load(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def review_queue_load(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Add newly flagged payments from the topic to the review queue, and list the queue newest first."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     queue = warehouse.keyed(QUEUE)
     messages, _ = side_by_side(
         spark,
@@ -69,12 +69,12 @@ def apply_decisions(queue: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
-def review_decision_merge(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def review_decision_merge(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Apply the decision log to the review queue, moving decided items from open to reviewed.
 
     Decisions on payments that were never queued are set aside in ``unmatched_decisions``.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     table, decisions = warehouse.keyed(QUEUE), read_input(spark, inputs, "review_decisions")
     queue = table.read() if table.exists() else read_input(spark, inputs, QUEUE)
     side_by_side(

@@ -8,8 +8,8 @@ from swipewatch.functions.flags import holds, one_if
 from swipewatch.functions.money import amount_sums, mean, units
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.rollup import Rollup
-from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.inputs import Inputs, read_history_and_profiles, read_input
+from swipewatch.sources.warehouse import Output, Warehouse
 
 PLACE_MEASURES = "transaction_count bigint, fraud_count bigint, total_amount double, avg_transaction_amount double"
 ACTIVITY_COLUMNS = """
@@ -64,19 +64,19 @@ def _store_place_metrics(warehouse: Warehouse, inputs: Inputs, place: str) -> Da
     return table.read(f"{place} string, date string, {PLACE_MEASURES}")
 
 
-def merchant_metrics_daily(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def merchant_metrics_daily(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Fill the daily merchant table with payments, flagged fraud and amounts."""
-    return _store_place_metrics(Warehouse(spark, output_dir), inputs, "merchant")
+    return _store_place_metrics(Warehouse.of(spark, output), inputs, "merchant")
 
 
-def location_metrics_daily(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def location_metrics_daily(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Fill the daily location table with payments, flagged fraud and amounts."""
-    return _store_place_metrics(Warehouse(spark, output_dir), inputs, "location")
+    return _store_place_metrics(Warehouse.of(spark, output), inputs, "location")
 
 
-def user_activity_daily(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def user_activity_daily(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Fill the daily user table with spending, and with payments outside the user's usual merchants and locations."""
-    history, profiles = read_input(spark, inputs, "transactions_by_user"), read_input(spark, inputs, "user_profiles")
-    table = Warehouse(spark, output_dir).keyed("user_activity_metrics")
+    history, profiles = read_history_and_profiles(spark, inputs)
+    table = Warehouse.of(spark, output).keyed("user_activity_metrics")
     table.upsert(activity_rollup().of(with_habits(history, profiles)))
     return table.read(ACTIVITY_COLUMNS)

@@ -7,7 +7,7 @@ from swipewatch.functions.money import cents, units
 from swipewatch.plans.statistics.daily import dated
 from swipewatch.plans.statistics.totals import spending_totals
 from swipewatch.sources.inputs import Inputs, read_input
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 # 2**13 HyperLogLog registers: a standard error of about 1.2%, and small sets are counted all but exactly.
 SKETCH_BITS = 13
@@ -41,15 +41,16 @@ def active_users(sketches: DataFrame, spans: dict[str, int]) -> DataFrame:
     """From daily sketches, estimate each location's users over spans of days that end with each date."""
     by_day = Window.partitionBy("location").orderBy(F.unix_date(F.col("date").cast("date")))
     merged = {name: F.hll_union_agg("users").over(by_day.rangeBetween(1 - days, 0)) for name, days in spans.items()}
-    return sketches.select("location", "date", *(F.hll_sketch_estimate(union).alias(name) for name, union in merged.items()))
+    estimates = (F.hll_sketch_estimate(union).alias(name) for name, union in merged.items())
+    return sketches.select("location", "date", *estimates)
 
 
-def approx_trailing_active_users(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def approx_trailing_active_users(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Estimate each location's distinct users over the last 1, 7 and 30 days, for every day.
 
     One sketch per location and day is stored, from which :func:`active_users` answers any other span too.
     """
     payments = dated(read_input(spark, inputs, "transactions_by_user"), "location")
-    sketches = Warehouse(spark, output_dir).keyed("location_user_sketches")
+    sketches = Warehouse.of(spark, output).keyed("location_user_sketches")
     sketches.upsert(payments.groupBy("location", "date").agg(_user_sketch().alias("users")))
     return active_users(sketches.read(), ACTIVE_USER_SPANS)

@@ -8,7 +8,7 @@ from swipewatch.functions.clock import instant, utc_month
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.tables import KeyedTable
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 PAIR_COLUMNS = """
     user_id string, merchant string, user_merchant_txn_count bigint, user_merchant_avg_amount double,
@@ -24,10 +24,10 @@ def merge_load(statistics: KeyedTable, payments: DataFrame, load_name: str) -> N
     pair_rollup().add_to(statistics, payments.dropna(subset="merchant"), Delivery(load_name))
 
 
-def user_merchant_statistics_refresh(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def user_merchant_statistics_refresh(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Maintain the all-time user-merchant statistics from a history that is delivered in whole calendar months."""
     history = read_input(spark, inputs, "transactions_by_user")
-    statistics = Warehouse(spark, output_dir).keyed("user_merchant_statistics")
+    statistics = Warehouse.of(spark, output).keyed("user_merchant_statistics")
     at = F.unix_micros("timestamp")
     for month, first, last in sorted(history.groupBy(utc_month()).agg(F.min(at), F.max(at)).collect()):
         merge_load(statistics, history.where(F.col("timestamp").between(instant(first), instant(last))), month)

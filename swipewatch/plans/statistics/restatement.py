@@ -10,7 +10,7 @@ from swipewatch.plans.statistics.daily import place_metrics
 from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.scratch import materialize
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 
 FIGURE_KEY = ["merchant", "date"]
 
@@ -38,13 +38,13 @@ def _corrections(differences: DataFrame, last_day: int | None) -> DataFrame:
     return listed.where("old_count != new_count OR old_total IS DISTINCT FROM new_total")
 
 
-def daily_metrics_restatement(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
+def daily_metrics_restatement(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Correct the daily merchant figures that late or amended payments made wrong, and list the corrections.
 
     Only the days that messages fall on are recomputed. Days after the end of the history are stored as well, but
     they are new rather than corrected and are not listed.
     """
-    warehouse, history = Warehouse(spark, output_dir), read_input(spark, inputs, "transactions_by_user")
+    warehouse, history = Warehouse.of(spark, output), read_input(spark, inputs, "transactions_by_user")
     figures, corrections = warehouse.keyed("merchant_metrics"), warehouse.keyed("merchant_metric_corrections")
     (messages, amendments), (last_day,), _ = side_by_side(
         spark,

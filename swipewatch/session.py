@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,9 +44,9 @@ def literal_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> Da
 def side_by_side(spark: SparkSession, *actions: Callable[[], T], at_once: int = 4) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels them. If an action fails, the
-    others are awaited and the failure is raised.
+    The threads inherit the caller's scratch scope and job group, so cancelling the caller cancels them. If an
+    action fails, the others are awaited and the failure is raised.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -12,23 +12,36 @@ CASSANDRA = "org.apache.spark.sql.cassandra"
 
 @dataclass(frozen=True)
 class Connector:
-    """A data source format and its options. ``{table}`` in an option stands for the name of a table."""
+    """A data source format and its options.
+
+    ``{table}`` in an option stands for the name of a table. ``table_names`` lists the tables that the store knows
+    under another name than the jobs do.
+    """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
+    table_names: Mapping[str, str] = field(default_factory=dict)
 
-    def for_table(self, name: str) -> "Connector":
+    def for_table(self, table: str) -> "Connector":
         """The connector for one table of a store."""
+        name = self.table_names.get(table, table)
         return Connector(self.format, {key: value.replace("{table}", name) for key, value in self.options.items()})
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """What the source holds now."""
         return spark.read.format(self.format).options(**self.options).load()
 
     def append(self, rows: DataFrame) -> None:
         """Send rows. In a keyed store such as Cassandra this is an upsert."""
         rows.write.format(self.format).options(**self.options).mode("append").save()
 
+    def append_known_columns(self, rows: DataFrame) -> None:
+        """Send rows to an existing table, leaving out the columns that it does not have."""
+        known = set(self.read(rows.sparkSession).columns)
+        self.append(rows.select(*(name for name in rows.columns if name in known)))
+
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
+        """A writer that sends a stream here."""
         return rows.writeStream.format(self.format).options(**self.options)
 
 
@@ -37,9 +50,9 @@ def kafka_topic(servers: str, topic: str) -> Connector:
     return Connector(KAFKA, {"kafka.bootstrap.servers": servers, "subscribe": topic, "topic": topic})
 
 
-def cassandra_keyspace(keyspace: str) -> Connector:
+def cassandra_keyspace(keyspace: str, **table_names: str) -> Connector:
     """The tables of a Cassandra keyspace. Needs the Spark Cassandra connector and its host setting."""
-    return Connector(CASSANDRA, {"keyspace": keyspace, "table": "{table}"})
+    return Connector(CASSANDRA, {"keyspace": keyspace, "table": "{table}"}, table_names)
 
 
 def parquet_folder(path: str) -> Connector:

@@ -2,12 +2,14 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -16,6 +18,12 @@ def unique_name() -> str:
     return uuid.uuid4().hex
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """All paths that match, in name order."""
     system, location = _locate(spark, pattern)
@@ -58,10 +66,26 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
         raise FileExistsError(f"another writer created {path} first")
 
 
-def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+def _new_folder_name(parent: str) -> str:
+    return f"{parent.rstrip('/')}/swipewatch-{unique_name()}"
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
     """Create a new folder inside ``parent``. That new folder alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{unique_name()}"
+    path = _new_folder_name(parent)
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a new folder inside ``parent``. That new folder alone is removed when the block ends."""
+    path = _new_folder_name(parent)
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)

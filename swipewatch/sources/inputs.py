@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipewatch.session import literal_rows
 from swipewatch.sources.connectors import Connector
 from swipewatch.sources.schemas import INPUT_TABLES, ddl
 from swipewatch.sources.warehouse import Warehouse
@@ -29,6 +30,11 @@ def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     maintained = Warehouse(spark, inputs).table(table)
     if maintained.exists():
         # A column that none of the table's writers has sent yet is null.
-        declared = spark.createDataFrame([], ddl(table)).limit(0)
+        declared = literal_rows(spark, [], ddl(table))
         return conform(maintained.read().unionByName(declared, allowMissingColumns=True), table)
     return conform(spark.read.parquet(f"{inputs}/{table}.parquet"), table)
+
+
+def read_history_and_profiles(spark: SparkSession, inputs: Inputs) -> tuple[DataFrame, DataFrame]:
+    """The two tables from which features are made."""
+    return read_input(spark, inputs, "transactions_by_user"), read_input(spark, inputs, "user_profiles")

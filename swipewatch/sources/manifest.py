@@ -24,14 +24,21 @@ class Manifest:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._folder = f"{path}/_manifest"
+        self._known: dict = {}
 
     def read(self) -> dict:
-        """The current edition; empty if there is none yet."""
-        latest = files.last_match(self._spark, f"{self._folder}/*.json")
-        return files.read_json(self._spark, latest) if latest else {}
+        """The current edition; empty if there is none yet. The folder is only listed if someone else has written."""
+        if not self._known or files.exists(self._spark, self._file(self._known["edition"] + 1)):
+            latest = files.last_match(self._spark, f"{self._folder}/*.json")
+            self._known = files.read_json(self._spark, latest) if latest else {}
+        return self._known
 
     def update(self, current: dict, **changes) -> None:
         """Publish the successor of ``current``. Fails if another writer has published one in the meantime."""
         edition = current.get("edition", 0) + 1
         content = {**current, **changes, "edition": edition}
-        files.publish_json(self._spark, f"{self._folder}/{edition:012d}.json", content)
+        files.publish_json(self._spark, self._file(edition), content)
+        self._known = content
+
+    def _file(self, edition: int) -> str:
+        return f"{self._folder}/{edition:012d}.json"

@@ -9,8 +9,7 @@ from swipewatch.functions.money import stored_amount
 from swipewatch.operators.picks import last_per_key
 from swipewatch.sources.schemas import ARRIVAL, HISTORY_KEY, PAYMENT
 
-# The members of a transaction message. The two that are not text are parsed as variants, so that a value of
-# the wrong JSON type can be read as null without making the whole message count as corrupt.
+# The members of a transaction message. The two that are not text stay variants until their JSON type is checked.
 MESSAGE_MEMBERS = {
     "transaction_id": "string",
     "user_id": "string",
@@ -27,26 +26,36 @@ ORIGINAL_TEXT = ("message_key", "message_value")
 REJECT_REASONS = ("malformed", "missing_id", "bad_timestamp", "late")
 LATENESS_BOUND = DAY
 
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
-_ISO_TIME = rf"^(?!0000)\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{{1,9}})?{_ZONE}?\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)?\z"
+_HAS_ZONE = r"^.{19}[.\d]*+[Z+-]"
 
 
 def _parse(text: Column) -> Column:
-    """Parse the text as the elements of an array inside an envelope.
+    """The ``objects`` in a JSON text, and whether it is ``complete``.
 
-    On its own, Spark's parser stops after the first value and overlooks whatever follows. The envelope's last
-    member is only reached if all of the text is valid JSON.
+    On its own, Spark's parser stops after the first value and overlooks whatever follows. So the text is put in
+    an envelope, whose last member is only reached if all of it is valid JSON.
     """
     members = ", ".join(f"`{name}`: {kind}" for name, kind in MESSAGE_MEMBERS.items())
-    envelope = F.concat(F.lit('{"objects": ['), text, F.lit('], "complete": true}'))
-    return F.from_json(envelope, f"objects array<struct<{members}>>, complete boolean, _corrupt_record string")
+    envelope = F.try_parse_json(F.concat(F.lit('{"objects": ['), text, F.lit('], "complete": true}')))
+    return envelope.try_cast(f"struct<objects: array<struct<{members}>>, complete: boolean>")
 
 
 def _event_time(text: Column) -> Column:
-    zoned = F.when(text.rlike(f"{_ZONE}$"), text).otherwise(F.concat(text, F.lit("Z")))
+    zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
 
 
+def _typed_fields(message: Column) -> dict[str, Column]:
+    """The fields of a parsed message. A value of the wrong JSON type is null, even if it could be converted."""
+    amount, presence = message["amount"], message["card_present"]
+    return {name: message[name] for name in MESSAGE_FIELDS} | {
+        "timestamp": _event_time(message["timestamp"]),
+        "amount": F.when(~F.schema_of_variant(amount).isin("STRING", "BOOLEAN"), amount.try_cast("double")),
+        "card_present": F.when(F.schema_of_variant(presence) == "BOOLEAN", presence.try_cast("boolean")),
+    }
+
+
 def decode(raw: DataFrame, reject_late: bool = False) -> DataFrame:
     """Turn topic rows into the eight typed fields and a ``reject_reason``, in batch or in a stream.
 
@@ -54,30 +63,27 @@ def decode(raw: DataFrame, reject_late: bool = False) -> DataFrame:
     ``late``; it is null for a usable message. A rejected message keeps its original text in place of the fields.
     A time without a zone is UTC.
     """
-    # Generating the parse result keeps later filters from being rewritten into further parses of the text.
-    parsed = raw.withColumn("_parsed", F.explode(F.array(_parse(F.col("message_value")))))
-    message = F.get("_parsed.objects", 0)
-    is_valid = F.col("_parsed.complete") & F.isnull("_parsed._corrupt_record")
-    is_object = is_valid & (F.array_size("_parsed.objects") == 1) & message.isNotNull()
-    fields = {name: message[name] for name in MESSAGE_FIELDS}
-    presence = F.to_json(fields["card_present"])
-    fields["card_present"] = F.when(presence == "true", True).when(presence == "false", False)
-    fields["amount"] = F.to_json(fields["amount"]).try_cast("double")
-    fields["timestamp"] = _event_time(fields["timestamp"])
+    # Both steps are generators, which keeps later filters from being rewritten into further parses of the text.
+    parsed = raw.select("*", F.inline(F.array(_parse(F.col("message_value")))))
+    message = F.get("objects", 0)
+    is_object = F.col("complete") & (F.array_size("objects") == 1) & message.isNotNull()
+    fields = (value.alias(name) for name, value in _typed_fields(message).items())
+    unpacked = parsed.select(*raw.columns, F.inline(F.array(F.struct(is_object.alias("is_object"), *fields))))
+
     reason = (
-        F.when(~holds(is_object), "malformed")
+        F.when(~holds("is_object"), "malformed")
         .when(~holds((F.col("transaction_id") != "") & (F.col("user_id") != "")), "missing_id")
-        .when(F.col("timestamp").isNull(), "bad_timestamp")
+        .when(F.isnull("timestamp"), "bad_timestamp")
     )
     if reject_late:
         reason = reason.when(is_late(), "late")
-    checked = parsed.withColumns(fields).withColumn("reject_reason", reason)
-    typed = (F.when(is_usable(), F.col(name)).alias(name) for name in MESSAGE_FIELDS)
-    original = (F.when(~is_usable(), F.col(name)).alias(name) for name in ORIGINAL_TEXT)
-    return checked.select(*ARRIVAL, *typed, *original, "reject_reason")
+    typed = (f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in MESSAGE_FIELDS)
+    original = (f"if(reject_reason IS NULL, NULL, {name}) AS {name}" for name in ORIGINAL_TEXT)
+    return unpacked.withColumn("reject_reason", reason).selectExpr(*ARRIVAL, *typed, *original, "reject_reason")
 
 
 def is_usable() -> Column:
+    """Whether a decoded message was accepted."""
     return F.col("reject_reason").isNull()
 
 
@@ -93,6 +99,7 @@ def delay() -> Column:
 
 
 def is_late() -> Column:
+    """Whether a message arrived more than :data:`LATENESS_BOUND` after its payment."""
     return delay() > LATENESS_BOUND
 
 

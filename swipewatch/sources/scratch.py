@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they survive the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from swipewatch.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether the session has no cluster behind it."""
@@ -24,9 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return files.temporary_folder(spark, shared_folder(spark), "swipewatch")
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space of a block when it ends, so that a stream does not pile up that of its batches."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused shared path. What is written there lasts as long as the :func:`scratch_scope` or the application."""
+    parent = _scope.get() or files.application_folder(spark, shared_folder(spark))
+    return f"{parent}/{files.unique_name()}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -37,8 +54,9 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     from the session of its stream, in which adaptive execution may be off.
     """
     spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = scratch_path(spark)
+    # Building dictionaries costs more time than the space is worth in a short-lived copy.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

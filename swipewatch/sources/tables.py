@@ -5,22 +5,50 @@ manifest. A write costs as much as its own rows, however large the table is. Not
 :meth:`Table.unused_folders` tells a retention policy what may go.
 """
 
-import json
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swipewatch.operators.stacking import stack
+from swipewatch.session import literal_rows
 from swipewatch.sources import files
+from swipewatch.sources.connectors import Connector
 from swipewatch.sources.manifest import Delivery, Manifest
 
 MAX_PARTS = 16
 MAX_BROADCAST_HASHES = 2_000_000
-REMOVED = "_removed"
+
+_PART, _REMOVED = "_part", "_removed"
+
+
+class Part(NamedTuple):
+    """The folder of one write, with the schema of its rows as JSON."""
+
+    folder: str
+    schema: dict
+    bytes: int
+
+    @property
+    def columns(self) -> list[str]:
+        return [column["name"] for column in self.schema["fields"]]
+
+
+def _without_removed(rows: DataFrame) -> DataFrame:
+    return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in rows.columns else rows
+
+
+def _start_of_small_parts(parts: list[Part]) -> int:
+    """Where the recent, small parts begin. A large part is only rewritten once they rival its size."""
+    start = len(parts) - 2
+    while start > 0 and parts[start - 1].bytes <= 2 * sum(part.bytes for part in parts[start:]):
+        start -= 1
+    same_columns = len({frozenset(part.columns) - {_REMOVED} for part in parts[start:]}) == 1
+    return start if same_columns else 0
 
 
 class Table:
@@ -42,79 +70,73 @@ class Table:
 
     def read(self, columns: str | None = None) -> DataFrame:
         """The current rows. Given ``columns`` as DDL, just those, and no rows if nothing has been written."""
-        parts = self._manifest.read().get("parts")
+        parts = self._parts(self._manifest.read())
         if not parts:
             if columns is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
-            return self.spark.createDataFrame([], columns)
-        rows = self._without_removed(self._combine(parts))
+            return literal_rows(self.spark, [], columns)
+        rows = _without_removed(self._combine(parts))
         return rows if columns is None else rows.select(*StructType.fromDDL(columns).names)
 
-    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
-        """Add rows, unless the delivery is there already."""
+    def append(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
+        """Add rows, unless the delivery is there already. Returns them, read back if they were written."""
         if delivery and self.has(delivery):
-            return
-        part = self._write(rows)
+            return rows
+        part = self._accept(rows)
         current = self._manifest.read()
-        parts = [*current.get("parts", []), part]
+        parts = [*self._parts(current), part]
         self._commit(current, parts, delivery)
         if len(parts) > MAX_PARTS:
-            self.compact(self._small_tail(parts))
+            self.compact(_start_of_small_parts(parts))
+        return self._scan(part)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole content, unless the delivery is there already. They may derive from the table."""
         if not (delivery and self.has(delivery)):
-            self._commit(self._manifest.read(), [self._write(rows)], delivery)
+            self._commit(self._manifest.read(), [self._accept(rows)], delivery)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` if it does not exist yet."""
         if not self.exists():
-            self.replace(rows)
+            self._commit({}, [self._write(rows)])
 
     def compact(self, start: int = 0) -> None:
         """Rewrite the parts from position ``start`` onwards as one, which makes reading cheaper."""
         current = self._manifest.read()
-        kept, folded = current["parts"][:start], current["parts"][start:]
+        parts = self._parts(current)
+        kept, folded = parts[:start], parts[start:]
         if len(folded) > 1:
             rows = self._combine(folded)
-            part = self._write(rows if kept else self._without_removed(rows))
-            self._commit(current, [*kept, part])
+            self._commit(current, [*kept, self._write(rows if kept else _without_removed(rows))])
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes. They may be expired once no running job uses them."""
-        live = {part["folder"] for part in self._manifest.read().get("parts", [])}
+        live = {part.folder for part in self._parts(self._manifest.read())}
         folders = files.glob(self.spark, f"{self.path}/part-*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in live]
 
     @staticmethod
-    def _small_tail(parts: list[dict]) -> int:
-        """Where the recent, small parts begin. A large part is only rewritten once they rival its size."""
-        start = len(parts) - 2
-        while start > 0 and parts[start - 1]["bytes"] <= 2 * sum(part["bytes"] for part in parts[start:]):
-            start -= 1
-        same_columns = len({frozenset(part["columns"]) - {REMOVED} for part in parts[start:]}) == 1
-        return start if same_columns else 0
+    def _parts(edition: dict) -> list[Part]:
+        return [Part(**part) for part in edition.get("parts", [])]
 
-    @staticmethod
-    def _without_removed(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(REMOVED).isNull()).drop(REMOVED) if REMOVED in rows.columns else rows
+    def _accept(self, rows: DataFrame) -> Part:
+        """Write rows that are new to the table."""
+        return self._write(rows)
 
-    def _write(self, rows: DataFrame) -> dict:
+    def _write(self, rows: DataFrame) -> Part:
         folder = f"part-{files.unique_name()}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
-        size = files.folder_bytes(self.spark, f"{self.path}/{folder}")
-        return {"folder": folder, "columns": rows.columns, "schema": rows.schema.json(), "bytes": size}
+        return Part(folder, rows.schema.jsonValue(), files.folder_bytes(self.spark, f"{self.path}/{folder}"))
 
-    def _commit(self, current: dict, parts: list[dict], delivery: Delivery | None = None) -> None:
+    def _commit(self, current: dict, parts: list[Part], delivery: Delivery | None = None) -> None:
         deliveries = current.get("deliveries", {}) | dict([delivery] if delivery else [])
-        self._manifest.update(current, parts=parts, deliveries=deliveries)
+        self._manifest.update(current, parts=[part._asdict() for part in parts], deliveries=deliveries)
 
-    def _scan(self, part: dict) -> DataFrame:
-        schema = StructType.fromJson(json.loads(part["schema"]))
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{part['folder']}")
-        return rows.select(*part["columns"]) if self.partition_by else rows
+    def _scan(self, part: Part) -> DataFrame:
+        rows = self.spark.read.schema(StructType.fromJson(part.schema)).parquet(f"{self.path}/{part.folder}")
+        return rows.select(*part.columns) if self.partition_by else rows
 
-    def _combine(self, parts: list[dict]) -> DataFrame:
+    def _combine(self, parts: list[Part]) -> DataFrame:
         return stack([self._scan(part) for part in parts])
 
 
@@ -124,6 +146,9 @@ class KeyedTable(Table):
     An upsert sets the columns that it brings, nulls included, and leaves the row's other columns as they are.
     The later write wins. Among consecutive writes that bring the ``newest_by`` columns, the greatest value of
     those wins instead, so that changes may be delivered in any order.
+
+    New rows are also sent to the external keyed table ``mirror``, before they are committed here and therefore at
+    least once. Removals are not passed on.
     """
 
     def __init__(
@@ -133,103 +158,71 @@ class KeyedTable(Table):
         key: Sequence[str],
         newest_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        mirror: Connector | None = None,
     ):
         super().__init__(spark, path, partition_by)
         self.key = list(key)
         self.newest_by = list(newest_by)
+        self.mirror = mirror
+
+    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, remove: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` and remove the keys of ``remove`` in one step. No key may occur twice among them.
 
-    def upsert(self, rows: DataFrame, delivery: Delivery | None = None, remove: DataFrame | None = None) -> None:
-        """Write ``rows`` and remove the keys of ``remove`` in one step. No key may occur twice among them."""
+        Returns ``rows``, read back if they were written.
+        """
         if remove is not None:
-            rows = stack([rows, remove.select(*self.key, F.lit(True).alias(REMOVED))])
-        self.append(rows, delivery)
+            rows = stack([rows, remove.select(*self.key, F.lit(True).alias(_REMOVED))])
+        return _without_removed(self.append(rows, delivery))
 
-    def read_only(self, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows of some keys. ``wanted`` picks them from each part, so no others are merged or shuffled."""
-        parts = self._manifest.read()["parts"]
-        if len(parts) == 1:
-            return wanted(self.read())
-        versions = stack([self._scan(part).withColumn("_part", F.lit(i)) for i, part in enumerate(parts)])
-        return self._without_removed(self._resolve(wanted(versions), parts))
+    def read_keys(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows of the keys that ``pick`` lets through. The rows of other keys are never shuffled."""
+        parts = self._parts(self._manifest.read())
+        if len(parts) < 2:
+            return pick(self.read())
+        return _without_removed(self._resolve(pick(stack(self._numbered(parts))), parts))
+
+    def _accept(self, rows: DataFrame) -> Part:
+        part = self._write(rows)
+        if self.mirror:
+            self.mirror.append_known_columns(_without_removed(self._scan(part)))
+        return part
+
+    def _numbered(self, parts: list[Part]) -> list[DataFrame]:
+        return [self._scan(part).withColumn(_PART, F.lit(number)) for number, part in enumerate(parts)]
 
-    def _combine(self, parts: list[dict]) -> DataFrame:
+    def _combine(self, parts: list[Part]) -> DataFrame:
         if len(parts) == 1:
             return self._scan(parts[0])
-        oldest, *newer = [self._scan(part).withColumn("_part", F.lit(i)) for i, part in enumerate(parts)]
+        oldest, *newer = self._numbered(parts)
         changes = stack(newer)
-        mostly_unchanged = 4 * sum(part["bytes"] for part in parts[1:]) < parts[0]["bytes"]
+        mostly_unchanged = 2 * sum(part.bytes for part in parts[1:]) < parts[0].bytes
         if not mostly_unchanged or changes.count() > MAX_BROADCAST_HASHES:
             return self._resolve(stack([oldest, changes]), parts)
         # Few keys have changed: only their rows are shuffled, and the bulk of the table streams past.
         changed = F.broadcast(changes.select(F.xxhash64(*self.key).alias("_changed")))
         is_changed = F.xxhash64(*self.key) == F.col("_changed")
         resolved = self._resolve(stack([oldest.join(changed, is_changed, "left_semi"), changes]), parts)
-        return stack([resolved, oldest.join(changed, is_changed, "left_anti").drop("_part")])
+        return stack([resolved, oldest.join(changed, is_changed, "left_anti").drop(_PART)])
 
-    def _resolve(self, versions: DataFrame, parts: list[dict]) -> DataFrame:
+    def _resolve(self, versions: DataFrame, parts: list[Part]) -> DataFrame:
         """Per key, take each column from the winning version among the parts that bring the column."""
-        columns = [name for name in versions.columns if name != "_part"]
+        columns = [name for name in versions.columns if name != _PART]
         by_senders = defaultdict(list)
         for name in columns:
             if name not in self.key:
-                senders = (i for i, part in enumerate(parts) if name in part["columns"] or name == REMOVED)
+                senders = (number for number, part in enumerate(parts) if name in part.columns or name == _REMOVED)
                 by_senders[tuple(senders)].append(name)
         precedence = self._precedence(parts)
         winners = [
-            F.max_by(F.struct(*names), F.when(F.col("_part").isin(*senders), precedence)).alias(f"_group{i}")
-            for i, (senders, names) in enumerate(by_senders.items())
+            F.max_by(F.struct(*names), F.when(F.col(_PART).isin(*senders), precedence)).alias(f"_group{group}")
+            for group, (senders, names) in enumerate(by_senders.items())
         ]
         resolved = versions.groupBy(*self.key).agg(*winners)
-        return resolved.select(*self.key, *(f"_group{i}.*" for i in range(len(winners)))).select(*columns)
+        return resolved.select(*self.key, *(f"_group{group}.*" for group in range(len(winners)))).select(*columns)
 
-    def _precedence(self, parts: list[dict]) -> Column:
-        versioned = [bool(self.newest_by) and set(self.newest_by) <= set(part["columns"]) for part in parts]
+    def _precedence(self, parts: list[Part]) -> Column:
+        versioned = [bool(self.newest_by) and set(self.newest_by) <= set(part.columns) for part in parts]
         if not any(versioned):
-            return F.col("_part")
-        starts_run = (int(not (before and this)) for before, this in zip([False, *versioned], versioned))
-        return F.struct(F.get(F.lit(list(accumulate(starts_run))), "_part"), *self.newest_by, "_part")
-
-
-class BucketedTable:
-    """A table with one folder per value of a text column, where a write replaces whole buckets.
-
-    A bucket's folder holds one subfolder per load that wrote it; the manifest names the one in force.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, bucket: str):
-        self.spark = spark
-        self.path = path
-        self.bucket = bucket
-        self._manifest = Manifest(spark, path)
-
-    def exists(self) -> bool:
-        """Whether anything has been written."""
-        return bool(self._manifest.read())
-
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the bucket column reads only the matching folders."""
-        current = self._manifest.read()
-        if not current:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(current["schema"]))
-        folders = [f"{self.path}/{bucket}/{load}" for bucket, load in current["buckets"].items()]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
-        # Spark reads the folder of the empty string back as null.
-        return rows.fillna({self.bucket: ""}).select(*schema.names)
-
-    def replace_buckets(self, rows: DataFrame, file_order: Sequence[Column]) -> None:
-        """Replace the buckets that occur in ``rows``. A large bucket is spread over many tasks and files."""
-        current, load = self._manifest.read(), f"id-{files.unique_name()}"
-        spread = rows.withColumn("load", F.lit(load)).repartitionByRange(self.bucket, *file_order)
-        ordered = spread.sortWithinPartitions(self.bucket, "load", *file_order)
-        ordered.write.parquet(self.path, mode="append", partitionBy=[self.bucket, "load"])
-        written = dict(path.split("/")[-2:] for path in files.glob(self.spark, f"{self.path}/*/load={load}"))
-        self._manifest.update(current, schema=rows.schema.json(), buckets=current.get("buckets", {}) | written)
-
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded and unfinished loads. They may be expired once no running job uses them."""
-        live = self._manifest.read().get("buckets", {}).items()
-        folders = files.glob(self.spark, f"{self.path}/*/load=*")
-        return [folder for folder in folders if tuple(folder.split("/")[-2:]) not in live]
+            return F.col(_PART)
+        starts_run = (int(not (before and this)) for before, this in pairwise([False, *versioned]))
+        return F.struct(F.get(F.lit(list(accumulate(starts_run))), _PART), *self.newest_by, _PART)

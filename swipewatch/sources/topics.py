@@ -31,7 +31,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     return conform(records.withColumnsRenamed(names), TOPIC)
 
 
-def broker_stream(spark: SparkSession, source: Connector, starting: str, records_per_batch: int | None = None) -> DataFrame:
+def broker_stream(spark: SparkSession, source: Connector, starting: str, records_per_batch: int | None) -> DataFrame:
     """The transaction topic from a broker. ``starting`` only matters while there is no checkpoint."""
     reader = spark.readStream.format(source.format).option("startingOffsets", starting).options(**source.options)
     if records_per_batch:

@@ -1,12 +1,15 @@
 """The output folder of the jobs: which tables it holds, how they are keyed, and where models and offsets go."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from swipewatch.sources.buckets import BucketedTable
+from swipewatch.sources.connectors import Connector
 from swipewatch.sources.schemas import ARRIVAL, HISTORY_KEY, POSITION
-from swipewatch.sources.scratch import scratch_folder
-from swipewatch.sources.tables import BucketedTable, KeyedTable, Table
+from swipewatch.sources.scratch import scratch_path
+from swipewatch.sources.tables import KeyedTable, Table
 
 
 class Layout(NamedTuple):
@@ -38,7 +41,7 @@ KEYED_TABLES = {
     "transactions_by_user": Layout(HISTORY_KEY, ARRIVAL),
     "user_activity_metrics": Layout(("user_id", "date")),
     "user_merchant_statistics": Layout(("user_id", "merchant")),
-    "user_profiles": Layout(("user_id",), ("last_updated", "update_id")),
+    "user_profiles": Layout(("user_id",)),
     "user_statistics": Layout(("user_id",)),
     "velocity_alerts": Layout(("transaction_id",)),
 }
@@ -46,15 +49,26 @@ BUCKETED_TABLES = {"transactions_by_time": "date_bucket"}
 
 
 class Warehouse:
-    """Named tables under one folder. Without a folder they go to scratch space and end with the application."""
+    """Named tables under one folder. Without a folder they go to scratch space and end with the application.
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    ``mirrors`` names keyed tables whose new rows are also upserted into an external store.
+    """
+
+    def __init__(self, spark: SparkSession, root: str | None = None, mirrors: Mapping[str, Connector] | None = None):
         self.spark = spark
-        self.root = str(root).rstrip("/") if root else scratch_folder(spark)
+        self.root = str(root).rstrip("/") if root else scratch_path(spark)
+        self._mirrors = {name: store.for_table(name) for name, store in (mirrors or {}).items()}
+        if unkeyed := self._mirrors.keys() - KEYED_TABLES.keys():
+            raise ValueError(f"only keyed tables can be mirrored, not {', '.join(sorted(unkeyed))}")
+
+    @classmethod
+    def of(cls, spark: SparkSession, output: "Output") -> "Warehouse":
+        """The warehouse that a job's ``output`` argument stands for."""
+        return output if isinstance(output, cls) else cls(spark, output)
 
     def keyed(self, name: str) -> KeyedTable:
         """One of :data:`KEYED_TABLES`."""
-        return KeyedTable(self.spark, self.path(name), *KEYED_TABLES[name])
+        return KeyedTable(self.spark, self.path(name), *KEYED_TABLES[name], mirror=self._mirrors.get(name))
 
     def bucketed(self, name: str) -> BucketedTable:
         """One of :data:`BUCKETED_TABLES`."""
@@ -79,10 +93,16 @@ class Warehouse:
         return self.plain(name)
 
     def model_dir(self, name: str = "fraud") -> str:
+        """Where the versions of a model are saved."""
         return self.path(f"models/{name}")
 
-    def checkpoint_dir(self, stream: str) -> str:
-        return self.path(f"checkpoints/{stream}")
+    def checkpoint_dir(self, job: str) -> str:
+        """Where a job that can be resumed keeps its position."""
+        return self.path(f"checkpoints/{job}")
 
     def path(self, name: str) -> str:
+        """A location inside the warehouse."""
         return f"{self.root}/{name}"
+
+
+Output = str | Warehouse | None

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
 By default a job works through the messages that are there, stops, and returns the table that it maintains. Run
-again with the same ``output_dir``, it continues where it stopped. See :class:`runner.StreamOptions` for reading
+again with the same ``output``, it continues where it stopped. See :class:`runner.StreamOptions` for reading
 from a broker and for running continuously.
 """

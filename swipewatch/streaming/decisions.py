@@ -10,7 +10,7 @@ from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.topics import file_stream
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.runner import Stream, StreamOptions
 
 DECISION_WINDOW = "INTERVAL 168 HOURS"
@@ -27,12 +27,16 @@ def timely_decisions(alerts: DataFrame, decisions: DataFrame, forget_after: str
     alerts = alerts.where(F.isnotnull("timestamp")).select(
         "alert_id", "transaction_id", "timestamp", F.explode(F.lit(list(range(JOIN_SALTS)))).alias("salt")
     )
-    salt = F.pmod(F.hash("decision_id"), F.lit(JOIN_SALTS))
     decisions = decisions.select(
-        "decision_id", "decided_at", "is_confirmed_fraud", F.col("transaction_id").alias("subject"), salt.alias("own_salt")
+        "decision_id",
+        "decided_at",
+        "is_confirmed_fraud",
+        F.col("transaction_id").alias("subject"),
+        F.pmod(F.hash("decision_id"), F.lit(JOIN_SALTS)).alias("own_salt"),
     )
     if forget_after:
-        alerts, decisions = alerts.withWatermark("timestamp", forget_after), decisions.withWatermark("decided_at", forget_after)
+        alerts = alerts.withWatermark("timestamp", forget_after)
+        decisions = decisions.withWatermark("decided_at", forget_after)
     in_time = f"decided_at >= timestamp AND decided_at <= timestamp + {DECISION_WINDOW}"
     return alerts.join(decisions, F.expr(f"transaction_id = subject AND salt = own_salt AND {in_time}")).select(
         "alert_id",
@@ -55,12 +59,13 @@ def _store_matches(table: KeyedTable, batch: DataFrame, delivery: Delivery) -> N
 
 
 def stream_alert_decision_join(
-    spark: SparkSession, inputs: str, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: str, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Show which alerts got a decision within seven days and how long it took, and which are still without one."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     table = warehouse.keyed("alert_decisions")
-    alerts, decisions = (file_stream(spark, inputs, name, stream.batch_limit) for name in ("fraud_alerts", "review_decisions"))
+    alerts = file_stream(spark, inputs, "fraud_alerts", stream.batch_limit)
+    decisions = file_stream(spark, inputs, "review_decisions", stream.batch_limit)
     matches = timely_decisions(alerts, decisions, stream.forget_after)
     both = matches.unionByName(alerts.select("alert_id", "transaction_id"), allowMissingColumns=True)
     Stream("alert_decisions", warehouse, inputs, stream).for_each_batch(both, partial(_store_matches, table))

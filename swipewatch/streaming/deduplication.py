@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.messages import MESSAGE_FIELDS, is_usable, usable
 from swipewatch.sources.schemas import ARRIVAL
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.runner import BatchHandler, Stream, StreamOptions
 
 PASSED_COLUMNS = """
@@ -23,7 +23,8 @@ def _new_ids(messages: DataFrame, forget_after: str | None) -> DataFrame:
     # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle. The clock of a streaming
     # query stands still during a batch and is restored for a replay, so it tells the batches apart.
     stamped = messages.select("transaction_id", F.current_timestamp().alias("batch_time"))
-    return stamped.groupBy("transaction_id").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return stamped.groupBy("transaction_id").agg(is_new.alias("is_new")).where("is_new")
 
 
 def _first_messages(batch: DataFrame) -> DataFrame:
@@ -49,10 +50,10 @@ def for_each_new_payment_batch(stream: Stream, handle: BatchHandler, reject_late
 
 
 def stream_deduplication(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Pass on each payment once, by its first message that is no more than a day late."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     passed = warehouse.plain("unique_transactions")
     for_each_new_payment_batch(Stream("deduplication", warehouse, inputs, stream), passed.append)
     return passed.read(PASSED_COLUMNS)

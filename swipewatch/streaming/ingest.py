@@ -9,7 +9,7 @@ from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.messages import as_history_rows, delay, is_late, is_usable
 from swipewatch.sources.schemas import ddl
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.runner import Stream, StreamOptions
 
 HEALTH_COLUMNS = """
@@ -26,10 +26,10 @@ _ALL_MESSAGES = "messages"
 
 
 def stream_history_ingest(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the by-user history current from the topic. Messages carry no labels, so the stored ones stay."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     history = warehouse.keyed("transactions_by_user")
     history.seed(read_input(spark, inputs, "transactions_by_user"))
 
@@ -41,10 +41,10 @@ def stream_history_ingest(
 
 
 def stream_ingest_health(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Watch each partition of the topic hour by hour for volume, unusable messages and delivery delay."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     table, job = warehouse.keyed("ingest_health"), Stream("ingest_health", warehouse, inputs, stream)
     messages = job.messages()
     if stream.forget_after:
@@ -71,13 +71,13 @@ def _heavy_hitters(summary: DataFrame) -> DataFrame:
 
 
 def approx_heavy_hitters(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Find the users, merchants and locations that make up over 1% of the stream, with a summary of fixed size.
 
     A count falls short by at most 0.1% of all usable messages.
     """
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     summary = warehouse.plain("frequent_values")
 
     def absorb(messages: DataFrame, delivery: Delivery) -> None:

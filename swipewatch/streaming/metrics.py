@@ -28,7 +28,7 @@ from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import materialize
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.deduplication import for_each_new_payment_batch
 from swipewatch.streaming.runner import Stream, StreamOptions
 
@@ -40,10 +40,10 @@ WINDOW_COLUMNS = """
 
 
 def stream_daily_metrics(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the daily merchant and location tables current. Messages carry no label, so rule alerts count as fraud."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     tables = {place: warehouse.keyed(f"{place}_metrics") for place in ("merchant", "location")}
 
     def add_to_table(place: str, payments: DataFrame, delivery: Delivery) -> None:
@@ -51,6 +51,7 @@ def stream_daily_metrics(
         rollup.add_to(tables[place], dated(payments, place), delivery, prune_by="date")
 
     def add(payments: DataFrame, delivery: Delivery) -> None:
+        payments = materialize(payments.select("timestamp", "merchant", "location", "amount"))
         side_by_side(spark, *(partial(add_to_table, place, payments, delivery) for place in tables))
 
     def shown(place: str) -> DataFrame:
@@ -62,10 +63,10 @@ def stream_daily_metrics(
 
 
 def stream_user_activity_daily(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the daily user table current, checking each payment against the user's stored habits."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     table = warehouse.keyed("user_activity_metrics")
 
     def add(payments: DataFrame, delivery: Delivery) -> None:
@@ -78,17 +79,21 @@ def stream_user_activity_daily(
 
 
 def stream_location_sliding_metrics(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Monitor each location live with one-hour windows that advance every fifteen minutes."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     table = warehouse.keyed("location_windows")
-    counts = {
-        "transaction_count": F.lit(1),
-        "card_not_present_count": one_if(is_remote()),
-        "high_amount_count": one_if(is_high_amount()),
-    }
-    rollup = Rollup(("location", "window_start"), counts, {"max_amount": F.col("amount")}, {"date": utc_date("window_start")})
+    rollup = Rollup(
+        table.key,
+        sums={
+            "transaction_count": F.lit(1),
+            "card_not_present_count": one_if(is_remote()),
+            "high_amount_count": one_if(is_high_amount()),
+        },
+        maxima={"max_amount": F.col("amount")},
+        derived={"date": utc_date("window_start")},
+    )
 
     def add(payments: DataFrame, delivery: Delivery) -> None:
         window = F.window("timestamp", WINDOW_LENGTH, WINDOW_SLIDE)

@@ -22,13 +22,15 @@ from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY, USER
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import Table
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.deduplication import for_each_new_payment_batch
 from swipewatch.streaming.runner import Stream, StreamOptions
 
 VELOCITY_WINDOW = 10 * MINUTE
 VELOCITY_LIMIT = 5
-VELOCITY_COLUMNS = "transaction_id string, user_id string, timestamp timestamp, recent_count bigint, recent_amount double"
+VELOCITY_COLUMNS = """
+    transaction_id string, user_id string, timestamp timestamp, recent_count bigint, recent_amount double
+"""
 SCORE_COLUMNS = """
     transaction_id string, user_id string, timestamp timestamp, amount double, transactions_last_30days bigint,
     avg_amount_last_30days double, fraud_probability double, is_fraud_prediction double
@@ -54,13 +56,13 @@ class RecentActivity:
         """
         batch = F.lit(f"{delivery.source}/{delivery.number}")
         is_new, at = F.col("batch") == batch, F.unix_micros("timestamp")
-        self.log.append(_activity(payments, batch), delivery)
-        logged = self.log.read()
-
-        reach = logged.where(is_new).groupBy(*USER).agg(
-            (F.min(at) - self.width).alias("start"), (F.max(at) + self.width).alias("end")
+        by_user = self.log.append(_activity(payments, batch), delivery).groupBy(*USER)
+        reach, overall = materialize_measured(
+            by_user.agg((F.min(at) - self.width).alias("start"), (F.max(at) + self.width).alias("end")),
+            start=F.min("start"),
+            end=F.max("end"),
+            bytes=byte_size([*USER, "start", "end"]),
         )
-        reach, overall = materialize_measured(reach, start=F.min("start"), end=F.max("end"), bytes=byte_size(reach.columns))
         if overall["start"] is None:
             return None
 
@@ -69,7 +71,7 @@ class RecentActivity:
             of_users = join_smaller(pruned, reach, USER, "inner", size=overall["bytes"])
             return of_users.where(at.between(F.col("start"), F.col("end"))).select(*rows.columns)
 
-        pool = within_reach(logged)
+        pool = within_reach(self.log.read())
         if self.history is not None:
             stored = within_reach(_activity(self.history, F.lit(None)))
             pool = materialize(pool.unionByName(stored.join(pool, list(HISTORY_KEY), "left_anti")))
@@ -78,11 +80,12 @@ class RecentActivity:
 
 
 def stream_velocity_alerts(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Alert live on each payment that is at least the user's fifth within ten minutes."""
-    warehouse = Warehouse(spark, output_dir)
-    alerts, activity = warehouse.keyed("velocity_alerts"), RecentActivity(warehouse.plain("activity/velocity"), VELOCITY_WINDOW)
+    warehouse = Warehouse.of(spark, output)
+    alerts = warehouse.keyed("velocity_alerts")
+    activity = RecentActivity(warehouse.plain("activity/velocity"), VELOCITY_WINDOW)
 
     def alert(payments: DataFrame, delivery: Delivery) -> None:
         windows = activity.add(payments, delivery)
@@ -108,10 +111,10 @@ def _trailing_scores(windows: DataFrame) -> DataFrame:
 
 
 def stream_trailing_rule_scores(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Score arriving payments, however late, against the true trailing 30-day mean of history and stream together."""
-    warehouse, history = Warehouse(spark, output_dir), read_input(spark, inputs, "transactions_by_user")
+    warehouse, history = Warehouse.of(spark, output), read_input(spark, inputs, "transactions_by_user")
     scores = warehouse.keyed("trailing_scores")
     activity = RecentActivity(warehouse.plain("activity/trailing_scores"), LONG_DAYS * DAY, history)
 

@@ -15,7 +15,7 @@ from swipewatch.sources.connectors import Connector
 from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.messages import decode, encode_alerts, outcome_counts, rejected, usable
-from swipewatch.sources.scratch import materialize_measured, runs_on_one_machine
+from swipewatch.sources.scratch import materialize_measured, runs_on_one_machine, scratch_scope
 from swipewatch.sources.tables import Table
 from swipewatch.sources.topics import TOPIC, after_first_start, broker_stream, file_stream
 from swipewatch.sources.warehouse import Warehouse
@@ -120,7 +120,8 @@ class Stream:
 
         def deliver(batch: DataFrame, number: int) -> None:
             query_id = files.read_json(self.spark, f"{self.checkpoint}/metadata")["id"]
-            handle(batch, Delivery(query_id, number))
+            with scratch_scope(self.spark):
+                handle(batch, Delivery(query_id, number))
 
         self.start(rows.writeStream.outputMode(output_mode).foreachBatch(deliver))
 

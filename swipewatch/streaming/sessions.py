@@ -15,7 +15,7 @@ from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.schemas import USER
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import KeyedTable
-from swipewatch.sources.warehouse import Warehouse
+from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.deduplication import for_each_new_payment_batch
 from swipewatch.streaming.runner import Stream, StreamOptions
 
@@ -48,17 +48,17 @@ def extend_sessions(table: KeyedTable, payments: DataFrame, delivery: Delivery)
         return
     arrived, batch = materialize_measured(arrived, start=F.min(F.unix_micros("first_time")))
     if batch["start"] is not None:
-        within_reach = table.read().where(F.col("last_time") >= instant(batch["start"] - SESSION_GAP))
-        stored = materialize(with_keys_of(within_reach, arrived, USER))
+        of_users = table.read_keys(lambda sessions: with_keys_of(sessions, arrived, USER))
+        stored = materialize(of_users.where(F.col("last_time") >= instant(batch["start"] - SESSION_GAP)))
         merged = _sessions(stored.unionByName(arrived, allowMissingColumns=True))
         table.upsert(merged, delivery, remove=stored.join(merged, table.key, "left_anti"))
 
 
 def stream_spending_sessions(
-    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, *, stream: StreamOptions = StreamOptions()
+    spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Group each user's arriving payments into sessions that end after thirty quiet minutes; open ones included."""
-    warehouse = Warehouse(spark, output_dir)
+    warehouse = Warehouse.of(spark, output)
     table = warehouse.keyed("spending_sessions")
     for_each_new_payment_batch(Stream("spending_sessions", warehouse, inputs, stream), partial(extend_sessions, table))
     return table.read(SESSION_COLUMNS)

@@ -14,7 +14,8 @@ from tests.support import at
 USERS = ["fleet"] * 5 + ["ann", "bo", "cy", "di", "Ann", "é", "￦", "\U0001f600", "stranger", "idle"]
 MERCHANTS = ["Mart"] * 4 + ["mart", "Mart ", "Café", "Café", 'Q"\\', "x" * 2000, "\U0001f6d2", "￦", "", None]
 LOCATIONS = ["Town"] * 3 + ["Port", "FOREIGN", "foreign", "FOREIGN ", "", None]
-AMOUNTS = ["0.00", "0.01", "1.03", "5.00", "5.01", "10.00", "10.00", "-10.00", "50.00", "1000.00", "1000.01", "9000.50", None]
+AMOUNTS = [*"0.00 0.01 1.03 5.00 5.01 10.00 10.00 -10.00 50.00 1000.00 1000.01 9000.50".split(), None]
+EXTREME_SPENDERS = {"zeros": ["0.00"] * 3, "even": ["2000.00", "-2000.00"], "rich": ["9999999999.99"] * 2}
 DAYS = [0, 1, 7, 8, 30, 31, 37, 60, 67, 68]
 SECONDS = [0, 0, 1e-6, 60, 120, 120.000001, 600, 600.000001, 1200, 2400, 3600, 4200, 4200.000001, 86399.999999]
 UNUSABLE_TEXTS = [
@@ -62,18 +63,19 @@ def _history(draw: random.Random) -> list[dict]:
     rows = [_payment(draw, transaction_id) for transaction_id in ids]
     probe = {"user_id": "fleet", "card_present": False, "amount": Decimal("1.03"), "merchant": "Mart"}
     rows += [_payment(draw, f"p{number % 35}", [7, 8]) | probe for number in range(40)]
-    for user, amounts in {"zeros": ["0.00"] * 3, "even": ["2000.00", "-2000.00"], "rich": ["9999999999.99"] * 2}.items():
-        fixed = {"user_id": user, "merchant": "Mart"}
-        rows += [_payment(draw, f"{user}{i}", [67]) | fixed | {"amount": Decimal(text)} for i, text in enumerate(amounts)]
+    for user, amounts in EXTREME_SPENDERS.items():
+        for number, amount in enumerate(amounts):
+            fixed = {"user_id": user, "merchant": "Mart", "amount": Decimal(amount)}
+            rows.append(_payment(draw, f"{user}{number}", [67]) | fixed)
     return _unique([row | _labels(draw) for row in rows], "user_id", "timestamp", "transaction_id")
 
 
 def _by_time(draw: random.Random, history: list[dict]) -> list[dict]:
-    rows = []
+    rows, damages = [], [{"user_id": None}, {"merchant": None}, {"amount": Decimal("90000.00")}]
     for row in history + [_payment(draw, f"only{number}") for number in range(20)]:
         if row["timestamp"] >= at(days=30):
             for shift in draw.choice([[0]] * 8 + [[], [1], [0, 1]]):
-                damage = draw.choice([{}] * 8 + [{"user_id": None}, {"merchant": None}, {"amount": Decimal("90000.00")}])
+                damage = draw.choice([{}] * 8 + damages)
                 rows.append(row | damage | {"date_bucket": f"{row['timestamp'] + timedelta(days=shift):%Y-%m-%d}"})
     rows += [rows[0] | {"date_bucket": bucket} for bucket in ("", "not/a=day*")]
     return _unique(rows, "date_bucket", "timestamp", "transaction_id")
@@ -94,7 +96,8 @@ def _topic(draw: random.Random, history: list[dict]) -> list[dict]:
     """The messages in order of arrival."""
     sent = [_payment(draw, f"m{draw.randrange(600)}", [67, 68, 69]) for _ in range(260)]
     sent += [_payment(draw, "flood", [67, 68, 69]) for _ in range(20)]
-    sent += [row | draw.choice([{}, {"amount": Decimal("7000.00")}, {"merchant": "Moved"}]) for row in draw.sample(history, 50)]
+    amendments = [{}, {"amount": Decimal("7000.00")}, {"merchant": "Moved"}]
+    sent += [row | draw.choice(amendments) for row in draw.sample(history, 50)]
     sent += draw.sample(sent, 40)
     delays = [0] * 6 + [1, 900, 7200, 86400, 86400.000001, 40 * 86400, -3600, -30 * 86400]
     arrivals = [(row["timestamp"] + timedelta(seconds=draw.choice(delays)), _message_text(draw, row)) for row in sent]
@@ -148,9 +151,9 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     decisions = [_decision(draw, number, draw.choice(suspects + history[:10])) for number in range(190)]
     alerts = [_alert(draw, row, row["transaction_id"]) for row in suspects]
     queue = [
-        row | {"is_reviewed": reviewed, "fraud_score": draw.choice([0.51, 0.9, None]), "review_notes": f"was {reviewed}"}
+        row | {"is_reviewed": done, "fraud_score": draw.choice([0.51, 0.9, None]), "review_notes": f"was {done}"}
         for row in suspects[:90]
-        for reviewed in draw.choice([[False], [False], [True], [False, True]])
+        for done in draw.choice([[False], [False], [True], [False, True]])
     ]
     return {
         "transactions_by_user": history,

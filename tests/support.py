@@ -39,7 +39,8 @@ def at(**offset: float) -> datetime:
 def payment(transaction_id: str, timestamp: datetime, amount: str | None = "10.00", **columns) -> dict:
     """A row for the payment tables."""
     fields = {"user_id": "ann", "merchant": "Bakery", "location": "Town", "card_type": "blue", "card_present": True}
-    return {"transaction_id": transaction_id, "timestamp": timestamp, "amount": amount and Decimal(amount)} | fields | columns
+    own = {"transaction_id": transaction_id, "timestamp": timestamp, "amount": amount and Decimal(amount)}
+    return own | fields | columns
 
 
 def message(offset: int, row: dict, received_at: datetime | None = None, partition: int = 0) -> dict:
