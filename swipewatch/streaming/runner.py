@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 STARTING_POSITIONS = ("earliest", "latest")
 
 BatchHandler = Callable[[DataFrame, Delivery], None]
+BatchScorer = Callable[[DataFrame, Delivery], DataFrame]
 
 # State is kept on disk instead of the heap, and a batch uploads only its changes.
 _STATE_SETTINGS = {

@@ -1,106 +1,67 @@
 """The jobs whose result a SQL specification states, with the name of that specification."""
 
-from swipewatch.plans.alerts.accuracy import alert_threshold_sweep, rule_score_evaluation
-from swipewatch.plans.alerts.cases import alert_cases
-from swipewatch.plans.alerts.context import alert_context
-from swipewatch.plans.alerts.merge import alert_table_merge
-from swipewatch.plans.features.drift import input_drift_report
-from swipewatch.plans.features.encoding import category_index, model_input_vectors
-from swipewatch.plans.features.store import feature_store_job, feature_store_refresh
-from swipewatch.plans.features.views import (
-    history_enrichment,
-    point_in_time_merchant_features,
-    previous_transaction_features,
-    rolling_variety,
-    serving_features,
-)
-from swipewatch.plans.history.labels import confirmed_label_backfill
-from swipewatch.plans.history.quality import history_copy_reconciliation, history_quality_report
-from swipewatch.plans.history.recent import latest_day_transactions, latest_user_transactions
-from swipewatch.plans.ingestion.day_buckets import day_bucket_load
-from swipewatch.plans.ingestion.decoding import decode_transaction_messages
-from swipewatch.plans.patterns.cards import card_testing_bursts, duplicate_charges, rapid_location_changes
-from swipewatch.plans.patterns.merchants import common_purchase_points, merchant_fraud_spikes
-from swipewatch.plans.patterns.networks import fraud_rings
-from swipewatch.plans.prediction.jobs import batch_rule_prediction_job, prediction_job
-from swipewatch.plans.profiles.habits import usual_habits_refresh
-from swipewatch.plans.profiles.versions import profile_as_of_transaction, user_profile_upsert
-from swipewatch.plans.review.backlog import review_backlog_daily
-from swipewatch.plans.review.queue import review_decision_merge, review_queue_load
-from swipewatch.plans.statistics.daily import location_metrics_daily, merchant_metrics_daily, user_activity_daily
-from swipewatch.plans.statistics.losses import fraud_loss_by_segment
-from swipewatch.plans.statistics.pairs import user_merchant_statistics_refresh
-from swipewatch.plans.statistics.restatement import daily_metrics_restatement
-from swipewatch.plans.statistics.totals import batch_statistics_job
-from swipewatch.streaming.decisions import stream_alert_decision_join
-from swipewatch.streaming.deduplication import stream_deduplication
-from swipewatch.streaming.ingest import stream_history_ingest, stream_ingest_health
-from swipewatch.streaming.metrics import (
-    stream_daily_metrics,
-    stream_location_sliding_metrics,
-    stream_user_activity_daily,
-)
-from swipewatch.streaming.recent_activity import stream_trailing_rule_scores, stream_velocity_alerts
-from swipewatch.streaming.scoring import scoring_to_statistics_job, stream_scoring_job
-from swipewatch.streaming.sessions import stream_spending_sessions
+from swipewatch import jobs
 
 BATCH_JOBS = {
-    alert_cases: "alert_cases",
-    alert_context: "alert_context",
-    alert_table_merge: "merged_alerts",
-    alert_threshold_sweep: "alert_threshold_sweep",
-    batch_rule_prediction_job: "stored_payment_predictions",
-    batch_statistics_job: "history_statistics",
-    card_testing_bursts: "card_testing_bursts",
-    category_index: "category_index",
-    common_purchase_points: "common_purchase_points",
-    confirmed_label_backfill: "backfilled_labels",
-    daily_metrics_restatement: "restated_merchant_days",
-    day_bucket_load: "loaded_day_buckets",
-    decode_transaction_messages: "typed_or_rejected_messages",
-    duplicate_charges: "duplicate_charges",
-    feature_store_job: "history_features",
-    feature_store_refresh: "refreshed_features",
-    fraud_loss_by_segment: "fraud_loss_by_segment",
-    fraud_rings: "fraud_rings",
-    history_copy_reconciliation: "history_copy_differences",
-    history_enrichment: "history_enrichment",
-    history_quality_report: "history_quality_report",
-    input_drift_report: "input_drift",
-    latest_day_transactions: "latest_day_transactions",
-    latest_user_transactions: "latest_user_transactions",
-    location_metrics_daily: "location_metrics_daily",
-    merchant_fraud_spikes: "merchant_fraud_spikes",
-    merchant_metrics_daily: "merchant_metrics_daily",
-    model_input_vectors: "model_input_vectors",
-    point_in_time_merchant_features: "point_in_time_merchant_features",
-    previous_transaction_features: "previous_transaction_features",
-    profile_as_of_transaction: "profile_as_of_transaction",
-    rapid_location_changes: "rapid_location_changes",
-    review_backlog_daily: "review_backlog_daily",
-    review_decision_merge: "decided_review_queue",
-    review_queue_load: "loaded_review_queue",
-    rolling_variety: "rolling_variety",
-    rule_score_evaluation: "rule_score_evaluation",
-    serving_features: "serving_features",
-    user_activity_daily: "user_activity_daily",
-    user_merchant_statistics_refresh: "user_merchant_statistics",
-    user_profile_upsert: "current_profiles",
-    usual_habits_refresh: "usual_habits",
+    jobs.alert_cases: "alert_cases",
+    jobs.alert_context: "alert_context",
+    jobs.alert_table_merge: "merged_alerts",
+    jobs.alert_threshold_sweep: "alert_threshold_sweep",
+    jobs.batch_rule_prediction_job: "stored_payment_predictions",
+    jobs.batch_statistics_job: "history_statistics",
+    jobs.card_testing_bursts: "card_testing_bursts",
+    jobs.category_index: "category_index",
+    jobs.common_purchase_points: "common_purchase_points",
+    jobs.confirmed_label_backfill: "backfilled_labels",
+    jobs.conflicting_resends: "conflicting_resends",
+    jobs.daily_metrics_restatement: "restated_merchant_days",
+    jobs.day_bucket_load: "loaded_day_buckets",
+    jobs.decode_transaction_messages: "typed_or_rejected_messages",
+    jobs.duplicate_charges: "duplicate_charges",
+    jobs.feature_store_job: "history_features",
+    jobs.feature_store_refresh: "refreshed_features",
+    jobs.fraud_loss_by_segment: "fraud_loss_by_segment",
+    jobs.fraud_rings: "fraud_rings",
+    jobs.history_copy_reconciliation: "history_copy_differences",
+    jobs.history_enrichment: "history_enrichment",
+    jobs.history_quality_report: "history_quality_report",
+    jobs.input_drift_report: "input_drift",
+    jobs.label_maturity_report: "label_maturity",
+    jobs.latest_day_transactions: "latest_day_transactions",
+    jobs.latest_user_transactions: "latest_user_transactions",
+    jobs.location_metrics_daily: "location_metrics_daily",
+    jobs.merchant_fraud_spikes: "merchant_fraud_spikes",
+    jobs.merchant_metrics_daily: "merchant_metrics_daily",
+    jobs.model_input_vectors: "model_input_vectors",
+    jobs.point_in_time_merchant_features: "point_in_time_merchant_features",
+    jobs.previous_transaction_features: "previous_transaction_features",
+    jobs.profile_as_of_transaction: "profile_as_of_transaction",
+    jobs.rapid_location_changes: "rapid_location_changes",
+    jobs.review_backlog_daily: "review_backlog_daily",
+    jobs.review_decision_merge: "decided_review_queue",
+    jobs.review_queue_load: "loaded_review_queue",
+    jobs.review_worklist: "review_worklist",
+    jobs.rolling_variety: "rolling_variety",
+    jobs.rule_score_evaluation: "rule_score_evaluation",
+    jobs.serving_features: "serving_features",
+    jobs.user_activity_daily: "user_activity_daily",
+    jobs.user_merchant_statistics_refresh: "user_merchant_statistics",
+    jobs.user_profile_upsert: "current_profiles",
+    jobs.usual_habits_refresh: "usual_habits",
 }
 
 STREAMING_JOBS = {
-    prediction_job: "arriving_payment_predictions",
-    scoring_to_statistics_job: "scored_statistics",
-    stream_alert_decision_join: "alert_decisions",
-    stream_daily_metrics: "streamed_daily_metrics",
-    stream_deduplication: "unique_transactions",
-    stream_history_ingest: "ingested_history",
-    stream_ingest_health: "ingest_health",
-    stream_location_sliding_metrics: "location_windows",
-    stream_scoring_job: "scored_transactions",
-    stream_spending_sessions: "spending_sessions",
-    stream_trailing_rule_scores: "trailing_rule_scores",
-    stream_user_activity_daily: "streamed_user_activity",
-    stream_velocity_alerts: "velocity_alerts",
+    jobs.prediction_job: "arriving_payment_predictions",
+    jobs.scoring_to_statistics_job: "scored_statistics",
+    jobs.stream_alert_decision_join: "alert_decisions",
+    jobs.stream_daily_metrics: "streamed_daily_metrics",
+    jobs.stream_deduplication: "unique_transactions",
+    jobs.stream_history_ingest: "ingested_history",
+    jobs.stream_ingest_health: "ingest_health",
+    jobs.stream_location_sliding_metrics: "location_windows",
+    jobs.stream_scoring_job: "scored_transactions",
+    jobs.stream_spending_sessions: "spending_sessions",
+    jobs.stream_trailing_rule_scores: "trailing_rule_scores",
+    jobs.stream_user_activity_daily: "streamed_user_activity",
+    jobs.stream_velocity_alerts: "velocity_alerts",
 }

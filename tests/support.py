@@ -1,10 +1,11 @@
 """Building input tables and comparing results."""
 
+import io
 import json
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
 from decimal import Decimal
 from pathlib import Path
@@ -59,10 +60,11 @@ def deliver(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     directory = Path(folder, f"{table}.parquet")
     directory.mkdir(parents=True, exist_ok=True)
     number = len(list(directory.iterdir()))
-    path = directory / f"{number:04d}.parquet"
+    hidden = directory / "_arriving"
     schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in INPUT_TABLES[table].items()})
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
-    os.utime(path, (at(seconds=number).timestamp(),) * 2)
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+    os.utime(hidden, (at(seconds=number).timestamp(),) * 2)
+    hidden.rename(directory / f"{number:04d}.parquet")
 
 
 def write_inputs(folder: Path | str, **tables: Sequence[dict]) -> str:
@@ -74,6 +76,7 @@ def write_inputs(folder: Path | str, **tables: Sequence[dict]) -> str:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
@@ -103,6 +106,25 @@ def rows_of(result: DataFrame | pa.Table | Sequence[dict]) -> list[dict]:
     return result.to_pylist() if isinstance(result, pa.Table) else list(result)
 
 
+def column(result: DataFrame | pa.Table | Sequence[dict], name: str, by: str = "transaction_id") -> dict:
+    """One column of a result, by a unique other one."""
+    rows = rows_of(result)
+    values = {row[by]: row[name] for row in rows}
+    assert len(values) == len(rows), f"{by} is not unique"
+    return values
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def job_name(job: Callable) -> str:
+    return job.__name__
+
+
 def _sort_key(row: dict) -> tuple:
     """Orders by the exact values first, so that the last bits of a double cannot change the order."""
     values = [row[name].timestamp() if isinstance(row[name], datetime) else row[name] for name in sorted(row)]
