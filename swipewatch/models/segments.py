@@ -49,7 +49,7 @@ class SegmentModel:
             return cls(scaling, [[0.0] * len(COORDINATES)])
         points = users.select(array_to_vector(F.array(*scaling.standardized().values())).alias("features"))
         for start in range(MAX_STARTS):
-            clusters = KMeans(k=SEGMENTS, seed=SEED + start, maxIter=100, tol=0.01).fit(points)
+            clusters = KMeans(k=SEGMENTS, seed=SEED + start, initSteps=SEGMENTS - 1, maxIter=100, tol=0.01).fit(points)
             centres = [centre.tolist() for centre in clusters.clusterCenters()]
             if all(clusters.summary.clusterSizes[: len(centres)]):
                 break

@@ -27,4 +27,4 @@ class ModelStore:
         """A fresh folder to write to. It replaces the current version if the block ends without an error."""
         version = f"version-{files.unique_name()}"
         yield f"{self.path}/{version}"
-        self._manifest.update(self._manifest.read(), version=version)
+        self._manifest.set(version=version)

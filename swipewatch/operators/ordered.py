@@ -37,7 +37,7 @@ class Ordered:
     ):
         measured = rows if like is None else like
         hot = hot or find_hot_keys(measured, keys)
-        self._is_cut = hot.found
+        self._hot = hot
         self._rows = with_piece(rows, hot, order, cut_points(measured, hot, order)) if hot.found else rows
         self._piece = [*keys, PIECE] if hot.found else list(keys)
         self._order = order
@@ -47,14 +47,14 @@ class Ordered:
     def with_running_sum(self, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the key's rows up to and including each row; 0 without values."""
         total = or_zero(self._so_far(F.sum(value)))
-        if not self._is_cut:
+        if not self._hot.found:
             return self._rows.withColumn(name, total)
         return self._with_carried(self._earlier_pieces(F.sum(F.sum(value))), name, total + or_zero(_CARRIED))
 
     def with_running_max(self, name: str, value: Column) -> DataFrame:
         """Add the greatest ``value`` of the key's rows up to and including each row."""
         greatest = self._so_far(F.max(value))
-        if not self._is_cut:
+        if not self._hot.found:
             return self._rows.withColumn(name, greatest)
         return self._with_carried(self._earlier_pieces(F.max(F.max(value))), name, F.greatest(greatest, _CARRIED))
 
@@ -66,7 +66,7 @@ class Ordered:
         """Add values of the key's preceding row, as ``{new name: column}``. They are null on a key's first row."""
         values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
         before = F.lag(values).over(self._within_piece)
-        if self._is_cut:
+        if self._hot.found:
             end_of_last_piece = F.lag(F.max_by(values, F.struct(*self._order))).over(self._across_pieces)
             found = self._with_carried(end_of_last_piece, "_before", F.coalesce(before, _CARRIED))
         else:
@@ -80,7 +80,7 @@ class Ordered:
         return aggregate.over(self._across_pieces.rowsBetween(Window.unboundedPreceding, -1))
 
     def _with_carried(self, carried: Column, name: str, result: Column) -> DataFrame:
-        summaries = self._rows.where(F.isnotnull(PIECE)).groupBy(*self._piece).agg(carried.alias(_CARRIED))
+        summaries = self._rows.where(self._hot.is_hot()).groupBy(*self._piece).agg(carried.alias(_CARRIED))
         # One row per piece of a hot key: at most MAX_HOT_KEYS + 2 * MAX_PIECES, whatever the size of the data.
         joined = equi_join(self._rows, F.broadcast(summaries), self._piece, "left", match_nulls=True)
         return joined.withColumn(name, result).drop(_CARRIED, PIECE)

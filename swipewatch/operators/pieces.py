@@ -47,11 +47,12 @@ def isolating(cuts: list[dict], column: str) -> list[dict]:
 
 def with_piece(rows: DataFrame, hot: HotKeys, order: Sequence[str], cuts: list[dict]) -> DataFrame:
     """Add :data:`PIECE`, the number of ``cuts`` up to the row, found by binary search. It is null for other keys."""
-    placed = rows.select("*", _position(hot, order), F.when(hot.is_hot(), 0).alias(PIECE))
+    placed = rows.select("*", _position(hot, order))
     literal = F.from_json(F.lit(json.dumps(cuts)), ArrayType(placed.schema[_POSITION].dataType), JSON_TIME_OPTIONS)
-    piece, position = F.col(PIECE), F.col(_POSITION)
-    for power in reversed(range(len(cuts).bit_length())):
-        further = piece + 2**power
-        is_passed = F.try_element_at(literal, further) <= position
-        placed = placed.withColumn(PIECE, F.when(is_passed, further).otherwise(piece))
-    return placed.drop(_POSITION)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(literal, passed + step) <= F.col(_POSITION), passed + step).otherwise(passed)
+
+    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
+    piece = F.when(hot.is_hot(), F.aggregate(F.lit(steps), F.lit(0), advance))
+    return placed.withColumn(PIECE, piece).drop(_POSITION)

@@ -29,7 +29,7 @@ def _run_resumably(progress: Manifest, stages: Mapping[str, Callable[[], object]
             continue
         stage()
         finished = [*finished, name]
-        progress.update(progress.read(), finished=finished if len(finished) < len(stages) else [])
+        progress.set(finished=finished if len(finished) < len(stages) else [])
 
 
 def _compare_with_rules(spark: SparkSession, inputs: Inputs, predictions: DataFrame) -> DataFrame:

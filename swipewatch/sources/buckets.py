@@ -1,6 +1,5 @@
 """An output table that is filed in folders, of which a write replaces only those that it has rows for."""
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +32,7 @@ class BucketedTable:
         current = self._manifest.read()
         if not current:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        schema = StructType.fromJson(json.loads(current["schema"]))
+        schema = StructType.fromJson(current["schema"])
         folders = [f"{self.path}/{bucket}/{load}" for bucket, load in current["buckets"].items()]
         if not folders:
             return literal_rows(self.spark, [], schema.toDDL())
@@ -43,12 +42,13 @@ class BucketedTable:
 
     def replace_buckets(self, rows: DataFrame, file_order: Sequence[Column]) -> None:
         """Replace the buckets that occur in ``rows``. A large bucket is spread over many tasks and files."""
-        current, load = self._manifest.read(), f"id-{files.unique_name()}"
+        load = f"id-{files.unique_name()}"
         spread = rows.withColumn("load", F.lit(load)).repartitionByRange(self.bucket, *file_order)
         ordered = spread.sortWithinPartitions(self.bucket, "load", *file_order)
         ordered.write.parquet(self.path, mode="append", partitionBy=[self.bucket, "load"])
         written = dict(path.split("/")[-2:] for path in files.glob(self.spark, f"{self.path}/*/load={load}"))
-        self._manifest.update(current, schema=rows.schema.json(), buckets=current.get("buckets", {}) | written)
+        schema = rows.schema.jsonValue()
+        self._manifest.amend(lambda current: {"schema": schema, "buckets": current.get("buckets", {}) | written})
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished loads. They may be expired once no running job uses them."""

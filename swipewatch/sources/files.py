@@ -1,12 +1,15 @@
 """Small file operations on whichever file system Spark is configured for (HDFS, object stores, local disk)."""
 
 import json
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_publishing = threading.Lock()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -62,8 +65,10 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"another writer created {path} first")
+    # HDFS refuses to rename onto an existing file. Other file systems do not, so threads take turns.
+    with _publishing:
+        if system.exists(target) or not system.rename(draft, target):
+            raise FileExistsError(path) if system.exists(target) else OSError(f"could not create {path}")
 
 
 def _new_folder_name(parent: str) -> str:

@@ -1,5 +1,7 @@
 """The pointer that says which folders currently make up a table or a model."""
 
+from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -33,12 +35,19 @@ class Manifest:
             self._known = files.read_json(self._spark, latest) if latest else {}
         return self._known
 
-    def update(self, current: dict, **changes) -> None:
-        """Publish the successor of ``current``. Fails if another writer has published one in the meantime."""
-        edition = current.get("edition", 0) + 1
-        content = {**current, **changes, "edition": edition}
-        files.publish_json(self._spark, self._file(edition), content)
-        self._known = content
+    def amend(self, changes_to: Callable[[dict], dict]) -> None:
+        """Publish the current edition with the ``changes_to`` it, starting again if another writer gets in first."""
+        while True:
+            current = self.read()
+            successor = {**current, **changes_to(current), "edition": current.get("edition", 0) + 1}
+            with suppress(FileExistsError):
+                files.publish_json(self._spark, self._file(successor["edition"]), successor)
+                self._known = successor
+                return
+
+    def set(self, **entries) -> None:
+        """Publish an edition with these entries."""
+        self.amend(lambda _: entries)
 
     def _file(self, edition: int) -> str:
         return f"{self._folder}/{edition:012d}.json"

@@ -26,19 +26,21 @@ ORIGINAL_TEXT = ("message_key", "message_value")
 REJECT_REASONS = ("malformed", "missing_id", "bad_timestamp", "late")
 LATENESS_BOUND = DAY
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(:?\d\d)?)?\z"
 _HAS_ZONE = r"^.{19}[.\d]*+[Z+-]"
 
 
 def _parse(text: Column) -> Column:
-    """The ``objects`` in a JSON text, and whether it is ``complete``.
+    """The ``objects`` in a JSON text, whether it is ``complete``, and as ``damage`` the text if parsing it failed.
 
     On its own, Spark's parser stops after the first value and overlooks whatever follows. So the text is put in
     an envelope, whose last member is only reached if all of it is valid JSON.
     """
     members = ", ".join(f"`{name}`: {kind}" for name, kind in MESSAGE_MEMBERS.items())
-    envelope = F.try_parse_json(F.concat(F.lit('{"objects": ['), text, F.lit('], "complete": true}')))
-    return envelope.try_cast(f"struct<objects: array<struct<{members}>>, complete: boolean>")
+    envelope = F.concat(F.lit('{"objects": ['), text, F.lit('], "complete": true}'))
+    schema = f"objects array<struct<{members}>>, complete boolean, damage string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
 
 def _event_time(text: Column) -> Column:
@@ -66,7 +68,7 @@ def decode(raw: DataFrame, reject_late: bool = False) -> DataFrame:
     # Both steps are generators, which keeps later filters from being rewritten into further parses of the text.
     parsed = raw.select("*", F.inline(F.array(_parse(F.col("message_value")))))
     message = F.get("objects", 0)
-    is_object = F.col("complete") & (F.array_size("objects") == 1) & message.isNotNull()
+    is_object = F.col("complete") & F.isnull("damage") & (F.array_size("objects") == 1) & message.isNotNull()
     fields = (value.alias(name) for name, value in _typed_fields(message).items())
     unpacked = parsed.select(*raw.columns, F.inline(F.array(F.struct(is_object.alias("is_object"), *fields))))
 

@@ -38,6 +38,10 @@ class Part(NamedTuple):
         return [column["name"] for column in self.schema["fields"]]
 
 
+def _parts_of(edition: dict) -> list[Part]:
+    return [Part(**part) for part in edition.get("parts", [])]
+
+
 def _without_removed(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in rows.columns else rows
 
@@ -70,7 +74,7 @@ class Table:
 
     def read(self, columns: str | None = None) -> DataFrame:
         """The current rows. Given ``columns`` as DDL, just those, and no rows if nothing has been written."""
-        parts = self._parts(self._manifest.read())
+        parts = self._parts()
         if not parts:
             if columns is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
@@ -83,9 +87,8 @@ class Table:
         if delivery and self.has(delivery):
             return rows
         part = self._accept(rows)
-        current = self._manifest.read()
-        parts = [*self._parts(current), part]
-        self._commit(current, parts, delivery)
+        self._commit(lambda earlier: [*earlier, part], delivery)
+        parts = self._parts()
         if len(parts) > MAX_PARTS:
             self.compact(_start_of_small_parts(parts))
         return self._scan(part)
@@ -93,31 +96,32 @@ class Table:
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
         """Make ``rows`` the whole content, unless the delivery is there already. They may derive from the table."""
         if not (delivery and self.has(delivery)):
-            self._commit(self._manifest.read(), [self._accept(rows)], delivery)
+            part = self._accept(rows)
+            self._commit(lambda _: [part], delivery)
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table with ``rows`` if it does not exist yet."""
         if not self.exists():
-            self._commit({}, [self._write(rows)])
+            part = self._write(rows)
+            self._commit(lambda parts: parts or [part])
 
     def compact(self, start: int = 0) -> None:
         """Rewrite the parts from position ``start`` onwards as one, which makes reading cheaper."""
-        current = self._manifest.read()
-        parts = self._parts(current)
-        kept, folded = parts[:start], parts[start:]
+        seen = self._parts()
+        kept, folded = seen[:start], seen[start:]
         if len(folded) > 1:
             rows = self._combine(folded)
-            self._commit(current, [*kept, self._write(rows if kept else _without_removed(rows))])
+            compacted = [*kept, self._write(rows if kept else _without_removed(rows))]
+            self._commit(lambda parts: compacted + parts[len(seen) :] if parts[: len(seen)] == seen else parts)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished writes. They may be expired once no running job uses them."""
-        live = {part.folder for part in self._parts(self._manifest.read())}
+        live = {part.folder for part in self._parts()}
         folders = files.glob(self.spark, f"{self.path}/part-*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in live]
 
-    @staticmethod
-    def _parts(edition: dict) -> list[Part]:
-        return [Part(**part) for part in edition.get("parts", [])]
+    def _parts(self) -> list[Part]:
+        return _parts_of(self._manifest.read())
 
     def _accept(self, rows: DataFrame) -> Part:
         """Write rows that are new to the table."""
@@ -128,9 +132,14 @@ class Table:
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
         return Part(folder, rows.schema.jsonValue(), files.folder_bytes(self.spark, f"{self.path}/{folder}"))
 
-    def _commit(self, current: dict, parts: list[Part], delivery: Delivery | None = None) -> None:
-        deliveries = current.get("deliveries", {}) | dict([delivery] if delivery else [])
-        self._manifest.update(current, parts=[part._asdict() for part in parts], deliveries=deliveries)
+    def _commit(self, change: Callable[[list[Part]], list[Part]], delivery: Delivery | None = None) -> None:
+        """Apply ``change`` to the parts as they are now, which another writer may have added to."""
+        self._manifest.amend(
+            lambda current: {
+                "parts": [part._asdict() for part in change(_parts_of(current))],
+                "deliveries": current.get("deliveries", {}) | dict([delivery] if delivery else []),
+            }
+        )
 
     def _scan(self, part: Part) -> DataFrame:
         rows = self.spark.read.schema(StructType.fromJson(part.schema)).parquet(f"{self.path}/{part.folder}")
@@ -176,7 +185,7 @@ class KeyedTable(Table):
 
     def read_keys(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows of the keys that ``pick`` lets through. The rows of other keys are never shuffled."""
-        parts = self._parts(self._manifest.read())
+        parts = self._parts()
         if len(parts) < 2:
             return pick(self.read())
         return _without_removed(self._resolve(pick(stack(self._numbered(parts))), parts))

@@ -101,6 +101,8 @@ class Stream:
     def messages(self, reject_late: bool = False) -> DataFrame:
         """The decoded transaction topic."""
         options, source = self.options, self.options.source or self.inputs
+        if options.source is None and isinstance(self.inputs, Connector):
+            raise ValueError("with input tables in an external store, the stream needs a source of its own")
         if isinstance(source, Connector):
             return decode(broker_stream(self.spark, source, options.starting, options.batch_limit), reject_late)
         raw = file_stream(self.spark, source, TOPIC, options.batch_limit)

@@ -95,6 +95,11 @@ def query(folder: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def input_rows(folder: str, table: str) -> list[dict]:
+    """All rows of an input table."""
+    return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
 def expected(name: str, folder: str) -> pa.Table:
     """The result of a SQL specification."""
     return query(folder, specification(name))

@@ -21,7 +21,17 @@ from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY, PAYMENT
 from swipewatch.sources.tables import Table
 from swipewatch.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, column, expected, pairwise_auc, payment, query, rows_of, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    expected,
+    input_rows,
+    pairwise_auc,
+    payment,
+    rows_of,
+    write_inputs,
+)
 
 
 class Trained(NamedTuple):
@@ -91,8 +101,7 @@ def test_importances_cover_all_inputs(spark, sample, trained):
 def test_batch_predictions_find_flagged_payments_and_alerts_are_explained(spark, sample, trained):
     predicted = rows_of(jobs.batch_model_prediction_job(spark, sample, model_dir=trained.model_dir))
     _assert_decided(predicted, "fraud_probability", "is_fraud_prediction")
-    latest = "SELECT DISTINCT ON (transaction_id) * FROM transactions_by_time ORDER BY timestamp DESC, date_bucket DESC"
-    labels = column(query(sample, latest), "is_flagged_fraud")
+    labels = column(expected("latest_versions", sample), "is_flagged_fraud")
     assert column(predicted, "status").keys() == labels.keys()
     labelled = [row | {"label": labels[row["transaction_id"]]} for row in predicted]
     assert pairwise_auc(labelled, "fraud_probability") >= 0.75
@@ -130,7 +139,7 @@ def test_nulls_strangers_and_unseen_values_get_a_score(spark, awkward, trained):
 def test_a_rollover_scores_every_message_once(spark, small_sample):
     log = rows_of(jobs.stream_model_rollover(spark, small_sample))
     _assert_decided(log, "score", "is_fraud")
-    received = query(small_sample, "SELECT received_at FROM raw_transactions")["received_at"].to_pylist()
+    received = [row["received_at"] for row in input_rows(small_sample, "raw_transactions")]
     midpoint = min(received) + (max(received) - min(received)) / 2
     messages = rows_of(expected("usable_messages", small_sample))
     logged = {(row["topic_partition"], row["topic_offset"]): row for row in log}

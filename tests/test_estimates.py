@@ -14,7 +14,7 @@ from swipewatch.plans.statistics.estimates import (
 from swipewatch.sources.warehouse import Warehouse
 from swipewatch.streaming.ingest import HITTER_COUNTERS, approx_heavy_hitters
 from tests.awkward import awkward_tables
-from tests.support import at, column, deliver, expected, message, payment, query, rows_of, write_inputs
+from tests.support import at, column, deliver, expected, input_rows, message, payment, rows_of, write_inputs
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -54,8 +54,9 @@ def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, tmp_path):
 
 def test_active_users_per_location_and_span(spark, inputs):
     visitors = defaultdict(set)
-    for row in rows_of(query(inputs, "FROM transactions_by_user WHERE location IS NOT NULL")):
-        visitors[row["location"], (row["timestamp"] - at()).days].add(row["user_id"])
+    for row in input_rows(inputs, "transactions_by_user"):
+        if row["location"] is not None:
+            visitors[row["location"], (row["timestamp"] - at()).days].add(row["user_id"])
 
     def users(location: str, day: int, span: int) -> int:
         return len(set().union(*(visitors.get((location, day - back), ()) for back in range(span))))

@@ -1,6 +1,7 @@
 """Decoding and encoding messages. All texts here, the corrupted ones too, are made up for the tests."""
 
 import json
+import math
 
 from swipewatch.session import literal_rows
 from swipewatch.sources.messages import decode, encode_alerts, usable
@@ -24,6 +25,7 @@ def _decoded(spark, texts, name: str) -> list:
 def test_the_first_reason_that_applies_is_given(spark):
     not_one_object = [None, "", " ", "null", "7", '"text"', f"[{_text()}]", f"{_text()},{_text()}"]
     damaged = [_text()[:-1], f"{_text()} trailing", f"{_text()}}}", f"{_text()}]}}", f"{_text()},"]
+    damaged += [_text(amount=math.nan), _text().replace('"', "'")]
     without_id = ["{}", _text(user_id=None), _text(transaction_id="", timestamp="soon"), json.dumps({"in": MINIMAL})]
     bad_times = [None, "", "now", "2025-01-01", "2025-02-29T00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:00+25"]
     reasons = {

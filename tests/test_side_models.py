@@ -18,17 +18,16 @@ from swipewatch.models.store import ModelStore
 from swipewatch.session import literal_rows
 from swipewatch.sources.schemas import HISTORY_KEY
 from swipewatch.sources.warehouse import Warehouse
-from swipewatch.specifications import specification
 from tests.awkward import awkward_tables
 from tests.support import (
     assert_same_rows,
     at,
     column,
     expected,
+    input_rows,
     job_name,
     pairwise_auc,
     payment,
-    query,
     rows_of,
     write_inputs,
 )
@@ -68,7 +67,7 @@ def test_anomalies_point_at_confirmed_fraud_and_exactly_the_top_percent_stand_ou
     outliers = math.ceil(len(rows) / 100)
     assert [row["is_outlier"] for row in ranked] == [True] * outliers + [False] * (len(rows) - outliers)
 
-    frauds = set(query(sample, "FROM transactions_by_user WHERE is_confirmed_fraud")["transaction_id"].to_pylist())
+    frauds = {row["transaction_id"] for row in input_rows(sample, "transactions_by_user") if row["is_confirmed_fraud"]}
     assert pairwise_auc([row | {"label": row["transaction_id"] in frauds} for row in rows], "anomaly_score") >= 0.7
     rescored = AnomalyModel.load(spark, _saved(warehouse, "anomaly")).score(warehouse.keyed("feature_store").read())
     assert rescored.agg(F.max("anomaly_score")).first()[0] == ranked[0]["anomaly_score"]
@@ -83,12 +82,7 @@ def test_among_equal_payments_the_smallest_keys_are_the_outliers(spark, tmp_path
 
 def test_segments_are_tight_and_can_be_assigned_again(spark, sample, warehouse):
     segmented = jobs.user_spending_segments(spark, sample, warehouse)
-    behaviour = """
-        SELECT user_id, count(*) AS transaction_count, avg(amount) AS avg_amount,
-            count(*) FILTER (NOT card_present) / count(*) AS card_not_present_ratio
-        FROM transactions_by_user WHERE amount > 0 GROUP BY user_id
-    """
-    assert_same_rows(segmented.drop("segment"), query(sample, behaviour))
+    assert_same_rows(segmented.drop("segment"), expected("spending_behaviour", sample))
 
     users = segmented.toArrow().to_pandas()
     points = np.column_stack([np.log(users.transaction_count), np.log(users.avg_amount), users.card_not_present_ratio])
@@ -115,12 +109,7 @@ def test_as_many_segments_are_used_as_there_are_kinds_of_user(spark, tmp_path, k
 @pytest.mark.parametrize("inputs", ["sample", "awkward"])
 def test_calibration_equals_the_minimax_formula(spark, tmp_path, request, inputs):
     inputs, output = request.getfixturevalue(inputs), Warehouse(spark, tmp_path)
-    tally = f"""
-        SELECT score, count(*) AS alert_count, count(*) FILTER (verdict) AS confirmed_count
-        FROM fraud_alerts JOIN ({specification("latest_verdicts")}) USING (transaction_id)
-        WHERE score IS NOT NULL GROUP BY score ORDER BY score
-    """
-    wanted = rows_of(query(inputs, tally))
+    wanted = rows_of(expected("verdicts_per_score", inputs))
     alerts, frauds = ([0, *accumulate(row[name] for row in wanted)] for name in ("alert_count", "confirmed_count"))
     for place, row in enumerate(wanted):
         ends = range(place + 1, len(alerts))

@@ -1,5 +1,6 @@
 """What the batch jobs leave in their tables, and that running them again changes nothing."""
 
+import inspect
 import logging
 from collections.abc import Sequence
 from pathlib import Path

@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pandas as pd
-import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -17,7 +16,6 @@ from swipewatch.sources.connectors import parquet_folder
 from swipewatch.sources.schemas import POSITION
 from swipewatch.sources.scratch import shared_folder
 from swipewatch.sources.warehouse import Warehouse
-from swipewatch.specifications import specification
 from swipewatch.streaming.runner import StreamOptions
 from tests.awkward import awkward_tables
 from tests.specified import STREAMING_JOBS
@@ -30,7 +28,6 @@ from tests.support import (
     job_name,
     message,
     payment,
-    query,
     rows_of,
     write_inputs,
 )
@@ -57,10 +54,6 @@ def _failing_commits(table: str) -> Iterator[None]:
         yield
 
 
-def _alerting_positions(inputs: str) -> pa.Table:
-    return query(inputs, f"SELECT {', '.join(POSITION)} FROM ({specification('usable_messages')}) WHERE score > 0.5")
-
-
 @pytest.mark.parametrize("job", INTERRUPTIONS, ids=job_name)
 def test_a_failed_output_ends_the_job_and_its_replayed_batch_counts_once(spark, tmp_path, job):
     topic = awkward_tables()["raw_transactions"]
@@ -78,7 +71,8 @@ def test_a_failed_output_ends_the_job_and_its_replayed_batch_counts_once(spark,
     assert after.num_rows > before.num_rows
     assert_same_rows(after, expected(STREAMING_JOBS[job], inputs))
     if job is jobs.stream_scoring_job:
-        assert_same_rows(warehouse.plain("alert_topic").read().select(*POSITION), _alerting_positions(inputs))
+        published = warehouse.plain("alert_topic").read().select(*POSITION)
+        assert_same_rows(published, expected("published_alerts", inputs).select(POSITION))
 
 
 def test_late_and_unusable_messages_are_set_aside_with_their_text(spark, tmp_path):
@@ -116,18 +110,15 @@ def test_ids_are_forgotten_only_on_request_and_only_after_that_time(spark, tmp_p
 
 
 def test_every_alerting_message_is_published_once_across_a_restart(spark, tmp_path):
-    topic, inputs = awkward_tables()["raw_transactions"], str(tmp_path / "in")
+    topic, inputs = awkward_tables()["raw_transactions"], write_inputs(tmp_path / "in")
     for delivered in topic[:150], topic[150:]:
         deliver(inputs, "raw_transactions", delivered)
         published = rows_of(jobs.alert_messages(spark, inputs, str(tmp_path / "out")))
 
-    members = ("transaction_id", "user_id", "timestamp", "score", "reason", "merchant", "amount")
     for row in published:
-        row |= dict.fromkeys(members) | json.loads(row.pop("value"))
+        row |= {"merchant": None, "amount": None} | json.loads(row.pop("value"))
         row["timestamp"] = pd.Timestamp(row["timestamp"]).to_pydatetime()
-    columns = ", ".join([*POSITION, *members, "transaction_id AS key"])
-    alerting = f"SELECT {columns} FROM ({specification('usable_messages')}) WHERE score > 0.5"
-    assert_same_rows(published, query(write_inputs(inputs), alerting))
+    assert_same_rows(published, expected("published_alerts", inputs))
 
 
 def test_the_predictor_publishes_to_the_configured_sink_and_keeps_its_context(spark, tmp_path, caplog):

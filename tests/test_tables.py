@@ -1,5 +1,6 @@
 """Output tables: upserts, repeated deliveries, failed writes, compaction and mirrors."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from swipewatch.session import literal_rows, side_by_side
 from swipewatch.sources import tables
 from swipewatch.sources.connectors import Connector, parquet_folder
 from swipewatch.sources.inputs import read_input
-from swipewatch.sources.manifest import Delivery, Manifest
+from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from swipewatch.sources.tables import KeyedTable, Table
 from swipewatch.sources.warehouse import Warehouse
@@ -83,14 +84,15 @@ def test_compaction_keeps_the_content_and_bounds_the_parts(spark, table, monkeyp
     assert _content(table, "id", "turn") == set(wanted.items())
 
 
-def test_of_two_simultaneous_writers_the_second_fails(spark, tmp_path):
-    first, second = Manifest(spark, str(tmp_path)), Manifest(spark, str(tmp_path))
-    first.update({}, writer="nobody")
-    seen_by_both = second.read()
-    first.update(seen_by_both, writer="first")
-    with pytest.raises(FileExistsError):
-        second.update(seen_by_both, writer="second")
-    assert second.read()["writer"] == "first"
+def test_simultaneous_writers_lose_nothing(spark, tmp_path, monkeypatch):
+    def write(first: int) -> None:
+        log = Table(spark, str(tmp_path))
+        for number in range(first, first + 5):
+            log.append(spark.range(number, number + 1, numPartitions=1))
+
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    side_by_side(spark, *(partial(write, first) for first in range(0, 20, 5)))
+    assert _content(Table(spark, str(tmp_path)), "id") == {(number,) for number in range(20)}
 
 
 def test_an_unwritten_table_is_empty_only_if_its_columns_are_given(table):
