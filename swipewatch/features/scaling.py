@@ -18,15 +18,18 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
+        """Measure ``columns`` in one pass."""
         spreads = (F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0) for name in columns)
         means, deviations = rows.agg(F.array(*map(F.avg, columns)), F.array(*spreads)).first()
         return cls({name: mean or 0.0 for name, mean in zip(columns, means)}, dict(zip(columns, deviations)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Scaling":
+        """Read what :meth:`save` wrote."""
         return cls(**files.read_json(spark, f"{folder}/scaling.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fitted values to a new folder."""
         files.publish_json(spark, f"{folder}/scaling.json", asdict(self))
 
     def standardized(self) -> dict[str, Column]:

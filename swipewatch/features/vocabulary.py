@@ -58,6 +58,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+        """The vocabulary that :meth:`fit` wrote to ``path``."""
         return cls(spark, path, **files.read_json(spark, f"{path}/_sizes.json"))
 
     def entries(self) -> DataFrame:

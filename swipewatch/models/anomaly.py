@@ -39,6 +39,7 @@ class AnomalyModel:
 
     @classmethod
     def fit(cls, features: DataFrame) -> "AnomalyModel":
+        """Measure the feature rows in one pass."""
         rows, names = _with_signals(features)
         covariances = (or_zero(F.covar_pop(a, b)) for a, b in combinations_with_replacement(names, 2))
         centre, upper = rows.agg(F.array(*(or_zero(F.avg(name)) for name in names)), F.array(*covariances)).first()
@@ -50,9 +51,11 @@ class AnomalyModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AnomalyModel":
+        """Read what :meth:`save` wrote."""
         return cls(**files.read_json(spark, f"{folder}/model.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fitted values to a new folder."""
         files.publish_json(spark, f"{folder}/model.json", asdict(self))
 
     def score(self, features: DataFrame) -> DataFrame:

@@ -23,9 +23,11 @@ class ScoreCalibration:
 
     @classmethod
     def load(cls, folder: str) -> "ScoreCalibration":
+        """Read what :meth:`save` wrote."""
         return cls(IsotonicRegressionModel.load(folder))
 
     def save(self, folder: str) -> None:
+        """Write the fitted values to a new folder."""
         self.curve.save(folder)
 
     def apply(self, alerts: DataFrame) -> DataFrame:

@@ -57,9 +57,11 @@ class SegmentModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SegmentModel":
+        """Read what :meth:`save` wrote."""
         return cls(Scaling.load(spark, folder), **files.read_json(spark, f"{folder}/centres.json"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the fitted values to a new folder."""
         self.scaling.save(spark, folder)
         files.publish_json(spark, f"{folder}/centres.json", {"centres": self.centres})
 

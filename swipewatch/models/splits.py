@@ -20,6 +20,7 @@ def with_label_and_split(payments: DataFrame) -> DataFrame:
 
 
 def is_train() -> Column:
+    """Whether a row belongs to the training set."""
     return F.col("split") == "train"
 
 

@@ -40,9 +40,11 @@ class HotKeys:
 
     @property
     def found(self) -> bool:
+        """Whether any key is hot."""
         return bool(self.row_counts)
 
     def key_hash(self) -> Column:
+        """The hash by which a row's key is listed."""
         return F.expr(_hash_sql(self.keys))
 
     def is_hot(self) -> Column:

@@ -56,6 +56,7 @@ class TimeWindow:
 
     @property
     def length(self) -> int:
+        """The number of instants in the window."""
         return self.end - self.start + 1
 
 

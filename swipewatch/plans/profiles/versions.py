@@ -9,6 +9,7 @@ from swipewatch.operators.picks import last_per_key
 from swipewatch.operators.stacking import stack
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import IDENTITY, PROFILE, USER
+from swipewatch.sources.scratch import materialize
 from swipewatch.sources.warehouse import Output, Warehouse
 
 VERSION = ("last_updated", "update_id")
@@ -35,11 +36,8 @@ def profile_as_of_transaction(spark: SparkSession, inputs: Inputs) -> DataFrame:
     payment is ever paired with more than one version.
     """
     versions = _stored_versions(spark, inputs).unionByName(read_input(spark, inputs, "user_profile_updates"))
-    changes = versions.dropna(subset="last_updated").select(
-        "user_id",
-        F.col("last_updated").alias("timestamp"),
-        F.struct(*VERSION, "risk_score", "spending_pattern").alias("version"),
-    )
+    by_instant = versions.dropna(subset="last_updated").groupBy(*USER, F.col("last_updated").alias("timestamp"))
+    changes = materialize(by_instant.agg(F.max(F.struct(*VERSION, "risk_score", "spending_pattern")).alias("version")))
     payments = read_input(spark, inputs, "transactions_by_user").select(*IDENTITY)
     # A version has no transaction id, so it sorts before the payments of its own instant.
     timeline = Ordered(stack([payments, changes]), USER, ["timestamp", "transaction_id"])

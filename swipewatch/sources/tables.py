@@ -20,7 +20,8 @@ from swipewatch.sources import files
 from swipewatch.sources.connectors import Connector
 from swipewatch.sources.manifest import Delivery, Manifest
 
-MAX_PARTS = 16
+# Parts are merged once there are more than this, or once they add up to this many times the largest of them.
+MAX_PARTS, MAX_PILE_UP = 16, 4
 MAX_BROADCAST_HASHES = 2_000_000
 
 _PART, _REMOVED = "_part", "_removed"
@@ -35,6 +36,7 @@ class Part(NamedTuple):
 
     @property
     def columns(self) -> list[str]:
+        """The columns that this write brought."""
         return [column["name"] for column in self.schema["fields"]]
 
 
@@ -88,9 +90,7 @@ class Table:
             return rows
         part = self._accept(rows)
         self._commit(lambda earlier: [*earlier, part], delivery)
-        parts = self._parts()
-        if len(parts) > MAX_PARTS:
-            self.compact(_start_of_small_parts(parts))
+        self._compact_if_due()
         return self._scan(part)
 
     def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> None:
@@ -123,6 +123,14 @@ class Table:
     def _parts(self) -> list[Part]:
         return _parts_of(self._manifest.read())
 
+    def _compact_if_due(self) -> None:
+        parts = self._parts()
+        sizes = [part.bytes for part in parts]
+        if sum(sizes) > MAX_PILE_UP * max(sizes):
+            self.compact()
+        elif len(parts) > MAX_PARTS:
+            self.compact(_start_of_small_parts(parts))
+
     def _accept(self, rows: DataFrame) -> Part:
         """Write rows that are new to the table."""
         return self._write(rows)

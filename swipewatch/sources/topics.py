@@ -1,14 +1,34 @@
-"""Input tables and the transaction topic as streams."""
+"""The transaction topic as a table and as a stream, and other input tables as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.sources import files
 from swipewatch.sources.connectors import Connector
-from swipewatch.sources.inputs import conform, read_input
+from swipewatch.sources.inputs import Inputs, conform, read_input
+from swipewatch.sources.schemas import POSITION
 from swipewatch.sources.tables import Table
 
 TOPIC = "raw_transactions"
 
+# Bytes of a stored topic that are worth a task of their own, and from which on its files split well enough.
+MIN_TASK_BYTES, SPLITTABLE_BYTES = 2**19, 2**24
+
+
+def on_all_cores(raw: DataFrame, folder: str) -> DataFrame:
+    """Spread a modest topic table over the cores. Parsing is slow, and its files may have only a row group or two."""
+    spark, path = raw.sparkSession, f"{folder}/{TOPIC}.parquet"
+    cores = spark.sparkContext.defaultParallelism
+    size = files.folder_bytes(spark, path) if files.exists(spark, path) else 0
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return raw.repartition(tasks, *POSITION) if tasks > 1 and size < cores * SPLITTABLE_BYTES else raw
+
+
+def read_topic(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The stored topic as a table."""
+    raw = read_input(spark, inputs, TOPIC)
+    return raw if isinstance(inputs, Connector) else on_all_cores(raw, inputs)
+
 
 def file_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of its files, oldest first. Files that are added later are picked up."""

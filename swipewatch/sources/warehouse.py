@@ -1,6 +1,7 @@
 """The output folder of the jobs: which tables it holds, how they are keyed, and where models and offsets go."""
 
 from collections.abc import Mapping
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,8 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark)
         self._mirrors = {name: store.for_table(name) for name, store in (mirrors or {}).items()}
+        # A table remembers its latest manifest, which spares a stream from listing all of them in every batch.
+        self._keyed, self._plain = cache(self._open_keyed), cache(partial(Table, spark))
         if unkeyed := self._mirrors.keys() - KEYED_TABLES.keys():
             raise ValueError(f"only keyed tables can be mirrored, not {', '.join(sorted(unkeyed))}")
 
@@ -68,7 +71,7 @@ class Warehouse:
 
     def keyed(self, name: str) -> KeyedTable:
         """One of :data:`KEYED_TABLES`."""
-        return KeyedTable(self.spark, self.path(name), *KEYED_TABLES[name], mirror=self._mirrors.get(name))
+        return self._keyed(name, KEYED_TABLES[name])
 
     def bucketed(self, name: str) -> BucketedTable:
         """One of :data:`BUCKETED_TABLES`."""
@@ -76,11 +79,11 @@ class Warehouse:
 
     def plain(self, name: str) -> Table:
         """A log that is appended to, or a result that is replaced as a whole."""
-        return Table(self.spark, self.path(name))
+        return self._plain(self.path(name))
 
     def quarantine(self, job: str) -> KeyedTable:
         """The messages that a job has set aside, by their position in the topic."""
-        return KeyedTable(self.spark, self.path(f"quarantine/{job}"), POSITION)
+        return self._keyed(f"quarantine/{job}", Layout(POSITION))
 
     def table(self, name: str) -> Table | BucketedTable:
         """The table of that name, whatever its kind."""
@@ -104,5 +107,8 @@ class Warehouse:
         """A location inside the warehouse."""
         return f"{self.root}/{name}"
 
+    def _open_keyed(self, name: str, layout: Layout) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), *layout, mirror=self._mirrors.get(name))
+
 
 Output = str | Warehouse | None

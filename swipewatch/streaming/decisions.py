@@ -13,7 +13,8 @@ from swipewatch.sources.topics import file_stream
 from swipewatch.sources.warehouse import Output, Warehouse
 from swipewatch.streaming.runner import Stream, StreamOptions
 
-DECISION_WINDOW = "INTERVAL 168 HOURS"
+# Spark would add INTERVAL 168 HOURS as seven days of the session's time zone, which may change its clocks.
+DECISION_WINDOW = "make_interval(0, 0, 0, 0, 168)"
 # One payment's decisions are spread over this many join keys, and its alerts wait under each of them.
 JOIN_SALTS = 4
 MATCH_COLUMNS = """

@@ -17,7 +17,7 @@ from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.messages import decode, encode_alerts, outcome_counts, rejected, usable
 from swipewatch.sources.scratch import materialize_measured, runs_on_one_machine, scratch_scope
 from swipewatch.sources.tables import Table
-from swipewatch.sources.topics import TOPIC, after_first_start, broker_stream, file_stream
+from swipewatch.sources.topics import TOPIC, after_first_start, broker_stream, file_stream, on_all_cores
 from swipewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -92,10 +92,12 @@ class Stream:
 
     @property
     def spark(self) -> SparkSession:
+        """The caller's session, not the copy in which the query runs."""
         return self.warehouse.spark
 
     @property
     def checkpoint(self) -> str:
+        """The folder of the query's offsets and state."""
         return self.warehouse.checkpoint_dir(self.name)
 
     def messages(self, reject_late: bool = False) -> DataFrame:
@@ -105,7 +107,7 @@ class Stream:
             raise ValueError("with input tables in an external store, the stream needs a source of its own")
         if isinstance(source, Connector):
             return decode(broker_stream(self.spark, source, options.starting, options.batch_limit), reject_late)
-        raw = file_stream(self.spark, source, TOPIC, options.batch_limit)
+        raw = on_all_cores(file_stream(self.spark, source, TOPIC, options.batch_limit), source)
         if options.starting == "latest":
             raw = after_first_start(raw, source, Table(self.spark, f"{self.checkpoint}/start_offsets"))
         return decode(raw, reject_late)

@@ -48,8 +48,9 @@ def extend_sessions(table: KeyedTable, payments: DataFrame, delivery: Delivery)
         return
     arrived, batch = materialize_measured(arrived, start=F.min(F.unix_micros("first_time")))
     if batch["start"] is not None:
-        of_users = table.read_keys(lambda sessions: with_keys_of(sessions, arrived, USER))
-        stored = materialize(of_users.where(F.col("last_time") >= instant(batch["start"] - SESSION_GAP)))
+        # A session's end only moves forward and a removal has none, so this cannot hide a key's latest version.
+        is_in_reach = F.isnull("last_time") | (F.col("last_time") >= instant(batch["start"] - SESSION_GAP))
+        stored = materialize(table.read_keys(lambda versions: with_keys_of(versions.where(is_in_reach), arrived, USER)))
         merged = _sessions(stored.unionByName(arrived, allowMissingColumns=True))
         table.upsert(merged, delivery, remove=stored.join(merged, table.key, "left_anti"))
 

@@ -1,6 +1,8 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,8 @@ from swipewatch.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward import awkward_tables
 from tests.support import settings, write_inputs
 
+JOBS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -61,3 +65,27 @@ def as_if_huge(spark):
     huge = {PIECE_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, huge):
         yield
+
+
+@pytest.fixture(scope="session")
+def finished_checks() -> dict[Callable, dict[Callable, Future]]:
+    return {}
+
+
+@pytest.fixture
+def check_job(request, job, finished_checks) -> Callable[[Callable], None]:
+    """Apply a check to the ``job`` of a parametrized test.
+
+    A job on small tables leaves most cores idle. So the first case runs the check for all selected cases at once,
+    and each case then reports its own outcome.
+    """
+
+    def run(check: Callable[[Callable], None]) -> None:
+        test = request.function
+        if test not in finished_checks:
+            selected = [item.callspec.params["job"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+                finished_checks[test] = {one: pool.submit(check, one) for one in selected}
+        finished_checks[test][job].result()
+
+    return run

@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -37,9 +37,12 @@ def _files(table: Table | BucketedTable) -> list[Path]:
 
 
 @pytest.mark.parametrize("job", STORING_JOBS, ids=job_name)
-def test_a_second_run_gives_the_same_rows(spark, awkward, warehouse, job):
-    job(spark, awkward, warehouse)
-    assert_same_rows(job(spark, awkward, warehouse), expected(BATCH_JOBS[job], awkward))
+def test_a_second_run_gives_the_same_rows(spark, awkward, tmp_path, check_job):
+    def check(job: Callable) -> None:
+        for _ in range(2):
+            assert_same_rows(job(spark, awkward, tmp_path / job_name(job)), expected(BATCH_JOBS[job], awkward))
+
+    check_job(check)
 
 
 def test_statistics_are_stored_reported_and_open_to_sql(spark, awkward, warehouse, caplog):

@@ -11,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from swipewatch import jobs
 from swipewatch.features.enrichment import ENRICHMENT_COLUMNS
+from swipewatch.session import literal_rows
 from swipewatch.sources import files
-from swipewatch.sources.connectors import parquet_folder
+from swipewatch.sources.connectors import cassandra_keyspace, parquet_folder
 from swipewatch.sources.schemas import POSITION
 from swipewatch.sources.scratch import shared_folder
 from swipewatch.sources.warehouse import Warehouse
@@ -29,6 +30,7 @@ from tests.support import (
     message,
     payment,
     rows_of,
+    settings,
     write_inputs,
 )
 
@@ -101,6 +103,24 @@ def test_starting_at_the_latest_position_skips_only_the_first_backlog(spark, tmp
         StreamOptions(starting="yesterday")
 
 
+def test_a_connector_with_a_brokers_columns_is_a_source(spark, tmp_path):
+    text = message(0, payment("abroad", at(), location="FOREIGN"))["message_value"]
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+    broker = parquet_folder(str(tmp_path / "records"))
+    broker.append(literal_rows(spark, [(b"ann", text.encode(), "payments", 3, 17, at())], columns))
+    with settings(spark, {"spark.sql.streaming.schemaInference": "true"}):
+        published = jobs.alert_messages(spark, cassandra_keyspace("unused"), stream=StreamOptions(source=broker))
+    assert [row[:3] for row in published.collect()] == [(3, 17, "abroad")]
+    with pytest.raises(ValueError, match="a source of its own"):
+        jobs.alert_messages(spark, cassandra_keyspace("unused"))
+
+
+@pytest.mark.parametrize("job", [jobs.stream_alert_decision_join, jobs.stream_ingest_health], ids=job_name)
+def test_a_generous_bound_on_the_state_changes_nothing(spark, awkward, job):
+    bounded = job(spark, awkward, stream=StreamOptions(forget_after="365 days"))
+    assert_same_rows(bounded, expected(STREAMING_JOBS[job], awkward))
+
+
 def test_ids_are_forgotten_only_on_request_and_only_after_that_time(spark, tmp_path):
     inputs = str(tmp_path / "in")
     for offset, (name, day) in enumerate([("a", 0), ("a", 1), ("b", 9), ("c", 10), ("a", 11)]):

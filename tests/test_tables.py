@@ -84,6 +84,13 @@ def test_compaction_keeps_the_content_and_bounds_the_parts(spark, table, monkeyp
     assert _content(table, "id", "turn") == set(wanted.items())
 
 
+def test_repeated_full_upserts_do_not_pile_up(spark, table):
+    for turn in range(tables.MAX_PILE_UP + 1):
+        table.upsert(spark.range(1000).withColumn("turn", F.lit(turn)))
+    assert len(table.unused_folders()) == tables.MAX_PILE_UP + 1
+    assert _content(table, "id", "turn") == {(number, tables.MAX_PILE_UP) for number in range(1000)}
+
+
 def test_simultaneous_writers_lose_nothing(spark, tmp_path, monkeypatch):
     def write(first: int) -> None:
         log = Table(spark, str(tmp_path))
