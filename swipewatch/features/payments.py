@@ -92,7 +92,7 @@ def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> Dat
             lambda: hot_key_windows(rows.drop(*pairs.sums, *pairs.maxima), hot, **sequence),
             lambda: materialize(pairs.of(rows)),
         )
-        found = join_smaller(windowed, pair_totals, PAIR, "left", match_nulls=True)
+        found = join_smaller(windowed, pair_totals, PAIR, "left", like=rows, match_nulls=True)
         # There are at most MAX_HOT_KEYS such profiles.
         return found.join(F.broadcast(profiles.where(hot.is_hot())), "user_id", "left")
 

@@ -47,8 +47,10 @@ def incoming_features(
     )
     reach = incoming.groupBy(*USER).agg((F.min(at) - REACH).alias("_start"), F.max(at).alias("_end"))
 
-    stored = pairs.as_partials(without_keys_of(history.select(*HISTORY_KEY, *PAYMENT), incoming, ["transaction_id"]))
-    stored = join_smaller(stored if archive is None else stack([stored, archive]), reach, USER, "inner")
+    stored = join_smaller(history.select(*HISTORY_KEY, *PAYMENT), reach, USER, "inner")
+    stored = pairs.as_partials(without_keys_of(stored, incoming, ["transaction_id"], like=history))
+    if archive is not None:
+        stored = stack([stored, join_smaller(archive, reach, USER, "inner")])
     is_reachable = at.between(F.col("_start"), F.col("_end"))
     nearby = stored.where(is_reachable).drop("_start", "_end")
     distant = _condensed(stored.where(~is_reachable), at < F.col("_start"))

@@ -25,11 +25,13 @@ from swipewatch.plans.learning.backtest import walk_forward_backtest
 from swipewatch.plans.learning.training import (
     classifier_comparison,
     feature_importance,
+    model_threshold_sweep,
     model_training_job,
     model_tuning_job,
     train_test_split,
 )
 from swipewatch.plans.learning.unsupervised import transaction_anomaly_scores, user_spending_segments
+from swipewatch.plans.patterns.amounts import split_payments, unbacked_refunds
 from swipewatch.plans.patterns.cards import card_testing_bursts, duplicate_charges, rapid_location_changes
 from swipewatch.plans.patterns.merchants import common_purchase_points, merchant_fraud_spikes
 from swipewatch.plans.patterns.networks import flagged_dense_core, fraud_rings, fraud_risk_propagation
@@ -119,6 +121,7 @@ JOBS = (
     merchant_fraud_spikes,
     merchant_metrics_daily,
     model_input_vectors,
+    model_threshold_sweep,
     model_training_job,
     model_tuning_job,
     point_in_time_merchant_features,
@@ -135,6 +138,7 @@ JOBS = (
     rule_score_evaluation,
     scoring_to_statistics_job,
     serving_features,
+    split_payments,
     standardized_features,
     stream_alert_decision_join,
     stream_daily_metrics,
@@ -153,6 +157,7 @@ JOBS = (
     stream_velocity_alerts,
     train_test_split,
     transaction_anomaly_scores,
+    unbacked_refunds,
     user_activity_daily,
     user_merchant_statistics_refresh,
     user_profile_upsert,

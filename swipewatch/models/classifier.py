@@ -136,7 +136,7 @@ class FraudModel:
         folder = ModelStore(spark, model_dir).current()
         if folder is None:
             return None
-        chosen = files.read_json(spark, f"{folder}/chosen.json")
+        chosen = cls.chosen(spark, folder)
         classifier = _MODEL_CLASSES[chosen["class"]].load(f"{folder}/classifiers/{chosen['name']}")
         return cls(Vocabulary.load(spark, f"{folder}/vocabulary"), classifier)
 
@@ -149,6 +149,11 @@ class FraudModel:
         chosen = {"name": name, "class": type(self.classifier).__name__}
         files.publish_json(self.vocabulary.spark, f"{folder}/chosen.json", chosen)
 
+    @staticmethod
+    def chosen(spark: SparkSession, folder: str) -> dict[str, str]:
+        """The ``name`` and ``class`` of the candidate that was chosen in ``folder``."""
+        return files.read_json(spark, f"{folder}/chosen.json")
+
     def score(self, features: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to feature rows."""
         scored = self.classifier.transform(with_vectors(features, self.vocabulary))

@@ -9,6 +9,7 @@ from swipewatch.functions.flags import or_zero
 from swipewatch.functions.rules import is_alert
 from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.skew import find_hot_keys
+from swipewatch.session import literal_rows
 from swipewatch.sources.scratch import materialize_measured
 
 
@@ -45,3 +46,26 @@ def _weighted_f1(hits: Column, false_alarms: Column, misses: Column, passes: Col
     errors = false_alarms + misses
     fraud_f1, genuine_f1 = (or_zero(F.try_divide(2 * right, 2 * right + errors)) for right in (hits, passes))
     return F.try_divide(fraud_f1 * (hits + misses) + genuine_f1 * (passes + false_alarms), hits + passes + errors)
+
+
+def threshold_sweep(scored: DataFrame, score: str, is_fraud: Column, percents: Sequence[int]) -> DataFrame:
+    """Per rising threshold, the alerts that it raises and their precision and recall. Null means undecided."""
+    thresholds = F.lit(list(percents))
+    steps_passed = F.array_size(F.filter(thresholds, lambda percent: F.col(score) > percent / 100))
+    tally = scored.groupBy(steps_passed.alias("passed"), is_fraud.alias("is_fraud")).count()
+    # A row that counts nothing keeps every threshold in the result when there are no others.
+    tally = tally.union(literal_rows(scored.sparkSession, [(0, None, 0)], "passed int, is_fraud boolean, count bigint"))
+
+    def rows_where(condition: Column) -> Column:
+        return or_zero(F.sum(F.when(condition, F.col("count"))))
+
+    raised, fraud = F.col("passed") > F.col("step"), F.col("is_fraud")
+    confirmed, cleared = rows_where(raised & fraud), rows_where(raised & ~fraud)
+    stepped = tally.select("*", F.posexplode(thresholds).alias("step", "threshold_percent"))
+    return stepped.groupBy("threshold_percent").agg(
+        rows_where(raised).alias("alert_count"),
+        confirmed.alias("confirmed_count"),
+        cleared.alias("cleared_count"),
+        F.try_divide(confirmed, confirmed + cleared).alias("precision"),
+        F.try_divide(confirmed, rows_where(fraud)).alias("recall"),
+    )

@@ -7,7 +7,7 @@ written to shared scratch space, so the loss of an executor costs one iteration
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.operators.joins import byte_size, join_smaller, lookup
+from swipewatch.operators.joins import lookup, repeated_lookup
 from swipewatch.operators.skew import HotKeys, find_hot_keys
 from swipewatch.sources.scratch import materialize, materialize_measured
 
@@ -50,28 +50,42 @@ def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     return known.select("root", "smallest").union(smallest).toDF("node", "root")
 
 
+def _h_index(heard: DataFrame, receiver: str) -> DataFrame:
+    """Per receiver, the greatest h such that it has heard h values of at least h."""
+    # A node hears no more than sqrt(2 * edges) different values, which bounds the window's partitions.
+    counted = heard.groupBy(receiver, "core_number").count()
+    at_least = F.sum("count").over(Window.partitionBy(receiver).orderBy(F.desc("core_number")))
+    supported = counted.select(receiver, F.least("core_number", at_least).alias("supported"))
+    return supported.groupBy(receiver).agg(F.max("supported").alias("core_number"))
+
+
+def _mean(heard: DataFrame, receiver: str) -> DataFrame:
+    return heard.groupBy(receiver).agg(F.avg("value").alias("value"))
+
+
 class BipartiteGraph:
-    """The distinct pairs of a two-column frame. Results have ``node_type``, the column's name, and ``node``."""
+    """The distinct pairs of a two-column frame. Results have ``node_type``, the column's name, and ``node``.
+
+    An iteration sends each node's value along its edges. Only the values move; the edges are not shuffled again.
+    """
 
     def __init__(self, pairs: DataFrame):
         self.left, self.right = pairs.columns
-        self.edges, size = materialize_measured(pairs.distinct(), rows=F.count("*"), bytes=byte_size(pairs.columns))
-        self._bytes = size["bytes"]
-        self._hubs = {side: find_hot_keys(self.edges, [side], size["rows"]) for side in pairs.columns}
+        self.edges = materialize(pairs.distinct())
 
     def diffuse(self, priors: DataFrame, restart: float, iterations: int) -> DataFrame:
         """Spread the ``prior`` of the left nodes, giving each node a ``value``.
 
         In an iteration each right node takes the mean of its neighbours. Then each left node takes ``restart``
-        times its prior, and the rest from the mean of its neighbours.
+        times its prior, and the rest from the mean of its neighbours. ``priors`` has exactly the left nodes.
         """
         priors = materialize(priors)
         left = priors.withColumnRenamed("prior", "value")
-        for _ in range(iterations):
-            right = materialize(self._sent(left, self.left).groupBy(self.right).agg(F.avg("value").alias("value")))
-            means = self._sent(right, self.right).groupBy(self.left).agg(F.avg("value").alias("mean"))
-            blend = restart * F.col("prior") + (1 - restart) * F.col("mean")
-            left = means.join(priors, self.left).select(self.left, blend.alias("value"))
+        blend = (restart * F.col("prior") + (1 - restart) * F.col("value")).alias("value")
+        with repeated_lookup(self.edges, self.left) as from_left, repeated_lookup(self.edges, self.right) as from_right:
+            for _ in range(iterations):
+                right = materialize(_mean(from_left(left), self.right))
+                left = _mean(from_right(right), self.left).join(priors, self.left).select(self.left, blend)
         return self._nodes(left, right)
 
     def core_numbers(self) -> DataFrame:
@@ -80,27 +94,17 @@ class BipartiteGraph:
         Starting from the degrees, repeatedly giving each node the h-index of its neighbours' values converges to
         the core numbers (Lü et al. 2016). Values only fall, so an unchanged total means that none has moved.
         """
-        degrees = {side: self.edges.groupBy(side).agg(F.count("*").alias("degree")) for side in self._hubs}
+        degrees = {side: self.edges.groupBy(side).agg(F.count("*").alias("degree")) for side in self.edges.columns}
         right, before = degrees[self.right].withColumnRenamed("degree", "core_number"), None
-        while True:
-            left = self._h_index(right, self.right, self.left)
-            right, state = materialize_measured(self._h_index(left, self.left, self.right), total=F.sum("core_number"))
-            if state == before:
-                break
-            before = state
+        with repeated_lookup(self.edges, self.left) as from_left, repeated_lookup(self.edges, self.right) as from_right:
+            while True:
+                left = _h_index(from_right(right), self.left)
+                right, state = materialize_measured(_h_index(from_left(left), self.right), total=F.sum("core_number"))
+                if state == before:
+                    break
+                before = state
         return self._nodes(degrees[self.left].join(left, self.left), degrees[self.right].join(right, self.right))
 
-    def _sent(self, values: DataFrame, sender: str) -> DataFrame:
-        """The edges with the value of their ``sender`` end. There are no more values than edges."""
-        return join_smaller(self.edges, values, [sender], "inner", size=self._bytes, hot=self._hubs[sender])
-
-    def _h_index(self, values: DataFrame, sender: str, receiver: str) -> DataFrame:
-        # A node hears no more than sqrt(2 * edges) different values, which bounds the window's partitions.
-        heard = self._sent(values, sender).groupBy(receiver, "core_number").count()
-        at_least = F.sum("count").over(Window.partitionBy(receiver).orderBy(F.desc("core_number")))
-        supported = heard.select(receiver, F.least("core_number", at_least).alias("supported"))
-        return supported.groupBy(receiver).agg(F.max("supported").alias("core_number"))
-
     def _nodes(self, left: DataFrame, right: DataFrame) -> DataFrame:
         def labelled(nodes: DataFrame, side: str) -> DataFrame:
             return nodes.select(F.lit(side).alias("node_type"), "*").withColumnRenamed(side, "node")

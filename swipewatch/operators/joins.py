@@ -1,11 +1,14 @@
 """Joins to a table with one row per key that stay balanced when a key of the other side is hot."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.operators.skew import SALT, HotKeys, find_hot_keys
+from swipewatch.session import shuffle_partitions
 
 BROADCAST_BYTES_SETTING = "spark.swipewatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -60,18 +63,19 @@ def join_smaller(
     how: str,
     *,
     size: int | None = None,
-    hot: HotKeys | None = None,
+    like: DataFrame | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a table that is usually, but not always, small; the keys of a micro-batch for example.
 
     The table is broadcast if its :func:`byte_size`, which is measured here unless given, is within the limit.
-    Beyond the limit this is a :func:`lookup`.
+    Beyond the limit this is a :func:`lookup`, with the hot keys of ``like`` if that is a similar, cheaper frame.
     """
     if size is None:
         size = table.agg(byte_size(table.columns)).first()[0]
     if may_broadcast(rows.sparkSession, size):
         return equi_join(rows, F.broadcast(table), keys, how, match_nulls)
+    hot = find_hot_keys(rows if like is None else like, keys)
     return lookup(rows, table, keys, how, hot=hot, match_nulls=match_nulls)
 
 
@@ -80,6 +84,27 @@ def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return join_smaller(rows, batch.select(*keys).distinct(), keys, "left_semi")
 
 
-def without_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def without_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """The rows of a large table whose key does not occur in ``batch``, which has one row per key."""
-    return join_smaller(rows, batch.select(*keys), keys, "left_anti")
+    return join_smaller(rows, batch.select(*keys), keys, "left_anti", like=like)
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins ``rows`` to one table after another, each with a single number per value of ``key``.
+
+    If such tables are too large to broadcast, the rows are salted, shuffled and sorted once and cached that way.
+    """
+    spark, on = rows.sparkSession, [key, SALT]
+    one_number_each = rows.groupBy(key).agg(F.lit(sys.maxsize).alias("number"))
+    if may_broadcast(spark, one_number_each.agg(byte_size(one_number_each.columns)).first()[0]):
+        yield lambda table: rows.join(F.broadcast(table), key)
+        return
+    hot = find_hot_keys(rows, [key])
+    placed = hot.salted(rows).repartition(shuffle_partitions(spark), *on).sortWithinPartitions(*on).persist()
+    try:
+        # Spark only relies on the partitioning of a cache that has been filled.
+        placed.count()
+        yield lambda table: placed.join(hot.once_per_salt(table), on).drop(SALT)
+    finally:
+        placed.unpersist()

@@ -9,7 +9,7 @@ from swipewatch.functions.money import ratio_to_mean
 from swipewatch.functions.rules import amount_location_rules, amount_ratio_score
 from swipewatch.models.calibration import ScoreCalibration
 from swipewatch.models.store import ModelStore
-from swipewatch.operators.evaluation import evaluate
+from swipewatch.operators.evaluation import evaluate, threshold_sweep
 from swipewatch.operators.joins import lookup
 from swipewatch.plans.review.decisions import latest_verdicts
 from swipewatch.sources.inputs import Inputs, read_input
@@ -26,26 +26,7 @@ def _scores_with_verdicts(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def alert_threshold_sweep(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how the review load, precision and recall would change if the alert threshold were raised."""
-    verdict = F.col("verdict")
-    outcomes = []
-    for percent in THRESHOLD_PERCENTS:
-        raised = F.col("score") > percent / 100
-        outcomes.append(
-            F.struct(
-                F.lit(percent).alias("threshold_percent"),
-                F.count_if(raised).alias("alert_count"),
-                F.count_if(raised & verdict).alias("confirmed_count"),
-                F.count_if(raised & ~verdict).alias("cleared_count"),
-            )
-        )
-    alerts = _scores_with_verdicts(spark, inputs)
-    counted = alerts.agg(F.array(*outcomes).alias("outcomes"), F.count_if(verdict).alias("frauds"))
-    confirmed = F.col("confirmed_count")
-    rates = {
-        "precision": F.try_divide(confirmed, confirmed + F.col("cleared_count")),
-        "recall": F.try_divide(confirmed, "frauds"),
-    }
-    return counted.select(F.inline("outcomes"), "frauds").withColumns(rates).drop("frauds")
+    return threshold_sweep(_scores_with_verdicts(spark, inputs), "score", F.col("verdict"), THRESHOLD_PERCENTS)
 
 
 def alert_score_calibration(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:

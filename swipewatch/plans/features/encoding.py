@@ -7,7 +7,7 @@ from swipewatch.features.scaling import Scaling
 from swipewatch.features.vocabulary import Vocabulary
 from swipewatch.models.store import ModelStore
 from swipewatch.operators.joins import join_smaller
-from swipewatch.plans.features.store import ensure_feature_store
+from swipewatch.plans.features.store import stored_features
 from swipewatch.plans.features.views import serving_features
 from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
@@ -43,7 +43,7 @@ def model_input_vectors(spark: SparkSession, inputs: Inputs, output: Output = No
 def standardized_features(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Centre and scale the numeric inputs, and save the means and deviations as the model ``scaling``."""
     warehouse = Warehouse.of(spark, output)
-    features = ensure_feature_store(warehouse, inputs).read()
+    features = stored_features(warehouse, inputs)
     scaling = Scaling.fit(features, NUMERIC_INPUTS)
     with ModelStore(spark, warehouse.model_dir("scaling")).new_version() as folder:
         scaling.save(spark, folder)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.features.columns import NUMERIC_INPUTS
-from swipewatch.plans.features.store import ensure_feature_store
+from swipewatch.plans.features.store import stored_features
 from swipewatch.plans.prediction.batch import features_to_score
 from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs
@@ -39,9 +39,9 @@ def feature_parity_report(spark: SparkSession, inputs: Inputs, output: Output =
     Both come from the same code, so a difference lies in the data: the store is stale, the two copies of the history
     disagree, or a retry that scoring counts once was counted twice in training.
     """
-    store, served = side_by_side(
+    trained, served = side_by_side(
         spark,
-        lambda: ensure_feature_store(Warehouse.of(spark, output), inputs),
+        lambda: stored_features(Warehouse.of(spark, output), inputs),
         lambda: features_to_score(spark, inputs),
     )
-    return compare_features(store.read(), served)
+    return compare_features(trained, served)

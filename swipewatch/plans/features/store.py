@@ -10,7 +10,7 @@ from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.operators.picks import changed_rows
 from swipewatch.plans.ingestion.amendments import amended, record_amendments
 from swipewatch.session import side_by_side
-from swipewatch.sources.inputs import Inputs, read_history_and_profiles, read_input
+from swipewatch.sources.inputs import Inputs, maintained_table, read_history_and_profiles, read_input
 from swipewatch.sources.schemas import HISTORY_KEY, USER
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import KeyedTable
@@ -33,6 +33,12 @@ def ensure_feature_store(warehouse: Warehouse, inputs: Inputs) -> KeyedTable:
     return store
 
 
+def stored_features(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
+    """The rows of the feature store in the folder ``inputs`` if it has one, else of :func:`ensure_feature_store`."""
+    store = maintained_table(warehouse.spark, inputs, "feature_store") or ensure_feature_store(warehouse, inputs)
+    return store.read()
+
+
 def feature_store_job(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Build and store the training table of calendar, trailing 7- and 30-day, user-merchant and profile features."""
     store = Warehouse.of(spark, output).keyed("feature_store")

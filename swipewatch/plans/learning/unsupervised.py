@@ -7,7 +7,7 @@ from swipewatch.models.anomaly import AnomalyModel
 from swipewatch.models.segments import SegmentModel, spending_behaviour
 from swipewatch.models.store import ModelStore
 from swipewatch.operators.ordered import Ordered
-from swipewatch.plans.features.store import ensure_feature_store
+from swipewatch.plans.features.store import stored_features
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY
 from swipewatch.sources.scratch import materialize, materialize_measured
@@ -37,7 +37,7 @@ def _with_outlier_flag(scored: DataFrame) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Score how unusual each payment is, to surface fraud that nobody flagged; saved as the model ``anomaly``."""
     warehouse = Warehouse.of(spark, output)
-    features = ensure_feature_store(warehouse, inputs).read()
+    features = stored_features(warehouse, inputs)
     model = AnomalyModel.fit(features)
     with ModelStore(spark, warehouse.model_dir("anomaly")).new_version() as folder:
         model.save(spark, folder)

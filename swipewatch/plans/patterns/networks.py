@@ -46,8 +46,10 @@ def fraud_rings(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def fraud_risk_propagation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spread risk from confirmed victims through shared merchants, to rank the exposed users and merchants."""
     history = read_input(spark, inputs, "transactions_by_user")
-    is_victim = holds(F.bool_or("is_confirmed_fraud"))
-    priors = history.groupBy(F.col("user_id").alias("user")).agg(is_victim.cast("double").alias("prior"))
+    users = history.groupBy(F.col("user_id").alias("user")).agg(
+        holds(F.bool_or("is_confirmed_fraud")).cast("double").alias("prior"), F.count("merchant").alias("visits")
+    )
+    priors = users.where("visits > 0").drop("visits")
     return _shopping_graph(history).diffuse(priors, RISK_RESTART, RISK_ITERATIONS).withColumnRenamed("value", "risk")
 
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.session import literal_rows
+from swipewatch.sources.buckets import BucketedTable
 from swipewatch.sources.connectors import Connector
 from swipewatch.sources.schemas import INPUT_TABLES, ddl
+from swipewatch.sources.tables import Table
 from swipewatch.sources.warehouse import Warehouse
 
 Inputs = str | Connector
@@ -19,6 +21,14 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in declared.items()))
 
 
+def maintained_table(spark: SparkSession, inputs: Inputs, table: str) -> Table | BucketedTable | None:
+    """The table, if ``inputs`` is the output folder of a job that has written it."""
+    if isinstance(inputs, Connector):
+        return None
+    found = Warehouse(spark, inputs).table(table)
+    return found if found.exists() else None
+
+
 def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """One input table.
 
@@ -27,8 +37,7 @@ def read_input(spark: SparkSession, inputs: Inputs, table: str) -> DataFrame:
     """
     if isinstance(inputs, Connector):
         return conform(inputs.for_table(table).read(spark), table)
-    maintained = Warehouse(spark, inputs).table(table)
-    if maintained.exists():
+    if maintained := maintained_table(spark, inputs, table):
         # A column that none of the table's writers has sent yet is null.
         declared = literal_rows(spark, [], ddl(table))
         return conform(maintained.read().unionByName(declared, allowMissingColumns=True), table)

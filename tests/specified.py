@@ -44,6 +44,8 @@ BATCH_JOBS = {
     jobs.rolling_variety: "rolling_variety",
     jobs.rule_score_evaluation: "rule_score_evaluation",
     jobs.serving_features: "serving_features",
+    jobs.split_payments: "split_payments",
+    jobs.unbacked_refunds: "unbacked_refunds",
     jobs.user_activity_daily: "user_activity_daily",
     jobs.user_merchant_statistics_refresh: "user_merchant_statistics",
     jobs.user_profile_upsert: "current_profiles",

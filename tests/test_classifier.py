@@ -98,6 +98,16 @@ def test_importances_cover_all_inputs(spark, sample, trained):
     assert min(shares["amount"], shares["amount_vs_avg_ratio"]) > max(shares["day_of_week"], shares["is_weekend"])
 
 
+def test_the_threshold_sweep_counts_the_held_out_rows(spark, sample, trained):
+    held_out = [row for row in trained.rows if row["split"] == "test"]
+    sweep = rows_of(jobs.model_threshold_sweep(spark, sample, trained.warehouse))
+    assert len(sweep) == 19
+    for step in sweep:
+        labels = [row["label"] for row in held_out if row["fraud_probability"] > step["threshold_percent"] / 100]
+        assert (step["alert_count"], step["confirmed_count"]) == (len(labels), sum(labels))
+        assert step["recall"] == pytest.approx(sum(labels) / sum(row["label"] for row in held_out))
+
+
 def test_batch_predictions_find_flagged_payments_and_alerts_are_explained(spark, sample, trained):
     predicted = rows_of(jobs.batch_model_prediction_job(spark, sample, model_dir=trained.model_dir))
     _assert_decided(predicted, "fraud_probability", "is_fraud_prediction")
@@ -167,10 +177,9 @@ def test_the_best_of_three_classifiers_is_saved(spark, sample, tmp_path, trained
     assert pairwise_auc(rescored, "fraud_probability") == pytest.approx(max(aucs.values()))
 
 
-def test_tuning_tries_every_setting_and_refits_the_best(spark, sample, tmp_path, trained):
+def test_tuning_tries_every_setting_and_refits_the_best(spark, tmp_path, trained):
     warehouse, grid = Warehouse(spark, tmp_path), Grid(num_trees=(2, 20), max_depth=(1, 5), impurity=("entropy",))
-    warehouse.keyed("feature_store").seed(trained.warehouse.keyed("feature_store").read())
-    report = rows_of(jobs.model_tuning_job(spark, sample, warehouse, grid=grid))
+    report = rows_of(jobs.model_tuning_job(spark, trained.warehouse.root, warehouse, grid=grid))
     aucs = {(row["num_trees"], row["max_depth"]): row["cv_auc"] for row in report}
     assert aucs.keys() == set(product(grid.num_trees, grid.max_depth))
     assert [row["cv_auc"] for row in report if row["is_best"]] == [aucs[20, 5]] and aucs[20, 5] >= 0.75

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.operators.joins import BROADCAST_BYTES_SETTING, join_smaller, lookup
+from swipewatch.operators.joins import BROADCAST_BYTES_SETTING, join_smaller, lookup, repeated_lookup
 from swipewatch.operators.ordered import Ordered
 from swipewatch.operators.pieces import PIECE, cut_points, with_piece
 from swipewatch.operators.skew import PIECE_ROWS_SETTING, SALT, find_hot_keys
 from swipewatch.session import literal_rows
+from swipewatch.sources.scratch import materialize
 from tests.support import column, plan_of, rows_of, settings
 
 ROWS, PIECE_ROWS = 60_000, 2_000
@@ -53,6 +54,16 @@ def test_a_salted_lookup_equals_a_plain_join(spark, lopsided, how):
     assert salted.toArrow().sort_by("id").equals(plain.toArrow().sort_by("id"))
 
 
+def test_repeated_lookups_shuffle_only_the_looked_up_table(spark, lopsided):
+    table = lopsided.groupBy("key").agg(F.max("id").alias("number"))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with repeated_lookup(lopsided, "key") as join:
+            joined = join(materialize(table))
+            up_to_the_cache = plan_of(joined).partition("InMemoryTableScan")[0]
+            assert "SortMergeJoin" in up_to_the_cache and "Exchange" not in up_to_the_cache
+            assert joined.toArrow().sort_by("id").equals(lopsided.join(table, "key").toArrow().sort_by("id"))
+
+
 def test_a_table_is_only_broadcast_within_the_size_limit(spark, lopsided):
     wide = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("text"))
     with settings(spark, {BROADCAST_BYTES_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
