@@ -26,7 +26,7 @@ def test_features_take_one_shuffle_and_no_sliding_frame(spark, small_sample):
 
 def test_a_message_is_parsed_once_whatever_is_filtered_afterwards(spark, small_sample):
     alerts = read_messages(spark, small_sample).where(is_alert(amount_location_rules()["score"]))
-    assert plan_of(alerts).count("parseJson") == 1
+    assert plan_of(alerts).count("from_json(") == 1
 
 
 def test_top_rows_are_cut_before_the_shuffle(spark, small_sample):

@@ -26,7 +26,7 @@ def _frame(spark, folder: Path, payments: list[dict]) -> DataFrame:
 
 
 def test_live_features_equal_training_features_with_and_without_the_archive(spark, tmp_path):
-    """The history spans years. Two batches are recent, and a third reaches back into the condensed part."""
+    """Two batches are recent, a third reaches back into the archive, and by the fourth all of them are archived."""
     payments, profiles = _unique_payments(), awkward_tables()["user_profiles"]
 
     def moved(rows: list[dict], days: int) -> list[dict]:
@@ -37,7 +37,12 @@ def test_live_features_equal_training_features_with_and_without_the_archive(spar
     inputs = write_inputs(tmp_path / "in", transactions_by_user=known, user_profiles=profiles)
     live = LiveFeatures(*read_history_and_profiles(spark, inputs), Table(spark, str(tmp_path / "arrivals")))
 
-    batches = [[*moved(payments[300:340], 30), returning[1]], moved(payments[330:370], 30), moved(payments[370:], -690)]
+    batches = [
+        [*moved(payments[300:340], 30), returning[1]],
+        moved(payments[330:370], 30),
+        moved(payments[370:400], -690),
+        moved(payments[400:], 400),
+    ]
     for number, batch in enumerate(batches):
         arriving = {row["transaction_id"] for row in batch}
         known = [row for row in known if row["transaction_id"] not in arriving] + batch
