@@ -23,6 +23,7 @@ def _write_newest_first(table: BucketedTable, rows: DataFrame) -> None:
 def load_day_buckets(table: BucketedTable, messages: DataFrame) -> None:
     """Upsert usable messages into the days of their payments. Other days are neither read nor rewritten."""
     filed = messages.withColumns({"date_bucket": utc_date(), "amount": stored_amount()})
+    # The calendar bounds this list, however many messages there are.
     days = [day for (day,) in filed.select("date_bucket").distinct().collect()]
     if days:
         stored = table.read().where(F.col("date_bucket").isin(days))

@@ -39,7 +39,7 @@ def walk_forward_backtest(spark: SparkSession, inputs: Inputs) -> DataFrame:
     history, profiles = read_history_and_profiles(spark, inputs)
     features = past_only_features(history, profiles)
     features = materialize(features.withColumns({"month": utc_month(), "label": fraud_label()}))
-    sizes = dict(sorted(features.groupBy("month").count().collect()))
-    months = zip(list(sizes)[1:], accumulate(sizes.values()))
+    rows_per_month = dict(sorted(features.groupBy("month").count().collect()))
+    months = zip(list(rows_per_month)[1:], accumulate(rows_per_month.values()))
     scored = side_by_side(spark, *(partial(_score_month, features, *month) for month in months), at_once=2)
     return stack([literal_rows(spark, [], BACKTEST_COLUMNS), *scored])

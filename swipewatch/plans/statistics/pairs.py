@@ -29,6 +29,7 @@ def user_merchant_statistics_refresh(spark: SparkSession, inputs: Inputs, output
     history = read_input(spark, inputs, "transactions_by_user")
     statistics = Warehouse.of(spark, output).keyed("user_merchant_statistics")
     at = F.unix_micros("timestamp")
+    # One row per month is fetched. Its time range lets the load's scan skip the other months.
     for month, first, last in sorted(history.groupBy(utc_month()).agg(F.min(at), F.max(at)).collect()):
         merge_load(statistics, history.where(F.col("timestamp").between(instant(first), instant(last))), month)
     return statistics.read(PAIR_COLUMNS)

@@ -52,6 +52,7 @@ def daily_metrics_restatement(spark: SparkSession, inputs: Inputs, output: Outpu
         history.agg(day_number(F.max("timestamp"))).first,
         lambda: figures.seed(place_metrics(history, "merchant")),
     )
+    # The calendar bounds this list, however many messages there are.
     days = [day for (day,) in messages.select(day_number()).distinct().collect()]
     recomputed = place_metrics(amended(_on_days(history, days), _on_days(amendments, days)), "merchant")
     stored = figures.read().where(F.unix_date(F.col("date").cast("date")).isin(days))
