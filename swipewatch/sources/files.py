@@ -57,12 +57,17 @@ def read_json(spark: SparkSession, path: str) -> dict:
 
 
 def publish_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file that appears whole or not at all. An existing file is never replaced."""
+    """Create a small JSON file, as :func:`publish` does."""
+    publish(spark, path, json.dumps(content).encode())
+
+
+def publish(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is never replaced."""
     system, target = _locate(spark, path)
     draft = target.suffix(f".{unique_name()}.draft")
     stream = system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     # HDFS refuses to rename onto an existing file. Other file systems do not, so threads take turns.
