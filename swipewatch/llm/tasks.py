@@ -1,8 +1,9 @@
 """Support for the operators that run Python on the executors."""
 
 import io
+import struct
 import zipfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
 from functools import cache
 from pathlib import Path
 
@@ -15,6 +16,9 @@ from swipewatch.sources import files
 from swipewatch.sources.scratch import shared_folder
 
 SLICE_BYTES = 2**20
+MEMO_ENTRIES = 690_000
+MEMO_KEY_LENGTH = 48
+MEMO_LIFETIME = 8
 
 
 @cache
@@ -49,3 +53,34 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """The start and the exclusive end of each run of equal neighbours."""
     starts = run_starts(values).tolist()
     return zip(starts, [*starts[1:], len(values)])
+
+
+class Memo(dict):
+    """Remembers the results of ``compute``, at most ``limit`` of them.
+
+    A hit costs one dictionary lookup and no Python call, which is what makes tokenizing word by word fast. Frequent
+    keys come early, so a full memo is kept as it is for a while. Then it starts afresh, in case the data has changed.
+    """
+
+    def __init__(self, compute: Callable, limit: int = MEMO_ENTRIES):
+        self._compute, self._limit, self._misses = compute, limit, 0
+
+    def __missing__(self, key: Sized):
+        value = self._compute(key)
+        self._misses += 1
+        if self._misses % (MEMO_LIFETIME * self._limit) == 0:
+            self.clear()
+        if len(self) < self._limit and len(key) <= MEMO_KEY_LENGTH:
+            self[key] = value
+        return value
+
+
+def id_lists(encoded: Sequence[bytes]) -> pa.ListArray:
+    """Lists of token ids from their little-endian 32-bit encodings."""
+    bounds = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), np.frombuffer(b"".join(encoded), "<i4"))
+
+
+def id_bytes(ids: Sequence[int]) -> bytes:
+    """Token ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
