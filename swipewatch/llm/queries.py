@@ -1,9 +1,42 @@
 """Each corpus operator applied to a whole table with production settings, as a function of (spark, sf_dir)."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.llm.chat import rotate_perspectives
+from swipewatch.llm.packing.sequences import pack
+from swipewatch.llm.packing.tokens import token_pieces
+from swipewatch.llm.pieces.codec import encode_texts
+from swipewatch.llm.pii.extraction import DISCOVERED, find_personal_data
+from swipewatch.llm.pii.formats import FORMATS
+from swipewatch.llm.quality.cotraining import classify_quality
+from swipewatch.llm.quality.rules import judge_by_rules
+from swipewatch.llm.quality.signals import text_signals
 from swipewatch.llm.repeats.passages import remove_repeats
+from swipewatch.llm.search.top_k import quantize, top_k_by_inner_product
+from swipewatch.llm.simhash.duplicates import near_duplicate_groups
+from swipewatch.llm.urls import ALLOW, BLOCK, judge_urls
+from swipewatch.session import literal_rows
+
+QUANTIZATION_SCALE = 64
+QUERY_EVERY = 20
+NEIGHBOURS = 20
+
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
+
+# The crawl policy: host, path prefix and verdict.
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -11,6 +44,43 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A vocabulary file in ``folder``, or else in the one that the variable ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product after quantization."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), QUANTIZATION_SCALE).alias("vector"))
+    return top_k_by_inner_product(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def rotated_conversations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation as a training text from the perspective of each of its participants, with loss masks."""
+    return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+
+
+def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the crawl policy allows or blocks each page, and by which rule. Pages that no rule fits are allowed."""
+    rules = literal_rows(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, sf_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def rule_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text signals, the rules that object to it, and the verdict of their weighted votes."""
+    return judge_by_rules(text_signals(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text"))
+
+
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, how much goes as 50-byte passages of earlier documents, and a digest of what stays."""
     cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
@@ -23,3 +93,40 @@ def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in as few sequences of 4096 tokens as can be found."""
+    documents, tokenizer = read_table(spark, sf_dir, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    return pack(token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False), SEQUENCE_TOKENS)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    encoded = encode_texts(documents, tokenizer_path(SENTENCEPIECE_MODEL, tokenizer_dir), verify=True)
+    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+
+
+def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document: spans of personal data, their number by kind, and a digest of those that formats found."""
+    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pii_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return found.select(
+        "doc_id",
+        *(count(form.kind) for form in FORMATS),
+        F.sha2(listed(F.filter("pii_spans", lambda span: span.kind != DISCOVERED)), 256).alias("base_sha256"),
+        listed("pii_spans").alias("spans"),
+        count(DISCOVERED),
+    )
+
+
+def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of good quality by a classifier that is co-trained from ``labels``, and the verdict."""
+    return classify_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
