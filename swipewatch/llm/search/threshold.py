@@ -48,8 +48,9 @@ class SortedLists:
         while len(active):
             weights, reach = queries[active], min(size, depth + max(1, depth // 2))
             met = np.zeros(size, bool)
+            weightless = ~weights.any(axis=1, keepdims=True)
             met[self.lists[size - reach : size - depth, (weights > 0).any(axis=0)]] = True
-            met[self.lists[depth:reach, (weights < 0).any(axis=0) | ~weights.any()]] = True
+            met[self.lists[depth:reach, ((weights < 0) | weightless).any(axis=0)]] = True
             self._score(np.flatnonzero(met & ~seen), active, query_ids[active], weights, hits)
             seen, depth = seen | met, reach
             if seen.all():
