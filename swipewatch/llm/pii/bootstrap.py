@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.sources.scratch import materialize, materialize_measured
 
+# Confidences only rise from round to round. The search ends early once they rise by less than this in all.
+TOLERANCE = 1e-3
+
 
 @dataclass(frozen=True)
 class Bootstrap:
@@ -43,16 +46,16 @@ def learn(mentions: DataFrame, settings: Bootstrap) -> Learned:
     pairs = mentions.select("value", F.explode("patterns").alias("pattern"), "is_seed")
     edges = materialize(pairs.groupBy("pattern", "value").agg(F.max("is_seed").alias("is_seed")))
     seeded = F.when(F.col("is_seed"), 1.0)
-    scored, count = edges.withColumn("confidence", seeded), 0
+    scored, belief = edges.withColumn("confidence", seeded), 0.0
     for _ in range(settings.rounds):
-        patterns, pattern_count, size = _measured(_trusted_patterns(scored, settings))
-        if not pattern_count:
+        patterns, trust, size = _measured(_trusted_patterns(scored, settings))
+        if not trust:
             return Learned(patterns, patterns.withColumnRenamed("pattern", "value"))
         reached = join_smaller(edges.where(~F.col("is_seed")), patterns, ["pattern"], "inner", size=size)
         all_wrong = F.exp(F.sum(F.log1p(-F.col("confidence")).cast("decimal(28, 12)")))
         found = reached.groupBy("value").agg((settings.decay * (1 - all_wrong)).alias("confidence"))
-        before, (values, count, size) = count, _measured(found)
-        if count == before:
+        before, (values, belief, size) = belief, _measured(found)
+        if belief - before < TOLERANCE:
             break
         known = join_smaller(edges, values, ["value"], "left", size=size)
         scored = known.withColumn("confidence", F.coalesce(seeded, "confidence"))
@@ -67,6 +70,7 @@ def _trusted_patterns(scored: DataFrame, settings: Bootstrap) -> DataFrame:
     return rated.where(trusted).drop("support")
 
 
-def _measured(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    stored, measures = materialize_measured(rows, rows=F.count("*"), size=byte_size(rows.columns))
-    return stored, measures["rows"], measures["size"]
+def _measured(rows: DataFrame) -> tuple[DataFrame, float, int]:
+    """A stored copy, its total confidence and its size."""
+    stored, measures = materialize_measured(rows, total=F.sum("confidence"), size=byte_size(rows.columns))
+    return stored, measures["total"] or 0.0, measures["size"]
