@@ -1,8 +1,8 @@
 """A quality classifier by co-training (Blum and Mitchell 1998).
 
 One classifier sees a document's content and another its page metadata. In each round both score every unlabelled
-document, and each hands its most confident verdicts to the other as pseudo-labels. In the end each is calibrated on
-held-out labels, which also decide how much weight each view gets.
+document, and each hands its most confident verdicts to the other as pseudo-labels. Held-out labels keep a weak view
+from misleading a strong one. In the end they calibrate both, and decide how much weight each gets.
 """
 
 import math
@@ -25,6 +25,7 @@ from swipewatch.sources.scratch import materialize
 RIDGE = {"content": 0.03, "metadata": 3.0}
 CALIBRATION_RIDGE = 0.01
 HOLD_OUT_EVERY = 4
+MAX_LOSS_RATIO = 1.25
 MERGING_TASKS = 16
 
 _OFFERS = pa.schema(
@@ -115,29 +116,51 @@ def co_train(described: DataFrame, settings: CoTraining = CoTraining()) -> Quali
     if len(set(labels)) < 2:
         return _undecided_model()
     training, held_out = _split(labels)
-    examples = {view: matrix(sample[view], view)[training] for view in VIEW_WIDTHS}
-    targets = dict.fromkeys(VIEW_WIDTHS, labels[training])
-    classifiers = {view: fit_logistic(examples[view], targets[view], RIDGE[view]) for view in VIEW_WIDTHS}
+    learners = {view: _Learner(view, matrix(sample[view], view), labels, training, held_out) for view in VIEW_WIDTHS}
 
     good = round(settings.growth * labels.mean())
-    quotas, given = {1: good, 0: settings.growth - good}, _OFFERS.empty_table()
+    quotas, used = {1: good, 0: settings.growth - good}, np.empty(0, np.int64)
     unlabelled = described.where(F.col("label").isNull()).select("key", *VIEW_WIDTHS)
     for _ in range(settings.rounds):
-        offers = _confident_offers(unlabelled, classifiers, given["key"].to_numpy(), quotas, settings.min_confidence)
+        teachers = {view: learner.classifier for view, learner in learners.items()}
+        offers = _confident_offers(unlabelled, teachers, used, quotas, settings.min_confidence)
         if not len(offers):
             break
-        given = pa.concat_tables([given, offers])
-        for view in VIEW_WIDTHS:
-            received = offers.filter(pc.field("pupil") == view)
-            examples[view] = np.concatenate([examples[view], matrix(received["features"], view)])
-            targets[view] = np.concatenate([targets[view], received["label"].to_numpy()])
-            classifiers[view] = fit_logistic(examples[view], targets[view], RIDGE[view], classifiers[view])
-
-    raw = {view: classifiers[view].log_odds(matrix(sample[view], view)[held_out])[:, None] for view in VIEW_WIDTHS}
+        used = np.append(used, offers["key"].to_numpy())
+        for view, learner in learners.items():
+            learner.receive(offers.filter(pc.equal(offers["pupil"], view)))
+
+    raw = {view: learner.held_out_odds()[:, None] for view, learner in learners.items()}
     calibrations = {view: calibrate(odds, labels[held_out], CALIBRATION_RIDGE) for view, odds in raw.items()}
     calibrated = np.column_stack([calibrations[view].log_odds(odds) for view, odds in raw.items()])
-    counts = {view: len(targets[view]) - int(training.sum()) for view in VIEW_WIDTHS}
-    return QualityModel(classifiers, calibrations, calibrate(calibrated, labels[held_out], CALIBRATION_RIDGE), counts)
+    return QualityModel(
+        {view: learner.classifier for view, learner in learners.items()},
+        calibrations,
+        calibrate(calibrated, labels[held_out], CALIBRATION_RIDGE),
+        {view: learner.pseudo_labels for view, learner in learners.items()},
+    )
+
+
+class _Learner:
+    """One view's classifier, with its growing set of examples."""
+
+    def __init__(self, view: str, features: np.ndarray, labels: np.ndarray, training: np.ndarray, held_out: np.ndarray):
+        self._view, self.pseudo_labels = view, 0
+        self._examples, self._targets = features[training], labels[training]
+        self._held_out = features[held_out], labels[held_out]
+        self.classifier = fit_logistic(self._examples, self._targets, RIDGE[view])
+
+    def held_out_odds(self) -> np.ndarray:
+        return self.classifier.log_odds(self._held_out[0])
+
+    def receive(self, offers: pa.Table) -> None:
+        """Learn from pseudo-labels, unless held-out labels show that the teacher was confidently wrong."""
+        examples = np.concatenate([self._examples, matrix(offers["features"], self._view)])
+        targets = np.concatenate([self._targets, offers["label"].to_numpy()])
+        taught = fit_logistic(examples, targets, RIDGE[self._view], self.classifier)
+        if taught.loss(*self._held_out) <= MAX_LOSS_RATIO * self.classifier.loss(*self._held_out):
+            self._examples, self._targets, self.classifier = examples, targets, taught
+            self.pseudo_labels += len(offers)
 
 
 def _undecided_model() -> QualityModel:

@@ -18,6 +18,10 @@ class Logistic(NamedTuple):
         # Unlike a matrix product, this gives a row the same value in whichever batch it arrives.
         return (features * self.weights).sum(axis=1) + self.bias
 
+    def loss(self, features: np.ndarray, labels: np.ndarray) -> float:
+        """The total squared error, plus that of one coin toss, so that two flawless models come out alike."""
+        return float(((probability(self.log_odds(features)) - labels) ** 2).sum() + 0.25)
+
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(log_odds / 2)) / 2

@@ -5,7 +5,9 @@ texts again.
 """
 
 import math
+import string
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,31 +16,48 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.tasks import ship_library
 
-CHARACTERS, TRIGRAMS, WORD_LENGTHS, REPETITION = 128, 256, 16, 2
+CHARACTERS, TRIGRAMS, WORD_LENGTHS, STYLES, LEVELS = 128, 256, 16, 6, 10
 SOURCES, LANGUAGES, SCALE, MEASURES = 64, 16, 24, 4
 VIEW_WIDTHS = {
-    "content": CHARACTERS + TRIGRAMS + WORD_LENGTHS + REPETITION,
+    "content": CHARACTERS + TRIGRAMS + WORD_LENGTHS + STYLES * LEVELS,
     "metadata": SOURCES + LANGUAGES + MEASURES * SCALE,
 }
 # The columns of the metadata view. One that a table lacks counts as null.
 METADATA_COLUMNS = {"source": "binary", "lang": "binary", "n_chars": "long"}
 
 _MIX = np.uint32(0x9E3779B1)
+_CAPITALS, _PUNCTUATION, _DIGITS = (
+    np.frombuffer(kind.encode(), np.uint8) for kind in (string.ascii_uppercase, string.punctuation, string.digits)
+)
 
 
 def content_view(text: bytes) -> bytes:
-    """The shares of characters, of hashed character trigrams and of word lengths, and how much the words repeat."""
-    data, words = np.frombuffer(text, np.uint8), text.split()
+    """The shares of characters, of hashed character trigrams and of word lengths, and six measures of style."""
+    data = np.frombuffer(text, np.uint8)
     wide = data.astype(np.uint32)
-    trigrams = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * _MIX >> 24
-    lengths = np.diff(np.flatnonzero(data <= 32), prepend=-1, append=len(data)) - 1
-    blocks = [
+    hashed = (wide[:-2] << 16 | wide[1:-1] << 8 | wide[2:]) * _MIX >> 24
+    gaps = np.diff(np.flatnonzero(data <= 32), prepend=-1, append=len(data)) - 1
+    characters, trigrams, lengths = (
         np.bincount(np.minimum(values, width - 1), minlength=width) / max(len(values), 1)
-        for values, width in ((data, CHARACTERS), (trigrams, TRIGRAMS), (lengths, WORD_LENGTHS))
+        for values, width in ((data, CHARACTERS), (hashed, TRIGRAMS), (gaps, WORD_LENGTHS))
+    )
+    words = text.split()
+    style = [
+        characters[_CAPITALS].sum(),
+        characters[_PUNCTUATION].sum(),
+        characters[_DIGITS].sum(),
+        trigrams @ trigrams,
+        _repeated_share(words) ** 2,
+        _repeated_share(list(pairwise(words))) ** 2,
     ]
-    variety = len(set(words)) / max(len(words), 1)
-    # Square roots keep rare characters visible beside frequent ones.
-    return np.rint(255 * np.sqrt(np.concatenate([*blocks, [variety, 1 - variety]]))).astype(np.uint8).tobytes()
+    # Square roots keep small shares visible. Filling one level after the other lets a linear model learn thresholds.
+    levels = (LEVELS * np.sqrt(style)[:, None] - np.arange(LEVELS)).clip(0, 1)
+    features = np.append(np.sqrt(np.concatenate([characters, trigrams, lengths])), levels)
+    return np.rint(255 * features).astype(np.uint8).tobytes()
+
+
+def _repeated_share(items: list) -> float:
+    return 1 - len(set(items)) / len(items) if items else 0.0
 
 
 def metadata_view(text: bytes, source: bytes | None, lang: bytes | None, n_chars: int | None) -> bytes:
