@@ -1,10 +1,13 @@
 """Repeated passages, against brute-force versions."""
 
+import hashlib
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
+from swipewatch.llm.queries import repeated_passage_report
 from swipewatch.llm.repeats.passages import remove_repeats, repeat_groups
 from swipewatch.llm.repeats.suffix_array import DIVERSE, Segment, maximal_repeats
 from tests.llm.corpora import DOCUMENTS, plan_of, prose
@@ -104,3 +107,12 @@ def test_texts_and_segments_are_each_shuffled_once(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert not removal(spark, [])
+
+
+def test_the_report_on_the_sample(spark, small_sample):
+    texts = {row["doc_id"]: row["text"] for row in pq.read_table(f"{small_sample}/documents.parquet").to_pylist()}
+    wanted = [
+        (doc, (size := len(texts[doc].encode())), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc, kept, spans in removal_by_brute_force(list(texts.items()), 50)
+    ]
+    assert sorted(map(tuple, repeated_passage_report(spark, small_sample).collect())) == sorted(wanted)
