@@ -7,13 +7,13 @@ manifest. A write costs as much as its own rows, however large the table is. Not
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipewatch.operators.picks import last_per_key
 from swipewatch.operators.stacking import stack
 from swipewatch.session import literal_rows
 from swipewatch.sources import files
@@ -24,28 +24,40 @@ from swipewatch.sources.manifest import Delivery, Manifest
 MAX_PARTS, MAX_PILE_UP = 16, 4
 MAX_BROADCAST_HASHES = 2_000_000
 
-_PART, _REMOVED = "_part", "_removed"
+_RUN, _WRITE, _PART, _REMOVED = "_run", "_write", "_part", "_removed"
+_BOOKKEEPING = (_RUN, _WRITE, _PART, _REMOVED)
 
 
 class Part(NamedTuple):
-    """The folder of one write, with the schema of its rows as JSON."""
+    """The folder of one write, with the schema of its rows as JSON.
+
+    Writes are numbered, and consecutive ones that compete by version share a ``run``. The rows of a compacted part
+    each keep these two numbers in columns.
+    """
 
     folder: str
     schema: dict
     bytes: int
+    write: int = 0
+    run: int = 0
 
     @property
     def columns(self) -> list[str]:
         """The columns that this write brought."""
         return [column["name"] for column in self.schema["fields"]]
 
+    @property
+    def shape(self) -> frozenset[str]:
+        """The columns without those for bookkeeping."""
+        return frozenset(self.columns).difference(_BOOKKEEPING)
+
 
 def _parts_of(edition: dict) -> list[Part]:
-    return [Part(**part) for part in edition.get("parts", [])]
+    return [Part(**{"write": number, "run": number} | part) for number, part in enumerate(edition.get("parts", []))]
 
 
 def _without_removed(rows: DataFrame) -> DataFrame:
-    return rows.where(F.isnull(_REMOVED)).drop(_REMOVED) if _REMOVED in rows.columns else rows
+    return (rows.where(F.isnull(_REMOVED)) if _REMOVED in rows.columns else rows).drop(*_BOOKKEEPING)
 
 
 def _start_of_small_parts(parts: list[Part]) -> int:
@@ -53,17 +65,21 @@ def _start_of_small_parts(parts: list[Part]) -> int:
     start = len(parts) - 2
     while start > 0 and parts[start - 1].bytes <= 2 * sum(part.bytes for part in parts[start:]):
         start -= 1
-    same_columns = len({frozenset(part.columns) - {_REMOVED} for part in parts[start:]}) == 1
-    return start if same_columns else 0
+    return start
 
 
 class Table:
-    """A table that is appended to or replaced as a whole."""
+    """A table that is appended to or replaced as a whole.
+
+    Every write is divided into folders by ``partition_by``. The text column ``dated_by`` does so only when parts are
+    merged: a single batch spans few days, but merged files would otherwise each span all of them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), dated_by: str | None = None):
         self.spark = spark
         self.path = path
         self.partition_by = list(partition_by)
+        self.dated_by = dated_by
         self._manifest = Manifest(spark, path)
 
     def exists(self) -> bool:
@@ -72,7 +88,12 @@ class Table:
 
     def has(self, delivery: Delivery) -> bool:
         """Whether this delivery is in the table already."""
-        return self._manifest.read().get("deliveries", {}).get(delivery.source, -1) >= delivery.number
+        last = self.last_delivered(delivery.source)
+        return last is not None and last >= delivery.number
+
+    def last_delivered(self, source: str) -> int | None:
+        """The number of the latest delivery from ``source``."""
+        return self._manifest.read().get("deliveries", {}).get(source)
 
     def read(self, columns: str | None = None) -> DataFrame:
         """The current rows. Given ``columns`` as DDL, just those, and no rows if nothing has been written."""
@@ -89,7 +110,7 @@ class Table:
         if delivery and self.has(delivery):
             return rows
         part = self._accept(rows)
-        self._commit(lambda earlier: [*earlier, part], delivery)
+        self._commit(lambda earlier: [*earlier, self._after(earlier, part)], delivery)
         self._compact_if_due()
         return self._scan(part)
 
@@ -106,12 +127,11 @@ class Table:
             self._commit(lambda parts: parts or [part])
 
     def compact(self, start: int = 0) -> None:
-        """Rewrite the parts from position ``start`` onwards as one, which makes reading cheaper."""
+        """Rewrite the parts from position ``start`` onwards, which makes reading cheaper and changes no result."""
         seen = self._parts()
         kept, folded = seen[:start], seen[start:]
         if len(folded) > 1:
-            rows = self._combine(folded)
-            compacted = [*kept, self._write(rows if kept else _without_removed(rows))]
+            compacted = [*kept, *self._fold(folded, is_all=not kept)]
             self._commit(lambda parts: compacted + parts[len(seen) :] if parts[: len(seen)] == seen else parts)
 
     def unused_folders(self) -> list[str]:
@@ -120,6 +140,10 @@ class Table:
         folders = files.glob(self.spark, f"{self.path}/part-*")
         return [folder for folder in folders if folder.rpartition("/")[2] not in live]
 
+    def folders(self) -> list[str]:
+        """The folders that make up the table now. A folder never changes."""
+        return [f"{self.path}/{part.folder}" for part in self._parts()]
+
     def _parts(self) -> list[Part]:
         return _parts_of(self._manifest.read())
 
@@ -135,9 +159,21 @@ class Table:
         """Write rows that are new to the table."""
         return self._write(rows)
 
-    def _write(self, rows: DataFrame) -> Part:
+    def _after(self, earlier: list[Part], part: Part) -> Part:
+        """The part as the next write."""
+        return part
+
+    def _fold(self, parts: list[Part], is_all: bool) -> list[Part]:
+        return [self._rewrite(self._combine(parts))]
+
+    def _rewrite(self, rows: DataFrame) -> Part:
+        if self.dated_by not in rows.columns:
+            return self._write(rows)
+        return self._write(rows.hint("rebalance", self.dated_by), self.dated_by)
+
+    def _write(self, rows: DataFrame, *also_by: str) -> Part:
         folder = f"part-{files.unique_name()}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by or None)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=[*self.partition_by, *also_by] or None)
         return Part(folder, rows.schema.jsonValue(), files.folder_bytes(self.spark, f"{self.path}/{folder}"))
 
     def _commit(self, change: Callable[[list[Part]], list[Part]], delivery: Delivery | None = None) -> None:
@@ -151,7 +187,7 @@ class Table:
 
     def _scan(self, part: Part) -> DataFrame:
         rows = self.spark.read.schema(StructType.fromJson(part.schema)).parquet(f"{self.path}/{part.folder}")
-        return rows.select(*part.columns) if self.partition_by else rows
+        return rows.select(*part.columns) if self.partition_by or self.dated_by else rows
 
     def _combine(self, parts: list[Part]) -> DataFrame:
         return stack([self._scan(part) for part in parts])
@@ -162,7 +198,7 @@ class KeyedTable(Table):
 
     An upsert sets the columns that it brings, nulls included, and leaves the row's other columns as they are.
     The later write wins. Among consecutive writes that bring the ``newest_by`` columns, the greatest value of
-    those wins instead, so that changes may be delivered in any order.
+    those wins instead, so that changes may be delivered in any order. A removal erases all that was written before.
 
     New rows are also sent to the external keyed table ``mirror``, before they are committed here and therefore at
     least once. Removals are not passed on.
@@ -175,9 +211,10 @@ class KeyedTable(Table):
         key: Sequence[str],
         newest_by: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        dated_by: str | None = None,
         mirror: Connector | None = None,
     ):
-        super().__init__(spark, path, partition_by)
+        super().__init__(spark, path, partition_by, dated_by)
         self.key = list(key)
         self.newest_by = list(newest_by)
         self.mirror = mirror
@@ -204,8 +241,43 @@ class KeyedTable(Table):
             self.mirror.append_known_columns(_without_removed(self._scan(part)))
         return part
 
+    def _is_versioned(self, part: Part) -> bool:
+        return bool(self.newest_by) and part.shape.issuperset(self.newest_by)
+
+    def _after(self, earlier: list[Part], part: Part) -> Part:
+        if not earlier:
+            return part
+        last = max(earlier, key=lambda one: one.write)
+        continues = self._is_versioned(last) and self._is_versioned(part)
+        return part._replace(write=last.write + 1, run=last.run + (not continues))
+
+    def _fold(self, parts: list[Part], is_all: bool) -> list[Part]:
+        """One part per set of columns, with each key's winning row, and one with the removals that still matter.
+
+        Rows with different columns are not merged. So every column keeps its own version, and later writes compete
+        with exactly what they would have competed with anyway.
+        """
+        versions, folded = stack(self._numbered(parts)), []
+        if _REMOVED in versions.columns and not is_all:
+            removals = versions.where(F.col(_REMOVED)).groupBy(*self.key, _REMOVED)
+            latest = removals.agg(F.max(_RUN).alias(_RUN), F.max(_WRITE).alias(_WRITE))
+            folded.append(self._rewrite(latest)._replace(write=-1))
+        for shape in dict.fromkeys(part.shape for part in parts if part.write >= 0):
+            alike = {number: part for number, part in enumerate(parts) if part.shape == shape}
+            last = max(alike.values(), key=lambda one: one.write)
+            columns = [*(name for name in versions.columns if name in shape), _RUN, _WRITE]
+            rows = self._surviving(versions).where(F.col(_PART).isin(*alike)).select(*columns)
+            order = [_RUN, *(self.newest_by if self._is_versioned(last) else []), _WRITE]
+            winners = last_per_key(rows, self.key, order).select(*columns)
+            folded.append(self._rewrite(winners)._replace(write=last.write, run=last.run))
+        return folded
+
     def _numbered(self, parts: list[Part]) -> list[DataFrame]:
-        return [self._scan(part).withColumn(_PART, F.lit(number)) for number, part in enumerate(parts)]
+        def numbered(number: int, part: Part) -> DataFrame:
+            numbers = {_PART: number} if _WRITE in part.columns else {_PART: number, _RUN: part.run, _WRITE: part.write}
+            return self._scan(part).selectExpr("*", *(f"{value}L AS {name}" for name, value in numbers.items()))
+
+        return [numbered(number, part) for number, part in enumerate(parts)]
 
     def _combine(self, parts: list[Part]) -> DataFrame:
         if len(parts) == 1:
@@ -219,27 +291,30 @@ class KeyedTable(Table):
         changed = F.broadcast(changes.select(F.xxhash64(*self.key).alias("_changed")))
         is_changed = F.xxhash64(*self.key) == F.col("_changed")
         resolved = self._resolve(stack([oldest.join(changed, is_changed, "left_semi"), changes]), parts)
-        return stack([resolved, oldest.join(changed, is_changed, "left_anti").drop(_PART)])
+        return stack([resolved, oldest.join(changed, is_changed, "left_anti")])
+
+    def _surviving(self, versions: DataFrame) -> DataFrame:
+        """The versions that were written after their key's last removal."""
+        if _REMOVED not in versions.columns:
+            return versions
+        removed = F.max(F.when(F.col(_REMOVED), F.col(_WRITE))).over(Window.partitionBy(*self.key))
+        marked = versions.withColumn(_REMOVED, removed)
+        return marked.where(F.isnull(_REMOVED) | (F.col(_WRITE) > F.col(_REMOVED))).drop(_REMOVED)
 
     def _resolve(self, versions: DataFrame, parts: list[Part]) -> DataFrame:
         """Per key, take each column from the winning version among the parts that bring the column."""
-        columns = [name for name in versions.columns if name != _PART]
+        columns = [name for name in versions.columns if name not in _BOOKKEEPING]
         by_senders = defaultdict(list)
         for name in columns:
             if name not in self.key:
-                senders = (number for number, part in enumerate(parts) if name in part.columns or name == _REMOVED)
-                by_senders[tuple(senders)].append(name)
+                by_senders[tuple(number for number, part in enumerate(parts) if name in part.shape)].append(name)
         precedence = self._precedence(parts)
         winners = [
             F.max_by(F.struct(*names), F.when(F.col(_PART).isin(*senders), precedence)).alias(f"_group{group}")
             for group, (senders, names) in enumerate(by_senders.items())
         ]
-        resolved = versions.groupBy(*self.key).agg(*winners)
+        resolved = self._surviving(versions).groupBy(*self.key).agg(*winners)
         return resolved.select(*self.key, *(f"_group{group}.*" for group in range(len(winners)))).select(*columns)
 
     def _precedence(self, parts: list[Part]) -> Column:
-        versioned = [bool(self.newest_by) and set(self.newest_by) <= set(part.columns) for part in parts]
-        if not any(versioned):
-            return F.col(_PART)
-        starts_run = (int(not (before and this)) for before, this in pairwise([False, *versioned]))
-        return F.struct(F.get(F.lit(list(accumulate(starts_run))), _PART), *self.newest_by, _PART)
+        return F.struct(_RUN, *self.newest_by, _WRITE) if any(map(self._is_versioned, parts)) else F.col(_WRITE)

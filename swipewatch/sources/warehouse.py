@@ -19,6 +19,7 @@ class Layout(NamedTuple):
     key: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
 
 KEYED_TABLES = {
@@ -29,24 +30,27 @@ KEYED_TABLES = {
     "fraud_alerts": Layout(("alert_id",), ARRIVAL),
     "history_amendments": Layout(HISTORY_KEY, ARRIVAL),
     "ingest_health": Layout(("topic_partition", "hour_start")),
-    "location_metrics": Layout(("location", "date")),
+    "location_metrics": Layout(("location", "date"), dated_by="date"),
     "location_user_sketches": Layout(("location", "date")),
-    "location_windows": Layout(("location", "window_start")),
+    "location_windows": Layout(("location", "window_start", "date"), dated_by="date"),
     "merchant_metric_corrections": Layout(("merchant", "date")),
-    "merchant_metrics": Layout(("merchant", "date")),
+    "merchant_metrics": Layout(("merchant", "date"), dated_by="date"),
     "merchant_statistics": Layout(("merchant",)),
     "predictions": Layout(("transaction_id",), ARRIVAL),
-    "spending_sessions": Layout(("user_id", "first_time")),
+    "spending_sessions": Layout(("user_id", "first_time", "last_time", "date"), dated_by="date"),
     "trailing_scores": Layout(("transaction_id",)),
     "transactions": Layout(("transaction_id",), ARRIVAL),
     "transactions_by_user": Layout(HISTORY_KEY, ARRIVAL),
-    "user_activity_metrics": Layout(("user_id", "date")),
+    "unique_transactions": Layout(POSITION),
+    "user_activity_metrics": Layout(("user_id", "date"), dated_by="date"),
     "user_merchant_statistics": Layout(("user_id", "merchant")),
     "user_profiles": Layout(("user_id",)),
     "user_statistics": Layout(("user_id",)),
     "velocity_alerts": Layout(("transaction_id",)),
 }
 BUCKETED_TABLES = {"transactions_by_time": "date_bucket"}
+# Rows of these tables routinely move to another key. A mirror gets no removals and would keep them under both.
+UNMIRRORABLE = {"alert_decisions", "flagged_transactions", "merchant_metric_corrections", "spending_sessions"}
 
 
 class Warehouse:
@@ -63,6 +67,8 @@ class Warehouse:
         self._keyed, self._plain = cache(self._open_keyed), cache(partial(Table, spark))
         if unkeyed := self._mirrors.keys() - KEYED_TABLES.keys():
             raise ValueError(f"only keyed tables can be mirrored, not {', '.join(sorted(unkeyed))}")
+        if moving := self._mirrors.keys() & UNMIRRORABLE:
+            raise ValueError(f"a mirror would keep the rows that are removed from {', '.join(sorted(moving))}")
 
     @classmethod
     def of(cls, spark: SparkSession, output: "Output") -> "Warehouse":
@@ -81,6 +87,10 @@ class Warehouse:
         """A log that is appended to, or a result that is replaced as a whole."""
         return self._plain(self.path(name))
 
+    def activity(self, stream: str) -> Table:
+        """The payments that a stream has taken in, each with its ``date``."""
+        return self._plain(self.path(f"activity/{stream}"), dated_by="date")
+
     def quarantine(self, job: str) -> KeyedTable:
         """The messages that a job has set aside, by their position in the topic."""
         return self._keyed(f"quarantine/{job}", Layout(POSITION))

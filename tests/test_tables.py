@@ -1,5 +1,6 @@
 """Output tables: upserts, repeated deliveries, failed writes, compaction and mirrors."""
 
+import random
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from swipewatch.sources.tables import KeyedTable, Table
 from swipewatch.sources.warehouse import Warehouse
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 @pytest.fixture
@@ -84,6 +85,41 @@ def test_compaction_keeps_the_content_and_bounds_the_parts(spark, table, monkeyp
     assert _content(table, "id", "turn") == set(wanted.items())
 
 
+def test_a_column_that_nobody_wrote_does_not_win_after_compaction(spark, table):
+    table.upsert(literal_rows(spark, [(1, 9, "why")], "id int, version int, reason string"))
+    table.upsert(literal_rows(spark, [(2, 1, "NEW")], "id int, version int, status string"))
+    table.compact()
+    table.upsert(literal_rows(spark, [(1, 5, "NEW")], "id int, version int, status string"))
+    assert _content(table, "id", "version", "reason", "status") == {(1, 9, "why", "NEW"), (2, 1, None, "NEW")}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_compaction_is_invisible_to_partial_versioned_and_removing_writes(spark, tmp_path, monkeypatch, seed):
+    monkeypatch.setattr(tables, "MAX_PILE_UP", 100)
+    draw = random.Random(seed)
+    plain, compacted = (KeyedTable(spark, str(tmp_path / name), ["id"], ["version"]) for name in ("plain", "compacted"))
+    for turn in range(9):
+        names = draw.choice([["version", "a"], ["version", "b"]] * 2 + [["a"], ["a", "b"]])
+        removed, *ids = draw.sample(range(12), 7)
+        rows = [(key, *(draw.choice([None, *range(5)]) for _ in names)) for key in ids]
+        frame = literal_rows(spark, rows, ", ".join(f"{name} bigint" for name in ["id", *names])).coalesce(1)
+        remove = spark.range(removed, removed + 1, numPartitions=1) if turn % 2 else None
+        side_by_side(spark, *(partial(table.upsert, frame, remove=remove) for table in (plain, compacted)))
+        if turn in (3, 5, 7):
+            compacted.compact(start=(seed + turn) % 3)
+    assert _content(compacted, "*") == _content(plain, "*")
+
+
+def test_compaction_files_a_dated_table_so_that_a_batch_reads_only_its_days(spark, tmp_path):
+    table = Warehouse(spark, tmp_path).keyed("merchant_metrics")
+    for day in 1, 2, 3:
+        table.upsert(literal_rows(spark, [("Mart", f"2025-01-0{day}", day)], "merchant string, date string, total int"))
+    table.compact()
+    recent = table.read_keys(lambda rows: rows.where("date = '2025-01-03'"))
+    assert rows_of(recent) == [{"merchant": "Mart", "date": "2025-01-03", "total": 3}]
+    assert "2025-01-03" in plan_of(recent).partition("PartitionFilters")[2].splitlines()[0]
+
+
 def test_repeated_full_upserts_do_not_pile_up(spark, table):
     for turn in range(tables.MAX_PILE_UP + 1):
         table.upsert(spark.range(1000).withColumn("turn", F.lit(turn)))
@@ -120,6 +156,8 @@ def test_a_mirror_gets_new_rows_in_the_columns_that_it_has(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/store/holders")) == [{"user_id": "bo", "transaction_count": 2}]
     with pytest.raises(ValueError, match="training_runs"):
         Warehouse(spark, tmp_path / "out", {"training_runs": store})
+    with pytest.raises(ValueError, match="removed from flagged_transactions"):
+        Warehouse(spark, tmp_path / "out", {"flagged_transactions": store})
 
 
 def test_inputs_are_read_through_a_connector_and_must_have_their_columns(spark, tmp_path, small_sample):
