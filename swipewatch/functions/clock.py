@@ -4,6 +4,11 @@ Everything is derived from microseconds since the epoch, so results do not depen
 and a "day" is always 24 hours.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 SUNDAY, SATURDAY = 1, 7
+MAX_PUSHED_RANGES = 32
 
 # Options that make Spark's JSON functions keep microseconds and name the zone.
 JSON_TIME_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -33,6 +39,16 @@ def day_number(timestamp: Column | str = "timestamp") -> Column:
     return period(F.unix_micros(timestamp), DAY).cast("int")
 
 
+def on_days(days: Iterable[int]) -> Column:
+    """Whether ``timestamp`` falls on one of these day numbers, as ranges that let a scan skip the longest gaps."""
+    days = sorted(set(days))
+    gaps = sorted((gap for gap in pairwise(days) if gap[1] - gap[0] > 1), key=lambda gap: gap[0] - gap[1])
+    edges = sorted([*days[:1], *(day for gap in gaps[: MAX_PUSHED_RANGES - 1] for day in gap), *days[-1:]])
+    at = F.col("timestamp")
+    ranges = ((at >= instant(a * DAY)) & (at < instant((b + 1) * DAY)) for a, b in zip(edges[::2], edges[1::2]))
+    return reduce(or_, ranges, F.lit(False)) & day_number().isin(days)
+
+
 def day_text(day: Column | str) -> Column:
     """A day number as ``yyyy-MM-dd``."""
     return F.date_from_unix_date(day).cast("string")

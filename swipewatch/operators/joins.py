@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from swipewatch.operators.skew import SALT, HotKeys, find_hot_keys
 from swipewatch.session import shuffle_partitions
+from swipewatch.sources.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.swipewatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 ROW_OVERHEAD_BYTES = 24
 FIELD_OVERHEAD_BYTES = 8
+MAX_PUSHED_VALUES = 1000
 
 
 def byte_size(columns: Sequence[str], where: Column | None = None) -> Column:
@@ -84,6 +86,21 @@ def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Data
     return join_smaller(rows, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame] | None:
+    """A function that keeps the rows whose text ``key`` occurs in ``batch``; None if it would keep none.
+
+    The values of a small batch become a filter, with which a scan skips data and a keyed store looks rows up.
+    """
+    values = batch.select(key).dropna().distinct()
+    few = [value for (value,) in values.take(MAX_PUSHED_VALUES + 1)]
+    if len(few) <= MAX_PUSHED_VALUES:
+        # One piece of SQL spares a call into the JVM per value; hexadecimal needs no escaping.
+        literals = ", ".join(f"string(x'{value.encode().hex()}')" for value in few)
+        return (lambda rows: rows.where(f"`{key}` IN ({literals})")) if few else None
+    values, measured = materialize_measured(values, size=byte_size([key]))
+    return lambda rows: join_smaller(rows, values, [key], "left_semi", size=measured["size"])
+
+
 def without_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
     """The rows of a large table whose key does not occur in ``batch``, which has one row per key."""
     return join_smaller(rows, batch.select(*keys), keys, "left_anti", like=like)

@@ -46,6 +46,28 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def listing(spark: SparkSession, path: str) -> dict[str, int]:
+    """The data files at or below ``path``, with the times at which they were last changed."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return {}
+    root, found, statuses = system.makeQualified(location).toString(), {}, system.listFiles(location, True)
+    while statuses.hasNext():
+        status = statuses.next()
+        name = status.getPath().toString()
+        if not any(step.startswith((".", "_")) for step in name.removeprefix(root).split("/")):
+            found[name] = status.getModificationTime()
+    return found
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small folder to a place where nothing is yet."""
+    if exists(spark, target):
+        raise FileExistsError(target)
+    tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    tools.copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     """The content of a small JSON file."""
     system, location = _locate(spark, path)
