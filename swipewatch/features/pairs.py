@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.money import amount_sums, cents, deviation, mean, squared_cents, units
+from swipewatch.functions.money import amount_sums, cents, deviation, mean, square_sums, units
 from swipewatch.operators.rollup import Rollup
 from swipewatch.operators.spread_windows import with_time_windows
 from swipewatch.operators.time_windows import TimeWindow
@@ -16,16 +16,16 @@ def _at_known_merchant(measures: dict[str, Column]) -> dict[str, Column]:
     return {name: F.when(is_known, value) for name, value in measures.items()}
 
 
-def pair_rollup(prefix: str = "user_merchant") -> Rollup:
+def pair_rollup(prefix: str = "user_merchant", *, sent: bool = False) -> Rollup:
     """The statistics of each user and merchant. Payments without a merchant have nothing in common and add nothing."""
     return Rollup(
         PAIR,
-        sums=_at_known_merchant({f"{prefix}_txn_count": F.lit(1), **amount_sums(), "amount_squares": squared_cents()}),
-        maxima=_at_known_merchant({"max_cents": cents()}),
+        sums=_at_known_merchant({f"{prefix}_txn_count": F.lit(1), **amount_sums(sent), **square_sums(sent)}),
+        maxima=_at_known_merchant({"max_cents": cents(sent)}),
         derived={
             f"{prefix}_avg_amount": mean("amount_cents", "amount_count"),
             f"{prefix}_max_amount": units("max_cents"),
-            f"{prefix}_stddev_amount": deviation("amount_cents", "amount_squares", "amount_count"),
+            f"{prefix}_stddev_amount": deviation("amount_cents", "amount_squares", "amount_count", sent),
         },
     )
 

@@ -12,7 +12,16 @@ from swipewatch.features.columns import FEATURE_COLUMNS, NUMERIC_INPUTS, PAIR_FE
 from swipewatch.features.pairs import PAIR, pair_rollup, with_pair_statistics_so_far
 from swipewatch.functions.clock import DAY, calendar_features
 from swipewatch.functions.flags import is_remote, one_if
-from swipewatch.functions.money import amount_sums, cents, deviation, mean, ratio_to_mean, squared_cents, units
+from swipewatch.functions.money import (
+    amount_sums,
+    cents,
+    deviation,
+    has_sent_amounts,
+    mean,
+    ratio_to_mean,
+    square_sums,
+    units,
+)
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.rollup import Rollup
 from swipewatch.operators.skew import find_hot_keys
@@ -50,7 +59,7 @@ def training_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
     :func:`past_only_features` where nothing from the future may be seen.
     """
     payments = history.select(*HISTORY_KEY, *PAYMENT, LABEL)
-    return as_features(with_context(payments, profiles, pair_rollup()), LABEL)
+    return as_features(with_context(payments, profiles, pair_rollup(sent=has_sent_amounts(payments))), LABEL)
 
 
 def past_only_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -61,16 +70,17 @@ def past_only_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
     return as_features(rows.withColumns({name: F.col(f"past_{name}") for name in PAIR_FEATURES}), LABEL)
 
 
-def _spending_window(days: int) -> TimeWindow:
-    sums = {f"{name}_{days}": value for name, value in amount_sums().items()}
+def _spending_window(days: int, sent: bool) -> TimeWindow:
+    sums = {f"{name}_{days}": value for name, value in amount_sums(sent).items()}
     sums[f"transactions_last_{days}days"] = F.lit(1)
-    return TimeWindow(days * DAY, sums=sums, maxima={f"max_cents_{days}": cents()})
+    return TimeWindow(days * DAY, sums=sums, maxima={f"max_cents_{days}": cents(sent)})
 
 
-def _windows() -> list[TimeWindow]:
-    long = _spending_window(LONG_DAYS)
-    long_only = {"amount_squares_30": squared_cents(), "card_not_present_last_30days": one_if(is_remote())}
-    return [_spending_window(SHORT_DAYS), replace(long, sums=long.sums | long_only), variety_window()]
+def _windows(sent: bool) -> list[TimeWindow]:
+    long = _spending_window(LONG_DAYS, sent)
+    long_only = {f"{name}_30": value for name, value in square_sums(sent).items()}
+    long_only["card_not_present_last_30days"] = one_if(is_remote())
+    return [_spending_window(SHORT_DAYS, sent), replace(long, sums=long.sums | long_only), variety_window()]
 
 
 def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> DataFrame:
@@ -79,7 +89,8 @@ def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> Dat
     For ordinary users all of this shares one shuffle by user. Hot users are spread over many tasks instead.
     """
     spark, hot, profiles = payments.sparkSession, find_hot_keys(payments, USER), profile_inputs(profiles)
-    sequence = {"windows": _windows(), "ties": "transaction_id", "previous": {"prev_location": "location"}}
+    windows = _windows(has_sent_amounts(payments))
+    sequence = {"windows": windows, "ties": "transaction_id", "previous": {"prev_location": "location"}}
 
     def of_ordinary_users() -> DataFrame:
         rows = pairs.beside(with_time(payments.where(~hot.is_hot()).repartition(*USER)), order=AT)
@@ -101,10 +112,11 @@ def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> Dat
 
 def as_features(rows: DataFrame, *also: str) -> DataFrame:
     """Turn rows :func:`with_context` into the feature columns, followed by the columns ``also``."""
+    sent = has_sent_amounts(rows)
     features = {
         **calendar_features(),
-        "amount": units(cents()),
-        "stddev_amount_last_30days": deviation("amount_cents_30", "amount_squares_30", "amount_count_30"),
+        "amount": F.col("amount") if sent else units(cents()),
+        "stddev_amount_last_30days": deviation("amount_cents_30", "amount_squares_30", "amount_count_30", sent),
         "amount_vs_avg_ratio": ratio_to_mean("amount_cents_30", "amount_count_30"),
         "same_as_prev_location": same_location(),
         "card_not_present_ratio": F.try_divide("card_not_present_last_30days", "transactions_last_30days"),

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from swipewatch.features.pairs import PAIR, pair_rollup
 from swipewatch.features.payments import LONG_DAYS, as_features, with_context
 from swipewatch.functions.clock import DAY
-from swipewatch.functions.money import stored_amount
+from swipewatch.functions.money import has_sent_amounts, rounded_amount
 from swipewatch.operators.joins import join_smaller, without_keys_of
+from swipewatch.operators.rollup import Rollup
 from swipewatch.operators.stacking import stack
 from swipewatch.sources.schemas import HISTORY_KEY, PAYMENT, USER
 from swipewatch.sources.scratch import materialize
@@ -19,17 +20,18 @@ from swipewatch.sources.scratch import materialize
 REACH = LONG_DAYS * DAY
 
 
-def _condensed(partials: DataFrame, is_earlier: Column) -> DataFrame:
+def _condensed(partials: DataFrame, pairs: Rollup, is_earlier: Column) -> DataFrame:
     """Per user and merchant, the last of the earlier and of the other payments, each with the sums of its side."""
-    sums = [value.alias(name) for name, value in pair_rollup().merging().aggregates().items()]
+    sums = [value.alias(name) for name, value in pairs.merging().aggregates().items()]
     last = F.max(F.struct("timestamp", "transaction_id", "location")).alias("_last")
     by_side = partials.groupBy(*PAIR, is_earlier.alias("_side"))
     return by_side.agg(*sums, last).select("*", "_last.*").drop("_side", "_last")
 
 
-def archive_of(history: DataFrame) -> DataFrame:
-    """Condense payments that no window is going to reach any more, for :func:`incoming_features`."""
-    return _condensed(pair_rollup().as_partials(history), F.lit(True))
+def archive_of(payments: DataFrame, *earlier: DataFrame) -> DataFrame:
+    """Condense payments that no window is going to reach any more, together with ``earlier`` results of this."""
+    pairs = pair_rollup(sent=True)
+    return _condensed(stack([pairs.as_partials(payments), *earlier]), pairs, F.lit(True))
 
 
 def incoming_features(
@@ -40,10 +42,10 @@ def incoming_features(
     They replace payments of the same id in ``history`` and see one another. A payment without a user has no
     history. ``archive`` stands for further, older payments, which must all be beyond the reach of the windows.
     """
-    pairs, at = pair_rollup(), F.unix_micros("timestamp")
+    pairs, at = pair_rollup(sent=has_sent_amounts(incoming)), F.unix_micros("timestamp")
     own_account = F.concat(F.lit("\0"), "transaction_id")
     incoming = incoming.select(*HISTORY_KEY, *PAYMENT).withColumns(
-        {"user_id": F.coalesce("user_id", own_account), "amount": stored_amount(), "_incoming": F.struct("user_id")}
+        {"user_id": F.coalesce("user_id", own_account), "amount": rounded_amount(), "_incoming": F.struct("user_id")}
     )
     reach = incoming.groupBy(*USER).agg((F.min(at) - REACH).alias("_start"), F.max(at).alias("_end"))
 
@@ -53,7 +55,7 @@ def incoming_features(
         stored = stack([stored, join_smaller(archive, reach, USER, "inner")])
     is_reachable = at.between(F.col("_start"), F.col("_end"))
     nearby = stored.where(is_reachable).drop("_start", "_end")
-    distant = _condensed(stored.where(~is_reachable), at < F.col("_start"))
+    distant = _condensed(stored.where(~is_reachable), pairs, at < F.col("_start"))
     pool = materialize(stack([pairs.as_partials(incoming), nearby, distant]))
 
     rows = with_context(pool, profiles, pairs.merging()).where(F.isnotnull("_incoming"))

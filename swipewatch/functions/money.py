@@ -2,11 +2,20 @@
 
 Amounts are added up as whole cents and become doubles only at the end. Totals therefore do not depend on
 partitioning or row order, and partial totals can be merged and subtracted without drift.
+
+A stored amount has twelve digits, and its cents are added as 64-bit numbers. An amount that was ``sent`` in a message
+is a double of any size, and its cents are added as 38-digit decimals. To leave room for the sum, one beyond
+:data:`LARGEST_ADDEND` enters totals as that much; rules and the model still see it as it is.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LARGEST_ADDEND = 1e25
+
+# The square of sent cents is kept as three exact sums, by splitting the cents at this power of ten.
+_SPLIT = 10**14
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -17,20 +26,37 @@ def stored_amount() -> Column:
     return F.expr("try_cast(amount AS decimal(12,2))")
 
 
-def cents() -> Column:
-    """The amount in whole cents, rounded half up. Null beyond 15 digits, where a double no longer has cents."""
-    return F.expr("bigint(try_cast(amount AS decimal(15,2)) * 100)")
+def rounded_amount() -> Column:
+    """The amount rounded half up to cents, whatever its size."""
+    return F.round("amount", 2)
+
+
+def has_sent_amounts(payments: DataFrame) -> bool:
+    """Whether any of the amounts may come from a message."""
+    return payments.schema["amount"].dataType.typeName() == "double"
+
+
+def cents(sent: bool = False) -> Column:
+    """The amount in whole cents, rounded half up."""
+    if not sent:
+        return F.expr("bigint(try_cast(amount AS decimal(15,2)) * 100)")
+    addend = f"if(abs(amount) > {LARGEST_ADDEND}D, sign(amount) * {LARGEST_ADDEND}D, amount)"
+    return F.expr(f"cast(cast({addend} AS decimal(28,2)) * 100 AS decimal(28,0))")
 
 
-def squared_cents() -> Column:
-    """The exact square of the amount in cents."""
-    exact = cents().cast("decimal(15,0)")
-    return exact * exact
+def square_sums(sent: bool = False) -> dict[str, Column]:
+    """What to add up, exactly, for a :func:`deviation`."""
+    if not sent:
+        exact = cents().cast("decimal(15,0)")
+        return {"amount_squares": exact * exact}
+    high = F.call_function("div", cents(sent), F.lit(_SPLIT)).cast("decimal(14,0)")
+    low = (cents(sent) % _SPLIT).cast("decimal(14,0)")
+    return {"amount_squares": low * low, "mixed_amount_squares": high * low, "high_amount_squares": high * high}
 
 
-def amount_sums() -> dict[str, Column]:
+def amount_sums(sent: bool = False) -> dict[str, Column]:
     """What to add up for exact totals and means: the cents, and how many rows have an amount."""
-    return {"amount_cents": cents(), "amount_count": F.isnotnull(cents()).cast("int")}
+    return {"amount_cents": cents(sent), "amount_count": F.isnotnull("amount").cast("int")}
 
 
 def units(value: Column | str) -> Column:
@@ -43,16 +69,20 @@ def mean(total: Column | str, count: Column | str) -> Column:
     return F.try_divide(total, _column(count) * 100.0)
 
 
-def deviation(total: str, squares: str, count: str) -> Column:
+def deviation(total: str, squares: str, count: str, sent: bool = False) -> Column:
     """Sample standard deviation in currency units from columns of exact sums; null for fewer than two amounts.
 
     The squares are first centred on the mean's whole cents in integer arithmetic. That avoids the cancellation
-    of the textbook formula, and equal amounts give exactly 0.
+    of the textbook formula, and equal amounts give exactly 0. Only amounts from a trillion on need that formula.
     """
     n = f"if({count} > 1, {count}, NULL)"
-    whole, rest = f"({total} div {n})", f"({total} % {n})"
-    centred = f"{squares} - cast({whole} AS decimal(15,0)) * cast({total} + {rest} AS decimal(19,0))"
-    return F.expr(f"sqrt((double({centred}) - {rest} * ({rest} / {n})) / ({n} - 1)) / 100")
+    whole, rest = f"({total} div {n})", f"bigint({total} % {n})"
+    centred = f"{squares} - cast({whole} AS decimal(15,0)) * cast({total} + {rest} AS decimal(22,0))"
+    spread = f"double({centred}) - {rest} * ({rest} / {n})"
+    if sent:
+        all_squares = f"(double(high_{squares}) * {_SPLIT} + 2 * double(mixed_{squares})) * {_SPLIT} + {squares}"
+        spread = f"if(high_{squares} = 0, {spread}, abs({all_squares} - pow({total}, 2) / {n}))"
+    return F.expr(f"sqrt(({spread}) / ({n} - 1)) / 100")
 
 
 def ratio_to_mean(total: str, count: str) -> Column:

@@ -1,6 +1,6 @@
 -- The features of the topic's payments, pooled with the stored payments of other ids.
 WITH incoming AS (
-    SELECT transaction_id, user_id, timestamp, merchant, location, stored_amount AS amount, card_type, card_present
+    SELECT transaction_id, user_id, timestamp, merchant, location, rounded_amount AS amount, card_type, card_present
     FROM {{last_messages}}
 ), pool AS (
     SELECT * FROM transactions_by_user ANTI JOIN incoming USING (transaction_id)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import utc_date
 from swipewatch.functions.flags import holds, one_if
-from swipewatch.functions.money import amount_sums, mean, units
+from swipewatch.functions.money import amount_sums, has_sent_amounts, mean, units
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.rollup import Rollup
 from swipewatch.sources.inputs import Inputs, read_history_and_profiles, read_input
@@ -18,10 +18,11 @@ ACTIVITY_COLUMNS = """
 """
 
 
-def _daily_rollup(key: str, **counted: Column) -> Rollup:
+def _daily_rollup(key: str, sent: bool, **counted: Column) -> Rollup:
+    counts = {name: one_if(test) for name, test in counted.items()}
     return Rollup(
         (key, "date"),
-        sums={"transaction_count": F.lit(1), **amount_sums(), **{name: one_if(test) for name, test in counted.items()}},
+        sums={"transaction_count": F.lit(1), **amount_sums(sent), **counts},
         derived={"total_amount": units("amount_cents"), "avg_transaction_amount": mean("amount_cents", "amount_count")},
     )
 
@@ -31,14 +32,14 @@ def dated(payments: DataFrame, key: str) -> DataFrame:
     return payments.dropna(subset=key).withColumn("date", utc_date())
 
 
-def place_rollup(place: str, is_fraud: Column) -> Rollup:
+def place_rollup(place: str, is_fraud: Column, sent: bool) -> Rollup:
     """The daily figures per ``merchant`` or ``location``."""
-    return _daily_rollup(place, fraud_count=is_fraud)
+    return _daily_rollup(place, sent, fraud_count=is_fraud)
 
 
 def place_metrics(history: DataFrame, place: str) -> DataFrame:
     """The daily figures of labelled payments, in which flagged payments count as fraud."""
-    return place_rollup(place, F.col("is_flagged_fraud")).of(dated(history, place))
+    return place_rollup(place, F.col("is_flagged_fraud"), has_sent_amounts(history)).of(dated(history, place))
 
 
 def _is_unusual(place: str) -> Column:
@@ -46,10 +47,10 @@ def _is_unusual(place: str) -> Column:
     return F.isnotnull(usual) & F.isnotnull(place) & ~holds(F.array_contains(usual, F.col(place)))
 
 
-def activity_rollup() -> Rollup:
+def activity_rollup(sent: bool = False) -> Rollup:
     """The daily figures per user, over :func:`with_habits`. Without a list of habits nothing is unusual."""
     unusual = {f"unusual_{place}s_count": _is_unusual(place) for place in ("location", "merchant")}
-    return _daily_rollup("user_id", **unusual)
+    return _daily_rollup("user_id", sent, **unusual)
 
 
 def with_habits(payments: DataFrame, profiles: DataFrame) -> DataFrame:

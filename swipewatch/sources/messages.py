@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import DAY, JSON_TIME_OPTIONS, micros_between
 from swipewatch.functions.flags import holds
-from swipewatch.functions.money import stored_amount
+from swipewatch.functions.money import rounded_amount
 from swipewatch.operators.picks import last_per_key
 from swipewatch.sources.schemas import ARRIVAL, HISTORY_KEY, PAYMENT
 
@@ -31,16 +31,17 @@ _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d{1,9})?(Z|[+-]\d\d(
 _HAS_ZONE = r"^.{19}[.\d]*+[Z+-]"
 
 
-def _parse(text: Column) -> Column:
-    """The ``objects`` in a JSON text, whether it is ``complete``, and as ``damage`` the text if parsing it failed.
+def _parse(text: Column, seal: Column) -> Column:
+    """The ``objects`` in a JSON text between two that hold ``seal``, and as ``damage`` the text if parsing failed.
 
-    On its own, Spark's parser stops after the first value and overlooks whatever follows. So the text is put in
-    an envelope, whose last member is only reached if all of it is valid JSON.
+    On its own, Spark's parser stops after the first value and overlooks whatever follows. So the text is put in a
+    list between two seals, which only both arrive if all of it is valid JSON. The seal is the text's own digest,
+    which no text can contain.
     """
     members = ", ".join(f"`{name}`: {kind}" for name, kind in MESSAGE_MEMBERS.items())
-    envelope = F.concat(F.lit('{"objects": ['), text, F.lit('], "complete": true}'))
-    schema = f"objects array<struct<{members}>>, complete boolean, damage string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
+    sealed = F.concat(F.lit('{"_seal":"'), seal, F.lit('"}'))
+    envelope = F.concat(F.lit('{"objects":['), sealed, F.lit(","), text, F.lit(","), sealed, F.lit("]}"))
+    return F.from_json(envelope, f"objects array<struct<{members}, _seal: string>>, damage string", _STRICT_JSON)
 
 
 def _event_time(text: Column) -> Column:
@@ -66,9 +67,11 @@ def decode(raw: DataFrame, reject_late: bool = False) -> DataFrame:
     A time without a zone is UTC.
     """
     # Both steps are generators, which keeps later filters from being rewritten into further parses of the text.
-    parsed = raw.select("*", F.inline(F.array(_parse(F.col("message_value")))))
-    message = F.get("objects", 0)
-    is_object = F.col("complete") & F.isnull("damage") & (F.array_size("objects") == 1) & message.isNotNull()
+    text, seal = F.col("message_value"), F.col("_seal")
+    parsed = raw.withColumn("_seal", F.sha1(text)).select("*", F.inline(F.array(_parse(text, seal))))
+    opening, message, closing = (F.get("objects", place) for place in range(3))
+    is_sealed = (opening["_seal"] == seal) & (closing["_seal"] == seal)
+    is_object = is_sealed & F.isnull("damage") & message.isNotNull()
     fields = (value.alias(name) for name, value in _typed_fields(message).items())
     unpacked = parsed.select(*raw.columns, F.inline(F.array(F.struct(is_object.alias("is_object"), *fields))))
 
@@ -122,7 +125,7 @@ def last_per_transaction(messages: DataFrame) -> DataFrame:
 
 def as_history_rows(messages: DataFrame) -> DataFrame:
     """Usable messages as changes to the payment history: the last one per history key, without labels."""
-    payments = messages.withColumn("amount", stored_amount()).select(*HISTORY_KEY, *PAYMENT, *ARRIVAL)
+    payments = messages.withColumn("amount", rounded_amount()).select(*HISTORY_KEY, *PAYMENT, *ARRIVAL)
     return last_per_key(payments, HISTORY_KEY, ARRIVAL)
 
 

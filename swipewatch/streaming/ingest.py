@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import SECOND
+from swipewatch.functions.money import stored_amount
 from swipewatch.operators.frequent import summarize_frequent
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
@@ -34,7 +35,7 @@ def stream_history_ingest(
     history.seed(read_input(spark, inputs, "transactions_by_user"))
 
     def ingest(messages: DataFrame, delivery: Delivery) -> None:
-        history.upsert(as_history_rows(messages), delivery)
+        history.upsert(as_history_rows(messages).withColumn("amount", stored_amount()), delivery)
 
     Stream("history_ingest", warehouse, inputs, stream).for_each_message_batch(ingest)
     return history.read(ddl("transactions_by_user"))

@@ -85,7 +85,7 @@ def _message_text(draw: random.Random, row: dict) -> str:
     moment = row["timestamp"]
     naive = moment.replace(tzinfo=None).isoformat()
     spelling = draw.choice([naive, naive, f"{naive}Z", moment.astimezone(timezone(timedelta(hours=-5.5))).isoformat()])
-    oddities = [{"amount": value} for value in (1.005, -2.675, 1000.004, 12, 5e11, "12.5", {"cents": 1})]
+    oddities = [{"amount": value} for value in (1.005, -2.675, 1000.004, 12, 2e10, 5e11, 2e13, "12.5", {"cents": 1})]
     oddities += [{"card_present": "true"}, {"till": {"amount": 5000, "location": "FOREIGN"}}, {"Amount": 5000}]
     members = list((row | {"timestamp": spelling} | draw.choice(oddities + [{}] * 30)).items())
     draw.shuffle(members)

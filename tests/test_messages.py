@@ -37,6 +37,17 @@ def test_the_first_reason_that_applies_is_given(spark):
     assert dict(zip(reasons, _decoded(spark, reasons, "reject_reason"))) == reasons
 
 
+def test_a_text_cannot_close_the_envelope_that_it_is_parsed_in(spark):
+    forged = [
+        f'{_text()}], "x": [1',
+        f'{_text()}], "complete": true}} garbage',
+        f'], "objects": [{_text()}',
+        f'{{}}], "objects": [{{}}, {_text()}',
+        f'{_text()}, {{"_seal": ""}}]}}',
+    ]
+    assert _decoded(spark, [*forged, _text(_seal=1)], "reject_reason") == ["malformed"] * len(forged) + [None]
+
+
 def test_times_are_utc_unless_they_name_a_zone(spark):
     spellings = ["12:00:00.25", "12:00:00.250000Z", "17:30:00.25+05:30", "04:00:00.25-08:00"]
     texts = [_text(timestamp=f"2025-01-01T{spelling}") for spelling in spellings]
