@@ -1,7 +1,7 @@
 """The fraud classifier: how feature rows become vectors, the learners on offer, and the fitted model."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -18,23 +18,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.features.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from swipewatch.features.vocabulary import Vocabulary
-from swipewatch.functions.flags import or_zero
+from swipewatch.models.slots import DIGIT_SUFFIX, Slot, slots_for
 from swipewatch.models.splits import SEED
 from swipewatch.models.store import ModelStore
 from swipewatch.sources import files
 from swipewatch.sources.schemas import HISTORY_KEY
 
-# Spark's trees keep every feature of every row, so one-hot blocks would make training as wide as the number of
-# merchants. A category takes two slots instead: how frequent its value is, and a nominal code that tells the
-# most frequent values apart.
-CODES = 32
-QUANTITY_SLOTS = (*NUMERIC_INPUTS, "card_present", *CATEGORICAL_INPUTS)
-SLOT_INPUTS = (*QUANTITY_SLOTS, *CATEGORICAL_INPUTS)
-CODE_COLUMNS = [f"{name}_code" for name in CATEGORICAL_INPUTS]
-UNKNOWN_PRESENCE = 0.5
-
 # Training rows per task: small sets are spread over a few cores, large ones over as many as they need.
 MIN_TASK_ROWS, MAX_TASK_ROWS, FEW_TASKS = 3_000, 250_000, 8
 
@@ -55,41 +45,50 @@ def gradient_boosted_trees() -> Estimator:
     return GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, seed=SEED)
 
 
+class _OneHotRegression(Estimator):
+    """A linear model cannot read nominal digits, so it gets them one-hot encoded, however many the data has."""
+
+    def _fit(self, dataset: DataFrame) -> PipelineModel:
+        digits = _digit_columns(dataset)
+        indicators = [f"{name}_indicators" for name in digits]
+        quantities = [slot["idx"] for slot in dataset.schema["features"].metadata["ml_attr"]["attrs"]["numeric"]]
+        stages = [
+            VectorSlicer(inputCol="features", outputCol="quantities", indices=quantities),
+            OneHotEncoder(inputCols=digits, outputCols=indicators),
+            VectorAssembler(inputCols=["quantities", *indicators], outputCol="linear_features"),
+            LogisticRegression(featuresCol="linear_features", regParam=0.01, maxIter=50),
+        ]
+        return Pipeline(stages=stages).fit(dataset)
+
+
 def logistic_regression() -> Estimator:
-    """A linear model cannot read nominal codes, so it gets them one-hot encoded."""
-    indicators = [f"{name}_indicators" for name in CATEGORICAL_INPUTS]
-    stages = [
-        VectorSlicer(inputCol="features", outputCol="quantities", indices=list(range(len(QUANTITY_SLOTS)))),
-        OneHotEncoder(inputCols=CODE_COLUMNS, outputCols=indicators),
-        VectorAssembler(inputCols=["quantities", *indicators], outputCol="linear_features"),
-        LogisticRegression(featuresCol="linear_features", regParam=0.01, maxIter=50),
-    ]
-    return Pipeline(stages=stages)
+    """The linear baseline."""
+    return _OneHotRegression()
 
 
 def _nominal(values: int) -> dict:
     return {"ml_attr": {"type": "nominal", "num_vals": values}}
 
 
-def with_slots(rows: DataFrame, slots: Sequence[Column]) -> DataFrame:
-    """Add the columns that the learners read, from one value per entry of :data:`SLOT_INPUTS`."""
-    quantities = len(QUANTITY_SLOTS)
+def _digit_columns(vectors: DataFrame) -> list[str]:
+    return [name for name in vectors.columns if name.endswith(DIGIT_SUFFIX)]
+
+
+def with_slots(rows: DataFrame, values: Mapping[Slot, Column]) -> DataFrame:
+    """Add the columns that the learners read, from one value per slot."""
     attributes = {
-        "numeric": [{"idx": slot} for slot in range(quantities)],
-        "nominal": [{"idx": slot, "num_vals": CODES} for slot in range(quantities, len(slots))],
+        "numeric": [{"idx": place} for place, slot in enumerate(values) if not slot.values],
+        "nominal": [{"idx": place, "num_vals": slot.values} for place, slot in enumerate(values) if slot.values],
     }
-    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(slots)}}
-    codes = (code.alias(name, metadata=_nominal(CODES)) for name, code in zip(CODE_COLUMNS, slots[quantities:]))
-    return rows.select("*", *codes, array_to_vector(F.array(*slots)).alias("features", metadata=metadata))
+    metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(values)}}
+    digits = (value.alias(slot.name, metadata=_nominal(slot.values)) for slot, value in values.items() if slot.values)
+    return rows.select("*", *digits, array_to_vector(F.array(*values.values())).alias("features", metadata=metadata))
 
 
 def with_vectors(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Encode feature rows for the learners. Null and unseen values are encoded too; no row is left out."""
-    presence = F.coalesce(F.col("card_present").cast("double"), F.lit(UNKNOWN_PRESENCE))
-    frequencies = (F.log1p(or_zero(f"{name}_frequency")) for name in CATEGORICAL_INPUTS)
-    codes = (F.least(f"{name}_index", F.lit(CODES - 1)).cast("double") for name in CATEGORICAL_INPUTS)
-    encoded = with_slots(vocabulary.index(rows), [*map(F.col, NUMERIC_INPUTS), presence, *frequencies, *codes])
-    return encoded.select(*rows.columns, *CODE_COLUMNS, "features")
+    encoded = with_slots(vocabulary.index(rows), {slot: F.expr(slot.sql) for slot in slots_for(vocabulary.lengths)})
+    return encoded.select(*rows.columns, *_digit_columns(encoded), "features")
 
 
 @contextmanager
@@ -106,7 +105,7 @@ def training_set(vectors: DataFrame, row_count: int, few_tasks: int = FEW_TASKS)
     label = F.col("label").alias("label", metadata=_nominal(2))
     placed = vectors.withColumn("_place", F.xxhash64(*HISTORY_KEY)).repartition(tasks, "_place")
     in_order = placed.sortWithinPartitions("card_present", "amount", "_place")
-    arranged = in_order.select(label, "features", *CODE_COLUMNS).persist()
+    arranged = in_order.select(label, "features", *_digit_columns(vectors)).persist()
     try:
         yield arranged
     finally:
@@ -125,6 +124,11 @@ class FraudModel:
     vocabulary: Vocabulary
     classifier: Transformer
 
+    @property
+    def slots(self) -> list[Slot]:
+        """The layout of the classifier's input vector."""
+        return slots_for(self.vocabulary.lengths)
+
     @staticmethod
     def fit_vocabulary(train: DataFrame, folder: str) -> Vocabulary:
         """Fit the input encoding of the model that is going to be saved in ``folder``."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.features.columns import MODEL_INPUTS
-from swipewatch.models.classifier import SLOT_INPUTS, FraudModel, fraud_probability, with_slots, with_vectors
+from swipewatch.models.classifier import FraudModel, fraud_probability, with_slots, with_vectors
 
 MEDIAN_ACCURACY = 1000
 NO_SINGLE_CAUSE = "Unusual combination of inputs"
@@ -16,15 +16,15 @@ def input_importances(model: FraudModel) -> dict[str, float]:
     if not hasattr(model.classifier, "featureImportances"):
         raise ValueError("importances need a model that is made of trees")
     shares = dict.fromkeys(MODEL_INPUTS, 0.0)
-    for name, share in zip(SLOT_INPUTS, model.classifier.featureImportances.toArray()):
-        shares[name] += float(share)
+    for slot, share in zip(model.slots, model.classifier.featureImportances.toArray()):
+        shares[slot.input_name] += float(share)
     return shares
 
 
 def typical_slots(model: FraudModel, features: DataFrame) -> list[float]:
     """The median of each vector slot over ``features``: what an unremarkable payment looks like."""
     slots = with_vectors(features, model.vocabulary).select(vector_to_array("features").alias("slots"))
-    medians = (F.percentile_approx(F.col("slots")[slot], 0.5, MEDIAN_ACCURACY) for slot in range(len(SLOT_INPUTS)))
+    medians = (F.percentile_approx(F.col("slots")[slot], 0.5, MEDIAN_ACCURACY) for slot in range(len(model.slots)))
     return [median or 0.0 for median in slots.agg(*medians).first()]
 
 
@@ -38,10 +38,10 @@ def explain_alerts(model: FraudModel, alerts: DataFrame, typical: list[float], c
         "transaction_id", "fraud_probability", vector_to_array("features").alias("slots")
     )
     variants = original.withColumn("input_name", F.explode(F.lit(list(MODEL_INPUTS))))
-    slots = [
-        F.when(F.col("input_name") == name, typical[slot]).otherwise(F.col("slots")[slot])
-        for slot, name in enumerate(SLOT_INPUTS)
-    ]
+    slots = {
+        slot: F.when(F.col("input_name") == slot.input_name, typical[place]).otherwise(F.col("slots")[place])
+        for place, slot in enumerate(model.slots)
+    }
     rescored = model.classifier.transform(with_slots(variants, slots))
     effect = F.struct((fraud_probability() - F.col("fraud_probability")).alias("change"), "input_name")
     effects = rescored.groupBy("transaction_id").agg(F.sort_array(F.collect_list(effect)).alias("effects"))
