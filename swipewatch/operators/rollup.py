@@ -51,23 +51,23 @@ class Rollup:
             self, sums={name: F.col(name) for name in self.sums}, maxima={name: F.col(name) for name in self.maxima}
         )
 
-    def add_to(self, table: KeyedTable, rows: DataFrame, delivery: Delivery, prune_by: str | None = None) -> None:
-        """Add ``rows`` to the stored rollup, once per delivery, writing only the keys that they touch.
+    def add_to(self, table: KeyedTable, rows: DataFrame, delivery: Delivery) -> None:
+        """Add ``rows`` to the stored rollup, once per delivery, writing only the keys that they touch."""
+        if not table.has(delivery):
+            table.upsert(self.added_to(table, rows), delivery)
 
-        ``prune_by`` names a text column that the key determines and that grows with time, such as the date. Stored
-        files that end before the new rows begin are then skipped.
-        """
-        if table.has(delivery):
-            return
+    def added_to(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
+        """The stored rollup with ``rows`` added, for the keys that they touch. Only their days of the table are read."""
         changes = self.of(rows)
-        if table.exists():
-            earliest = {"earliest": F.min(prune_by)} if prune_by else {}
-            changes, measured = materialize_measured(changes, size=byte_size(self.keys), **earliest)
-
-            def touched(stored: DataFrame) -> DataFrame:
-                if prune_by:
-                    stored = stored.where(F.col(prune_by) >= measured["earliest"])
-                return join_smaller(stored, changes.select(*self.keys), self.keys, "left_semi", size=measured["size"])
-
-            changes = self.merging().of(table.read_keys(touched).unionByName(changes))
-        table.upsert(changes, delivery)
+        if not table.exists():
+            return changes
+        # The calendar bounds the list of days.
+        days = {"days": F.collect_set(table.dated_by)} if table.dated_by else {}
+        changes, measured = materialize_measured(changes, size=byte_size(self.keys), **days)
+
+        def touched(stored: DataFrame) -> DataFrame:
+            if table.dated_by:
+                stored = stored.where(F.col(table.dated_by).isin(measured["days"]))
+            return join_smaller(stored, changes.select(*self.keys), self.keys, "left_semi", size=measured["size"])
+
+        return self.merging().of(table.read_keys(touched).unionByName(changes))

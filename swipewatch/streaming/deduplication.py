@@ -1,13 +1,21 @@
 """From an at-least-once topic to a stream that carries each payment once."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipewatch.functions.clock import utc_date
+from swipewatch.operators.joins import narrowing, without_keys_of
+from swipewatch.operators.picks import first_per_key
 from swipewatch.sources.inputs import Inputs
+from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.messages import MESSAGE_FIELDS, is_usable, usable
-from swipewatch.sources.schemas import ARRIVAL
+from swipewatch.sources.schemas import ARRIVAL, POSITION
+from swipewatch.sources.scratch import materialize_measured
 from swipewatch.sources.warehouse import Output, Warehouse
-from swipewatch.streaming.runner import BatchHandler, Stream, StreamOptions
+from swipewatch.streaming.runner import Stream, StreamOptions
 
 PASSED_COLUMNS = """
     transaction_id string, user_id string, timestamp timestamp, merchant string, location string, amount double,
@@ -15,38 +23,78 @@ PASSED_COLUMNS = """
 """
 
 
-def _new_ids(messages: DataFrame, forget_after: str | None) -> DataFrame:
-    """Each transaction id, in the micro-batch in which it first appears."""
+class Changes(NamedTuple):
+    """What a micro-batch does to the payments that count. All rows have the ``date`` of their payment.
+
+    ``withdrawn`` are payments of earlier batches that an earlier arrival in ``added`` has overtaken; None in the
+    usual case that there are none. ``earlier`` are the payments of earlier batches that still count.
+    """
+
+    added: DataFrame
+    withdrawn: DataFrame | None
+    earlier: DataFrame
+
+    def current(self) -> DataFrame:
+        """All payments that count after this batch."""
+        return self.earlier.unionByName(self.added)
+
+
+def _first_arrivals(messages: DataFrame, forget_after: str | None) -> DataFrame:
+    """Ids of each micro-batch, each with its ``first_arrival`` so far and whether it ``is_new`` to the stream."""
     if forget_after:
         recent = messages.select("transaction_id", "received_at").withWatermark("received_at", forget_after)
-        return recent.dropDuplicatesWithinWatermark(["transaction_id"])
+        new = recent.dropDuplicatesWithinWatermark(["transaction_id"])
+        unknown = F.lit(None).cast(messages.select(*ARRIVAL).schema)
+        return new.select("transaction_id", F.lit(True).alias("is_new"), unknown.alias("first_arrival"))
     # Unlike dropDuplicates, an aggregate merges a flood of copies before the shuffle. The clock of a streaming
     # query stands still during a batch and is restored for a replay, so it tells the batches apart.
-    stamped = messages.select("transaction_id", F.current_timestamp().alias("batch_time"))
+    stamped = messages.withColumn("batch_time", F.current_timestamp()).groupBy("transaction_id")
     is_new = F.min("batch_time") == F.max("batch_time")
-    return stamped.groupBy("transaction_id").agg(is_new.alias("is_new")).where("is_new")
+    return stamped.agg(is_new.alias("is_new"), F.min(F.struct(*ARRIVAL)).alias("first_arrival"))
 
 
 def _first_messages(batch: DataFrame) -> DataFrame:
-    """The first usable message of each id that the batch announces as new."""
-    message = F.struct(*MESSAGE_FIELDS, *ARRIVAL)
-    arrival = F.when(F.isnull("new_id"), F.struct(*ARRIVAL))
-    by_id = batch.where(is_usable()).groupBy(F.coalesce("transaction_id", "new_id"))
-    firsts = by_id.agg(F.min_by(message, arrival).alias("message"), F.count("new_id").alias("announced"))
-    return firsts.where("announced > 0").select("message.*")
+    """The messages of a batch that are the first of their id, and whether each ``overtakes`` one of another batch."""
+    arrival = F.when(F.isnull("announced_id"), F.struct(*ARRIVAL))
+    firsts = batch.where(is_usable()).groupBy(F.coalesce("transaction_id", "announced_id")).agg(
+        F.min_by(F.struct(*MESSAGE_FIELDS, *ARRIVAL), arrival).alias("message"),
+        F.max("is_new").alias("is_new"),
+        (F.min(arrival) == F.min("first_arrival")).alias("is_first"),
+    )
+    return firsts.where("is_new OR is_first").select("message.*", (~F.col("is_new")).alias("overtakes"))
 
 
-def for_each_new_payment_batch(stream: Stream, handle: BatchHandler, reject_late: bool = True) -> None:
-    """Run ``handle`` on the payments that each micro-batch brings for the first time, and quarantine what is rejected.
+def for_each_change(stream: Stream, handle: Callable[[Changes, Delivery], None], reject_late: bool = True) -> None:
+    """Count each payment by its first message: run ``handle`` on each batch's changes, and quarantine what is rejected.
 
-    Spark's own deduplication keeps an arbitrary copy from within a batch. So the state store only remembers ids
-    and announces the new ones, and the first message of each is then picked by its arrival. Batches are taken to
-    follow the order of arrival: a payment that has been passed on is not called back.
+    The state store remembers each id's earliest arrival. If a lagging partition delivers an even earlier one, the
+    payment that was passed on is looked up in the stream's log and withdrawn. So the outcome does not depend on
+    batches or their order. With ``forget_after``, the first batch to bring an id decides instead.
     """
+    log, withdrawals = stream.warehouse.activity(stream.name), stream.warehouse.activity(f"{stream.name}_withdrawn")
+
+    def apply(firsts: DataFrame, delivery: Delivery) -> None:
+        if log.has(delivery):
+            return
+        counts = {"added": F.count("*"), "overtaking": F.count_if("overtakes")}
+        firsts, counts = materialize_measured(firsts.withColumn("date", utc_date()), **counts)
+        if not counts["added"]:
+            return
+        added, withdrawn = firsts.drop("overtakes"), None
+        earlier = log.read(added.schema.toDDL())
+        if counts["overtaking"]:
+            overtaken = narrowing(firsts.where("overtakes"), "transaction_id")(earlier)
+            withdrawn = withdrawals.append(first_per_key(overtaken, ["transaction_id"], ARRIVAL), delivery)
+        if withdrawals.exists():
+            earlier = without_keys_of(earlier, withdrawals.read(), POSITION)
+        handle(Changes(added, withdrawn, earlier), delivery)
+        # The log is written last, so a batch that is replayed finds it as the failed attempt did.
+        log.append(added, delivery)
+
     messages = stream.messages(reject_late)
-    announced = _new_ids(usable(messages), stream.options.forget_after).select(F.col("transaction_id").alias("new_id"))
-    both = messages.unionByName(announced, allowMissingColumns=True)
-    stream.for_each_batch(both, stream.triage(_first_messages, handle), "update")
+    announced = _first_arrivals(usable(messages), stream.options.forget_after)
+    both = messages.unionByName(announced.withColumnRenamed("transaction_id", "announced_id"), allowMissingColumns=True)
+    stream.for_each_batch(both, stream.triage(_first_messages, apply), "update")
 
 
 def stream_deduplication(
@@ -54,6 +102,10 @@ def stream_deduplication(
 ) -> DataFrame:
     """Pass on each payment once, by its first message that is no more than a day late."""
     warehouse = Warehouse.of(spark, output)
-    passed = warehouse.plain("unique_transactions")
-    for_each_new_payment_batch(Stream("deduplication", warehouse, inputs, stream), passed.append)
+    passed = warehouse.keyed("unique_transactions")
+
+    def pass_on(changes: Changes, delivery: Delivery) -> None:
+        passed.upsert(changes.added, delivery, remove=changes.withdrawn)
+
+    for_each_change(Stream("deduplication", warehouse, inputs, stream), pass_on)
     return passed.read(PASSED_COLUMNS)

@@ -5,15 +5,16 @@ arrival, not against a watermark, which a single sender with a wrong clock could
 the stored figures, and the result does not depend on how the stream was cut into batches.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import utc_date
+from swipewatch.functions.clock import day_number, day_text, utc_date
 from swipewatch.functions.flags import is_remote, one_if
 from swipewatch.functions.rules import amount_location_rules, is_alert, is_high_amount
-from swipewatch.operators.joins import with_keys_of
+from swipewatch.operators.joins import narrowing, with_keys_of, without_keys_of
 from swipewatch.operators.rollup import Rollup
 from swipewatch.operators.stacking import stack
 from swipewatch.plans.statistics.daily import (
@@ -28,8 +29,9 @@ from swipewatch.session import side_by_side
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import materialize
+from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Output, Warehouse
-from swipewatch.streaming.deduplication import for_each_new_payment_batch
+from swipewatch.streaming.deduplication import Changes, for_each_change
 from swipewatch.streaming.runner import Stream, StreamOptions
 
 WINDOW_LENGTH, WINDOW_SLIDE = "1 hour", "15 minutes"
@@ -39,26 +41,43 @@ WINDOW_COLUMNS = """
 """
 
 
+def _apply(
+    rollup: Rollup, table: KeyedTable, keyed: Callable[[DataFrame], DataFrame], changes: Changes, delivery: Delivery
+) -> None:
+    """Bring a stored rollup of ``keyed`` payments up to date. A key spans two days at most.
+
+    A maximum cannot be taken back, so the keys of withdrawn payments are computed anew from the payments that count.
+    """
+    if changes.withdrawn is None or table.has(delivery):
+        rollup.add_to(table, keyed(changes.added), delivery)
+        return
+    stale = materialize(rollup.of(keyed(changes.withdrawn)))
+    around = changes.withdrawn.select(F.explode(F.sequence(day_number() - 1, day_number() + 1)).alias("day"))
+    nearby = changes.current().where(F.col("date").isin(around.agg(F.collect_set(day_text("day"))).first()[0]))
+    fresh = materialize(rollup.of(with_keys_of(keyed(nearby), stale, rollup.keys)))
+    others = without_keys_of(rollup.added_to(table, keyed(changes.added)), stale, rollup.keys)
+    table.upsert(others.unionByName(fresh), delivery, remove=without_keys_of(stale, fresh, rollup.keys))
+
+
 def stream_daily_metrics(
     spark: SparkSession, inputs: Inputs, output: Output = None, *, stream: StreamOptions = StreamOptions()
 ) -> DataFrame:
     """Keep the daily merchant and location tables current. Messages carry no label, so rule alerts count as fraud."""
     warehouse = Warehouse.of(spark, output)
     tables = {place: warehouse.keyed(f"{place}_metrics") for place in ("merchant", "location")}
+    is_fraud = is_alert(amount_location_rules()["score"])
 
-    def add_to_table(place: str, payments: DataFrame, delivery: Delivery) -> None:
-        rollup = place_rollup(place, is_alert(amount_location_rules()["score"]))
-        rollup.add_to(tables[place], dated(payments, place), delivery, prune_by="date")
+    def add_to_table(place: str, changes: Changes, delivery: Delivery) -> None:
+        _apply(place_rollup(place, is_fraud, sent=True), tables[place], partial(dated, key=place), changes, delivery)
 
-    def add(payments: DataFrame, delivery: Delivery) -> None:
-        payments = materialize(payments.select("timestamp", "merchant", "location", "amount"))
-        side_by_side(spark, *(partial(add_to_table, place, payments, delivery) for place in tables))
+    def add(changes: Changes, delivery: Delivery) -> None:
+        side_by_side(spark, *(partial(add_to_table, place, changes, delivery) for place in tables))
 
     def shown(place: str) -> DataFrame:
         figures = tables[place].read(f"{place} string, date string, {PLACE_MEASURES}")
         return figures.select(F.lit(place).alias("dimension"), "*").withColumnRenamed(place, "dimension_value")
 
-    for_each_new_payment_batch(Stream("daily_metrics", warehouse, inputs, stream), add)
+    for_each_change(Stream("daily_metrics", warehouse, inputs, stream), add)
     return stack([shown(place) for place in tables])
 
 
@@ -69,12 +88,12 @@ def stream_user_activity_daily(
     warehouse = Warehouse.of(spark, output)
     table = warehouse.keyed("user_activity_metrics")
 
-    def add(payments: DataFrame, delivery: Delivery) -> None:
-        payments = materialize(payments.select("user_id", "timestamp", "merchant", "location", "amount"))
-        profiles = with_keys_of(read_input(spark, inputs, "user_profiles"), payments, ["user_id"])
-        activity_rollup().add_to(table, with_habits(payments, profiles), delivery, prune_by="date")
+    def with_their_habits(payments: DataFrame) -> DataFrame:
+        profiles, of_payers = read_input(spark, inputs, "user_profiles"), narrowing(payments, "user_id")
+        return with_habits(payments, of_payers(profiles) if of_payers else profiles.limit(0))
 
-    for_each_new_payment_batch(Stream("user_activity", warehouse, inputs, stream), add)
+    add = partial(_apply, activity_rollup(sent=True), table, with_their_habits)
+    for_each_change(Stream("user_activity", warehouse, inputs, stream), add)
     return table.read(ACTIVITY_COLUMNS)
 
 
@@ -92,13 +111,13 @@ def stream_location_sliding_metrics(
             "high_amount_count": one_if(is_high_amount()),
         },
         maxima={"max_amount": F.col("amount")},
-        derived={"date": utc_date("window_start")},
     )
 
-    def add(payments: DataFrame, delivery: Delivery) -> None:
+    def windowed(payments: DataFrame) -> DataFrame:
         window = F.window("timestamp", WINDOW_LENGTH, WINDOW_SLIDE)
-        windowed = payments.where(F.isnotnull("location")).withColumn("window_start", window["start"])
-        rollup.add_to(table, windowed, delivery, prune_by="date")
+        placed = payments.where(F.isnotnull("location")).withColumn("window_start", window["start"])
+        return placed.withColumn("date", utc_date("window_start"))
 
-    for_each_new_payment_batch(Stream("location_windows", warehouse, inputs, stream), add)
+    add = partial(_apply, rollup, table, windowed)
+    for_each_change(Stream("location_windows", warehouse, inputs, stream), add)
     return table.read(WINDOW_COLUMNS)

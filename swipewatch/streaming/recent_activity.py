@@ -1,29 +1,27 @@
 """Rules over each user's trailing window, which the stream itself keeps current.
 
 A payment that arrives out of order also belongs in the windows of payments that were handled before it. So each
-batch revisits exactly the payments whose window holds one of its own.
+batch revisits exactly the payments whose window holds one that it adds or withdraws.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.features.payments import LONG_DAYS
-from swipewatch.functions.clock import DAY, MINUTE, instant
+from swipewatch.functions.clock import DAY, MINUTE, on_days, period
 from swipewatch.functions.flags import one_if
-from swipewatch.functions.money import amount_sums, cents, mean, ratio_to_mean, units
+from swipewatch.functions.money import amount_sums, mean, ratio_to_mean, rounded_amount, units
 from swipewatch.functions.rules import amount_ratio_score, decision
 from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.operators.spread_windows import with_time_windows
+from swipewatch.operators.stacking import stack
 from swipewatch.operators.time_windows import TimeWindow
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.schemas import HISTORY_KEY, IDENTITY, USER
 from swipewatch.sources.scratch import materialize, materialize_measured
-from swipewatch.sources.tables import Table
 from swipewatch.sources.warehouse import Output, Warehouse
-from swipewatch.streaming.deduplication import for_each_new_payment_batch
+from swipewatch.streaming.deduplication import Changes, for_each_change
 from swipewatch.streaming.runner import Stream, StreamOptions
 
 VELOCITY_WINDOW = 10 * MINUTE
@@ -37,46 +35,37 @@ SCORE_COLUMNS = """
 """
 
 
-def _activity(payments: DataFrame, batch: Column) -> DataFrame:
-    return payments.select(*IDENTITY, units(cents()).alias("amount"), batch.alias("batch"))
-
+def _activity(payments: DataFrame, origin: str) -> DataFrame:
+    return payments.select(*IDENTITY, rounded_amount().cast("double").alias("amount"), F.lit(origin).alias("origin"))
 
-@dataclass(frozen=True)
-class RecentActivity:
-    """The streamed payments in ``log``, pooled with an optional stored ``history``, under windows of ``width``."""
 
-    log: Table
-    width: int
-    history: DataFrame | None = None
+def changed_windows(changes: Changes, width: int, history: DataFrame | None = None) -> DataFrame:
+    """The streamed payments whose window of ``width`` a batch has changed. They are pooled with ``history``, if any.
 
-    def add(self, payments: DataFrame, delivery: Delivery) -> DataFrame | None:
-        """Log a batch, and return the streamed payments whose window it has changed; None if it was empty.
+    Their windows are described by ``payments``, ``amount_cents`` and ``amount_count``. Only the days within reach
+    of the batch's own are read, however far apart those lie.
+    """
+    at, origin = F.unix_micros("timestamp"), F.col("origin")
+    moved = _activity(changes.added, "added")
+    if changes.withdrawn is not None:
+        moved = moved.unionByName(_activity(changes.withdrawn, "withdrawn"))
+    by_user = moved.groupBy(*USER).agg((F.min(at) - width).alias("start"), (F.max(at) + width).alias("end"))
+    reach, measured = materialize_measured(by_user, bytes=byte_size([*USER, "start", "end"]))
+    # The calendar bounds this list, however many messages there are.
+    spans = moved.select(period(at - width, DAY), period(at + width, DAY)).distinct().collect()
+    is_near = on_days(day for first, last in spans for day in range(first, last + 1))
 
-        Their windows are described by ``payments``, ``amount_cents`` and ``amount_count``.
-        """
-        batch = F.lit(f"{delivery.source}/{delivery.number}")
-        is_new, at = F.col("batch") == batch, F.unix_micros("timestamp")
-        by_user = self.log.append(_activity(payments, batch), delivery).groupBy(*USER)
-        reach, overall = materialize_measured(
-            by_user.agg((F.min(at) - self.width).alias("start"), (F.max(at) + self.width).alias("end")),
-            start=F.min("start"),
-            end=F.max("end"),
-            bytes=byte_size([*USER, "start", "end"]),
-        )
-        if overall["start"] is None:
-            return None
+    def within_reach(rows: DataFrame, name: str) -> DataFrame:
+        of_users = join_smaller(rows.where(is_near), reach, USER, "inner", size=measured["bytes"])
+        return _activity(of_users.where(at.between(F.col("start"), F.col("end"))), name)
 
-        def within_reach(rows: DataFrame) -> DataFrame:
-            pruned = rows.where(F.col("timestamp").between(instant(overall["start"]), instant(overall["end"])))
-            of_users = join_smaller(pruned, reach, USER, "inner", size=overall["bytes"])
-            return of_users.where(at.between(F.col("start"), F.col("end"))).select(*rows.columns)
-
-        pool = within_reach(self.log.read())
-        if self.history is not None:
-            stored = within_reach(_activity(self.history, F.lit(None)))
-            pool = materialize(pool.unionByName(stored.join(pool, list(HISTORY_KEY), "left_anti")))
-        window = TimeWindow(self.width, sums={"payments": F.lit(1), "new_payments": one_if(is_new), **amount_sums()})
-        return with_time_windows(pool, USER, [window]).where("batch IS NOT NULL AND new_payments > 0")
+    pool, counts = moved.unionByName(within_reach(changes.earlier, "earlier")), origin != "withdrawn"
+    if history is not None:
+        stored = within_reach(history, "stored").join(pool.where(counts), list(HISTORY_KEY), "left_anti")
+        pool = materialize(pool.unionByName(stored))
+    sums = {name: F.when(counts, value) for name, value in {"payments": F.lit(1), **amount_sums(sent=True)}.items()}
+    window = TimeWindow(width, sums=sums | {"moves": one_if(origin.isin("added", "withdrawn"))})
+    return with_time_windows(pool, USER, [window]).where(origin.isin("added", "earlier") & (F.col("moves") > 0))
 
 
 def stream_velocity_alerts(
@@ -85,16 +74,19 @@ def stream_velocity_alerts(
     """Alert live on each payment that is at least the user's fifth within ten minutes."""
     warehouse = Warehouse.of(spark, output)
     alerts = warehouse.keyed("velocity_alerts")
-    activity = RecentActivity(warehouse.plain("activity/velocity"), VELOCITY_WINDOW)
-
-    def alert(payments: DataFrame, delivery: Delivery) -> None:
-        windows = activity.add(payments, delivery)
-        if windows is not None:
-            recent_amount = F.when(F.col("amount_count") > 0, units("amount_cents")).alias("recent_amount")
-            busy = windows.where(F.col("payments") >= VELOCITY_LIMIT)
-            alerts.upsert(busy.select(*IDENTITY, F.col("payments").alias("recent_count"), recent_amount), delivery)
 
-    for_each_new_payment_batch(Stream("velocity_alerts", warehouse, inputs, stream), alert)
+    def alert(changes: Changes, delivery: Delivery) -> None:
+        windows, calmed = changed_windows(changes, VELOCITY_WINDOW), None
+        is_busy = F.col("payments") >= VELOCITY_LIMIT
+        if changes.withdrawn is not None:
+            windows = materialize(windows)
+            revisited = stack([rows.select("transaction_id") for rows in (windows, changes.withdrawn)]).distinct()
+            calmed = revisited.join(windows.where(is_busy), "transaction_id", "left_anti")
+        recent_amount = F.when(F.col("amount_count") > 0, units("amount_cents")).alias("recent_amount")
+        busy = windows.where(is_busy).select(*IDENTITY, F.col("payments").alias("recent_count"), recent_amount)
+        alerts.upsert(busy, delivery, remove=calmed)
+
+    for_each_change(Stream("velocity_alerts", warehouse, inputs, stream), alert)
     return alerts.read(VELOCITY_COLUMNS)
 
 
@@ -116,12 +108,9 @@ def stream_trailing_rule_scores(
     """Score arriving payments, however late, against the true trailing 30-day mean of history and stream together."""
     warehouse, history = Warehouse.of(spark, output), read_input(spark, inputs, "transactions_by_user")
     scores = warehouse.keyed("trailing_scores")
-    activity = RecentActivity(warehouse.plain("activity/trailing_scores"), LONG_DAYS * DAY, history)
 
-    def rescore(payments: DataFrame, delivery: Delivery) -> None:
-        windows = activity.add(payments, delivery)
-        if windows is not None:
-            scores.upsert(_trailing_scores(windows), delivery)
+    def rescore(changes: Changes, delivery: Delivery) -> None:
+        scores.upsert(_trailing_scores(changed_windows(changes, LONG_DAYS * DAY, history)), delivery)
 
-    for_each_new_payment_batch(Stream("trailing_scores", warehouse, inputs, stream), rescore, reject_late=False)
+    for_each_change(Stream("trailing_scores", warehouse, inputs, stream), rescore, reject_late=False)
     return scores.read(SCORE_COLUMNS)

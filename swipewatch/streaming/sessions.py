@@ -5,18 +5,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import MINUTE, instant
+from swipewatch.functions.clock import MINUTE, utc_date
 from swipewatch.functions.flags import is_remote
 from swipewatch.functions.money import cents, units
-from swipewatch.operators.joins import with_keys_of
+from swipewatch.operators.joins import narrowing, with_keys_of, without_keys_of
 from swipewatch.operators.sessions import spans, with_run_start
+from swipewatch.operators.stacking import stack
 from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.schemas import USER
 from swipewatch.sources.scratch import materialize, materialize_measured
 from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Output, Warehouse
-from swipewatch.streaming.deduplication import for_each_new_payment_batch
+from swipewatch.streaming.deduplication import Changes, for_each_change
 from swipewatch.streaming.runner import Stream, StreamOptions
 
 SESSION_GAP = 30 * MINUTE
@@ -30,29 +31,38 @@ _ADDED_UP = ("transaction_count", "card_not_present_count", "amount_cents")
 def _sessions(stretches: DataFrame) -> DataFrame:
     runs = with_run_start(stretches, USER, SESSION_GAP).groupBy(*USER, F.col("run_start").alias("first_time"))
     merged = runs.agg(F.max("last_time").alias("last_time"), *(F.sum(name).alias(name) for name in _ADDED_UP))
-    return merged.withColumn("total_amount", units("amount_cents"))
+    return merged.withColumns({"total_amount": units("amount_cents"), "date": utc_date("last_time")})
 
 
-def extend_sessions(table: KeyedTable, payments: DataFrame, delivery: Delivery) -> None:
-    """Add new payments to the stored sessions.
+def _stretches(payments: DataFrame) -> DataFrame:
+    totals = (F.count("*"), F.count_if(is_remote()), F.sum(cents(sent=True)))
+    return spans(payments, USER, SESSION_GAP, *(total.alias(name) for total, name in zip(totals, _ADDED_UP)))
 
-    A payment may prolong a session at either end or join two. Sessions that no longer start where they did are
-    removed in the same write. Spark's session windows would only emit a session once it is closed.
+
+def update_sessions(table: KeyedTable, changes: Changes, delivery: Delivery) -> None:
+    """Apply a batch to the stored sessions.
+
+    A payment may prolong a session at either end or join two. Sessions that no longer span what they did are
+    removed in the same write. Spark's session windows would only emit a session once it is closed. A withdrawn
+    payment may split a session, so the sessions of its user are formed anew.
     """
     if table.has(delivery):
         return
-    totals = (F.count("*"), F.count_if(is_remote()), F.sum(cents()))
-    arrived = spans(payments, USER, SESSION_GAP, *(total.alias(name) for total, name in zip(totals, _ADDED_UP)))
     if not table.exists():
-        table.upsert(_sessions(arrived), delivery)
+        table.upsert(_sessions(_stretches(changes.added)), delivery)
         return
-    arrived, batch = materialize_measured(arrived, start=F.min(F.unix_micros("first_time")))
-    if batch["start"] is not None:
-        # A session's end only moves forward and a removal has none, so this cannot hide a key's latest version.
-        is_in_reach = F.isnull("last_time") | (F.col("last_time") >= instant(batch["start"] - SESSION_GAP))
-        stored = materialize(table.read_keys(lambda versions: with_keys_of(versions.where(is_in_reach), arrived, USER)))
-        merged = _sessions(stored.unionByName(arrived, allowMissingColumns=True))
-        table.upsert(merged, delivery, remove=stored.join(merged, table.key, "left_anti"))
+    reach = utc_date(F.timestamp_micros(F.min(F.unix_micros("first_time")) - SESSION_GAP))
+    arrived, batch = materialize_measured(_stretches(changes.added), reach=reach)
+    is_in_reach = F.col("date") >= batch["reach"]
+    stored = materialize(table.read_keys(lambda versions: with_keys_of(versions.where(is_in_reach), arrived, USER)))
+    stretches = stack([stored, arrived])
+    if changes.withdrawn is not None:
+        of_losers = narrowing(changes.withdrawn, "user_id")
+        of_others = partial(without_keys_of, batch=changes.withdrawn.select(*USER).distinct(), keys=USER)
+        stretches = stack([of_others(stretches), _stretches(of_losers(changes.current()))])
+        stored = stack([of_others(stored), table.read_keys(of_losers)])
+    merged = _sessions(stretches)
+    table.upsert(merged, delivery, remove=stored.join(merged, table.key, "left_anti"))
 
 
 def stream_spending_sessions(
@@ -61,5 +71,5 @@ def stream_spending_sessions(
     """Group each user's arriving payments into sessions that end after thirty quiet minutes; open ones included."""
     warehouse = Warehouse.of(spark, output)
     table = warehouse.keyed("spending_sessions")
-    for_each_new_payment_batch(Stream("spending_sessions", warehouse, inputs, stream), partial(extend_sessions, table))
+    for_each_change(Stream("spending_sessions", warehouse, inputs, stream), partial(update_sessions, table))
     return table.read(SESSION_COLUMNS)
