@@ -59,16 +59,16 @@ class HotKeys:
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Deal each hot key's rows out over several salts. The salt is a hash of the row, so retries agree on it."""
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._salt_count()))
+        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self.salt_count()))
 
     def once_per_salt(self, table: DataFrame) -> DataFrame:
         """The other side of a :meth:`salted` join. Only the rows of hot keys are repeated."""
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self.salt_count() - 1)))
 
     def _is_among(self, hashes: Iterable[int]) -> Column:
         return F.expr(f"{_hash_sql(self.keys)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
-    def _salt_count(self) -> Column:
+    def salt_count(self) -> Column:
         """Salts in proportion to the key's size. Rounding up to powers of two keeps the expression short."""
         hashes_by_count = defaultdict(list)
         for key_hash, rows in self.row_counts.items():

@@ -10,7 +10,10 @@ edges fall into the row's own piece, and any other piece lies in it by whole day
     day d     #########|eeeeR....|.........        R  the row
 
 A row's aggregate is therefore the ordinary window within its piece, combined with what is carried in from the
-summaries. No row is copied, and the result is exact. Windows shorter than a day use a shorter cycle.
+summaries. No row is copied, and the result is exact.
+
+A window shorter than a day needs a shorter cycle, and would leave too many summaries. For it the key is first cut
+into stretches of a few windows after all, which copies few rows. Only a stretch that holds a burst is cut further.
 """
 
 import math
@@ -40,7 +43,9 @@ from swipewatch.operators.time_windows import (
 from swipewatch.session import shuffle_partitions, side_by_side
 from swipewatch.sources.scratch import materialize
 
-_CYCLE, _PHASE, _ROW, _CARRIED = "_cycle", "_phase", "_row", "_carried"
+WINDOWS_PER_STRETCH = 16
+
+_CYCLE, _PHASE, _ROW, _CARRIED, _STRETCH = "_cycle", "_phase", "_row", "_carried", "_stretch"
 
 
 def with_time_windows(
@@ -60,7 +65,20 @@ def with_time_windows(
     ordinary = whole_key_windows(rows.where(~hot.is_hot()).repartition(*keys), keys, windows, ties, {})
     if not hot.found:
         return ordinary
-    return ordinary.unionByName(hot_key_windows(materialize(rows.where(hot.is_hot())), hot, windows, ties, {}))
+    of_hot_keys = rows.where(hot.is_hot())
+    if _STRETCH not in keys and all(window.back is not None and window.length < DAY for window in windows):
+        return ordinary.unionByName(_windows_by_stretch(of_hot_keys, keys, windows, ties))
+    return ordinary.unionByName(hot_key_windows(materialize(of_hot_keys), hot, windows, ties, {}))
+
+
+def _windows_by_stretch(rows: DataFrame, keys: Sequence[str], windows: Sequence[TimeWindow], ties: str) -> DataFrame:
+    """Make each stretch of a hot key a key of its own, with copies of the rows that its windows reach outside it."""
+    back, ahead = max(window.back for window in windows), max(window.ahead for window in windows)
+    at, length = F.unix_micros("timestamp"), WINDOWS_PER_STRETCH * max(back + ahead, 1)
+    seen_from = F.sequence(period(at - ahead, length), period(at + back, length))
+    stretched = materialize(rows.withColumn(_STRETCH, F.explode(seen_from)))
+    found = with_time_windows(stretched, [*keys, _STRETCH], windows, ties=ties)
+    return found.where(F.col(_STRETCH) == period(at, length)).drop(_STRETCH)
 
 
 def hot_key_windows(

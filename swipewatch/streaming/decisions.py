@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import SECOND, micros_between
-from swipewatch.sources.manifest import Delivery
+from swipewatch.operators.skew import HotKeys, find_hot_keys
+from swipewatch.sources.inputs import read_input
+from swipewatch.sources.manifest import Delivery, Manifest
 from swipewatch.sources.scratch import materialize
 from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.topics import file_stream
@@ -15,7 +17,7 @@ from swipewatch.streaming.runner import Stream, StreamOptions
 
 # Spark would add INTERVAL 168 HOURS as seven days of the session's time zone, which may change its clocks.
 DECISION_WINDOW = "make_interval(0, 0, 0, 0, 168)"
-# One payment's decisions are spread over this many join keys, and its alerts wait under each of them.
+# One payment's decisions are spread over at least this many join keys, and its alerts wait under each of them.
 JOIN_SALTS = 4
 MATCH_COLUMNS = """
     alert_id string, transaction_id string, decision_id bigint, decided_at timestamp, is_confirmed_fraud boolean,
@@ -23,21 +25,25 @@ MATCH_COLUMNS = """
 """
 
 
-def timely_decisions(alerts: DataFrame, decisions: DataFrame, forget_after: str | None = None) -> DataFrame:
+def timely_decisions(
+    alerts: DataFrame, decisions: DataFrame, hot: HotKeys, forget_after: str | None = None
+) -> DataFrame:
     """Each alert with each decision on its payment in the following seven days. Either side may arrive first."""
+    salts = JOIN_SALTS * hot.salt_count()
     alerts = alerts.where(F.isnotnull("timestamp")).select(
-        "alert_id", "transaction_id", "timestamp", F.explode(F.lit(list(range(JOIN_SALTS)))).alias("salt")
+        "alert_id", "transaction_id", "timestamp", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
     )
     decisions = decisions.select(
         "decision_id",
         "decided_at",
         "is_confirmed_fraud",
         F.col("transaction_id").alias("subject"),
-        F.pmod(F.hash("decision_id"), F.lit(JOIN_SALTS)).alias("own_salt"),
+        F.pmod(F.hash("decision_id"), salts).alias("own_salt"),
     )
     if forget_after:
         alerts = alerts.withWatermark("timestamp", forget_after)
         decisions = decisions.withWatermark("decided_at", forget_after)
+    decisions = decisions.dropDuplicates(["decision_id", "decided_at"])
     in_time = f"decided_at >= timestamp AND decided_at <= timestamp + {DECISION_WINDOW}"
     return alerts.join(decisions, F.expr(f"transaction_id = subject AND salt = own_salt AND {in_time}")).select(
         "alert_id",
@@ -49,9 +55,19 @@ def timely_decisions(alerts: DataFrame, decisions: DataFrame, forget_after: str
     )
 
 
+def _hot_payments(stream: Stream) -> HotKeys:
+    """The payments with very many decisions. The join's state depends on them, so they are measured only once."""
+    record = Manifest(stream.spark, f"{stream.checkpoint}/hot_payments")
+    if not record.read():
+        backlog = read_input(stream.spark, stream.inputs, "review_decisions").select("transaction_id", "decision_id")
+        hot = find_hot_keys(backlog.distinct(), ["transaction_id"])
+        record.set(row_counts=list(hot.row_counts.items()), piece_rows=hot.piece_rows)
+    return HotKeys(("transaction_id",), dict(record.read()["row_counts"]), record.read()["piece_rows"])
+
+
 def _store_matches(table: KeyedTable, batch: DataFrame, delivery: Delivery) -> None:
     """An alert stands in the table without a decision from its arrival until its first match replaces that row."""
-    batch = materialize(batch.distinct(), table.spark)
+    batch = materialize(batch, table.spark)
     matches, arrived = batch.where(F.isnotnull("decision_id")), batch.where(F.isnull("decision_id"))
     matched = matches.select("alert_id").distinct()
     waiting = arrived.join(matched, "alert_id", "left_anti")
@@ -64,10 +80,10 @@ def stream_alert_decision_join(
 ) -> DataFrame:
     """Show which alerts got a decision within seven days and how long it took, and which are still without one."""
     warehouse = Warehouse.of(spark, output)
-    table = warehouse.keyed("alert_decisions")
+    table, job = warehouse.keyed("alert_decisions"), Stream("alert_decisions", warehouse, inputs, stream)
     alerts = file_stream(spark, inputs, "fraud_alerts", stream.batch_limit)
     decisions = file_stream(spark, inputs, "review_decisions", stream.batch_limit)
-    matches = timely_decisions(alerts, decisions, stream.forget_after)
+    matches = timely_decisions(alerts, decisions, _hot_payments(job), stream.forget_after)
     both = matches.unionByName(alerts.select("alert_id", "transaction_id"), allowMissingColumns=True)
-    Stream("alert_decisions", warehouse, inputs, stream).for_each_batch(both, partial(_store_matches, table))
+    job.for_each_batch(both, partial(_store_matches, table))
     return table.read(MATCH_COLUMNS)

@@ -1,6 +1,7 @@
 """Time windows equal a look at every pair of rows, whether a key is in one task or spread over many."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
@@ -11,7 +12,7 @@ from swipewatch.operators.skew import PIECE_ROWS_SETTING
 from swipewatch.operators.spread_windows import with_time_windows
 from swipewatch.operators.time_windows import TimeWindow
 from swipewatch.session import literal_rows
-from tests.support import assert_same_rows, at, settings
+from tests.support import assert_same_rows, at, plan_of, settings
 
 COLUMNS = "owner string, transaction_id string, timestamp timestamp, value bigint, shop string"
 SHAPES = {
@@ -68,6 +69,16 @@ def test_windows_equal_brute_force(spark, shape, piece_rows):
     assert_same_rows(found.drop("owner", "timestamp", "value", "shop"), _brute_force(events, **shape))
 
 
+def test_under_a_short_window_no_step_gathers_a_steadily_busy_key(spark):
+    every_minute = F.timestamp_micros(F.col("id") * MINUTE).alias("timestamp")
+    rows = spark.range(20_000).select(F.lit("busy").alias("owner"), F.col("id").alias("transaction_id"), every_minute)
+    with settings(spark, {PIECE_ROWS_SETTING: "1000"}):
+        found = with_time_windows(rows, ["owner"], [TimeWindow(10 * MINUTE, sums={"rows": F.lit(1)})])
+    partitions = re.findall(r"windowspecdefinition\((.*?) ASC", plan_of(found))
+    assert partitions and all("_stretch" in partition for partition in partitions)
+    assert found.count() == 20_000 and found.where("rows != least(transaction_id + 1, 11)").isEmpty()
+
+
 def test_distinct_counts_need_a_limited_window():
     with pytest.raises(ValueError, match="limited length"):
         TimeWindow(back=None, distinct={"shops": "shop"})
