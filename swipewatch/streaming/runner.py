@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipewatch.session import side_by_side
 from swipewatch.sources import files
@@ -112,15 +112,16 @@ class Stream:
             raw = after_first_start(raw, source, Table(self.spark, f"{self.checkpoint}/start_offsets"))
         return decode(raw, reject_late)
 
-    def start(self, writer: DataStreamWriter) -> None:
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a writer from this stream's checkpoint, and wait for it to end unless told otherwise."""
         pace = {"processingTime": self.options.interval} if self.options.interval else {"availableNow": True}
         with _state_defaults(self.spark):
             query = writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
         if self.options.wait:
             query.awaitTermination()
+        return query
 
-    def for_each_batch(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> None:
+    def for_each_batch(self, rows: DataFrame, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Run ``handle`` on every micro-batch. A batch that is replayed after a failure has the same delivery."""
 
         def deliver(batch: DataFrame, number: int) -> None:
@@ -128,11 +129,11 @@ class Stream:
             with scratch_scope(self.spark):
                 handle(batch, Delivery(query_id, number))
 
-        self.start(rows.writeStream.outputMode(output_mode).foreachBatch(deliver))
+        return self.start(rows.writeStream.outputMode(output_mode).foreachBatch(deliver))
 
-    def for_each_message_batch(self, handle: BatchHandler) -> None:
+    def for_each_message_batch(self, handle: BatchHandler) -> StreamingQuery:
         """Run ``handle`` on the usable messages of every micro-batch that has any, and quarantine the others."""
-        self.for_each_batch(self.messages(), self.triage(usable, handle))
+        return self.for_each_batch(self.messages(), self.triage(usable, handle))
 
     def triage(self, accept: Callable[[DataFrame], DataFrame], handle: BatchHandler) -> BatchHandler:
         """A handler of decoded batches that quarantines the rejected messages and passes on what ``accept`` picks."""

@@ -3,17 +3,29 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame
 
 from swipewatch import jobs
 from swipewatch.features.columns import NUMERIC_INPUTS
 from swipewatch.plans.ingestion.decoding import read_messages
+from swipewatch.scoring.context import CurrentSummary
 from swipewatch.scoring.live import LiveFeatures
-from swipewatch.sources.inputs import read_history_and_profiles
 from swipewatch.sources.manifest import Delivery
-from swipewatch.sources.tables import Table
+from swipewatch.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, at, column, deliver, expected, message, payment, rows_of, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    deliver,
+    expected,
+    message,
+    payment,
+    plan_of,
+    rows_of,
+    write_inputs,
+)
 
 
 def _unique_payments() -> list[dict]:
@@ -35,7 +47,7 @@ def test_live_features_equal_training_features_with_and_without_the_archive(spar
     returning = payment("long ago", at(days=-900), user_id="back"), payment("again", at(days=70), user_id="back")
     known = [*moved(payments[:200], -700), *payments[200:300], returning[0]]
     inputs = write_inputs(tmp_path / "in", transactions_by_user=known, user_profiles=profiles)
-    live = LiveFeatures(*read_history_and_profiles(spark, inputs), Table(spark, str(tmp_path / "arrivals")))
+    live = LiveFeatures(Warehouse(spark, tmp_path / "out"), inputs, "stream")
 
     batches = [
         [*moved(payments[300:340], 30), returning[1]],
@@ -52,6 +64,58 @@ def test_live_features_equal_training_features_with_and_without_the_archive(spar
         assert_same_rows(served, [row for row in trained if row["transaction_id"] in arriving])
 
 
+def test_the_archive_outlives_restarts_and_follows_returning_ids_and_other_writers(spark, tmp_path):
+    old = [payment("returns", at(days=-400), "10.00"), payment("stays", at(days=-400), "7.00", user_id="bo")]
+    inputs, warehouse = write_inputs(tmp_path / "in", transactions_by_user=old), Warehouse(spark, tmp_path / "out")
+
+    def after_a_restart(number: int, row: dict) -> tuple:
+        batch = _frame(spark, tmp_path / f"batch{number}", [row])
+        served = LiveFeatures(warehouse, inputs, "stream").of_batch(batch, Delivery("stream", number)).first()
+        return served.user_merchant_txn_count, served.user_merchant_avg_amount
+
+    assert after_a_restart(0, payment("returns", at(), "500.00")) == (1, 500.0)
+    archived = set((tmp_path / "out/archive").rglob("*.parquet"))
+    assert after_a_restart(1, payment("new", at(days=1), "9.00", user_id="bo")) == (2, 8.0)
+    assert set((tmp_path / "out/archive").rglob("*.parquet")) == archived
+    deliver(inputs, "transactions_by_user", [payment("found", at(days=-300), "2.00", user_id="bo")])
+    assert after_a_restart(2, payment("newer", at(days=2), "2.00", user_id="bo")) == (4, 5.0)
+
+
+@pytest.mark.parametrize("job, stream", [(jobs.stream_scoring_log, "scoring_log"), (jobs.prediction_job, "prediction")])
+def test_a_model_that_takes_over_sees_what_the_rules_scored(spark, tmp_path, job, stream):
+    topic = [message(day, payment(f"by rules {day}", at(days=day))) for day in range(3)]
+    inputs, warehouse = write_inputs(tmp_path / "in", raw_transactions=topic), Warehouse(spark, tmp_path / "out")
+    job(spark, inputs, warehouse)
+    batch = _frame(spark, tmp_path / "batch", [payment("by model", at(days=3))])
+    served = LiveFeatures(warehouse, inputs, stream).of_batch(batch, Delivery("model"))
+    assert served.first().transactions_last_30days == 4
+
+
+def test_the_rules_context_follows_added_files_and_pushes_its_users_into_the_scan(spark, tmp_path):
+    inputs = write_inputs(tmp_path / "in", transactions_by_user=[payment("old", at(), "100.00")])
+    batch = _frame(spark, tmp_path / "batch", [payment(user, at(days=9), user_id=user) for user in ("ann", "b'\\")])
+    summary = CurrentSummary(spark, inputs)
+
+    def means() -> list[float]:
+        return sorted(column(summary.for_batch(batch).enrich(batch), "avg_amount_last_30days").values())
+
+    assert means() == means() == [0.0, 100.0]
+    assert "PushedFilters: [In(user_id" in plan_of(summary.for_batch(batch).pairs)
+    deliver(inputs, "transactions_by_user", [payment("first", at(days=1), "30.00", user_id="b'\\")])
+    assert means() == [30.0, 100.0]
+
+
+def test_very_large_amounts_keep_their_value(spark, tmp_path):
+    amounts = {"large": 2e10, "huge": 2e13, "absurd": 3e20}
+    rows = [payment(name, at(hours=hour)) | {"amount": amounts[name]} for hour, name in enumerate(amounts)]
+    inputs = write_inputs(tmp_path, raw_transactions=[message(offset, row) for offset, row in enumerate(rows)])
+    served = jobs.serving_features(spark, inputs).toArrow()
+    assert column(served, "amount") == amounts and column(served, "total_amount_last_7days")["huge"] == 2.002e13
+    assert_same_rows(served, expected("serving_features", inputs))
+    assert set(column(jobs.stream_trailing_rule_scores(spark, inputs), "fraud_probability").values()) == {0.4}
+    assert jobs.stream_user_activity_daily(spark, inputs).first().total_amount == pytest.approx(3.0000002002e20, 1e-15)
+
+
 def test_the_parity_report_names_the_inputs_that_a_differing_copy_shifts(spark, tmp_path):
     history = [*_unique_payments(), payment("first", at(), user_id="eve"), payment("second", at(days=1), user_id="eve")]
     by_time = [row | {"date_bucket": "any"} for row in history[100:]]
