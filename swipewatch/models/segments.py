@@ -1,5 +1,6 @@
 """Spending segments learned from how often, how much and how remotely users pay."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -13,6 +14,8 @@ from swipewatch.functions.money import cents, mean
 from swipewatch.models.splits import SEED
 from swipewatch.sources import files
 
+log = logging.getLogger(__name__)
+
 SEGMENTS = 6
 COORDINATES = ("log_count", "log_amount", "card_not_present_ratio")
 MAX_STARTS = 5
@@ -53,6 +56,8 @@ class SegmentModel:
             centres = [centre.tolist() for centre in clusters.clusterCenters()]
             if all(clusters.summary.clusterSizes[: len(centres)]):
                 break
+        else:
+            log.warning("each of %d starts left a segment empty; keeping the last", MAX_STARTS)
         return cls(scaling, sorted(centres, key=lambda centre: centre[COORDINATES.index("log_amount")]))
 
     @classmethod

@@ -1,19 +1,24 @@
 """Building and refreshing the table that the classifier is trained on."""
 
+import json
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.features.columns import FEATURE_COLUMNS
+from swipewatch.features.columns import FEATURE_COLUMNS, NUMERIC_INPUTS
 from swipewatch.features.payments import training_features
 from swipewatch.operators.joins import byte_size, join_smaller
 from swipewatch.operators.picks import changed_rows
 from swipewatch.plans.ingestion.amendments import amended, record_amendments
 from swipewatch.session import side_by_side
+from swipewatch.sources.changes import snapshot
+from swipewatch.sources.connectors import Connector
 from swipewatch.sources.inputs import Inputs, maintained_table, read_history_and_profiles, read_input
+from swipewatch.sources.manifest import Manifest
 from swipewatch.sources.schemas import HISTORY_KEY, USER
 from swipewatch.sources.scratch import materialize, materialize_measured
-from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Output, Warehouse
 
 STORE_COLUMNS = (*FEATURE_COLUMNS, "is_flagged_fraud")
@@ -25,24 +30,52 @@ def history_features(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return training_features(history, profiles)
 
 
-def ensure_feature_store(warehouse: Warehouse, inputs: Inputs) -> KeyedTable:
-    """The feature store, built from the inputs first if there is none yet."""
-    store = warehouse.keyed("feature_store")
-    if not store.exists():
-        store.upsert(history_features(warehouse.spark, inputs))
-    return store
+def _sources_digest(spark: SparkSession, inputs: Inputs) -> str | None:
+    snapshots = [snapshot(spark, inputs, table) for table in ("transactions_by_user", "user_profiles")]
+    return None if None in snapshots else sha256(json.dumps(snapshots, sort_keys=True).encode()).hexdigest()
+
+
+def _provenance(warehouse: Warehouse) -> Manifest:
+    return Manifest(warehouse.spark, warehouse.checkpoint_dir("feature_store"))
+
+
+def ensure_feature_store(warehouse: Warehouse, inputs: Inputs) -> bool:
+    """Build the feature store if there is none, or if it was built from other inputs; say whether that was needed.
+
+    An external store does not tell whether it has changed, so the features of one are always built anew.
+    """
+    store, provenance = warehouse.keyed("feature_store"), _provenance(warehouse)
+    sources = _sources_digest(warehouse.spark, inputs)
+    if store.exists() and sources and provenance.read().get("sources", sources) == sources:
+        return False
+    store.replace(history_features(warehouse.spark, inputs))
+    provenance.set(sources=sources)
+    return True
 
 
 def stored_features(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     """The rows of the feature store in the folder ``inputs`` if it has one, else of :func:`ensure_feature_store`."""
-    store = maintained_table(warehouse.spark, inputs, "feature_store") or ensure_feature_store(warehouse, inputs)
-    return store.read()
+    if given := maintained_table(warehouse.spark, inputs, "feature_store"):
+        return given.read()
+    ensure_feature_store(warehouse, inputs)
+    return warehouse.keyed("feature_store").read()
+
+
+def external_features(spark: SparkSession, table: Connector) -> DataFrame:
+    """A feature table that another tool wrote, with its values as they are. A missing column is an error."""
+    rows = table.for_table("feature_store").read(spark)
+    if missing := [name for name in STORE_COLUMNS if name not in rows.columns]:
+        raise ValueError(f"the feature table lacks the columns: {', '.join(missing)}")
+    kinds = dict.fromkeys(NUMERIC_INPUTS, "double") | dict.fromkeys(("card_present", "is_flagged_fraud"), "boolean")
+    return rows.select(*STORE_COLUMNS).withColumns({name: F.col(name).cast(kind) for name, kind in kinds.items()})
 
 
 def feature_store_job(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Build and store the training table of calendar, trailing 7- and 30-day, user-merchant and profile features."""
-    store = Warehouse.of(spark, output).keyed("feature_store")
+    warehouse, sources = Warehouse.of(spark, output), _sources_digest(spark, inputs)
+    store = warehouse.keyed("feature_store")
     store.upsert(history_features(spark, inputs))
+    _provenance(warehouse).set(sources=sources)
     return store.read().select(*STORE_COLUMNS)
 
 
@@ -53,12 +86,13 @@ def feature_store_refresh(spark: SparkSession, inputs: Inputs, output: Output =
     So only users with messages are recomputed, and only rows that come out differently are written.
     """
     warehouse = Warehouse.of(spark, output)
-    store, (messages, amendments) = side_by_side(
+    rebuilt, (messages, amendments) = side_by_side(
         spark,
         lambda: ensure_feature_store(warehouse, inputs),
         lambda: record_amendments(warehouse, inputs, "feature_store"),
     )
-    users, measured = materialize_measured(messages.select(*USER).distinct(), size=byte_size(USER))
+    store, pending = warehouse.keyed("feature_store"), amendments if rebuilt else messages
+    users, measured = materialize_measured(pending.select(*USER).distinct(), size=byte_size(USER))
     of_users = partial(join_smaller, table=users, keys=USER, how="left_semi", size=measured["size"])
     merged = materialize(amended(of_users(read_input(spark, inputs, "transactions_by_user")), of_users(amendments)))
     recomputed = training_features(merged, read_input(spark, inputs, "user_profiles"))

@@ -14,9 +14,9 @@ from swipewatch.sources.scratch import materialize
 def review_worklist(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Rank the payments that still await a decision by the money at stake: their score times their amount.
 
-    The queue itself is ordered by time, so a large old item can wait behind many small new ones. A payment that is
-    queued more than once counts by its latest row. Refunds and unknown values put nothing at stake, and of equal
-    items the older comes first.
+    The queue itself is ordered by time, so a large old item can wait behind many small new ones. A payment is done
+    once it has a decision or any reviewed row; otherwise it counts by its latest row. Refunds and unknown values put
+    nothing at stake, and of equal items the older comes first.
     """
     queue, decisions = read_input(spark, inputs, "flagged_transactions"), read_input(spark, inputs, "review_decisions")
     shown = [*IDENTITY, "merchant", "amount", "fraud_score"]

@@ -1,12 +1,15 @@
 """All-time user-merchant statistics, maintained load by load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.features.pairs import pair_rollup
-from swipewatch.functions.clock import instant, utc_month
+from swipewatch.functions.clock import utc_month
+from swipewatch.sources import files
 from swipewatch.sources.inputs import Inputs, read_input
 from swipewatch.sources.manifest import Delivery
+from swipewatch.sources.schemas import HISTORY_KEY
+from swipewatch.sources.scratch import scratch_path
 from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Output, Warehouse
 
@@ -14,22 +17,31 @@ PAIR_COLUMNS = """
     user_id string, merchant string, user_merchant_txn_count bigint, user_merchant_avg_amount double,
     user_merchant_max_amount double, user_merchant_stddev_amount double
 """
+_LOADED = (*HISTORY_KEY, "merchant", "amount")
+
+
+def _checksum() -> Column:
+    return F.coalesce(F.bit_xor(F.xxhash64(*_LOADED)), F.lit(0))
 
 
 def merge_load(statistics: KeyedTable, payments: DataFrame, load_name: str) -> None:
     """Add a load to the stored statistics, unless one of that name has been added before.
 
-    The table keeps exact sums, so earlier loads are not read again and their order does not matter.
+    The table keeps exact sums, so earlier loads are not read again and their order does not matter. It does not keep
+    the loads apart, so one that returns under its name with other rows is refused.
     """
-    pair_rollup().add_to(statistics, payments.dropna(subset="merchant"), Delivery(load_name))
+    checksum, before = payments.agg(_checksum()).first()[0], statistics.last_delivered(load_name)
+    if before not in (None, checksum):
+        raise ValueError(f"the load {load_name} has changed since it was merged; rebuild in a new output folder")
+    pair_rollup().add_to(statistics, payments.dropna(subset="merchant"), Delivery(load_name, checksum))
 
 
 def user_merchant_statistics_refresh(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Maintain the all-time user-merchant statistics from a history that is delivered in whole calendar months."""
-    history = read_input(spark, inputs, "transactions_by_user")
-    statistics = Warehouse.of(spark, output).keyed("user_merchant_statistics")
-    at = F.unix_micros("timestamp")
-    # One row per month is fetched. Its time range lets the load's scan skip the other months.
-    for month, first, last in sorted(history.groupBy(utc_month()).agg(F.min(at), F.max(at)).collect()):
-        merge_load(statistics, history.where(F.col("timestamp").between(instant(first), instant(last))), month)
+    history = read_input(spark, inputs, "transactions_by_user").select(*_LOADED)
+    statistics, loads = Warehouse.of(spark, output).keyed("user_merchant_statistics"), scratch_path(spark)
+    # The history is in no particular order, so it is sorted into its loads in one pass.
+    history.withColumn("month", utc_month()).write.parquet(loads, partitionBy="month")
+    for load in files.glob(spark, f"{loads}/month=*"):
+        merge_load(statistics, spark.read.schema(history.schema).parquet(load), load.rpartition("=")[2])
     return statistics.read(PAIR_COLUMNS)

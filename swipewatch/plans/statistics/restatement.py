@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swipewatch.functions.clock import DAY, day_number, day_text, instant
+from swipewatch.functions.clock import day_number, day_text, on_days
 from swipewatch.functions.flags import or_zero
 from swipewatch.plans.ingestion.amendments import amended, record_amendments
 from swipewatch.plans.statistics.daily import place_metrics
@@ -15,11 +15,6 @@ from swipewatch.sources.warehouse import Output, Warehouse
 FIGURE_KEY = ["merchant", "date"]
 
 
-def _on_days(payments: DataFrame, days: list[int]) -> DataFrame:
-    """The payments of these days. The lower bound lets the scan skip everything older."""
-    return payments.where((F.col("timestamp") >= instant(min(days, default=0) * DAY)) & day_number().isin(days))
-
-
 def _differences(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
     """The keys whose figures differ, with both as the structs ``old`` and ``new``; null where there is no row."""
     figures = F.struct(*(name for name in recomputed.columns if name not in FIGURE_KEY))
@@ -54,12 +49,16 @@ def daily_metrics_restatement(spark: SparkSession, inputs: Inputs, output: Outpu
     )
     # The calendar bounds this list, however many messages there are.
     days = [day for (day,) in messages.select(day_number()).distinct().collect()]
-    recomputed = place_metrics(amended(_on_days(history, days), _on_days(amendments, days)), "merchant")
-    stored = figures.read().where(F.unix_date(F.col("date").cast("date")).isin(days))
-    differences = materialize(_differences(stored, recomputed))
+    of_history, of_topic = history.where(on_days(days)), amendments.where(on_days(days))
+    recomputed = materialize(place_metrics(amended(of_history, of_topic), "merchant"))
+
+    def of_these_days(rows: DataFrame) -> DataFrame:
+        return rows.where(F.unix_date(F.col("date").cast("date")).isin(days))
 
-    # The list goes first: once the figures are corrected, a repeated run can no longer see what they were.
-    corrections.upsert(_corrections(differences, last_day))
-    emptied = F.isnull("new")
+    # The list compares with the history itself, because the stored figures may have been corrected before.
+    listed = materialize(_corrections(_differences(place_metrics(of_history, "merchant"), recomputed), last_day))
+    listed_before = of_these_days(corrections.read("merchant string, date string"))
+    corrections.upsert(listed, remove=listed_before.join(listed, FIGURE_KEY, "left_anti"))
+    differences, emptied = materialize(_differences(figures.read_keys(of_these_days), recomputed)), F.isnull("new")
     figures.upsert(differences.where(~emptied).select(*FIGURE_KEY, "new.*"), remove=differences.where(emptied))
     return corrections.read()
