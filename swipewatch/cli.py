@@ -20,6 +20,7 @@ from swipewatch.streaming.runner import STARTING_POSITIONS, StreamOptions
 
 CASSANDRA_PREFIX = "cassandra:"
 SHOWN_ROWS = 20
+PLAIN_OPTIONS = ("model_dir", "fit_rows", "table_format", "to", "mode", "count")
 
 
 def _store(text: str) -> Connector:
@@ -69,6 +70,12 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
         add("--mirror", nargs=2, action="append", default=[], metavar=("TABLE", "STORE"), help="also upsert there")
     if "model_dir" in parameters:
         add("--model-dir", help="where the fraud model is saved (default: models/fraud in the output folder)")
+    if "fit_rows" in parameters:
+        add("--fit-rows", type=int, help="fit on about this many training rows (default: all)")
+    if "table_format" in parameters:
+        add("--table-format", default=parameters["table_format"].default, help="default: %(default)s")
+    if "to" in parameters:
+        add("--to", help="the folder to create")
     if "mode" in parameters:
         add("--mode", choices=MODES, default=parameters["mode"].default, help="default: %(default)s")
     if "count" in parameters:
@@ -79,7 +86,7 @@ def _add_job_options(command: ArgumentParser, job: Callable[..., DataFrame]) ->
 
 def job_options(spark: SparkSession, arguments: Namespace) -> dict:
     """The keyword arguments with which a parsed command calls its job."""
-    options = {name: getattr(arguments, name) for name in ("model_dir", "mode", "count") if name in arguments}
+    options = {name: getattr(arguments, name) for name in PLAIN_OPTIONS if name in arguments}
     if "output" in arguments:
         mirrors = {table: _store(store) for table, store in arguments.mirror}
         options["output"] = Warehouse(spark, arguments.output, mirrors)

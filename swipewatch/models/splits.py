@@ -27,3 +27,8 @@ def is_train() -> Column:
 def fold_number(folds: int) -> Column:
     """A cross-validation fold from 0, drawn independently of the train/test split."""
     return _draw(folds, F.lit("fold"))
+
+
+def is_drawn(share: float) -> Column:
+    """Whether a row belongs to a sample of this share, drawn independently of the split and the folds."""
+    return _draw(2**53, F.lit("sample")) < share * 2**53

@@ -1,17 +1,21 @@
 """Training the fraud classifier and scoring with it. One model is trained on the sample and shared."""
 
 import math
+from dataclasses import astuple
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.sql import functions as F
 
 from swipewatch import jobs
 from swipewatch.features.columns import MODEL_INPUTS
-from swipewatch.models.classifier import FraudModel
+from swipewatch.models.classifier import FraudModel, fraud_probability, with_vectors
 from swipewatch.models.splits import is_train, with_label_and_split
 from swipewatch.models.store import ModelStore
 from swipewatch.models.tuning import Grid
@@ -90,6 +94,45 @@ def test_a_failed_training_leaves_a_model_that_gives_the_same_probabilities(spar
     assert _by_key(rescored, "fraud_probability") == _by_key(trained.rows, "fraud_probability")
 
 
+def test_no_two_of_a_thousand_equally_frequent_merchants_share_a_vector(spark, tmp_path):
+    fixed = dict.fromkeys(MODEL_INPUTS, F.lit("1")) | {"merchant": F.col("id").cast("string")}
+    rows = spark.range(1001).withColumns(fixed)
+    vocabulary = FraudModel.fit_vocabulary(rows.where("id < 1000"), str(tmp_path))
+    assert len({tuple(row.features) for row in with_vectors(rows, vocabulary).collect()}) == 1001
+
+
+def test_the_portable_model_is_stock_spark_and_gives_the_same_probabilities(spark, awkward, tmp_path, trained):
+    folder = str(tmp_path / "exported")
+    scored = rows_of(jobs.portable_model_job(spark, awkward, model_dir=trained.model_dir, to=folder))
+    _assert_decided(scored, "exported_probability", "prediction")
+    assert column(scored, "exported_probability") == pytest.approx(column(scored, "fraud_probability"), abs=1e-12)
+
+    pipeline = PipelineModel.load(folder)
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
+    inputs = trained.warehouse.keyed("feature_store").read().withColumn("card_present", F.expr("int(card_present)"))
+    rescored = rows_of(pipeline.transform(inputs).select(*HISTORY_KEY, fraud_probability().alias("exported")))
+    assert _by_key(rescored, "exported") == pytest.approx(_by_key(trained.rows, "fraud_probability"), abs=1e-12)
+
+
+def test_another_tools_feature_table_is_taken_as_it_is_or_refused(spark, tmp_path, trained):
+    features = trained.warehouse.keyed("feature_store").read()
+    features.withColumn("is_flagged_fraud", F.col("hour_of_day") > 11).write.orc(str(tmp_path / "table"))
+    warehouse = Warehouse(spark, tmp_path / "out")
+    scored = jobs.train_on_feature_table(spark, str(tmp_path / "table"), warehouse, table_format="orc", fit_rows=1000)
+    assert scored.count() == len(trained.rows) and scored.first().auc > 0.99
+    assert warehouse.plain("training_runs").read().first().training_data_size == pytest.approx(1000, rel=0.15)
+
+    features.drop("risk_score").write.parquet(str(tmp_path / "incomplete"))
+    with pytest.raises(ValueError, match="lacks the columns: risk_score"):
+        jobs.train_on_feature_table(spark, str(tmp_path / "incomplete"))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        jobs.train_on_feature_table(spark, str(tmp_path / "missing"))
+
+
+def test_the_default_grid_has_eighteen_settings():
+    assert len(set(product(*astuple(Grid())))) == 18
+
+
 def test_importances_cover_all_inputs(spark, sample, trained):
     ranked = rows_of(jobs.feature_importance(spark, sample, trained.warehouse).orderBy("importance_rank"))
     shares = column(ranked, "importance", by="input_name")
