@@ -3,9 +3,11 @@
 from swipewatch.plans.alerts.accuracy import alert_score_calibration, alert_threshold_sweep, rule_score_evaluation
 from swipewatch.plans.alerts.cases import alert_cases
 from swipewatch.plans.alerts.context import alert_context
+from swipewatch.plans.alerts.handoff import alert_handoff_audit
 from swipewatch.plans.alerts.merge import alert_table_merge
 from swipewatch.plans.features.drift import input_drift_report
 from swipewatch.plans.features.encoding import category_index, model_input_vectors, standardized_features
+from swipewatch.plans.features.known_fraud import known_fraud_features
 from swipewatch.plans.features.parity import feature_parity_report
 from swipewatch.plans.features.store import feature_store_job, feature_store_refresh
 from swipewatch.plans.features.views import (
@@ -16,8 +18,10 @@ from swipewatch.plans.features.views import (
     serving_features,
 )
 from swipewatch.plans.history.labels import confirmed_label_backfill
+from swipewatch.plans.history.merchants import merchant_name_consolidation
 from swipewatch.plans.history.quality import history_copy_reconciliation, history_quality_report
 from swipewatch.plans.history.recent import latest_day_transactions, latest_user_transactions
+from swipewatch.plans.history.repair import history_copy_repair
 from swipewatch.plans.ingestion.day_buckets import day_bucket_load
 from swipewatch.plans.ingestion.decoding import decode_transaction_messages
 from swipewatch.plans.ingestion.resends import conflicting_resends
@@ -28,6 +32,7 @@ from swipewatch.plans.learning.training import (
     model_threshold_sweep,
     model_training_job,
     model_tuning_job,
+    train_on_feature_table,
     train_test_split,
 )
 from swipewatch.plans.learning.unsupervised import transaction_anomaly_scores, user_spending_segments
@@ -42,6 +47,7 @@ from swipewatch.plans.prediction.jobs import (
     prediction_job,
     stream_model_prediction_job,
 )
+from swipewatch.plans.prediction.portable import portable_model_job
 from swipewatch.plans.prediction.retraining import retrain_and_compare_job
 from swipewatch.plans.profiles.habits import usual_habits_refresh
 from swipewatch.plans.profiles.versions import profile_as_of_transaction, user_profile_upsert
@@ -58,7 +64,7 @@ from swipewatch.plans.statistics.estimates import (
 from swipewatch.plans.statistics.losses import fraud_loss_by_segment
 from swipewatch.plans.statistics.pairs import user_merchant_statistics_refresh
 from swipewatch.plans.statistics.restatement import daily_metrics_restatement
-from swipewatch.plans.statistics.totals import batch_statistics_job
+from swipewatch.plans.statistics.totals import batch_statistics_job, scored_statistics_job
 from swipewatch.streaming.decisions import stream_alert_decision_join
 from swipewatch.streaming.deduplication import stream_deduplication
 from swipewatch.streaming.ingest import approx_heavy_hitters, stream_history_ingest, stream_ingest_health
@@ -81,6 +87,7 @@ JOBS = (
     alert_cases,
     alert_context,
     alert_explanations,
+    alert_handoff_audit,
     alert_messages,
     alert_score_calibration,
     alert_table_merge,
@@ -111,20 +118,24 @@ JOBS = (
     fraud_rings,
     fraud_risk_propagation,
     history_copy_reconciliation,
+    history_copy_repair,
     history_enrichment,
     history_quality_report,
     input_drift_report,
+    known_fraud_features,
     label_maturity_report,
     latest_day_transactions,
     latest_user_transactions,
     location_metrics_daily,
     merchant_fraud_spikes,
     merchant_metrics_daily,
+    merchant_name_consolidation,
     model_input_vectors,
     model_threshold_sweep,
     model_training_job,
     model_tuning_job,
     point_in_time_merchant_features,
+    portable_model_job,
     prediction_job,
     previous_transaction_features,
     profile_as_of_transaction,
@@ -136,6 +147,7 @@ JOBS = (
     review_worklist,
     rolling_variety,
     rule_score_evaluation,
+    scored_statistics_job,
     scoring_to_statistics_job,
     serving_features,
     split_payments,
@@ -155,6 +167,7 @@ JOBS = (
     stream_trailing_rule_scores,
     stream_user_activity_daily,
     stream_velocity_alerts,
+    train_on_feature_table,
     train_test_split,
     transaction_anomaly_scores,
     unbacked_refunds,

@@ -1,6 +1,6 @@
 """Loading arrived payments into the table that files them by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.functions.clock import utc_date
@@ -16,8 +16,17 @@ from swipewatch.sources.warehouse import Output, Warehouse
 DAY_KEY = ("date_bucket", "timestamp", "transaction_id")
 
 
-def _write_newest_first(table: BucketedTable, rows: DataFrame) -> None:
-    table.replace_buckets(rows, [F.desc("timestamp"), F.asc("transaction_id")])
+def newest_first() -> list[Column]:
+    """The order of the rows within a day."""
+    return [F.desc("timestamp"), F.asc("transaction_id")]
+
+
+def seeded_day_buckets(warehouse: Warehouse, inputs: Inputs) -> BucketedTable:
+    """The stored table, which starts as a copy of the input's."""
+    table = warehouse.bucketed("transactions_by_time")
+    if not table.exists():
+        table.replace_buckets(read_input(warehouse.spark, inputs, "transactions_by_time"), newest_first())
+    return table
 
 
 def load_day_buckets(table: BucketedTable, messages: DataFrame) -> None:
@@ -27,7 +36,7 @@ def load_day_buckets(table: BucketedTable, messages: DataFrame) -> None:
     days = [day for (day,) in filed.select("date_bucket").distinct().collect()]
     if days:
         stored = table.read().where(F.col("date_bucket").isin(days))
-        _write_newest_first(table, overlay(stored, last_per_key(filed, DAY_KEY, ARRIVAL), DAY_KEY))
+        table.replace_buckets(overlay(stored, last_per_key(filed, DAY_KEY, ARRIVAL), DAY_KEY), newest_first())
 
 
 def day_bucket_load(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
@@ -36,12 +45,10 @@ def day_bucket_load(spark: SparkSession, inputs: Inputs, output: Output = None)
     The last message for a row sets its payment columns. Messages carry no labels, so stored labels stay.
     """
     warehouse = Warehouse.of(spark, output)
-    table, quarantine = warehouse.bucketed("transactions_by_time"), warehouse.quarantine("day_buckets")
-
-    def seed() -> None:
-        if not table.exists():
-            _write_newest_first(table, read_input(spark, inputs, "transactions_by_time"))
-
-    messages, _ = side_by_side(spark, lambda: receive_messages(spark, inputs, quarantine), seed)
+    messages, table = side_by_side(
+        spark,
+        lambda: receive_messages(spark, inputs, warehouse.quarantine("day_buckets")),
+        lambda: seeded_day_buckets(warehouse, inputs),
+    )
     load_day_buckets(table, messages)
     return table.read()

@@ -1,6 +1,7 @@
 """An output table that is filed in folders, of which a write replaces only those that it has rows for."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,12 @@ from swipewatch.sources import files
 from swipewatch.sources.manifest import Manifest
 
 
+def _value_of(folder_name: str) -> str:
+    """The bucket that Spark files under this name."""
+    value = unquote(folder_name.partition("=")[2])
+    return "" if value == "__HIVE_DEFAULT_PARTITION__" else value
+
+
 class BucketedTable:
     """A table with one folder per value of a text column, where a write replaces whole buckets.
 
@@ -40,15 +47,19 @@ class BucketedTable:
         # Spark reads the folder of the empty string back as null.
         return rows.fillna({self.bucket: ""}).select(*schema.names)
 
-    def replace_buckets(self, rows: DataFrame, file_order: Sequence[Column]) -> None:
-        """Replace the buckets that occur in ``rows``. A large bucket is spread over many tasks and files."""
+    def replace_buckets(self, rows: DataFrame, file_order: Sequence[Column], emptying: Sequence[str] = ()) -> None:
+        """Replace the buckets that occur in ``rows`` or ``emptying``. A large one is spread over many files."""
         load = f"id-{files.unique_name()}"
         spread = rows.withColumn("load", F.lit(load)).repartitionByRange(self.bucket, *file_order)
         ordered = spread.sortWithinPartitions(self.bucket, "load", *file_order)
         ordered.write.parquet(self.path, mode="append", partitionBy=[self.bucket, "load"])
         written = dict(path.split("/")[-2:] for path in files.glob(self.spark, f"{self.path}/*/load={load}"))
-        schema = rows.schema.jsonValue()
-        self._manifest.amend(lambda current: {"schema": schema, "buckets": current.get("buckets", {}) | written})
+
+        def amended(current: dict) -> dict:
+            kept = {name: load for name, load in current.get("buckets", {}).items() if _value_of(name) not in emptying}
+            return {"schema": rows.schema.jsonValue(), "buckets": kept | written}
+
+        self._manifest.amend(amended)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded and unfinished loads. They may be expired once no running job uses them."""

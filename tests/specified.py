@@ -5,6 +5,7 @@ from swipewatch import jobs
 BATCH_JOBS = {
     jobs.alert_cases: "alert_cases",
     jobs.alert_context: "alert_context",
+    jobs.alert_handoff_audit: "missed_handoffs",
     jobs.alert_table_merge: "merged_alerts",
     jobs.alert_threshold_sweep: "alert_threshold_sweep",
     jobs.batch_rule_prediction_job: "stored_payment_predictions",
@@ -23,15 +24,18 @@ BATCH_JOBS = {
     jobs.fraud_loss_by_segment: "fraud_loss_by_segment",
     jobs.fraud_rings: "fraud_rings",
     jobs.history_copy_reconciliation: "history_copy_differences",
+    jobs.history_copy_repair: "repaired_history_copy",
     jobs.history_enrichment: "history_enrichment",
     jobs.history_quality_report: "history_quality_report",
     jobs.input_drift_report: "input_drift",
+    jobs.known_fraud_features: "known_fraud_features",
     jobs.label_maturity_report: "label_maturity",
     jobs.latest_day_transactions: "latest_day_transactions",
     jobs.latest_user_transactions: "latest_user_transactions",
     jobs.location_metrics_daily: "location_metrics_daily",
     jobs.merchant_fraud_spikes: "merchant_fraud_spikes",
     jobs.merchant_metrics_daily: "merchant_metrics_daily",
+    jobs.merchant_name_consolidation: "merchant_names",
     jobs.model_input_vectors: "model_input_vectors",
     jobs.point_in_time_merchant_features: "point_in_time_merchant_features",
     jobs.previous_transaction_features: "previous_transaction_features",

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from swipewatch import jobs
 from swipewatch.functions.clock import utc_month
+from swipewatch.plans.features.store import ensure_feature_store
+from swipewatch.plans.ingestion.day_buckets import seeded_day_buckets
 from swipewatch.plans.statistics.pairs import PAIR_COLUMNS, merge_load
 from swipewatch.sources.buckets import BucketedTable
 from swipewatch.sources.inputs import read_input
@@ -95,6 +97,51 @@ def test_a_restatement_removes_figures_without_payments(spark, tmp_path, warehou
     assert column(figures, "transaction_count", by="merchant") == {"Kept": 1, "Right": 1}
 
 
+def test_an_amendment_that_is_taken_back_leaves_no_correction(spark, tmp_path, warehouse):
+    inputs = write_inputs(tmp_path / "in", transactions_by_user=[payment("a", at(), "10.00")])
+    for offset, (amount, listed) in enumerate({"30.00": [(10.0, 30.0)], "50.00": [(10.0, 50.0)], "10.00": []}.items()):
+        deliver(inputs, "raw_transactions", [message(offset, payment("a", at(), amount), at(days=offset))])
+        assert [row[-2:] for row in jobs.daily_metrics_restatement(spark, inputs, warehouse).collect()] == listed
+        assert warehouse.keyed("merchant_metrics").read().first().total_amount == float(amount)
+
+
+def test_a_month_that_changes_after_it_was_loaded_is_refused(spark, tmp_path, warehouse):
+    inputs = write_inputs(tmp_path / "in", transactions_by_user=[payment("a", at())])
+    jobs.user_merchant_statistics_refresh(spark, inputs, warehouse)
+    deliver(inputs, "transactions_by_user", [payment("b", at(days=20))])
+    with pytest.raises(ValueError, match="2025-01 has changed"):
+        jobs.user_merchant_statistics_refresh(spark, inputs, warehouse)
+
+
+def test_a_feature_store_is_reused_until_its_inputs_change(spark, tmp_path, warehouse):
+    inputs = write_inputs(tmp_path / "in", transactions_by_user=[payment("a", at())])
+    jobs.feature_store_job(spark, inputs, warehouse)
+    assert not ensure_feature_store(warehouse, inputs)
+    deliver(inputs, "transactions_by_user", [payment("b", at(days=1))])
+    assert jobs.standardized_features(spark, inputs, warehouse).count() == 2
+
+
+def test_a_repair_empties_a_wrong_bucket_and_leaves_sound_ones_untouched(spark, tmp_path, warehouse):
+    history = [payment("sound", at()), payment("misfiled", at(days=1))]
+    copy = [row | {"date_bucket": day} for row, day in zip(history, ["2025-01-01", "2025-01-03"])]
+    inputs = write_inputs(tmp_path / "in", transactions_by_user=history, transactions_by_time=copy)
+    table = seeded_day_buckets(warehouse, inputs)
+    before = set(_files(table))
+    for _ in range(2):
+        repaired = jobs.history_copy_repair(spark, inputs, warehouse)
+    assert column(repaired, "date_bucket") == {"sound": "2025-01-01", "misfiled": "2025-01-02"}
+    assert [path.parents[1].name for path in set(_files(table)) - before] == ["date_bucket=2025-01-02"]
+
+
+def test_the_scorers_tables_are_rolled_up_without_touching_them(spark, awkward, tmp_path, warehouse):
+    assert [row.alert_count for row in jobs.scored_statistics_job(spark, warehouse.root).collect()] == [0]
+    jobs.stream_scoring_job(spark, awkward, warehouse)
+    before = set(Path(warehouse.root).rglob("*"))
+    rolled_up = jobs.scored_statistics_job(spark, warehouse.root, tmp_path / "reports")
+    assert_same_rows(rolled_up, expected("scored_statistics", awkward))
+    assert set(Path(warehouse.root).rglob("*")) == before
+
+
 def test_loads_may_come_in_any_order_and_twice(spark, awkward, warehouse):
     history, table = read_input(spark, awkward, "transactions_by_user"), warehouse.keyed("user_merchant_statistics")
     for month in "2025-03", "2025-01", "2025-03", "2025-02":
