@@ -19,6 +19,8 @@ from swipewatch.llm.search.top_k import quantize, top_k_by_inner_product
 from swipewatch.llm.simhash.duplicates import near_duplicate_groups
 from swipewatch.llm.urls import ALLOW, BLOCK, judge_urls
 from swipewatch.session import literal_rows
+from swipewatch.sources import files
+from swipewatch.sources.topics import MIN_TASK_BYTES, SPLITTABLE_BYTES
 
 QUANTIZATION_SCALE = 64
 QUERY_EVERY = 20
@@ -44,6 +46,15 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The table ``documents``. A small one in few files is spread over the cores, as texts are slow to process."""
+    documents, cores = read_table(spark, sf_dir, "documents"), spark.sparkContext.defaultParallelism
+    size = files.folder_bytes(spark, f"{sf_dir}/documents.parquet")
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    is_lumpy = size < cores * SPLITTABLE_BYTES and len(documents.inputFiles()) < tasks
+    return documents.repartition(tasks) if is_lumpy else documents
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, or else in the one that the variable ``TOKENIZER_DIR`` names."""
     folder = folder or os.environ.get("TOKENIZER_DIR")
@@ -61,7 +72,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hexadecimal, and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, sf_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
@@ -78,7 +89,7 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rule_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text signals, the rules that object to it, and the verdict of their weighted votes."""
-    return judge_by_rules(text_signals(read_table(spark, sf_dir, "documents").select("doc_id", "text")).drop("text"))
+    return judge_by_rules(text_signals(read_documents(spark, sf_dir).select("doc_id", "text")).drop("text"))
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,20 +108,20 @@ def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in as few sequences of 4096 tokens as can be found."""
-    documents, tokenizer = read_table(spark, sf_dir, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
+    documents, tokenizer = read_documents(spark, sf_dir), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir)
     return pack(token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False), SEQUENCE_TOKENS)
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
     encoded = encode_texts(documents, tokenizer_path(SENTENCEPIECE_MODEL, tokenizer_dir), verify=True)
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
 
 
 def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: spans of personal data, their number by kind, and a digest of those that formats found."""
-    found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    found = find_personal_data(read_documents(spark, sf_dir).select("doc_id", "text"))
 
     def count(kind: str) -> Column:
         return F.size(F.filter("pii_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
@@ -129,4 +140,4 @@ def personal_data_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def classified_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of good quality by a classifier that is co-trained from ``labels``, and the verdict."""
-    return classify_quality(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return classify_quality(read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))

@@ -2,6 +2,11 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
+
+from swipewatch.specifications import specification
+
 DOCUMENTS = "doc_id long, text string"
 SYLLABLES = "ka lo mi ren tu sa vor ne dil é ing ost".split()
 COMMON_WORDS = "the of and to a in is that it for".split()
@@ -30,6 +35,13 @@ def junk(seed: int, words: int) -> str:
     )[seed % 4]
 
 
+def specified(name: str, folder: str, table: str) -> pa.Table:
+    """The result of a SQL specification that reads one table of a corpus folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+        return pa.table(connection.sql(specification(name)))
+
+
 def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -3,13 +3,14 @@
 import math
 
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from swipewatch.llm.queries import nearest_embeddings
 from swipewatch.llm.search.threshold import NO_SCORE, SortedLists
 from swipewatch.llm.search.top_k import quantize, top_k_by_inner_product
+from tests.llm.corpora import specified
+from tests.support import assert_same_rows
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -64,8 +65,5 @@ def test_quantization_rounds_down_and_gives_null_for_what_is_not_finite(spark):
 
 
 def test_on_the_sample(spark, small_sample):
-    rows = pq.read_table(f"{small_sample}/embeddings.parquet").to_pylist()
-    vectors = [(row["vec_id"], [math.floor(64 * x) for x in row["embedding"]]) for row in rows]
-    result = nearest_embeddings(spark, small_sample)
-    assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert listed(result) == list(brute_force(vectors, [row for row in vectors if row[0] % 20 == 0], 20))
+    wanted = specified("nearest_embeddings", small_sample, "embeddings")
+    assert_same_rows(nearest_embeddings(spark, small_sample), wanted)

@@ -4,10 +4,10 @@ import random
 import re
 from collections import Counter
 
-import pyarrow.parquet as pq
-
 from swipewatch.llm.queries import URL_RULES, page_verdicts
 from swipewatch.llm.urls import judge_urls
+from tests.llm.corpora import specified
+from tests.support import assert_same_rows
 
 RULES = "host string, path string, verdict string"
 
@@ -31,9 +31,7 @@ def check(spark, urls, rules, given_rules=None, **options):
 
 
 def test_on_the_sample(spark, sample):
-    pages = pq.read_table(f"{sample}/pages.parquet").to_pylist()
-    wanted = [(page["page_id"], *judged_plainly(page["url"], URL_RULES)) for page in pages]
-    assert Counter(map(tuple, page_verdicts(spark, sample).collect())) == Counter(wanted)
+    assert_same_rows(page_verdicts(spark, sample), specified("page_verdicts", sample, "pages"))
 
 
 def test_odd_urls_and_rules(spark):
