@@ -12,7 +12,14 @@ from swipewatch.llm.packing.sequences import pack
 from swipewatch.llm.packing.tokens import token_pieces
 from swipewatch.llm.pii.extraction import redact_personal_data
 from swipewatch.llm.quality.cotraining import keep_good_documents
-from swipewatch.llm.queries import END_OF_DOCUMENT, PACKING_TOKENIZER, SEQUENCE_TOKENS, read_table, tokenizer_path
+from swipewatch.llm.queries import (
+    END_OF_DOCUMENT,
+    PACKING_TOKENIZER,
+    SEQUENCE_TOKENS,
+    read_documents,
+    read_table,
+    tokenizer_path,
+)
 from swipewatch.llm.repeats.passages import remove_repeats
 from swipewatch.llm.simhash.duplicates import drop_near_duplicates
 from swipewatch.sources.scratch import materialize
@@ -68,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``. Their results lie in the shared checkpoint folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
