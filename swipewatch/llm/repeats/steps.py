@@ -34,8 +34,15 @@ def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([list(column) for column in zip(*rows)], schema=schema) if rows else schema.empty_table()
 
 
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The runs of ``values`` that begin at ``starts``, each as bytes. A large corpus has very many short runs."""
+    bounds = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(_BYTES, len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(values)])
+
+
 def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(column)], column.combine_chunks()), b"")
+    return np.frombuffer(joined[0].as_buffer(), kind)
 
 
 def _per_entry(packed: pa.Table, name: str) -> np.ndarray:
@@ -68,11 +75,10 @@ class Steps:
     def tally_anchors(self, documents: pa.Table) -> pa.Table:
         """Count a block's anchors. However often one occurs, it leaves the block as a single entry."""
         tally = self._open(documents)[1].tally(self.anchor_buckets)
-        buckets, number, rows = tally.key >> 32, documents["block"][0].as_py(), []
-        for start, stop in runs(buckets):
-            columns = zip(tally.take(slice(start, stop)), _TALLY_TYPES)
-            rows.append((int(buckets[start]), number, *(column.astype(kind).tobytes() for column, kind in columns)))
-        return _table(rows, TALLIES)
+        starts = run_starts(tally.key >> 32)
+        packed = (_packed(column.astype(kind), starts) for column, kind in zip(tally, _TALLY_TYPES))
+        addresses = tally.key[starts] >> 32, pa.repeat(documents["block"][0], len(starts))
+        return pa.table([*addresses, *packed], schema=TALLIES)
 
     def judge_anchors(self, tallies: pa.Table) -> pa.Table:
         """Merge a bucket's counts, and tell each block what holds for those of its anchors that are shared."""
@@ -84,9 +90,9 @@ class Steps:
         sizes = np.diff(run_starts(ordered.key), append=len(order))
         flags[order] = np.repeat(totals.flags | CROWDED * (totals.occurrences > self.crowd), sizes)
         shared = flags & SHARED > 0
-        blocks, keys, flags, bucket = blocks[shared], entries.key[shared], flags[shared], tallies["bucket"][0].as_py()
-        rows = [(int(blocks[a]), bucket, keys[a:b].tobytes(), flags[a:b].tobytes()) for a, b in runs(blocks)]
-        return _table(rows, VERDICTS)
+        starts = run_starts(blocks[shared])
+        addresses = blocks[shared][starts], pa.repeat(tallies["bucket"][0], len(starts))
+        return pa.table([*addresses, *(_packed(one[shared], starts) for one in (entries.key, flags))], schema=VERDICTS)
 
     def cut_segments(self, documents: pa.Table, verdicts: pa.Table) -> pa.Table:
         """The stretches of a block whose suffixes enter the suffix array. Equal ones share a row."""
