@@ -17,8 +17,8 @@ def rendered_plainly(turns):
         conversations[conversation].append((speaker, text))
     for conversation, messages in conversations.items():
         for own in {speaker for speaker, _ in messages} - {"system"}:
-            headers = {own: "assistant", "system": "system"}
-            lines = [f"<|im_start|>{headers.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for who, text in messages]
+            headers = {who: f"user name={who}" for who, _ in messages} | {own: "assistant", "system": "system"}
+            lines = [f"<|im_start|>{headers[who]}\n{text}<|im_end|>\n" for who, text in messages]
             targets = [f"{text}<|im_end|>" for who, text in messages if who == own]
             wanted[conversation, own] = ("".join(lines), [who == own for who, _ in messages], targets)
     return wanted

@@ -41,9 +41,9 @@ def test_on_the_sample_the_verdicts_agree_with_labels_that_were_never_seen(spark
     for row in pq.read_table(f"{sample}/documents.parquet").to_pylist():
         assert tuple(judged[row["doc_id"]][name] for name in BASE) == counted_plainly(row["text"])
     labels = pq.read_table(f"{sample}/labels.parquet").to_pylist()
-    open_cases = [(row["quality"], judged[row["doc_id"]].kept) for row in labels if not judged[row["doc_id"]].base_failed]
+    labelled = [(row["quality"], judged[row["doc_id"]]) for row in labels]
     for quality in (0, 1):
-        verdicts = [kept == bool(quality) for label, kept in open_cases if label == quality]
+        verdicts = [row.kept == bool(quality) for label, row in labelled if label == quality and not row.base_failed]
         assert sum(verdicts) >= 0.95 * len(verdicts)
 
 
