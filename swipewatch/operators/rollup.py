@@ -57,7 +57,7 @@ class Rollup:
             table.upsert(self.added_to(table, rows), delivery)
 
     def added_to(self, table: KeyedTable, rows: DataFrame) -> DataFrame:
-        """The stored rollup with ``rows`` added, for the keys that they touch. Only their days of the table are read."""
+        """The stored rollup with ``rows`` added, for the keys that they touch. Only their days are read."""
         changes = self.of(rows)
         if not table.exists():
             return changes
