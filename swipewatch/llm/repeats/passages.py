@@ -45,7 +45,8 @@ def repeat_groups(
     reported as overlapping pieces. Odd input is treated as in :func:`remove_repeats`.
     """
     blocks, search = _deal(Carried(documents.select("doc_id", "text")), min_length, crowd, block_bytes, uncut=True)
-    return _per_group("block", search.list_occurrences, steps.OCCURRENCES, blocks, _repeats(blocks, search))
+    repeats = _per_group("bucket", search.find_repeats, steps.REPEATS, *_segments(blocks, search))
+    return _per_group("block", search.list_occurrences, steps.OCCURRENCES, blocks, repeats)
 
 
 def remove_repeats(
@@ -73,8 +74,8 @@ def remove_repeats(
     blocks, search = _deal(carried, min_length, crowd, block_bytes, uncut=False)
     results = StructType.fromDDL("kept_bytes binary, removed_spans array<struct<start: long, end: long>>")
     schema = StructType([*blocks.drop("block", "doc_id", "text").schema.toNullable(), *results])
-    repeats = _repeats(blocks, search).drop("repeat_id", "n_occurrences")
-    cut = _per_group("block", lambda *tables: search.remove_later(*tables, whole_characters), schema, blocks, repeats)
+    removals = _per_group("bucket", search.find_removals, steps.REMOVALS, *_segments(blocks, search))
+    cut = _per_group("block", lambda *tables: search.remove_later(*tables, whole_characters), schema, blocks, removals)
     return carried.restore(cut, *results.names)
 
 
@@ -93,12 +94,12 @@ def _deal(
     return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), search
 
 
-def _repeats(blocks: DataFrame, search: steps.Steps) -> DataFrame:
+def _segments(blocks: DataFrame, search: steps.Steps) -> tuple[DataFrame, DataFrame]:
+    """The segments whose suffixes are sorted, and the totals of those that are spread over several buckets."""
     tallies = _per_group("block", search.tally_anchors, steps.TALLIES, blocks)
     verdicts = _per_group("bucket", search.judge_anchors, steps.VERDICTS, tallies)
     segments = _per_group("block", search.cut_segments, steps.SEGMENTS, blocks, verdicts)
-    crowds = _crowd_totals(_per_group("bucket", search.count_crowds, steps.CROWDS, segments))
-    return _per_group("bucket", search.scan_suffixes, steps.REPEATS, segments, crowds)
+    return segments, _crowd_totals(_per_group("bucket", search.count_crowds, steps.CROWDS, segments))
 
 
 def _crowd_totals(shares: DataFrame) -> DataFrame:

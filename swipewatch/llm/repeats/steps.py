@@ -26,6 +26,7 @@ VERDICTS = pa.schema({"block": _LONG, "bucket": _LONG, "key": _BYTES, "flags": _
 CROWDS = pa.schema({"bucket": _LONG, **_IDENTITY, **_TOTALS})
 SEGMENTS = pa.schema([*CROWDS, ("crowded", pa.bool_()), ("block", _LONG), ("places", _PLACES)])
 REPEATS = pa.schema({"block": _LONG, "places": _PLACES, "offset": _LONG, **_GROUP})
+REMOVALS = pa.schema({"block": _LONG, "places": _PLACES, "offset": _LONG, "stop": _LONG, "first_doc_id": _LONG})
 OCCURRENCES = pa.schema({**_GROUP, "doc_id": _LONG, "start": _LONG})
 SEGMENT_IDENTITY = tuple(_IDENTITY)
 
@@ -149,8 +150,8 @@ class Steps:
         totals = shares.aggregate([("first_doc", "min"), ("last_doc", "max"), ("copies", "sum")])
         return totals.rename_columns(CROWDS.names)
 
-    def scan_suffixes(self, segments: pa.Table, crowds: pa.Table) -> pa.Table:
-        """Find the maximal repeats of a bucket, and address their occurrences to the blocks that hold them."""
+    def _scan_suffixes(self, segments: pa.Table, crowds: pa.Table) -> pa.Table:
+        """The maximal repeats of a bucket, once for each ``row`` of ``segments`` and ``offset`` at which they occur."""
         own = segments.select(CROWDS.names[:-1])
         own = own.append_column("copies", pc.if_else(segments["crowded"], 0, segments["copies"]))
         both = pa.concat_tables([own.cast(CROWDS), crowds.cast(CROWDS)] if len(crowds) else [own])
@@ -170,8 +171,29 @@ class Steps:
             for repeat in maximal_repeats(distinct, self.min_length):
                 group = (xxh64_intdigest(repeat.text) - 2**63, len(repeat.text), repeat.first_doc, repeat.occurrences)
                 found += [(row, at.offset, *group) for at in repeat.suffixes for row in sources[at.segment]]
-        source, *columns = np.array(found, np.int64).reshape(-1, len(REPEATS) - 1).T
-        return pa.table([*segments.select(["block", "places"]).take(source).columns, *columns], schema=REPEATS)
+        names = ["row", "offset", *_GROUP]
+        return pa.table(list(np.array(found, np.int64).reshape(-1, len(names)).T), names)
+
+    def find_repeats(self, segments: pa.Table, crowds: pa.Table) -> pa.Table:
+        """Address all occurrences of a bucket's repeats to the blocks that hold them."""
+        repeats = self._scan_suffixes(segments, crowds)
+        holders = segments.select(["block", "places"]).take(repeats["row"])
+        return pa.table([*holders.columns, *repeats.drop_columns("row").columns], schema=REPEATS)
+
+    def find_removals(self, segments: pa.Table, crowds: pa.Table) -> pa.Table:
+        """Like :meth:`find_repeats`, reduced to what each segment loses in documents after ``first_doc_id``.
+
+        The repeats that begin in one segment all overlap, so they merge into one stretch that all its copies lose
+        and one that spares those in its first document.
+        """
+        repeats = self._scan_suffixes(segments, crowds)
+        repeats = repeats.filter(pc.less(repeats["first_doc_id"], segments["last_doc"].take(repeats["row"])))
+        spared = pc.equal(repeats["first_doc_id"], segments["first_doc"].take(repeats["row"]))
+        stop = pc.add(repeats["offset"], repeats["length"])
+        alike = repeats.append_column("spared", spared).append_column("stop", stop).group_by(["row", "spared"], False)
+        merged = alike.aggregate([("offset", "min"), ("stop", "max"), ("first_doc_id", "min")])
+        holders = segments.select(["block", "places"]).take(merged["row"])
+        return pa.table([*holders.columns, *merged.drop_columns(["row", "spared"]).columns], schema=REMOVALS)
 
     def list_occurrences(self, documents: pa.Table, repeats: pa.Table) -> pa.Table:
         """Turn places in a block into documents and offsets."""
@@ -183,13 +205,14 @@ class Steps:
         groups = repeats.select(list(_GROUP)).take(source).columns
         return pa.table([*groups, documents["doc_id"].take(row), places - block.starts[row]], schema=OCCURRENCES)
 
-    def remove_later(self, documents: pa.Table, repeats: pa.Table, whole_characters: bool) -> pa.Table:
+    def remove_later(self, documents: pa.Table, removals: pa.Table, whole_characters: bool) -> pa.Table:
         """Cut out each occurrence that is not in its group's first document."""
         documents, block, ids = self._open(documents)
-        repeats = repeats if len(repeats) else REPEATS.empty_table()
-        source, begin = _occurrences(repeats)
-        later = ids[block.row_at(begin)] > repeats["first_doc_id"].to_numpy()[source]
-        begin, end = begin[later], (begin + repeats["length"].to_numpy()[source])[later]
+        removals = removals if len(removals) else REMOVALS.empty_table()
+        source, begin = _occurrences(removals)
+        later = ids[block.row_at(begin)] > removals["first_doc_id"].to_numpy()[source]
+        lengths = pc.subtract(removals["stop"], removals["offset"]).to_numpy()
+        begin, end = begin[later], (begin + lengths[source])[later]
         if whole_characters:
             data = np.frombuffer(block.data, np.uint8)
             floor = block.starts[block.row_at(begin)]
