@@ -17,19 +17,22 @@ collision of 56-bit hashes between the contexts of one anchor. Every step is det
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch.llm.frames import Carried
 from swipewatch.llm.repeats import steps
 from swipewatch.llm.repeats.anchors import MAX_COUNT
 from swipewatch.llm.tasks import ship_library
+from swipewatch.operators.skew import find_hot_keys
+from swipewatch.sources.scratch import materialize
 
 MIN_LENGTH = 50
 CROWD = 10_000
 BLOCK_BYTES = 2 * 2**20
+ROW_BYTES = 64
 BLOCKS_PER_ANCHOR_BUCKET = 4
 MAX_SALTS = 4096
 
@@ -74,9 +77,13 @@ def remove_repeats(
     blocks, search = _deal(carried, min_length, crowd, block_bytes, uncut=False)
     results = StructType.fromDDL("kept_bytes binary, removed_spans array<struct<start: long, end: long>>")
     schema = StructType([*blocks.drop("block", "doc_id", "text").schema.toNullable(), *results])
+    arrow_schema = to_arrow_schema(schema)
+
+    def remove(block: pa.Table, its_removals: pa.Table) -> pa.Table:
+        return search.remove_later(block, its_removals, whole_characters).cast(arrow_schema)
+
     removals = _per_group("bucket", search.find_removals, steps.REMOVALS, *_segments(blocks, search))
-    cut = _per_group("block", lambda *tables: search.remove_later(*tables, whole_characters), schema, blocks, removals)
-    return carried.restore(cut, *results.names)
+    return carried.restore(_per_group("block", remove, schema, blocks, removals), *results.names)
 
 
 def _deal(
@@ -88,10 +95,19 @@ def _deal(
     ship_library(documents.rows.sparkSession)
     columns = {"doc_id": documents["doc_id"].cast("long"), "text": documents["text"].cast("binary")}
     rows = documents.rows.withColumns(columns).drop(documents.alias("text"))
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)) + 64
-    count = (rows.agg(F.sum(row_bytes)).first()[0] or 0) // block_bytes + 1
+    row_count, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    count = ((text_bytes or 0) + ROW_BYTES * row_count) // block_bytes + 1
     search = steps.Steps(min_length, crowd, uncut, count // BLOCKS_PER_ANCHOR_BUCKET + 1, count, MAX_SALTS)
-    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))), search
+
+    def dealt(some: DataFrame, *by: Column | str) -> DataFrame:
+        return some.withColumn("block", F.pmod(F.xxhash64(*by), F.lit(count)))
+
+    hot = find_hot_keys(rows, ["doc_id"], row_count)
+    blocks = dealt(rows.where(~hot.is_hot()), "doc_id", "text")
+    if hot.found:
+        # No hash separates equal rows. They are numbered instead, and stored so that every step sees the same numbers.
+        blocks = blocks.union(materialize(dealt(rows.where(hot.is_hot()), F.monotonically_increasing_id())))
+    return blocks, search
 
 
 def _segments(blocks: DataFrame, search: steps.Steps) -> tuple[DataFrame, DataFrame]:

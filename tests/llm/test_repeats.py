@@ -99,6 +99,17 @@ def test_whole_characters_leave_valid_text_and_other_columns_stay(spark):
     assert sorted(row[:4] for row in cut.collect()) == [(1, "a", 1, rows[0][1].encode()), (2, "b", 2, b"oo")]
 
 
+def test_columns_of_any_type_are_carried_along(spark):
+    extras = ["timestamp'2025-01-01 12:00' AS seen", "array(1) AS tags", "map('a', struct(1.5)) AS meta"]
+    documents = spark.createDataFrame([(1, "a")], DOCUMENTS).selectExpr("*", *extras)
+    assert remove_repeats(documents).first()[:4] == documents.drop("text").first()
+
+
+def test_a_flood_of_rows_without_an_id_is_divided_and_cut_like_any_other(spark, as_if_huge):
+    rows = [(1, prose(1, 30)), *[(None, prose(1, 30) + " more"), (None, None), (None, prose(2, 30))] * 20]
+    assert removal(spark, rows, block_bytes=2000) == Counter(removal_by_brute_force(rows, 50))
+
+
 def test_texts_and_segments_are_each_shuffled_once(spark):
     cut = remove_repeats(spark.createDataFrame([(doc, prose(1, 30)) for doc in range(3)], DOCUMENTS), crowd=1)
     cut.collect()
