@@ -2,7 +2,7 @@
 
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -15,6 +15,9 @@ from tokenizers import Tokenizer
 from swipewatch.llm.tasks import Memo, id_bytes, id_lists, ship_library, slices
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
+# The letters of Basic Latin, Latin-1 and Latin Extended-A, and the marks that may follow a word.
+_LETTERS = frozenset(letter for letter in map(chr, range(0x180)) if letter.lower().isalpha())
+_TRAILING = b'.,;:!?)"#$%&*'
 _SPACING_PROBE = " It's  a\ttest,\n\n42\r\vé\f! "
 
 
@@ -50,20 +53,47 @@ def token_pieces(
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(cut, schema)
 
 
+class WordEncoder:
+    """Encodes word by word and remembers the words, for a tokenizer that drops white space and splits off punctuation.
+
+    Most new words are known ones with punctuation, or plain letters. The latter skip the tokenizer's text
+    processing, which takes longer than its model, by a table of what that processing makes of each letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._word_ids = Memo(self._new_word).__getitem__
+        normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._processed = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in _LETTERS}
+
+    def __call__(self, text: bytes) -> bytes:
+        return b"".join(map(self._word_ids, text.split()))
+
+    def _new_word(self, word: bytes) -> bytes:
+        stem = word.rstrip(_TRAILING)
+        letters = stem.decode(errors="replace")
+        if not letters or not _LETTERS.issuperset(letters):
+            return _encode(self._tokenizer, word)
+        if stem != word:
+            return self._word_ids(stem) + self._word_ids(word[len(stem) :])
+        return id_bytes([token.id for token in self._model.tokenize(letters.translate(self._processed))])
+
+
+def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return id_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A worker's encoder. If the tokenizer drops white space, words encode independently and are remembered."""
+    """A worker's encoder: a :class:`WordEncoder` if a probe shows that it suits the tokenizer, else the tokenizer."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def whole(text: bytes) -> bytes:
-        return id_bytes(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
-
-    word_ids = Memo(whole).__getitem__
-
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(word_ids, text.split()))
-
-    probe = _SPACING_PROBE.encode()
+    whole = partial(_encode, tokenizer)
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return whole
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    marked = (f"Ab{mark} é{mark}{mark}" for mark in _TRAILING.decode())
+    probe = " ".join([_SPACING_PROBE, "".join(sorted(_LETTERS)), *marked, *added]).encode()
+    by_word = WordEncoder(tokenizer)
     return by_word if by_word(probe) == whole(probe) else whole
