@@ -2,14 +2,12 @@
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipewatch.llm.frames import Carried
 from swipewatch.llm.packing.bins import Pattern, plan_bins
-from swipewatch.operators.ordered import Ordered
-from swipewatch.operators.skew import find_hot_keys
-from swipewatch.session import literal_rows
+from swipewatch.session import literal_rows, shuffle_partitions
 from swipewatch.sources.scratch import materialize
 
 _SLOT = "length long, first_rank long, stop_rank long, per_bin long, first_sequence long, first_offset long"
@@ -33,12 +31,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
 
-    hot = find_hot_keys(rows, ["length"], max(counts.values(), default=0))
-    ranked = Ordered(rows, ["length"], ["order"], hot=hot).with_row_number("rank")
     # There are a few patterns per length at most, each with fewer than sqrt(2 * capacity) runs.
     slots = literal_rows(pieces.sparkSession, list(_slots(plan_bins(counts, capacity))), _SLOT)
     nth, per_bin = F.col("rank") - F.col("first_rank"), F.col("per_bin")
-    placed = ranked.join(F.broadcast(slots), "length").where((nth >= 0) & (F.col("rank") < F.col("stop_rank")))
+    placed = _ranked(rows).join(F.broadcast(slots), "length").where((nth >= 0) & (F.col("rank") < F.col("stop_rank")))
     places = {
         "sequence_id": F.col("first_sequence") + F.call_function("div", nth, per_bin),
         "offset": F.col("first_offset") + nth % per_bin * F.col("length"),
@@ -46,6 +42,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return carried.restore(placed.withColumns(places), *places)
 
 
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 1. Every length is salted, since all cut pieces share the longest one."""
+    salted = rows.withColumn("salt", F.pmod("order", F.lit(shuffle_partitions(rows.sparkSession))))
+    through_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
+    starts = salted.groupBy("length", "salt").count().withColumn("before", through_salt - F.col("count"))
+    within_salt = F.row_number().over(Window.partitionBy("length", "salt").orderBy("order"))
+    return salted.join(starts, ["length", "salt"]).withColumn("rank", F.col("before") + within_salt)
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """Hand each run of each pattern the next ranks of its length."""
     next_rank, sequence = {}, 0
