@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from swipewatch.llm.tasks import Memo, id_bytes, id_lists, ship_library, slices
+from swipewatch.llm.tasks import MEMO_ENTRIES, Memo, id_bytes, id_lists, ship_library, slices
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # The letters of Basic Latin, Latin-1 and Latin Extended-A, and the marks that may follow a word.
@@ -22,7 +22,13 @@ _SPACING_PROBE = " It's  a\ttest,\n\n42\r\vé\f! "
 
 
 def token_pieces(
-    documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int, *, with_ids: bool = True
+    documents: DataFrame,
+    tokenizer_file: str,
+    capacity: int,
+    end_id: int,
+    *,
+    with_ids: bool = True,
+    remembered_words: int = MEMO_ENTRIES,
 ) -> DataFrame:
     """Tokenize each whole text, append ``end_id``, and cut only what is longer than ``capacity``.
 
@@ -30,7 +36,8 @@ def token_pieces(
     ``ids_crc32`` (of the ids as little-endian 32-bit numbers) and, if ``with_ids``, ``token_ids``.
 
     A null or empty text is one piece that holds the end id. Every row is tokenized, also one with a null or repeated
-    id. Other columns are not read. The tokenizer file only has to exist on the submitting machine.
+    id. Other columns are not read. The tokenizer file only has to exist on the submitting machine. Each worker
+    keeps the ids of up to ``remembered_words`` words, at about 150 bytes each.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -39,7 +46,7 @@ def token_pieces(
     arrow_schema, end, step = to_arrow_schema(schema), id_bytes([end_id]), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(definition.value)
+        encode = _encoder(definition.value, remembered_words)
         for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
@@ -60,9 +67,9 @@ class WordEncoder:
     processing, which takes longer than its model, by a table of what that processing makes of each letter.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, remembered_words: int = MEMO_ENTRIES):
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._word_ids = Memo(self._new_word).__getitem__
+        self._word_ids = Memo(self._new_word, remembered_words).__getitem__
         normalize, split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._processed = {ord(letter): "".join(part for part, _ in split(normalize(letter))) for letter in _LETTERS}
 
@@ -84,7 +91,7 @@ def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+def _encoder(definition: str, remembered_words: int) -> Callable[[bytes], bytes]:
     """A worker's encoder: a :class:`WordEncoder` if a probe shows that it suits the tokenizer, else the tokenizer."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
@@ -95,5 +102,5 @@ def _encoder(definition: str) -> Callable[[bytes], bytes]:
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
     marked = (f"Ab{mark} é{mark}{mark}" for mark in _TRAILING.decode())
     probe = " ".join([_SPACING_PROBE, "".join(sorted(_LETTERS)), *marked, *added]).encode()
-    by_word = WordEncoder(tokenizer)
+    by_word = WordEncoder(tokenizer, remembered_words)
     return by_word if by_word(probe) == whole(probe) else whole
