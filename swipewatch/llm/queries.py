@@ -89,7 +89,9 @@ def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rule_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's text signals, the rules that object to it, and the verdict of their weighted votes."""
-    return judge_by_rules(text_signals(read_documents(spark, sf_dir).select("doc_id", "text")).drop("text"))
+    judged = judge_by_rules(text_signals(read_documents(spark, sf_dir).select("doc_id", "text")).drop("text"))
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
 
 
 def repeated_passage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
