@@ -107,7 +107,7 @@ def _deal(
     if hot.found:
         # No hash separates equal rows. They are numbered instead, and stored so that every step sees the same numbers.
         blocks = blocks.union(materialize(dealt(rows.where(hot.is_hot()), F.monotonically_increasing_id())))
-    return blocks, search
+    return blocks.withColumn("text", F.arrow_udf(steps.compressed, "binary")("text")), search
 
 
 def _segments(blocks: DataFrame, search: steps.Steps) -> tuple[DataFrame, DataFrame]:

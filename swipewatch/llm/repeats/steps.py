@@ -1,12 +1,14 @@
 """What one task does with one block of documents or one bucket of anchors. Each step maps Arrow tables to a table."""
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from swipewatch.llm.repeats.anchors import BRANCHING, CROWDED, LEFT_DIVERSE, SHARED, Block, Tally
 from swipewatch.llm.repeats.suffix_array import DIVERSE, Segment, maximal_repeats
@@ -31,6 +33,15 @@ OCCURRENCES = pa.schema({**_GROUP, "doc_id": _LONG, "start": _LONG})
 SEGMENT_IDENTITY = tuple(_IDENTITY)
 
 
+def compressed(texts: pa.Array) -> pa.Array:
+    """Texts as they travel to their blocks. They are read three times, and shrink more than Spark would shrink them."""
+    return _converted(texts, ZstdCompressor(level=1).compress)
+
+
+def _converted(values: pa.Array | pa.ChunkedArray, convert: Callable[[bytes], bytes]) -> pa.Array:
+    return pa.array([convert(value.as_py()) if value.is_valid else None for value in values], _BYTES)
+
+
 def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
     return pa.table([list(column) for column in zip(*rows)], schema=schema) if rows else schema.empty_table()
 
@@ -70,7 +81,9 @@ class Steps:
     def _open(self, documents: pa.Table) -> tuple[pa.Table, Block, np.ndarray]:
         """Lay a block out in the same way in every step and every retry, whatever order its rows arrive in."""
         documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        block = Block(documents["text"].fill_null(b"").to_pylist(), self.min_length)
+        texts = _converted(documents["text"], ZstdDecompressor().decompress)
+        documents = documents.drop_columns("text").append_column("text", texts)
+        block = Block(texts.fill_null(b"").to_pylist(), self.min_length)
         return documents, block, documents["doc_id"].fill_null(NO_ID).to_numpy()
 
     def tally_anchors(self, documents: pa.Table) -> pa.Table:
