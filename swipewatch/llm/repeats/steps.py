@@ -15,6 +15,9 @@ from swipewatch.llm.repeats.suffix_array import DIVERSE, Segment, maximal_repeat
 from swipewatch.llm.tasks import run_starts, runs
 
 NO_ID = np.iinfo(np.int64).max
+# Unless repeats are wanted uncut, one anchor in so many opens a segment anyway. The copies of a very long document
+# then meet a few kilobytes at a time, in different tasks.
+ANCHORS_PER_SEGMENT = 128
 
 _LONG, _BYTES, _PLACES = pa.int64(), pa.binary(), pa.list_(pa.int32())
 _TALLY_TYPES = (np.uint32, np.uint64, np.uint16, np.uint8)
@@ -144,7 +147,7 @@ class Steps:
         split = crowded & (flags & BRANCHING > 0)
         follows = first == np.roll(stop, 1)
         breaks = ~follows | split | np.roll(split, 1)
-        opens = breaks | (flags & LEFT_DIVERSE > 0)
+        opens = breaks | (flags & LEFT_DIVERSE > 0) | (keys % ANCHORS_PER_SEGMENT == 0) & (not self.uncut)
         cuts = breaks if self.uncut else opens
         end = stop[np.roll(cuts, -1)][np.cumsum(cuts) - 1] + self.min_length - 1
         preceding = np.frombuffer(block.data, np.uint8)[first - 1].astype(np.int64)
