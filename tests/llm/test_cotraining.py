@@ -44,7 +44,16 @@ def test_metadata_teaches_the_content_view_a_kind_of_junk_that_has_no_label(spar
 
     alone, together = (co_train(described, CoTraining(rounds=rounds, growth=400)) for rounds in (0, 2))
     assert trust_in_unlabelled_junk(alone) > 0.5 > trust_in_unlabelled_junk(together)
-    assert min(together.pseudo_labels.values()) > 0 == max(alone.pseudo_labels.values())
+    # The content view took that junk for good text, so what it offered in return was refused.
+    assert together.pseudo_labels["content"] >= 100 and together.pseudo_labels["metadata"] == 0
+
+
+def test_content_teaches_the_metadata_view_a_source_that_has_no_label(spark):
+    rows = [(doc, prose(doc, 120) if doc % 2 else junk(4 * doc, 120), f"source {doc % 2}") for doc in range(100)]
+    rows += [(doc, junk(4 * doc, 120), "newcomer") for doc in range(100, 200)]
+    labels = spark.createDataFrame([(doc, doc % 2) for doc in range(100)], LABELS)
+    model = co_train(describe_labelled(spark.createDataFrame(rows, PAGES), labels), CoTraining(rounds=1))
+    assert model.pseudo_labels["metadata"] == 100
 
 
 def test_odd_rows_are_scored_and_good_ones_come_back_unchanged(spark, as_if_huge):
