@@ -2,6 +2,10 @@
 
 Each stage takes (spark, docs, sf_dir), works on all that the stage before it kept, and is written as Parquet before
 the next one starts. All stages but the last return the columns that they were given.
+
+Odd input is treated as each stage's operator states. In short: a null text counts as empty, texts of any length are
+processed whole, a null id comes after all others, and repeated rows stay until the second stage keeps one of them.
+Extra columns pass through whatever they are called, ``n_chars`` follows a changed text, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +28,9 @@ from swipewatch.llm.repeats.passages import remove_repeats
 from swipewatch.llm.simhash.duplicates import drop_near_duplicates
 from swipewatch.sources.scratch import materialize
 
+# The earlier stages have filled the executors' heaps by the time of the last, which leaves its workers less room.
+REMEMBERED_WORDS = 170_000
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, co-trained from the table ``labels``, rejects."""
@@ -54,14 +61,15 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces, with ``token_ids``, in sequences of 4096 tokens."""
-    pieces = token_pieces(docs, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    tokenizer = tokenizer_path(PACKING_TOKENIZER)
+    pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT, remembered_words=REMEMBERED_WORDS)
     return pack(pieces, SEQUENCE_TOKENS)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
 
 
 STAGES = [
