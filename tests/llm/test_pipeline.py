@@ -58,7 +58,7 @@ def test_later_passages_and_personal_data_are_removed_and_clean_texts_are_untouc
     cut = CLEAN | {202: PLANTED[202], 203: f"{prose(203, 80)} ", 204: PLANTED[204]}
     assert {row.doc_id: row.text for row in stages[2]} == cut
     assert {row.doc_id: row.text for row in stages[3]} == cut | {204: f"{prose(204, 80)} Mail [EMAIL] now."}
-    assert all(row[4:] == (row.text and len(row.text), 1, 2) for row in stages[2] + stages[3])
+    assert all(row[4:] == (len(row.text or ""), 1, 2) for row in stages[2] + stages[3])
 
 
 def test_the_packed_tokens_are_those_of_the_redacted_texts(stages, tokenizer_file):
