@@ -6,6 +6,7 @@ import numpy as np
 
 MAX_STEPS = 30
 TOLERANCE = 1e-3
+ROWS_AT_ONCE = 1024
 
 
 class Logistic(NamedTuple):
@@ -29,19 +30,18 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
 
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, start: Logistic | None = None) -> Logistic:
     """Newton's method, with steps halved until they lower the loss. Targets may lie anywhere from 0 to 1."""
-    design = np.column_stack([features, np.ones(len(features), features.dtype)])
     penalty = np.append(np.full(features.shape[1], ridge), 1e-3)
-    theta = np.zeros(design.shape[1]) if start is None else np.append(*start)
+    theta = np.zeros(len(penalty)) if start is None else np.append(*start)
 
     def assess(point: np.ndarray) -> tuple[float, np.ndarray]:
-        odds = (design @ point.astype(design.dtype)).astype(float)
+        odds = (features @ point[:-1].astype(features.dtype)).astype(float) + point[-1]
         return (np.logaddexp(0, odds) - targets * odds).sum() + penalty @ point**2 / 2, probability(odds)
 
     loss, chances = assess(theta)
     for _ in range(MAX_STEPS):
-        gradient = (chances - targets).astype(design.dtype) @ design + penalty * theta
-        scaled = design * np.sqrt(chances * (1 - chances)).astype(design.dtype)[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(penalty), gradient)
+        errors = chances - targets
+        gradient = np.append(errors.astype(features.dtype) @ features, errors.sum()) + penalty * theta
+        step = np.linalg.solve(_curvature(features, chances) + np.diag(penalty), gradient)
         while gradient @ step > TOLERANCE and (trial := assess(theta - step))[0] >= loss:
             step /= 2
         if gradient @ step <= TOLERANCE:
@@ -50,6 +50,17 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float, start:
     return Logistic(theta[:-1].astype(features.dtype), float(theta[-1]))
 
 
+def _curvature(features: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """The second derivatives of the loss, summed in slices so that the features are never copied whole."""
+    total = np.zeros((features.shape[1] + 1,) * 2)
+    spreads = np.sqrt(chances * (1 - chances)).astype(features.dtype)[:, None]
+    for start in range(0, len(features), ROWS_AT_ONCE):
+        rows = slice(start, start + ROWS_AT_ONCE)
+        scaled = np.hstack([features[rows] * spreads[rows], spreads[rows]])
+        total += scaled.T @ scaled
+    return total
+
+
 def calibrate(log_odds: np.ndarray, labels: np.ndarray, ridge: float) -> Logistic:
     """Platt scaling of one or more columns of scores. Its softened targets keep a small sample from certainty."""
     good = labels.sum()
