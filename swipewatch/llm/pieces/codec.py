@@ -3,7 +3,7 @@
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -102,13 +102,15 @@ class Codec:
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
     def _search(self, text: str) -> bytes:
-        """No piece crosses a character outside the alphabet, so the search starts anew after each."""
+        """All paths also meet between two characters that no piece joins, such as a letter and a line break."""
         vocabulary, step = self.vocabulary, self.vocabulary.longest
-        if vocabulary.alphabet.issuperset(text):
-            chunks = (text[at : at + step] for at in range(0, len(text), step))
-            return id_bytes(list(chain.from_iterable(stream_ids(vocabulary, chunks))))
-        runs = ((known, "".join(run)) for known, run in groupby(text, vocabulary.alphabet.__contains__))
-        return b"".join(self._search(run) if known else self._unknown(run) for known, run in runs)
+        unjoined = (at for at in range(1, len(text)) if text[at - 1 : at + 1] not in vocabulary.joined_pairs)
+        if cuts := [at for at in unjoined if not vocabulary.alphabet.isdisjoint(text[at - 1 : at + 1])]:
+            return b"".join([self._word_ids(text[start:stop]) for start, stop in pairwise([0, *cuts, None])])
+        if not vocabulary.alphabet.issuperset(text):
+            return self._unknown(text)
+        chunks = (text[at : at + step] for at in range(0, len(text), step))
+        return b"".join(map(id_bytes, stream_ids(vocabulary, chunks)))
 
     def _unknown(self, text: str) -> bytes:
         fallback = self.vocabulary.byte_ids

@@ -37,6 +37,7 @@ class Vocabulary:
             raise ValueError("models with user-defined or unused pieces, or an incomplete alphabet, are not supported")
 
         self.longest = max(map(len, self._scores))
+        self.joined_pairs = frozenset(left + right for text in self._scores for left, right in pairwise(text))
         self.pieces_span_words = any(SPACE in text.lstrip(SPACE) for text in self._scores)
         self.adds_space = model.normalizer_spec.add_dummy_prefix
         self.unknown_id = kinds.index(_KIND.UNKNOWN)
