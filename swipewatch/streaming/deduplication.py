@@ -39,6 +39,16 @@ class Changes(NamedTuple):
         return self.earlier.unionByName(self.added)
 
 
+def _read_once(messages: DataFrame) -> DataFrame:
+    """The same messages from behind a shuffle, so that two branches of a query fetch and parse the topic only once.
+
+    Spark shares a shuffle only between branches that need the same of it. Packing each row into an array keeps
+    their filters and column choices from being pushed below it.
+    """
+    packed = messages.select(F.array(F.struct(*messages.columns)).alias("packed"))
+    return packed.repartition(*(F.col("packed")[0][name] for name in POSITION)).select(F.inline_outer("packed"))
+
+
 def _first_arrivals(messages: DataFrame, forget_after: str | None) -> DataFrame:
     """Ids of each micro-batch, each with its ``first_arrival`` so far and whether it ``is_new`` to the stream."""
     if forget_after:
@@ -91,7 +101,7 @@ def for_each_change(stream: Stream, handle: Callable[[Changes, Delivery], None],
         # The log is written last, so a batch that is replayed finds it as the failed attempt did.
         log.append(added, delivery)
 
-    messages = stream.messages(reject_late)
+    messages = _read_once(stream.messages(reject_late))
     announced = _first_arrivals(usable(messages), stream.options.forget_after)
     both = messages.unionByName(announced.withColumnRenamed("transaction_id", "announced_id"), allowMissingColumns=True)
     stream.for_each_batch(both, stream.triage(_first_messages, apply), "update")

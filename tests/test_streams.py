@@ -91,6 +91,18 @@ def test_late_and_unusable_messages_are_set_aside_with_their_text(spark, tmp_pat
     assert reasons == {topic[1]["message_value"]: "late", topic[2]["message_value"]: "malformed"}
 
 
+def test_deduplication_fetches_each_message_once(spark, tmp_path):
+    topic = [message(offset, payment(f"payment{offset % 3}", at(seconds=offset))) for offset in range(7)]
+    inputs, live = write_inputs(tmp_path / "in", raw_transactions=topic), StreamOptions(interval="1 second", wait=False)
+    jobs.stream_deduplication(spark, inputs, tmp_path / "out", stream=live)
+    (running,) = spark.streams.active
+    try:
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert sum(progress.numInputRows for progress in running.recentProgress) == len(topic)
+
+
 def test_starting_at_the_latest_position_skips_only_the_first_backlog(spark, tmp_path):
     inputs, output, latest = str(tmp_path / "in"), str(tmp_path / "out"), StreamOptions(starting="latest")
     deliver(inputs, "raw_transactions", [message(0, payment("backlog", at()))])
