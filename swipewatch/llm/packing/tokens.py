@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from swipewatch.llm.tasks import MEMO_ENTRIES, Memo, id_bytes, id_lists, ship_library, slices
+from swipewatch.llm.tasks import MEMO_ENTRIES, Memo, id_bytes, id_lists, prepare_workers, slices
 
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # The letters of Basic Latin, Latin-1 and Latin Extended-A, and the marks that may follow a word.
@@ -40,7 +40,7 @@ def token_pieces(
     keeps the ids of up to ``remembered_words`` words, at about 150 bytes each.
     """
     spark = documents.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
     schema = StructType.fromDDL(_PIECE + ", token_ids array<int>" * with_ids)
     arrow_schema, end, step = to_arrow_schema(schema), id_bytes([end_id]), 4 * capacity

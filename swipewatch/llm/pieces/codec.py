@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 from swipewatch.llm.frames import Carried
 from swipewatch.llm.pieces.viterbi import stream_ids
 from swipewatch.llm.pieces.vocabulary import SPACE, Vocabulary
-from swipewatch.llm.tasks import Memo, id_bytes, id_lists, ship_library, slices
+from swipewatch.llm.tasks import Memo, id_bytes, id_lists, prepare_workers, slices
 
 _WORDS = re.compile(f"{SPACE}*+[^{SPACE}]*+")
 
@@ -69,7 +69,7 @@ def decode_ids(encoded: DataFrame, model_file: str) -> DataFrame:
 
 
 def _share_model(rows: DataFrame, model_file: str) -> Broadcast:
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from swipewatch.llm.quality.logistic import Logistic, calibrate, fit_logistic, probability
 from swipewatch.llm.quality.views import VIEW_WIDTHS, matrix, views
-from swipewatch.llm.tasks import ship_library
+from swipewatch.llm.tasks import prepare_workers
 from swipewatch.operators.joins import join_smaller
 from swipewatch.sources.scratch import materialize
 
@@ -110,7 +110,7 @@ def describe_labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def co_train(described: DataFrame, settings: CoTraining = CoTraining()) -> QualityModel:
     """Train both views on the rows of :func:`describe_labelled`."""
-    ship_library(described.sparkSession)
+    prepare_workers(described.sparkSession)
     sample = _labelled_sample(described, settings.max_labelled)
     labels = sample["label"].to_numpy()
     if len(set(labels)) < 2:

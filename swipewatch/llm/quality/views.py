@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.llm.tasks import ship_library
+from swipewatch.llm.tasks import prepare_workers
 
 CHARACTERS, TRIGRAMS, WORD_LENGTHS, STYLES, LEVELS = 128, 256, 16, 6, 10
 SOURCES, LANGUAGES, SCALE, MEASURES = 64, 16, 24, 4
@@ -73,7 +73,7 @@ def metadata_view(text: bytes, source: bytes | None, lang: bytes | None, n_chars
 
 def views(documents: DataFrame) -> Column:
     """A struct of the ``content`` and ``metadata`` view of each whole document. A null text counts as empty."""
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("struct<content: binary, metadata: binary>")
     def describe(texts: pa.Array, sources: pa.Array, langs: pa.Array, sizes: pa.Array) -> pa.Array:

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from swipewatch.llm.frames import Carried
 from swipewatch.llm.repeats import steps
 from swipewatch.llm.repeats.anchors import MAX_COUNT
-from swipewatch.llm.tasks import ship_library
+from swipewatch.llm.tasks import prepare_workers
 from swipewatch.operators.skew import find_hot_keys
 from swipewatch.sources.scratch import materialize
 
@@ -92,7 +92,7 @@ def _deal(
     """Number blocks and buckets by the measured size of the corpus, so that each stays small."""
     if min_length < 2 or not 0 < crowd < MAX_COUNT:
         raise ValueError(f"min_length must be at least 2, and crowd positive and below {MAX_COUNT}")
-    ship_library(documents.rows.sparkSession)
+    prepare_workers(documents.rows.sparkSession)
     columns = {"doc_id": documents["doc_id"].cast("long"), "text": documents["text"].cast("binary")}
     rows = documents.rows.withColumns(columns).drop(documents.alias("text"))
     row_count, text_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from swipewatch.llm.search.threshold import NO_SCORE, SortedLists
-from swipewatch.llm.tasks import ship_library
+from swipewatch.llm.tasks import prepare_workers
 from swipewatch.operators.picks import top_per_key
 
 # A shard or block holds about this many components, so its number of rows follows the vectors' width.
@@ -41,7 +41,7 @@ def top_k_by_inner_product(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     vectors, queries = _usable(vectors), _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     shards, blocks = (_parts(rows, components_per_task) for rows in (vectors, queries))
 

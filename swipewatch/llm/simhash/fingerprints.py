@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh64_digest
 
-from swipewatch.llm.tasks import ship_library, slices
+from swipewatch.llm.tasks import prepare_workers, slices
 
 SEED = 42
 
@@ -29,7 +29,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def with_fingerprints(rows: DataFrame, shingle_words: int) -> DataFrame:
     """Replace ``text`` by its ``fingerprint``. A null text has no words."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.simhash import pigeonhole
 from swipewatch.llm.simhash.pigeonhole import BITS, MAX_DISTANCE, SKETCH_CELLS, Search
-from swipewatch.llm.tasks import ship_library
+from swipewatch.llm.tasks import prepare_workers
 
 PRINTS_AT_ONCE = 2048
 
@@ -31,7 +31,7 @@ def plan_search(prints: DataFrame, distance: int) -> Search:
     """Choose partitions and estimate their buckets. Both statistics cover all fingerprints and have a fixed size."""
     if not 0 <= distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits")
-    ship_library(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     count = max(prints.count(), 1)
     partitions = pigeonhole.partition_count(count, distance)
     masks = pigeonhole.group_correlated_bits(_bits_set_together(prints), count, partitions)

@@ -15,14 +15,27 @@ from pyspark.sql import SparkSession
 from swipewatch.sources import files
 from swipewatch.sources.scratch import shared_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
 SLICE_BYTES = 2**20
 MEMO_ENTRIES = 690_000
 MEMO_KEY_LENGTH = 48
 MEMO_LIFETIME = 8
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Give the session's Python workers this library, and small batches unless the caller has chosen a size.
+
+    A batch of texts is held several times over, by the JVM outside its heap and by the worker. At Spark's default
+    size that is hundreds of megabytes an executor, which no heap limit restrains. Results do not depend on it.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if it is not installed on them. Done once per session."""
     package = Path(__file__).resolve().parents[1]
     archive = io.BytesIO()

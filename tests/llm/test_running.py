@@ -5,10 +5,14 @@ import subprocess
 import sys
 from pathlib import Path
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import swipewatch
 from swipewatch.llm.__main__ import main
+from swipewatch.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, prepare_workers
 from tests.llm.corpora import specified
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 ELSEWHERE = """
 import sys
@@ -25,6 +29,25 @@ def test_a_command_writes_its_result(spark, small_sample, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), specified("page_verdicts", small_sample, "pages"))
 
 
+def test_workers_get_all_texts_whole_in_small_batches(spark):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"sizes": [[len(text) for text in batch["text"].to_pylist()]]})
+
+    prepare_workers(spark)
+    size = F.when(F.col("id") == 0, 3 * BATCH_BYTES).otherwise(10_000)
+    texts = spark.range(1000, numPartitions=1).select(F.repeat(F.lit("a"), size).alias("text"))
+    batches = [row.sizes for row in texts.mapInArrow(measure, "sizes array<long>").collect()]
+    assert sum(batches, []) == [3 * BATCH_BYTES] + [10_000] * 999
+    assert max(sum(sizes[:-1]) for sizes in batches) <= BATCH_BYTES
+
+
+def test_the_callers_batch_size_is_respected(spark):
+    with settings(spark, {BATCH_BYTES_SETTING: "12345"}):
+        prepare_workers(spark)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "12345"
+
+
 def test_the_library_is_sent_to_workers_that_cannot_import_it(tmp_path):
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
     command = [sys.executable, "-c", ELSEWHERE, str(Path(swipewatch.__file__).parents[1])]
