@@ -133,6 +133,18 @@ def test_the_default_grid_has_eighteen_settings():
     assert len(set(product(*astuple(Grid())))) == 18
 
 
+def test_tuning_reports_every_setting_of_the_default_grid(spark, tmp_path):
+    history = [
+        payment(f"p{n}", at(hours=n), "5000.00" if n % 2 else "10.00", user_id=f"u{n}", is_flagged_fraud=n % 2 == 1)
+        for n in range(90)
+    ]
+    report = rows_of(jobs.model_tuning_job(spark, write_inputs(tmp_path, transactions_by_user=history)))
+    tried = sorted((row["num_trees"], row["max_depth"], row["impurity"]) for row in report)
+    assert tried == list(product((50, 100, 200), (5, 10, 15), ("entropy", "gini")))
+    assert [row["cv_auc"] for row in report] == pytest.approx([1.0] * 18, abs=0.02)
+    assert sum(row["is_best"] for row in report) == 1
+
+
 def test_importances_cover_all_inputs(spark, sample, trained):
     ranked = rows_of(jobs.feature_importance(spark, sample, trained.warehouse).orderBy("importance_rank"))
     shares = column(ranked, "importance", by="input_name")
