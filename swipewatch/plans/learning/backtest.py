@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swipewatch.features.payments import past_only_features
 from swipewatch.functions.clock import utc_month
 from swipewatch.functions.flags import fraud_label
-from swipewatch.models.classifier import FraudModel, random_forest, training_set, with_vectors
+from swipewatch.models.classifier import FraudModel, random_forest, with_vectors
 from swipewatch.operators.evaluation import evaluate
 from swipewatch.operators.stacking import stack
 from swipewatch.session import literal_rows, side_by_side
@@ -26,8 +26,7 @@ BACKTEST_COLUMNS = """
 def _score_month(features: DataFrame, month: str, earlier_rows: int) -> DataFrame:
     past = features.where(F.col("month") < month)
     vocabulary = FraudModel.fit_vocabulary(past, scratch_path(features.sparkSession))
-    with training_set(with_vectors(past, vocabulary), earlier_rows) as examples:
-        model = FraudModel(vocabulary, random_forest().fit(examples))
+    model = FraudModel(vocabulary, random_forest().fit(with_vectors(past, vocabulary)))
     scored = model.score(features.where(F.col("month") == month))
     scored = materialize(scored.select(*IDENTITY, "month", "label", "fraud_probability"))
     auc = evaluate(scored, "fraud_probability").first()["auc"]
