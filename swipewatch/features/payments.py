@@ -24,7 +24,7 @@ from swipewatch.functions.money import (
 )
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.rollup import Rollup
-from swipewatch.operators.skew import find_hot_keys
+from swipewatch.operators.skew import find_hot_keys, spread
 from swipewatch.operators.spread_windows import hot_key_windows
 from swipewatch.operators.stacking import stack
 from swipewatch.operators.time_windows import AT, TimeWindow, whole_key_windows, with_time
@@ -93,7 +93,7 @@ def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> Dat
     sequence = {"windows": windows, "ties": "transaction_id", "previous": {"prev_location": "location"}}
 
     def of_ordinary_users() -> DataFrame:
-        rows = pairs.beside(with_time(payments.where(~hot.is_hot()).repartition(*USER)), order=AT)
+        rows = pairs.beside(with_time(spread(payments.where(~hot.is_hot()), USER, payments.count())), order=AT)
         return whole_key_windows(rows, USER, **sequence).join(profiles, "user_id", "left")
 
     def of_hot_users() -> DataFrame:

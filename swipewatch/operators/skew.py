@@ -5,13 +5,15 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.session import shuffle_partitions
 
 PIECE_ROWS_SETTING = "spark.swipewatch.minPieceRows"
 DEFAULT_PIECE_ROWS = 50_000
+TASK_ROWS_SETTING = "spark.swipewatch.windowTaskRows"
+DEFAULT_TASK_ROWS = 100_000
 
 # A key that is not among the largest 4096 holds less than 1/4096 of the rows, and stays in one piece.
 MAX_HOT_KEYS = 4096
@@ -26,6 +28,21 @@ def _hash_sql(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0L"
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes for the sorts of a chain of windows to stay small in each."""
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``, in more tasks as they grow and not in larger ones.
+
+    Adaptive execution goes by the compressed bytes of the shuffle. It does not see that windows widen the rows and
+    hold them once per sort.
+    """
+    tasks, cores = tasks_for(rows.sparkSession, row_count), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(tasks / cores) * cores, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The values of ``keys`` that have more than ``piece_rows`` rows, as hashes with estimated row counts.
@@ -92,6 +109,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     counts = sampled.groupBy("key_hash").count().where(F.col("count") > least * fraction)
     largest = {key: round(count / fraction) for key, count in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
 
-    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
+    tasks = max(shuffle_partitions(spark), tasks_for(spark, sum(largest.values())))
+    pieces = min(PIECES_PER_PARTITION * tasks, MAX_PIECES)
     piece_rows = max(least, math.ceil(sum(largest.values()) / pieces))
     return HotKeys(tuple(keys), {key: size for key, size in largest.items() if size > piece_rows}, piece_rows)

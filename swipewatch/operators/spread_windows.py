@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from swipewatch.functions.clock import DAY, period
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.pieces import PIECE, cut_points, isolating, with_piece
-from swipewatch.operators.skew import HotKeys, find_hot_keys
+from swipewatch.operators.skew import HotKeys, find_hot_keys, tasks_for
 from swipewatch.operators.stacking import stack
 from swipewatch.operators.time_windows import (
     AT,
@@ -100,7 +100,7 @@ def hot_key_windows(
     carried = materialize(_carried(placed, hot.keys, windows, cycle, with_last_row=bool(previous)))
 
     found = join_smaller(placed, carried, [*piece, _CYCLE], "left", match_nulls=True)
-    found = found.repartition(shuffle_partitions(spark), *piece)
+    found = found.repartition(max(shuffle_partitions(spark), tasks_for(spark, sum(hot.row_counts.values()))), *piece)
     if previous:
         earlier = Window.partitionBy(*piece).orderBy(AT, ties).rowsBetween(Window.unboundedPreceding, -1)
         before = F.greatest(F.last(_ROW, ignorenulls=True).over(earlier), F.col(_CARRIED)[_ROW])

@@ -4,12 +4,14 @@ import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swipewatch import jobs
 from swipewatch.functions.rules import amount_location_rules, is_alert
+from swipewatch.operators.skew import PIECE_ROWS_SETTING, TASK_ROWS_SETTING
 from swipewatch.plans.features.store import history_features
 from swipewatch.plans.ingestion.decoding import read_messages
-from tests.support import plan_of
+from tests.support import at, payment, plan_of, settings, write_inputs
 
 
 def _steps(result: DataFrame) -> Counter:
@@ -24,6 +26,14 @@ def test_features_take_one_shuffle_and_no_sliding_frame(spark, small_sample):
     assert not [name for name in steps if "Python" in name]
 
 
+def test_a_longer_history_gets_more_feature_tasks_and_not_larger_ones(spark, tmp_path):
+    history = [payment(f"p{n}", at(minutes=7 * n), user_id=f"u{n}" if n % 2 else "busy") for n in range(4000)]
+    inputs = write_inputs(tmp_path, transactions_by_user=history)
+    with settings(spark, {TASK_ROWS_SETTING: "50", PIECE_ROWS_SETTING: "12"}):
+        sizes = history_features(spark, inputs).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 4000 and max(size for _, size in sizes) < 200
+
+
 def test_a_message_is_parsed_once_whatever_is_filtered_afterwards(spark, small_sample):
     alerts = read_messages(spark, small_sample).where(is_alert(amount_location_rules()["score"]))
     assert plan_of(alerts).count("from_json(") == 1
