@@ -81,6 +81,8 @@ class BipartiteGraph:
         """
         priors = materialize(priors)
         left = priors.withColumnRenamed("prior", "value")
+        # Without the hint the priors could be broadcast anew in every iteration.
+        priors = priors.hint("merge")
         blend = (restart * F.col("prior") + (1 - restart) * F.col("value")).alias("value")
         with repeated_lookup(self.edges, self.left) as from_left, repeated_lookup(self.edges, self.right) as from_right:
             for _ in range(iterations):

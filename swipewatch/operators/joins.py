@@ -2,7 +2,9 @@
 
 import sys
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import cache
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,18 +112,27 @@ def without_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str], like
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins ``rows`` to one table after another, each with a single number per value of ``key``.
 
-    If such tables are too large to broadcast, the rows are salted, shuffled and sorted once and cached that way.
+    Every broadcast passes through the process that runs the job, so the size limit holds for all of them together.
+    Once it is used up, the rows are salted, shuffled and sorted once and cached that way.
     """
-    spark, on = rows.sparkSession, [key, SALT]
+    spark, on, calls = rows.sparkSession, [key, SALT], count(1)
     one_number_each = rows.groupBy(key).agg(F.lit(sys.maxsize).alias("number"))
-    if may_broadcast(spark, one_number_each.agg(byte_size(one_number_each.columns)).first()[0]):
-        yield lambda table: rows.join(F.broadcast(table), key)
-        return
-    hot = find_hot_keys(rows, [key])
-    placed = hot.salted(rows).repartition(shuffle_partitions(spark), *on).sortWithinPartitions(*on).persist()
-    try:
+    size = one_number_each.agg(byte_size(one_number_each.columns)).first()[0]
+
+    @cache
+    def arranged() -> tuple[HotKeys, DataFrame]:
+        hot = find_hot_keys(rows, [key])
+        placed = hot.salted(rows).repartition(shuffle_partitions(spark), *on).sortWithinPartitions(*on).persist()
+        cleanup.callback(placed.unpersist)
         # Spark only relies on the partitioning of a cache that has been filled.
         placed.count()
-        yield lambda table: placed.join(hot.once_per_salt(table), on).drop(SALT)
-    finally:
-        placed.unpersist()
+        return hot, placed
+
+    def join(table: DataFrame) -> DataFrame:
+        if may_broadcast(spark, size * next(calls)):
+            return rows.join(F.broadcast(table), key)
+        hot, placed = arranged()
+        return placed.join(hot.once_per_salt(table).hint("merge"), on).drop(SALT)
+
+    with ExitStack() as cleanup:
+        yield join

@@ -64,6 +64,14 @@ def test_repeated_lookups_shuffle_only_the_looked_up_table(spark, lopsided):
             assert joined.toArrow().sort_by("id").equals(lopsided.join(table, "key").toArrow().sort_by("id"))
 
 
+def test_repeated_lookups_stop_broadcasting_once_their_tables_add_up_to_the_limit(spark, lopsided):
+    table = materialize(lopsided.groupBy("key").agg(F.max("id").alias("number")))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "150000"}), repeated_lookup(lopsided, "key") as join:
+        joins = [join(table) for _ in range(4)]
+        assert ["Broadcast" in plan_of(joined) for joined in joins] == [True, True, False, False]
+        assert joins[0].toArrow().sort_by("id").equals(joins[-1].toArrow().sort_by("id"))
+
+
 def test_a_table_is_only_broadcast_within_the_size_limit(spark, lopsided):
     wide = spark.range(10).select(F.col("id").alias("key"), F.repeat(F.lit("x"), 10_000).alias("text"))
     with settings(spark, {BROADCAST_BYTES_SETTING: "50000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
