@@ -24,7 +24,7 @@ from swipewatch.functions.money import (
 )
 from swipewatch.operators.joins import join_smaller
 from swipewatch.operators.rollup import Rollup
-from swipewatch.operators.skew import find_hot_keys, spread
+from swipewatch.operators.skew import HotKeys, find_hot_keys, spread
 from swipewatch.operators.spread_windows import hot_key_windows
 from swipewatch.operators.stacking import stack
 from swipewatch.operators.time_windows import AT, TimeWindow, whole_key_windows, with_time
@@ -52,14 +52,15 @@ def variety_window() -> TimeWindow:
     return TimeWindow(LONG_DAYS * DAY, distinct=counted)
 
 
-def training_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
+def training_features(history: DataFrame, profiles: DataFrame, *, placed: bool = False) -> DataFrame:
     """The features and the label of every stored payment. Unknown numbers are 0.
 
     The user-merchant statistics cover the pair's whole history, later payments included. Use
-    :func:`past_only_features` where nothing from the future may be seen.
+    :func:`past_only_features` where nothing from the future may be seen. For ``placed`` see :func:`with_context`.
     """
     payments = history.select(*HISTORY_KEY, *PAYMENT, LABEL)
-    return as_features(with_context(payments, profiles, pair_rollup(sent=has_sent_amounts(payments))), LABEL)
+    pairs = pair_rollup(sent=has_sent_amounts(payments))
+    return as_features(with_context(payments, profiles, pairs, placed=placed), LABEL)
 
 
 def past_only_features(history: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -83,17 +84,20 @@ def _windows(sent: bool) -> list[TimeWindow]:
     return [_spending_window(SHORT_DAYS, sent), replace(long, sums=long.sums | long_only), variety_window()]
 
 
-def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup) -> DataFrame:
+def with_context(payments: DataFrame, profiles: DataFrame, pairs: Rollup, *, placed: bool = False) -> DataFrame:
     """Add the window aggregates, the previous location, the user-merchant statistics and the profile.
 
     For ordinary users all of this shares one shuffle by user. Hot users are spread over many tasks instead.
+    ``placed`` payments are those of ordinary users and have been through that shuffle already.
     """
-    spark, hot, profiles = payments.sparkSession, find_hot_keys(payments, USER), profile_inputs(profiles)
+    spark, profiles = payments.sparkSession, profile_inputs(profiles)
+    hot = HotKeys(tuple(USER), {}, 0) if placed else find_hot_keys(payments, USER)
     windows = _windows(has_sent_amounts(payments))
     sequence = {"windows": windows, "ties": "transaction_id", "previous": {"prev_location": "location"}}
 
     def of_ordinary_users() -> DataFrame:
-        rows = pairs.beside(with_time(spread(payments.where(~hot.is_hot()), USER, payments.count())), order=AT)
+        rows = payments if placed else spread(payments.where(~hot.is_hot()), USER, payments.count())
+        rows = pairs.beside(with_time(rows), order=AT)
         return whole_key_windows(rows, USER, **sequence).join(profiles, "user_id", "left")
 
     def of_hot_users() -> DataFrame:

@@ -5,6 +5,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swipewatch.operators.stacking import stack
+
+DIGEST_BYTES = 16
+
+# Selects and partitions rows by some of their key columns, which lets several steps share one shuffle.
+Placement = Callable[[DataFrame], DataFrame]
+
+
+def anywhere(rows: DataFrame) -> DataFrame:
+    """The placement that keeps all rows and leaves their partitioning to Spark."""
+    return rows
+
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
     others = F.struct(*(name for name in rows.columns if name not in keys))
@@ -31,21 +43,35 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return ranked.where(F.col(rank) <= n)
 
 
-def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def overlay(stored: DataFrame, changes: DataFrame, keys: Sequence[str], place: Placement = anywhere) -> DataFrame:
     """Upsert ``changes`` into ``stored``; both have one row per key, and no key is null.
 
     A change sets the columns that it brings, nulls included. The others keep their value, or are null in a new
-    row.
+    row. The result keeps the partitioning that ``place`` gives.
     """
     sent = [name for name in changes.columns if name in stored.columns and name not in keys]
-    merged = stored.join(changes.select(*keys, F.struct(*sent).alias("_change")), list(keys), "full")
-    change = F.col("_change")
+    both = place(stack([stored, changes.select(*keys, F.struct(*sent).alias("_sent"))]))
+    same_key, is_stored, change = Window.partitionBy(*keys), F.isnull("_sent"), F.col("_change")
+    met = {"_change": F.first("_sent", ignorenulls=True).over(same_key), "_known": F.bool_or(is_stored).over(same_key)}
+    merged = both.withColumns(met).where(is_stored | ~F.col("_known"))
     values = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in sent}
     return merged.withColumns(values).select(*stored.columns)
 
 
-def changed_rows(current: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``current`` that ``stored`` lacks or holds with other values; both have one row per key."""
-    values = F.struct(*(name for name in current.columns if name not in keys))
-    compared = current.join(stored.select(*keys, values.alias("_stored")), list(keys), "left")
-    return compared.where(~values.eqNullSafe(F.col("_stored"))).select(*current.columns)
+def digest(columns: Sequence[str]) -> Column:
+    """128 bits of the SHA-256 of these columns, nulls included, which stand in for them in a shuffle."""
+    text = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX"})
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 2 * DIGEST_BYTES))
+
+
+def changed_rows(current: DataFrame, stored: DataFrame, keys: Sequence[str], place: Placement = anywhere) -> DataFrame:
+    """The rows of ``current`` that ``stored`` lacks or holds with other values.
+
+    Of a stored row only the ``keys`` and a digest are shuffled. If ``current`` is partitioned as ``place`` does it,
+    by these keys, its rows are not shuffled at all.
+    """
+    whole_row = digest(current.columns).alias("_digest")
+    known = place(stored.select(*keys, whole_row, F.lit(True).alias("_is_stored")))
+    both = stack([current.select("*", whole_row, F.lit(False).alias("_is_stored")), known])
+    compared = both.withColumn("_is_stored", F.bool_or("_is_stored").over(Window.partitionBy(*keys, "_digest")))
+    return compared.where(~F.col("_is_stored")).select(*current.columns)

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from swipewatch.features.columns import FEATURE_COLUMNS, NUMERIC_INPUTS
 from swipewatch.features.payments import training_features
-from swipewatch.operators.joins import byte_size, join_smaller
+from swipewatch.operators.joins import byte_size, join_smaller, may_broadcast
 from swipewatch.operators.picks import changed_rows
+from swipewatch.operators.skew import find_hot_keys, spread
 from swipewatch.plans.ingestion.amendments import amended, record_amendments
 from swipewatch.session import side_by_side
 from swipewatch.sources.changes import snapshot
 from swipewatch.sources.connectors import Connector
 from swipewatch.sources.inputs import Inputs, maintained_table, read_history_and_profiles, read_input
 from swipewatch.sources.manifest import Manifest
-from swipewatch.sources.schemas import HISTORY_KEY, USER
+from swipewatch.sources.schemas import USER
 from swipewatch.sources.scratch import materialize, materialize_measured
+from swipewatch.sources.tables import KeyedTable
 from swipewatch.sources.warehouse import Output, Warehouse
 
 STORE_COLUMNS = (*FEATURE_COLUMNS, "is_flagged_fraud")
@@ -79,6 +81,31 @@ def feature_store_job(spark: SparkSession, inputs: Inputs, output: Output = None
     return store.read().select(*STORE_COLUMNS)
 
 
+def _changed_features(store: KeyedTable, inputs: Inputs, amendments: DataFrame, pending: DataFrame) -> DataFrame:
+    """The feature rows of the ``pending`` users' amended history that ``store`` does not hold yet.
+
+    For ordinary users, amending, recomputing and comparing share one partitioning, so no feature row is shuffled.
+    """
+    history, profiles = read_history_and_profiles(store.spark, inputs)
+    users, measured = materialize_measured(pending.select(*USER).distinct(), size=byte_size(USER))
+    of_users = partial(join_smaller, table=users, keys=USER, how="left_semi", size=measured["size"])
+    are_few = may_broadcast(store.spark, measured["size"])
+    payers = history.select(*USER).union(amendments.select(*USER))
+    payers, stored = (of_users(payers), store.read_keys(of_users)) if are_few else (payers, store.read())
+    hot, row_count = side_by_side(store.spark, partial(find_hot_keys, payers, USER), payers.count)
+
+    def by_user(rows: DataFrame) -> DataFrame:
+        rows = rows.where(~hot.is_hot())
+        return spread(of_users(rows), USER, row_count) if are_few else spread(rows, USER, row_count).join(users, *USER)
+
+    recomputed = training_features(amended(history, amendments, by_user), profiles, placed=True)
+    changed = changed_rows(recomputed, stored, USER, by_user)
+    if not hot.found:
+        return changed
+    merged = materialize(amended(history, amendments, lambda rows: of_users(rows.where(hot.is_hot()))))
+    return changed.unionByName(changed_rows(training_features(merged, profiles), stored.where(hot.is_hot()), USER))
+
+
 def feature_store_refresh(spark: SparkSession, inputs: Inputs, output: Output = None) -> DataFrame:
     """Bring the feature store up to date with new, late and amended payments from the topic.
 
@@ -92,9 +119,5 @@ def feature_store_refresh(spark: SparkSession, inputs: Inputs, output: Output =
         lambda: record_amendments(warehouse, inputs, "feature_store"),
     )
     store, pending = warehouse.keyed("feature_store"), amendments if rebuilt else messages
-    users, measured = materialize_measured(pending.select(*USER).distinct(), size=byte_size(USER))
-    of_users = partial(join_smaller, table=users, keys=USER, how="left_semi", size=measured["size"])
-    merged = materialize(amended(of_users(read_input(spark, inputs, "transactions_by_user")), of_users(amendments)))
-    recomputed = training_features(merged, read_input(spark, inputs, "user_profiles"))
-    store.upsert(changed_rows(recomputed, store.read_keys(of_users), HISTORY_KEY))
+    store.upsert(_changed_features(store, inputs, amendments, pending))
     return store.read().select(*STORE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from swipewatch.operators.picks import overlay
+from swipewatch.operators.picks import Placement, anywhere, overlay
 from swipewatch.plans.ingestion.decoding import receive_messages
 from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.messages import as_history_rows
@@ -18,6 +18,6 @@ def record_amendments(warehouse: Warehouse, inputs: Inputs, job: str) -> tuple[D
     return messages, amendments.read()
 
 
-def amended(history: DataFrame, amendments: DataFrame) -> DataFrame:
+def amended(history: DataFrame, amendments: DataFrame, place: Placement = anywhere) -> DataFrame:
     """The history with the amendments applied. Stored rows keep their labels; new rows have none."""
-    return overlay(history, amendments, HISTORY_KEY)
+    return overlay(history, amendments, HISTORY_KEY, place)

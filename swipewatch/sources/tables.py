@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipewatch.operators.joins import may_broadcast
 from swipewatch.operators.picks import last_per_key
 from swipewatch.operators.sieve import sieve
 from swipewatch.operators.stacking import stack
+from swipewatch.operators.superseding import without_superseded
 from swipewatch.session import literal_rows
 from swipewatch.sources import files
 from swipewatch.sources.connectors import Connector
@@ -286,7 +288,11 @@ class KeyedTable(Table):
         changes = stack(newer)
         mostly_unchanged = 2 * sum(part.bytes for part in parts[1:]) < parts[0].bytes
         if not mostly_unchanged:
-            return self._resolve(stack([oldest, changes]), parts)
+            replace_whole_rows = all(part.shape == parts[0].shape and not self._is_versioned(part) for part in parts)
+            if not replace_whole_rows or may_broadcast(self.spark, parts[0].bytes):
+                return self._resolve(stack([oldest, changes]), parts)
+            latest = changes if len(newer) == 1 else self._resolve(changes, parts)
+            return stack([without_superseded(self._scan(parts[0]), changes, self.key), latest])
         # Few keys have changed: only their rows are shuffled, and the bulk of the table streams past.
         changed, unchanged = sieve(oldest, self.key, changes.select(F.xxhash64(*self.key)))
         return stack([self._resolve(stack([changed, changes]), parts), unchanged])

@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from swipewatch import jobs
 from swipewatch.functions.clock import utc_month
+from swipewatch.operators.joins import BROADCAST_BYTES_SETTING
 from swipewatch.plans.features.store import ensure_feature_store
 from swipewatch.plans.ingestion.day_buckets import seeded_day_buckets
 from swipewatch.plans.statistics.pairs import PAIR_COLUMNS, merge_load
@@ -19,7 +21,19 @@ from swipewatch.sources.inputs import read_input
 from swipewatch.sources.tables import Table
 from swipewatch.sources.warehouse import Warehouse
 from tests.specified import BATCH_JOBS
-from tests.support import assert_same_rows, at, column, deliver, expected, job_name, message, payment, write_inputs
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    deliver,
+    expected,
+    job_name,
+    message,
+    payment,
+    plan_of,
+    settings,
+    write_inputs,
+)
 
 STORING_JOBS = [job for job in BATCH_JOBS if "output" in inspect.signature(job).parameters]
 
@@ -87,6 +101,21 @@ def test_a_refresh_writes_only_the_rows_that_change(spark, tmp_path, warehouse):
     assert sorted(row["transaction_id"] for row in _written_rows(store, since=built)) == ["late", "next", "same shop"]
 
 
+def test_a_large_refresh_shuffles_no_feature_row_of_an_ordinary_user(spark, tmp_path, warehouse, monkeypatch):
+    history = [payment(f"p{n}", at(days=n % 40), user_id=f"u{n % 50}") for n in range(200)]
+    topic = [message(n, payment(f"p{n}", at(days=n % 20), "25.00", user_id=f"u{n}")) for n in range(40)]
+    inputs = write_inputs(tmp_path / "in", transactions_by_user=history, raw_transactions=topic)
+    store, written = warehouse.keyed("feature_store"), []
+    upsert = store.upsert
+    monkeypatch.setattr(store, "upsert", lambda rows: written.append(rows) or upsert(rows))
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1200"}):
+        refreshed = jobs.feature_store_refresh(spark, inputs, warehouse)
+    for rows in *written, refreshed:
+        shuffled = re.findall(r"^\(\d+\) Exchange\nInput.*", plan_of(rows), re.MULTILINE)
+        assert not [step for step in shuffled if "avg_amount_last_30days" in step or "valueWithExtremum" in step]
+    assert_same_rows(refreshed, expected("refreshed_features", inputs))
+
+
 def test_a_restatement_removes_figures_without_payments(spark, tmp_path, warehouse):
     history = [payment("moved", at(), merchant="Wrong"), payment("kept", at(), merchant="Kept")]
     topic = [message(0, history[0] | {"merchant": "Right"}, at(days=3))]

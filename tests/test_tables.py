@@ -1,6 +1,7 @@
 """Output tables: upserts, repeated deliveries, failed writes, compaction and mirrors."""
 
 import random
+import re
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.operators.joins import BROADCAST_BYTES_SETTING
 from swipewatch.plans.features.store import feature_store_job
 from swipewatch.session import literal_rows, side_by_side
 from swipewatch.sources import tables
@@ -18,7 +20,7 @@ from swipewatch.sources.manifest import Delivery
 from swipewatch.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_scope
 from swipewatch.sources.tables import KeyedTable, Table
 from swipewatch.sources.warehouse import Warehouse
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -54,6 +56,16 @@ def test_a_few_changes_to_a_large_table(spark, table):
     assert [row.text for row in table.read_keys(lambda rows: rows.where("id IN (1, 5)")).collect()] == ["new"]
 
 
+def test_replacing_most_rows_of_a_large_table_leaves_its_readers_no_shuffle(spark, table):
+    rows = spark.range(10_000, numPartitions=2).select(F.nullif("id", F.lit(0)).alias("id"), F.lit("old").alias("text"))
+    table.upsert(rows)
+    table.upsert(rows.where("id % 3 > 0 OR id IS NULL").withColumn("text", F.lit("new")), remove=spark.range(3, 4))
+    kept = {(n, "new" if n % 3 else "old") for n in range(1, 10_000) if n != 3}
+    with settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+        assert not re.search(r"^\(\d+\) Exchange", plan_of(table.read()), re.MULTILINE)
+        assert _content(table, "id", "text") == {(None, "new"), *kept}
+
+
 def test_a_delivery_counts_once(spark, tmp_path):
     for delivery in Delivery("a", 0), Delivery("a", 0), Delivery("b", 0), Delivery("a", 1), Delivery("a", 0):
         Table(spark, str(tmp_path)).append(spark.range(1), delivery)
