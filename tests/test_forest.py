@@ -2,14 +2,17 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.models.classifier import fraud_probability, random_forest, with_slots
+from swipewatch.features.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from swipewatch.models.classifier import FraudModel, fraud_probability, random_forest, with_slots, with_vectors
 from swipewatch.models.forest import SHARD_ROWS_SETTING, binned_rows
 from swipewatch.models.slots import Slot
-from swipewatch.models.trees import BINS, Growth, Tree
-from tests.support import settings
+from swipewatch.models.trees import BINS, Block, Growth, Tree
+from swipewatch.sources.scratch import materialize
+from tests.support import plan_of, settings
 
 ROWS = 3000
 
@@ -23,6 +26,67 @@ def vectors(spark) -> DataFrame:
     return with_slots(rows, {slot: F.expr(slot.sql) for slot in slots})
 
 
+@pytest.fixture(scope="module")
+def features(spark) -> DataFrame:
+    quantities = [f"double(pmod(xxhash64(id, '{name}'), 1000)) AS {name}" for name in NUMERIC_INPUTS]
+    categories = [f"string(pmod(xxhash64(id, '{name}'), 40)) AS {name}" for name in CATEGORICAL_INPUTS]
+    key = ["id AS transaction_id", "0 AS user_id", "0 AS timestamp"]
+    rows = spark.range(ROWS, numPartitions=2).selectExpr(*key, *quantities, *categories, "id % 3 = 0 AS card_present")
+    label = F.expr("double(pmod(hash(transaction_id), 1000) < amount OR merchant IN ('3', '17'))")
+    return materialize(rows.withColumn("label", label))
+
+
+@pytest.fixture(scope="module")
+def model(features, tmp_path_factory) -> FraudModel:
+    vocabulary = FraudModel.fit_vocabulary(features, str(tmp_path_factory.mktemp("forest")))
+    return FraudModel(vocabulary, random_forest(12, 8).fit(with_vectors(features, vocabulary)))
+
+
+def _by_spark_ml(model: FraudModel, rows: DataFrame) -> dict:
+    scored = model.classifier.transform(with_vectors(rows, model.vocabulary))
+    return dict(scored.select("transaction_id", fraud_probability()).collect())
+
+
+def test_batches_get_spark_mls_probabilities_to_the_last_bit_without_a_vector_per_row(features, model):
+    odd = {
+        "amount": "array(amount, amount + 0.5, double('NaN'), double('inf'), double('-inf'), NULL)[transaction_id % 6]",
+        "merchant": "array(merchant, merchant, merchant, 'unseen', NULL)[transaction_id % 5]",
+    }
+    rows = features.withColumns({name: F.expr(value) for name, value in odd.items()})
+    scored = model.score(rows).select("transaction_id", "fraud_probability")
+    assert "UDF(" not in plan_of(scored)
+    assert dict(scored.collect()) == _by_spark_ml(model, rows)
+    assert model.score(rows.where("transaction_id < 0")).collect() == []
+
+
+@pytest.mark.parametrize("max_bins", [BINS, 8 * BINS])
+def test_a_forest_from_spark_mls_own_trainer_keeps_its_probabilities(features, model, max_bins):
+    learner = RandomForestClassifier(numTrees=20, maxDepth=9, maxBins=max_bins, featureSubsetStrategy="all", seed=1)
+    stock = FraudModel(model.vocabulary, learner.fit(with_vectors(features, model.vocabulary)))
+    scored = stock.score(features).select("transaction_id", "fraud_probability")
+    assert ("UDF(" in plan_of(scored)) == (max_bins > BINS)
+    assert dict(scored.collect()) == _by_spark_ml(stock, features)
+
+
+def test_every_node_counts_exactly_the_drawn_rows_that_reach_it():
+    random, rows = np.random.default_rng(5), 30_000
+    bins, hashes = random.integers(BINS, size=(9, rows), dtype=np.uint8), random.integers(2**64, size=rows, dtype="u8")
+    labels = (random.random(rows) < (bins[0] + 20.0 * (bins[8] % 3)) / 100).astype(np.uint8)
+    shard = [Block(hashes[cut], labels[cut], bins[:, cut].copy()) for cut in (slice(29_900), slice(29_900, None))]
+    growth, tree = Growth(42, 0, "gini", np.arange(9) > 6), Tree.root()
+    for depth in range(8):
+        tree = growth.split(tree, depth, growth.count(tree, depth, growth.bootstrap(shard)))
+
+    ((_, drawn, _, weights, _),) = growth.bootstrap([Block(hashes, labels, bins)])
+    reaching = {0: np.repeat(drawn, weights)}
+    for node, (left, slot, goes_right) in enumerate(zip(tree.left, tree.slot, tree.goes_right())):
+        own = reaching[node]
+        assert tree.labels[node].tolist() == np.bincount(labels[own], minlength=2).tolist()
+        if left:
+            reaching |= {left + side: own[goes_right[bins[slot, own]] == side] for side in (0, 1)}
+    assert tree.depth.max() == 8
+
+
 def test_a_part_of_a_large_forest_scores_as_the_smaller_forest_does(vectors):
     with binned_rows(vectors, ROWS) as binned:
         staged = binned.staged_scores(binned.grow(12, 8, "entropy", 42), vectors, (5, 12), (4, 8))
