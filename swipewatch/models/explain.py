@@ -1,11 +1,11 @@
 """Which inputs the classifier relies on, overall and for a single alert."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.features.columns import MODEL_INPUTS
-from swipewatch.models.classifier import FraudModel, fraud_probability, with_slots, with_vectors
+from swipewatch.models.classifier import FraudModel, with_slots, with_vectors
+from swipewatch.models.slots import SLOT_VALUES
 
 MEDIAN_ACCURACY = 1000
 NO_SINGLE_CAUSE = "Unusual combination of inputs"
@@ -23,7 +23,7 @@ def input_importances(model: FraudModel) -> dict[str, float]:
 
 def typical_slots(model: FraudModel, features: DataFrame) -> list[float]:
     """The median of each vector slot over ``features``: what an unremarkable payment looks like."""
-    slots = with_vectors(features, model.vocabulary).select(vector_to_array("features").alias("slots"))
+    slots = with_vectors(features, model.vocabulary).select(F.col(SLOT_VALUES).alias("slots"))
     medians = (F.percentile_approx(F.col("slots")[slot], 0.5, MEDIAN_ACCURACY) for slot in range(len(model.slots)))
     return [median or 0.0 for median in slots.agg(*medians).first()]
 
@@ -35,15 +35,15 @@ def explain_alerts(model: FraudModel, alerts: DataFrame, typical: list[float], c
     contribution is how far the probability falls.
     """
     original = with_vectors(alerts, model.vocabulary).select(
-        "transaction_id", "fraud_probability", vector_to_array("features").alias("slots")
+        "transaction_id", "fraud_probability", F.col(SLOT_VALUES).alias("slots")
     )
     variants = original.withColumn("input_name", F.explode(F.lit(list(MODEL_INPUTS))))
     slots = {
         slot: F.when(F.col("input_name") == slot.input_name, typical[place]).otherwise(F.col("slots")[place])
         for place, slot in enumerate(model.slots)
     }
-    rescored = model.classifier.transform(with_slots(variants, slots))
-    effect = F.struct((fraud_probability() - F.col("fraud_probability")).alias("change"), "input_name")
+    rescored = model.with_probability(with_slots(variants, slots), "if_typical")
+    effect = F.struct((F.col("if_typical") - F.col("fraud_probability")).alias("change"), "input_name")
     effects = rescored.groupBy("transaction_id").agg(F.sort_array(F.collect_list(effect)).alias("effects"))
 
     leading = F.filter(F.slice("effects", 1, causes), lambda one: one["change"] < 0)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.features.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from swipewatch.models.classifier import FraudModel, fraud_probability, random_forest, with_slots, with_vectors
+from swipewatch.models.explain import explain_alerts
 from swipewatch.models.forest import SHARD_ROWS_SETTING, binned_rows
 from swipewatch.models.slots import Slot
 from swipewatch.models.trees import BINS, Block, Growth, Tree
@@ -68,6 +69,16 @@ def test_a_forest_from_spark_mls_own_trainer_keeps_its_probabilities(features, m
     assert dict(scored.collect()) == _by_spark_ml(stock, features)
 
 
+def test_alerts_are_explained_by_spark_mls_probabilities_without_a_vector_per_variant(features, model):
+    alerts = materialize(model.score(features).where("fraud_probability > 0.8"))
+    reasons = explain_alerts(model, alerts, [0.0] * len(model.slots))
+    assert "UDF(" not in plan_of(reasons)
+    found = {row.transaction_id: row.contributions[0] for row in reasons.collect() if row.top_inputs[:1] == ["amount"]}
+    own = dict(alerts.select("transaction_id", "fraud_probability").collect())
+    typical = _by_spark_ml(model, alerts.withColumn("amount", F.lit(0.0)))
+    assert found and found == {alert: own[alert] - typical[alert] for alert in found}
+
+
 def test_every_node_counts_exactly_the_drawn_rows_that_reach_it():
     random, rows = np.random.default_rng(5), 30_000
     bins, hashes = random.integers(BINS, size=(9, rows), dtype=np.uint8), random.integers(2**64, size=rows, dtype="u8")
