@@ -161,9 +161,9 @@ def scorer(forest: Sequence[Tree], edges: Edges) -> Callable[[Column], Column]:
     def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         voters = [(Routes(tree), tree.shares()) for tree in starmap(Tree, fields)]
         for slots in batches:
-            bins, rows, votes = _bins(slots, edges), np.arange(len(slots)), np.zeros((len(slots), 2))
+            bins, votes = _bins(slots, edges), np.zeros((len(slots), 2))
             for routes, shares in voters:
-                votes += shares.take(routes.leaves(bins, rows), axis=0, mode="clip")
+                votes += shares.take(routes.leaves(bins), axis=0, mode="clip")
             yield pa.array(votes[:, 1] / (votes[:, 0] + votes[:, 1]))
 
     return F.arrow_udf(probabilities, "double")

@@ -8,13 +8,20 @@ import numpy as np
 
 BINS = 32
 # Rows are worked through in blocks whose arrays stay in the processor's cache.
-BLOCK_ROWS = 16_000
-# This many levels have so few nodes that testing whole slots for each is quicker than a lookup per row.
-UPPER_LEVELS = 4
+BLOCK_ROWS = 100_000
+# Fraud is rare, so splits are lopsided and a few nodes hold most rows. From this share of the rows on, testing a
+# whole slot for a node is quicker than a lookup per row. Such nodes and their children are numbered in one byte.
+BUSY_SHARE, MAX_BUSY_NODES = 1 / 32, 127
+# From this share of the rows on, a node's slots are counted three at a time and not two.
+DOMINANT_SHARE = 1 / 5
+# Frauds are counted this many bits above genuine payments, so that one sum holds the counts of both.
+_FRAUD_BITS = 32
 
 # How often a row enters a bootstrap sample, for each of 2**16 equally likely draws: Poisson with mean 1.
 _POISSON = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
 _TIMES_DRAWN = np.searchsorted(_POISSON, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+# What a row adds to a count, at twice its times drawn plus its label.
+_WEIGHTS = np.array([times << label * _FRAUD_BITS for times in range(len(_POISSON)) for label in (0, 1)], np.int64)
 
 
 def total_impurity(genuine: np.ndarray, fraud: np.ndarray, impurity: str) -> np.ndarray:
@@ -94,13 +101,25 @@ class Routes:
     """The ways down a tree for the ``rows`` of a block, whose ``bins`` are by slot and row. A leaf leads to itself."""
 
     def __init__(self, tree: Tree):
-        first = np.where(tree.left > 0, tree.left, np.arange(len(tree.left)))
+        self._splits, sizes = tree.left > 0, tree.labels.sum(axis=1)
+        first = np.where(self._splits, tree.left, np.arange(len(tree.left)))
         self._slots = tree.slot.astype(np.intp)
         self._targets = (first[:, None] + tree.goes_right()).astype(np.min_scalar_type(len(first)))
-        upper = np.flatnonzero((tree.left > 0) & (tree.depth < UPPER_LEVELS))
-        fields = (upper, tree.slot[upper], tree.right_bins[upper], tree.left[upper])
-        self._upper = list(zip(*(field.tolist() for field in fields)))
-        self._lower_levels = int(tree.depth.max()) - UPPER_LEVELS
+        busy = np.flatnonzero(self._splits & (sizes >= BUSY_SHARE * sizes[0]))
+        busy = set(busy[np.argsort(-sizes[busy], kind="stable")[:MAX_BUSY_NODES]].tolist())
+        self._busy, marked = [], [0]
+        for mark, node in enumerate(marked):
+            if node in busy:
+                self._busy.append((mark, int(tree.slot[node]), int(tree.right_bins[node]), len(marked)))
+                marked += [int(tree.left[node]), int(tree.left[node]) + 1]
+        self.marked = np.array(marked)
+
+    def marks(self, bins: np.ndarray) -> np.ndarray:
+        """Where each row of the block leaves the busy nodes, as a place in ``marked``."""
+        marks = np.zeros(bins.shape[1], np.uint8)
+        for mark, slot, right_bins, left in self._busy:
+            marks += (_is_among(bins[slot], right_bins) + (left - mark)) * (marks == mark).view(np.uint8)
+        return marks
 
     def step(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Where the rows are one level below their ``nodes``."""
@@ -110,20 +129,44 @@ class Routes:
         ways += bins.take(places, mode="clip")
         return self._targets.take(ways, mode="clip").astype(np.intp)
 
-    def leaves(self, bins: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        nodes = np.zeros(bins.shape[1], np.uint8)
-        for node, slot, right_bins, left in self._upper:
-            nodes += (_is_among(bins[slot], right_bins) + (left - node)) * (nodes == node).view(np.uint8)
-        nodes = nodes.take(rows, mode="clip").astype(np.intp)
-        for _ in range(self._lower_levels):
-            nodes = self.step(bins, rows, nodes)
+    def descend(self, bins: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move the rows' ``nodes`` on to their leaves. A row that has arrived costs nothing more."""
+        moving = np.flatnonzero(self._splits.take(nodes, mode="clip"))
+        while len(moving):
+            nodes[moving] = below = self.step(bins, rows.take(moving, mode="clip"), nodes.take(moving, mode="clip"))
+            moving = moving.compress(self._splits.take(below, mode="clip"))
         return nodes
 
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row of the block."""
+        return self.descend(bins, np.arange(bins.shape[1]), self.marked.take(self.marks(bins), mode="clip"))
+
 
 def fraud_shares(tree: Tree, bins: np.ndarray) -> np.ndarray:
     """The tree's vote on each row: the share of fraud in the row's leaf."""
-    return tree.shares()[Routes(tree).leaves(bins, np.arange(bins.shape[1])), 1]
+    return tree.shares()[Routes(tree).leaves(bins), 1]
+
+
+class _JointCounts:
+    """The counts of a node with many rows. Several slots take one pass, as they are the margins of one table."""
+
+    def __init__(self, slots: list[int], share: float):
+        self._is_dominant = share >= DOMINANT_SHARE
+        self._groups = np.array_split(slots, math.ceil(len(slots) / (3 if self._is_dominant else 2)))
+        self._tables = [np.zeros((BINS,) * len(group), np.int64) for group in self._groups]
+
+    def add(self, bins: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> None:
+        """Count the node's rows of a block. For a dominant node, whole slots are combined before these are picked."""
+        for group, table in zip(self._groups, self._tables):
+            cells, *others = (bins[slot] if self._is_dominant else bins[slot].take(rows, mode="clip") for slot in group)
+            for other in others:
+                cells = cells * np.uint16(BINS) + other
+            cells = cells.take(rows, mode="clip") if self._is_dominant else cells
+            np.add.at(table.ravel(), cells.astype(np.intp), weights)
+
+    def by_slot(self) -> list[np.ndarray]:
+        """The sums by slot and bin."""
+        return [np.einsum(table, range(table.ndim), [axis]) for table in self._tables for axis in range(table.ndim)]
 
 
 class Growth(NamedTuple):
@@ -143,40 +186,50 @@ class Growth(NamedTuple):
         return self._random(1, depth).random((nodes, slots)).argsort(axis=1)[:, : math.ceil(math.sqrt(slots))]
 
     def bootstrap(self, shard: Iterable[Block]) -> Iterator[list]:
-        """Per block, its bins and the drawn rows with their labels, weights and, once they are known, nodes."""
+        """Per block, its bins and rows with their labels, times drawn and, once they have been looked up, nodes."""
         multiplier = self._random(2).integers(2**64, dtype=np.uint64) | np.uint64(1)
         for hashes, labels, bins in shard:
-            times = _TIMES_DRAWN.take((hashes * multiplier >> 48).view(np.int64), mode="clip")
-            rows = np.flatnonzero(times > 0)
-            both = (times * 2 + labels).take(rows, mode="clip")
-            yield [bins, rows, both & 1, both // 2, None]
+            draws = hashes * multiplier
+            draws >>= 48
+            times = _TIMES_DRAWN.take(draws.view(np.int64), mode="clip")
+            yield [bins, range(len(times)), labels, times, None]
 
     def count(self, tree: Tree, depth: int, sample: Iterable[list]) -> np.ndarray:
         """Label counts by candidate, open node and bin. The ``sample`` is new, or was counted at the level above."""
-        nodes, routes = tree.open_nodes(depth), Routes(tree)
-        # Rows in finished leaves are counted under one spare node.
-        candidates = np.pad(self.candidates(len(nodes), depth), ((0, 1), (0, 0))).T.copy()
-        ranks = np.full(len(tree.left), len(nodes))
-        ranks[nodes] = np.arange(len(nodes))
-        size = (len(nodes) + 1) * 2 * BINS
-        counts = np.zeros((len(candidates), size), np.int32)
-        first_cells, candidates = (ranks * 2 * BINS).astype(np.min_scalar_type(size)), candidates.take(ranks, axis=1)
+        nodes, routes, sizes = tree.open_nodes(depth), Routes(tree), np.maximum(tree.labels.sum(axis=1), 1)
+        candidates, ranks = self.candidates(len(nodes), depth), np.searchsorted(nodes, np.arange(len(sizes)))
+        is_open = np.bincount(nodes, minlength=len(sizes)) > 0
+        shares = (is_open * sizes / sizes[0])[routes.marked]
+        busy = {
+            mark: _JointCounts(candidates[ranks[routes.marked[mark]]].tolist(), shares[mark])
+            for mark in np.flatnonzero(shares >= BUSY_SHARE).tolist()
+        }
+        sums = np.zeros((candidates.shape[1], len(nodes), BINS), np.int64)
         for drawn in sample:
-            bins, rows, labels, weights, above = drawn
-            drawn[-1] = reached = routes.leaves(bins, rows) if above is None else routes.step(bins, rows, above)
-            firsts = first_cells.take(reached, mode="clip") + labels * BINS
-            # Counting into a fresh table is quicker per row, but only pays while the table is small.
-            is_small = 4 * size < len(rows)
-            weights = weights.astype(float if is_small else np.int32)
-            for starts, tally in zip(candidates * bins.shape[1], counts):
-                cells = starts.take(reached, mode="wrap")
-                cells += rows
-                cells[:] = firsts + bins.take(cells, mode="clip")
-                if is_small:
-                    tally += np.bincount(cells, weights, size).astype(np.int32)
-                else:
-                    np.add.at(tally, cells, weights)
-        return counts.reshape(len(candidates), -1, 2, BINS)[:, :-1]
+            bins, all_rows, labels, times, above = drawn
+            marks, is_due, kinds = routes.marks(bins), times > 0, times * 2 + labels
+            for mark, counts in busy.items():
+                is_own = (marks == mark) & is_due
+                is_due ^= is_own
+                rows = np.flatnonzero(is_own)
+                counts.add(bins, rows, _WEIGHTS.take(kinds.take(rows, mode="clip"), mode="clip"))
+
+            # Only the rows of small nodes are left to be looked up one by one.
+            rows = np.flatnonzero(is_due)
+            reached = routes.marked.take(marks.take(rows, mode="clip"), mode="clip")
+            reached = routes.descend(bins, rows, reached if above is None else np.maximum(reached, above.take(rows)))
+            drawn[-1] = np.zeros(len(all_rows), np.min_scalar_type(len(sizes)))
+            drawn[-1][rows] = reached
+            still_open = np.flatnonzero(is_open.take(reached, mode="clip"))
+            rows, reached = rows.take(still_open), ranks.take(reached.take(still_open))
+            firsts, weights = reached * BINS, _WEIGHTS.take(kinds.take(rows, mode="clip"), mode="clip")
+            for starts, table in zip(candidates.T * bins.shape[1], sums):
+                places = starts.take(reached, mode="wrap")
+                places += rows
+                np.add.at(table.ravel(), np.add(firsts, bins.take(places, mode="clip"), out=places), weights)
+        for mark, counts in busy.items():
+            sums[:, ranks[routes.marked[mark]]] = counts.by_slot()
+        return np.stack([sums & 2**_FRAUD_BITS - 1, sums >> _FRAUD_BITS], axis=2, dtype=np.int32)
 
     def split(self, tree: Tree, depth: int, counts: np.ndarray) -> Tree:
         """Add a level, given the :meth:`count` of all rows. Nominal bins are tried in the order of their frauds."""

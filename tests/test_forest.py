@@ -11,7 +11,7 @@ from swipewatch.models.classifier import FraudModel, fraud_probability, random_f
 from swipewatch.models.explain import explain_alerts
 from swipewatch.models.forest import SHARD_ROWS_SETTING, binned_rows
 from swipewatch.models.slots import Slot
-from swipewatch.models.trees import BINS, Block, Growth, Tree
+from swipewatch.models.trees import BINS, Block, Growth, Routes, Tree
 from swipewatch.sources.scratch import materialize
 from tests.support import plan_of, settings
 
@@ -98,6 +98,32 @@ def test_every_node_counts_exactly_the_drawn_rows_that_reach_it():
     assert tree.depth.max() == 8
 
 
+@pytest.mark.parametrize("slots", [1, 16, 38])
+def test_rows_in_busy_nodes_are_counted_exactly_without_a_lookup_per_level(monkeypatch, slots):
+    random, rows = np.random.default_rng(7), 20_000
+    bins = random.integers(BINS, size=(slots, rows), dtype=np.uint8)
+    shard = [Block(random.integers(2**64, size=rows, dtype="u8"), (random.random(rows) < 0.1).astype(np.uint8), bins)]
+    growth, levels = Growth(42, 0, "gini", np.zeros(slots, bool)), 8
+    # Each level sends the highest remaining bin of the first slot to the right, so three quarters stay together.
+    trunk, shares = [0, *range(1, 2 * levels, 2)], np.ones(2 * levels + 1, np.int64)
+    shares[trunk] = BINS - np.arange(levels + 1)
+    tree = Tree.leaves(shares[:, None] * [9, 1], 0)._replace(depth=(np.arange(len(shares)) + 1) // 2)
+    for level, (node, left) in enumerate(zip(trunk, trunk[1:])):
+        tree.left[node], tree.right_bins[node] = left, 2**BINS - 2 ** (BINS - 1 - level)
+
+    looked_up, step = [], Routes.step
+    monkeypatch.setattr(Routes, "step", lambda *given: looked_up.append(len(given[2])) or step(*given))
+    counts = growth.count(tree, levels, growth.bootstrap(shard))
+    assert sum(looked_up) < rows / 10
+
+    ((_, drawn, _, weights, _),) = growth.bootstrap(shard)
+    drawn = np.repeat(drawn, weights)
+    for rank, own in enumerate([drawn[bins[0, drawn] < BINS - levels], drawn[bins[0, drawn] == BINS - levels]]):
+        for table, slot in zip(counts[:, rank], growth.candidates(2, levels)[rank]):
+            cells = shard[0].labels[own] * BINS + bins[slot, own]
+            assert table.ravel().tolist() == np.bincount(cells, minlength=2 * BINS).tolist()
+
+
 def test_a_part_of_a_large_forest_scores_as_the_smaller_forest_does(vectors):
     with binned_rows(vectors, ROWS) as binned:
         staged = binned.staged_scores(binned.grow(12, 8, "entropy", 42), vectors, (5, 12), (4, 8))
