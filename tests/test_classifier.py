@@ -145,6 +145,26 @@ def test_tuning_reports_every_setting_of_the_default_grid(spark, tmp_path):
     assert sum(row["is_best"] for row in report) == 1
 
 
+@pytest.fixture
+def counted_columns(spark, monkeypatch) -> list[str]:
+    """The columns of all frames whose rows get counted."""
+    frame, seen = type(spark.range(0)), []
+    count = frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: seen.extend(rows.columns) or count(rows))
+    return seen
+
+
+def _two_months(folder) -> str:
+    history = [payment(f"p{n}", at(days=n), f"{n % 9}.00", is_flagged_fraud=n % 9 > 6) for n in range(50)]
+    return write_inputs(folder, transactions_by_user=history)
+
+
+def test_training_does_not_encode_its_rows_just_to_count_them(spark, tmp_path, counted_columns):
+    ranked = rows_of(jobs.feature_importance(spark, _two_months(tmp_path)))
+    assert sum(row["importance"] for row in ranked) == pytest.approx(1)
+    assert "features" not in counted_columns
+
+
 def test_importances_cover_all_inputs(spark, sample, trained):
     ranked = rows_of(jobs.feature_importance(spark, sample, trained.warehouse).orderBy("importance_rank"))
     shares = column(ranked, "importance", by="input_name")
