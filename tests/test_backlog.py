@@ -1,7 +1,11 @@
 """Scoring a backlog of messages that is too large to be broadcast."""
 
+import statistics
+
+import pytest
 from pyspark.sql import functions as F
 
+from swipewatch.features.pairs import pair_rollup
 from swipewatch.operators.joins import BROADCAST_BYTES_SETTING
 from swipewatch.plans.ingestion.decoding import read_messages
 from swipewatch.scoring import live
@@ -20,3 +24,12 @@ def test_the_history_is_not_shuffled_to_drop_the_few_payments_that_arrive_again(
         known = features.of_batch(read_messages(spark, inputs), Delivery("topic", 0))
         assert "hashpartitioning" not in plan_of(known)
         assert dict(known.groupBy("amount").agg(F.count("*")).collect()) == {1.0: 297, 2.0: 303}
+
+
+@pytest.mark.parametrize("base", [-20, 20, 999_999_999_000])
+def test_deviations_of_sent_amounts_divide_in_64_bits_unless_the_total_is_too_large(spark, base):
+    rows = 100_001
+    sent = spark.range(rows).selectExpr("'u' AS user_id", "'m' AS merchant", f"double({base} + id % 7 / 4) AS amount")
+    found = pair_rollup(sent=True).of(sent).select("user_merchant_stddev_amount")
+    assert "try_cast(" in plan_of(found)
+    assert found.first()[0] == pytest.approx(statistics.stdev(n % 7 / 4 for n in range(rows)), rel=1e-12)
