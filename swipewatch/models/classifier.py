@@ -36,7 +36,7 @@ _MODEL_CLASSES = {
 }
 
 
-def random_forest(num_trees: int = 100, max_depth: int = 10, impurity: str = "gini", seed: int = SEED) -> Estimator:
+def random_forest(num_trees: int = 100, max_depth: int = 10, impurity: str = "gini", seed: int = SEED) -> RandomForest:
     """The production learner."""
     return RandomForest(num_trees, max_depth, impurity, seed)
 

@@ -26,7 +26,7 @@ BACKTEST_COLUMNS = """
 def _score_month(features: DataFrame, month: str, earlier_rows: int) -> DataFrame:
     past = features.where(F.col("month") < month)
     vocabulary = FraudModel.fit_vocabulary(past, scratch_path(features.sparkSession))
-    model = FraudModel(vocabulary, random_forest().fit(with_vectors(past, vocabulary)))
+    model = FraudModel(vocabulary, random_forest().fit_counted(with_vectors(past, vocabulary), earlier_rows))
     scored = model.score(features.where(F.col("month") == month))
     scored = materialize(scored.select(*IDENTITY, "month", "label", "fraud_probability"))
     auc = evaluate(scored, "fraud_probability").first()["auc"]

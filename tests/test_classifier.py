@@ -279,6 +279,12 @@ def test_the_backtest_knows_nothing_of_the_future(spark, tmp_path):
     assert then and then == _by_key([row for row in rows if row["timestamp"] < cut], "fraud_probability")
 
 
+def test_the_backtest_does_not_encode_the_past_just_to_count_it(spark, tmp_path, counted_columns):
+    scored = jobs.walk_forward_backtest(spark, _two_months(tmp_path))
+    assert column(scored, "training_data_size") == {f"p{n}": 31 for n in range(31, 50)}
+    assert "features" not in counted_columns
+
+
 def test_retraining_resumes_at_the_stage_that_failed(spark, small_sample, tmp_path, monkeypatch):
     def fail(*arguments):
         raise OSError("the cluster went away")
