@@ -71,6 +71,18 @@ def _bins(slots: pa.Array, edges: Edges) -> np.ndarray:
     return bins
 
 
+def _whole_blocks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Join bins until they fill a block. An Arrow batch has too few rows to be worth a walk through every tree."""
+    waiting = []
+    for piece in pieces:
+        waiting.append(piece)
+        if sum(bins.shape[1] for bins in waiting) >= BLOCK_ROWS:
+            yield np.hstack(waiting)
+            waiting = []
+    if waiting:
+        yield np.hstack(waiting)
+
+
 def _pack(edges: Edges, shards: int, batches: Batches) -> Batches:
     """One row per batch and shard, so that later passes hand over blocks of bytes and not single payments."""
     for batch in filter(len, batches):
@@ -153,15 +165,15 @@ def _score_stages(
 def scorer(forest: Sequence[Tree], edges: Edges) -> Callable[[Column], Column]:
     """A function from an array of slot values to the forest's probability of fraud.
 
-    Spark ML walks each row through each tree's objects. This sends a batch of rows down one tree at a time, and
+    Spark ML walks each row through each tree's objects. This sends a block of rows down one tree at a time, and
     adds the votes of both classes up in the same order, so the probabilities are the same to the last bit.
     """
     fields = [tuple(tree) for tree in forest]
 
     def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         voters = [(Routes(tree), tree.shares()) for tree in starmap(Tree, fields)]
-        for slots in batches:
-            bins, votes = _bins(slots, edges), np.zeros((len(slots), 2))
+        for bins in _whole_blocks(_bins(slots, edges) for slots in batches):
+            votes = np.zeros((bins.shape[1], 2))
             for routes, shares in voters:
                 votes += shares.take(routes.leaves(bins), axis=0, mode="clip")
             yield pa.array(votes[:, 1] / (votes[:, 0] + votes[:, 1]))

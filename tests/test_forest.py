@@ -1,6 +1,7 @@
 """Forests are grown from all rows, alike however these are divided, and saved as Spark ML's own model."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from swipewatch.features.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 from swipewatch.models.classifier import FraudModel, fraud_probability, random_forest, with_slots, with_vectors
 from swipewatch.models.explain import explain_alerts
-from swipewatch.models.forest import SHARD_ROWS_SETTING, binned_rows
+from swipewatch.models.forest import SHARD_ROWS_SETTING, binned_rows, scorer
 from swipewatch.models.slots import Slot
-from swipewatch.models.trees import BINS, Block, Growth, Routes, Tree
+from swipewatch.models.trees import BINS, BLOCK_ROWS, Block, Growth, Routes, Tree
 from swipewatch.sources.scratch import materialize
 from tests.support import plan_of, settings
 
@@ -60,6 +61,18 @@ def test_batches_get_spark_mls_probabilities_to_the_last_bit_without_a_vector_pe
     assert model.score(rows.where("transaction_id < 0")).collect() == []
 
 
+def test_small_batches_are_scored_in_whole_blocks_and_each_row_keeps_its_own_score(spark):
+    tree = Tree.leaves(np.array([[4, 4], [3, 1], [1, 3]]), 0)._replace(depth=np.array([0, 1, 1]))
+    tree.left[0], tree.right_bins[0] = 1, 2**BINS - 2
+    score = scorer([tree], [np.array([0.5])])
+    batches = [pa.array([[0.0]] * (BLOCK_ROWS // 4))] * 9
+    assert [len(block) for block in score.func(iter(batches))] == [BLOCK_ROWS, BLOCK_ROWS, BLOCK_ROWS // 4]
+
+    rows = spark.range(2 * BLOCK_ROWS + 7, numPartitions=1).selectExpr("double(hash(id) > 0) AS side")
+    scored = rows.select("side", score(F.array("side"))).distinct()
+    assert sorted(map(tuple, scored.collect())) == [(0.0, 0.25), (1.0, 0.75)]
+
+
 @pytest.mark.parametrize("max_bins", [BINS, 8 * BINS])
 def test_a_forest_from_spark_mls_own_trainer_keeps_its_probabilities(features, model, max_bins):
     learner = RandomForestClassifier(numTrees=20, maxDepth=9, maxBins=max_bins, featureSubsetStrategy="all", seed=1)
