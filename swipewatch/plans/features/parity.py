@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.features.columns import NUMERIC_INPUTS
+from swipewatch.operators.skew import spread
 from swipewatch.plans.features.store import stored_features
 from swipewatch.plans.prediction.batch import features_to_score
 from swipewatch.session import side_by_side
@@ -16,10 +17,14 @@ TOLERANCE = 1e-9
 
 
 def compare_features(trained: DataFrame, served: DataFrame) -> DataFrame:
-    """Per numeric input, how many of the payments in both frames differ, and by how much at most."""
+    """Per numeric input, how many of the payments in both frames differ, and by how much at most.
+
+    Feature rows compress well, so the join is sized by the number of ``trained`` rows and not by its shuffled bytes.
+    """
+    row_count = trained.count()
 
     def keyed_values(features: DataFrame, name: str) -> DataFrame:
-        return features.select(*HISTORY_KEY, F.array(*NUMERIC_INPUTS).alias(name))
+        return spread(features.select(*HISTORY_KEY, F.array(*NUMERIC_INPUTS).alias(name)), HISTORY_KEY, row_count)
 
     both = keyed_values(trained, "trained").join(keyed_values(served, "served"), list(HISTORY_KEY))
     named = both.withColumn("input_name", F.lit(list(NUMERIC_INPUTS)))

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch import jobs
+from swipewatch.features.columns import NUMERIC_INPUTS
 from swipewatch.functions.rules import amount_location_rules, is_alert
 from swipewatch.operators.skew import PIECE_ROWS_SETTING, TASK_ROWS_SETTING
+from swipewatch.plans.features.parity import compare_features
 from swipewatch.plans.features.store import history_features
 from swipewatch.plans.ingestion.decoding import read_messages
 from tests.support import at, payment, plan_of, settings, write_inputs
@@ -34,6 +36,16 @@ def test_a_longer_history_gets_more_feature_tasks_and_not_larger_ones(spark, tmp
     assert sum(size for _, size in sizes) == 4000 and max(size for _, size in sizes) < 200
 
 
+def test_a_larger_feature_store_is_compared_in_more_tasks_and_not_larger_ones(spark):
+    inputs = (f"double(id) AS {name}" for name in NUMERIC_INPUTS)
+    trained = spark.range(4000).selectExpr("id AS transaction_id", "id % 2 AS user_id", "id AS timestamp", *inputs)
+    with settings(spark, {TASK_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = compare_features(trained, trained.where("transaction_id < 1000"))
+        tasks = re.findall(r"hashpartitioning\([^)]*transaction_id[^)]*, (\d+)\)", plan_of(report))
+        assert len(tasks) == 2 and min(map(int, tasks)) >= 40
+        assert {(row.compared_rows, row.differing_rows) for row in report.collect()} == {(1000, 0)}
+
+
 def test_a_message_is_parsed_once_whatever_is_filtered_afterwards(spark, small_sample):
     alerts = read_messages(spark, small_sample).where(is_alert(amount_location_rules()["score"]))
     assert plan_of(alerts).count("from_json(") == 1
