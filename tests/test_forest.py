@@ -1,5 +1,8 @@
 """Forests are grown from all rows, alike however these are divided, and saved as Spark ML's own model."""
 
+import pickle
+from unittest.mock import Mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.features.columns import CATEGORICAL_INPUTS, NUMERIC_INPUTS
+from swipewatch.models import trees
 from swipewatch.models.classifier import FraudModel, fraud_probability, random_forest, with_slots, with_vectors
 from swipewatch.models.explain import explain_alerts
 from swipewatch.models.forest import SHARD_ROWS_SETTING, binned_rows, scorer
@@ -137,6 +141,24 @@ def test_rows_in_busy_nodes_are_counted_exactly_without_a_lookup_per_level(monke
             assert table.ravel().tolist() == np.bincount(cells, minlength=2 * BINS).tolist()
 
 
+def test_weights_that_were_sent_to_a_task_are_added_without_a_conversion_per_row(monkeypatch):
+    random, rows = np.random.default_rng(9), 5000
+    bins, hashes = random.integers(BINS, size=(9, rows), dtype=np.uint8), random.integers(2**64, size=rows, dtype="u8")
+    shard = [Block(hashes, (random.random(rows) < bins[0] / BINS).astype(np.uint8), bins)]
+
+    def grown() -> Tree:
+        growth, tree = Growth(42, 0, "gini", np.zeros(9, bool)), Tree.root()
+        for depth in range(8):
+            tree = growth.split(tree, depth, growth.count(tree, depth, growth.bootstrap(shard)))
+        return tree
+
+    at_home, add = grown(), Mock(wraps=np.add)
+    monkeypatch.setattr(trees, "_WEIGHTS", pickle.loads(pickle.dumps(trees._WEIGHTS)))
+    monkeypatch.setattr(np, "add", add)
+    np.testing.assert_equal(grown(), at_home)
+    assert add.at.called and all(call.args[2].dtype is np.dtype(np.int64) for call in add.at.call_args_list)
+
+
 def test_a_part_of_a_large_forest_scores_as_the_smaller_forest_does(vectors):
     with binned_rows(vectors, ROWS) as binned:
         staged = binned.staged_scores(binned.grow(12, 8, "entropy", 42), vectors, (5, 12), (4, 8))
