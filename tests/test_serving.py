@@ -116,6 +116,27 @@ def test_very_large_amounts_keep_their_value(spark, tmp_path):
     assert jobs.stream_user_activity_daily(spark, inputs).first().total_amount == pytest.approx(3.0000002002e20, 1e-15)
 
 
+def test_ordinary_sent_amounts_go_through_the_windows_in_64_bits(spark, tmp_path):
+    amounts = [0.29, 1.005, -0.004, -17.35, 9_999_999.99, None]
+    rows = [payment(f"p{n}", at(hours=n)) | {"amount": amount} for n, amount in enumerate(amounts)]
+    history = [payment("distant", at(days=-90), "12.34"), payment("nearby", at(days=-3), "0.07")]
+    topic = [message(offset, row) for offset, row in enumerate(rows)]
+    inputs = write_inputs(tmp_path, raw_transactions=topic, transactions_by_user=history)
+    served = jobs.serving_features(spark, inputs)
+    assert "sum(high_amount_squares" not in plan_of(served)
+    assert_same_rows(served, expected("serving_features", inputs))
+
+
+def test_users_with_and_without_outsized_amounts_are_served_together(spark, tmp_path):
+    amounts = {"ann": 12.5, "bo": -3e17, "cy": 7.0}
+    rows = [payment(user, at(), user_id=user) | {"amount": amount} for user, amount in amounts.items()]
+    history = [payment(f"{user} {days}", at(days=days), "3.21", user_id=user) for user in amounts for days in (-90, -3)]
+    history.append(payment("house", at(days=-80), "9999999999.99", user_id="cy"))
+    topic = [message(offset, row) for offset, row in enumerate(rows)]
+    inputs = write_inputs(tmp_path, raw_transactions=topic, transactions_by_user=history)
+    assert_same_rows(jobs.serving_features(spark, inputs), expected("serving_features", inputs))
+
+
 def test_the_parity_report_names_the_inputs_that_a_differing_copy_shifts(spark, tmp_path):
     history = [*_unique_payments(), payment("first", at(), user_id="eve"), payment("second", at(days=1), user_id="eve")]
     by_time = [row | {"date_bucket": "any"} for row in history[100:]]
