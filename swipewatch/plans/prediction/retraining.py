@@ -12,8 +12,7 @@ from swipewatch.models.classifier import FraudModel
 from swipewatch.plans.features.store import feature_store_job
 from swipewatch.plans.learning.training import train_on_feature_store
 from swipewatch.plans.prediction.batch import predict_stored_payments, rule_predictions
-from swipewatch.scoring.predictions import latest_versions
-from swipewatch.sources.inputs import Inputs, read_input
+from swipewatch.sources.inputs import Inputs
 from swipewatch.sources.manifest import Manifest
 from swipewatch.sources.warehouse import Output, Warehouse
 
@@ -34,10 +33,10 @@ def _run_resumably(progress: Manifest, stages: Mapping[str, Callable[[], object]
 
 def _compare_with_rules(spark: SparkSession, inputs: Inputs, predictions: DataFrame) -> DataFrame:
     by_model, by_rules = is_alert(F.col("fraud_probability")), F.col("rule_alert")
-    labels = latest_versions(read_input(spark, inputs, "transactions_by_time"))
-    rules = rule_predictions(spark, inputs).select("transaction_id", by_model.alias("rule_alert"))
+    rules = rule_predictions(spark, inputs, "is_flagged_fraud")
+    rules = rules.select("transaction_id", "timestamp", "is_flagged_fraud", by_model.alias("rule_alert"))
     model = predictions.select("transaction_id", "fraud_probability")
-    return labels.join(rules, "transaction_id").join(model, "transaction_id").groupBy(utc_date().alias("date")).agg(
+    return rules.join(model, "transaction_id").groupBy(utc_date().alias("date")).agg(
         F.count("*").alias("transaction_count"),
         F.count_if("is_flagged_fraud").alias("flagged_count"),
         F.count_if(by_rules).alias("rule_alert_count"),
